@@ -1,0 +1,164 @@
+"""Upserts on plain Parquet that are atomic and happen once.
+
+Overwriting a partition that is also the merge's input loses it if the job stops in between. So a
+merge writes the partitions it touches to a new folder, and then creates one small commit file
+that says which folder holds each partition:
+
+    <table>/data/<folder>/part=<n>/*.parquet
+    <table>/commits/<version>.json
+
+A stop before the commit leaves the table as it was. A table has one writer at a time.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from shelfcast.session import cached
+from shelfcast.settings import SERIES_KEYS
+from shelfcast.sources.filesystem import SharedPath
+from shelfcast.sources.tables import empty_table
+
+SERIES_BUCKETS = 16
+_PART = "part"
+
+
+def by_month() -> Column:
+    """Partition by the month of ``ds``: suits tables whose changes fall mostly on recent days."""
+    return F.year("ds") * 100 + F.month("ds")
+
+
+def by_series(buckets: int = SERIES_BUCKETS) -> Column:
+    """Partition by a hash of the series: suits tables that are read and changed series by series."""
+    return F.pmod(F.xxhash64(*(F.col(key).cast("bigint") for key in SERIES_KEYS)), buckets)
+
+
+@dataclass(frozen=True)
+class _Commit:
+    version: int = 0
+    batches: list[str] = field(default_factory=list)
+    folder_of: dict[str, str] = field(default_factory=dict)
+
+
+class VersionedTable:
+    """A table with a fixed schema, split by ``partition``: a non-null integer of a row's key."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: T.StructType, partition: Column
+    ) -> None:
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self._partition = partition.alias(_PART)
+        self._known = _Commit()
+
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._latest().version
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was at an earlier version. Later merges don't show."""
+        commit = self._latest() if version is None else self._load(version)
+        return self._scan(commit, set(commit.folder_of))
+
+    def read_partitions_of(self, probe: DataFrame) -> DataFrame:
+        """Just the partitions that the rows of ``probe`` fall into."""
+        return self._scan(self._latest(), self._partitions_of(probe))
+
+    def read_matching(self, probe: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows that share ``keys`` with a row of ``probe``, read from their partitions only."""
+        wanted = probe.select(*keys).distinct()
+        return self.read_partitions_of(probe).join(wanted, list(keys), "left_semi")
+
+    def merge(
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        batch: str | None = None,
+    ) -> None:
+        """Replace the partitions that ``changes`` fall into by ``combine(stored, changes)``.
+
+        A named ``batch`` is applied once: merging it again, as after a restart, does nothing.
+        """
+        base = self._latest()
+        if batch in base.batches:
+            return
+        if base.folder_of:
+            with cached(changes):
+                touched = self._partitions_of(changes)
+                written = self._write(combine(self._scan(base, touched), changes))
+        else:
+            touched = set()
+            written = self._write(combine(self._scan(base, touched), changes))
+        kept = {part: folder for part, folder in base.folder_of.items() if part not in touched}
+        batches = base.batches if batch is None else [*base.batches, batch]
+        commit = _Commit(base.version + 1, batches, kept | written)
+        if not self._commit_file(commit.version).create_json(asdict(commit)):
+            raise RuntimeError(f"another writer changed {self.path} during this merge")
+        self._known = commit
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], batch: str | None = None) -> None:
+        """Store ``rows`` in place of all stored rows that share their ``keys``."""
+
+        def replace(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+            return stored.join(fresh, list(keys), "left_anti").unionByName(fresh)
+
+        self.merge(rows.select(*self.schema.names), replace, batch)
+
+    def superseded_folders(self) -> list[str]:
+        """Partition folders that only earlier versions or failed merges use.
+
+        Nothing is ever removed here; hand these to the lake's retention job between merges.
+        """
+        data = f"{self.path}/data"
+        if not SharedPath(self.spark, data).exists():
+            return []
+        current = self._latest().folder_of
+        return [
+            f"{data}/{folder}/{part}"
+            for folder in SharedPath(self.spark, data).children()
+            for part in self._partitions_in(folder)
+            if current.get(part) != folder
+        ]
+
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
+        """Collects one number per partition, whatever the number of rows."""
+        return {f"{_PART}={n}" for (n,) in rows.select(self._partition).distinct().collect()}
+
+    def _partitions_in(self, folder: str) -> list[str]:
+        names = SharedPath(self.spark, f"{self.path}/data/{folder}").children()
+        return [name for name in names if name.startswith(f"{_PART}=")]
+
+    def _scan(self, commit: _Commit, partitions: set[str]) -> DataFrame:
+        present = sorted(partitions & commit.folder_of.keys())
+        if not present:
+            return empty_table(self.spark, self.schema)
+        paths = [f"{self.path}/data/{commit.folder_of[part]}/{part}" for part in present]
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        folder = uuid.uuid4().hex
+        # Rebalancing splits a large partition over many tasks and packs small ones together.
+        placed = rows.to(self.schema).select("*", self._partition).hint("rebalance", _PART)
+        placed.write.partitionBy(_PART).parquet(f"{self.path}/data/{folder}")
+        return dict.fromkeys(self._partitions_in(folder), folder)
+
+    def _commit_file(self, version: int) -> SharedPath:
+        return SharedPath(self.spark, f"{self.path}/commits/{version:010d}.json")
+
+    def _load(self, version: int) -> _Commit:
+        return _Commit(**self._commit_file(version).read_json()) if version else _Commit()
+
+    def _latest(self) -> _Commit:
+        version = self._known.version
+        while self._commit_file(version + 1).exists():
+            version += 1
+        if version != self._known.version:
+            self._known = self._load(version)
+        return self._known
