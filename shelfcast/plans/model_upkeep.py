@@ -13,11 +13,17 @@ from shelfcast.operators.staleness import changed_series, model_rmse
 from shelfcast.schemas import MODELS, TRAINED_MODELS
 from shelfcast.session import cached
 from shelfcast.settings import DEFAULT_SETTINGS, SERIES_KEYS, ModelSettings
-from shelfcast.sources.forecast_store import split_by_run
+from shelfcast.sources.forecast_store import read_models, split_by_run
 from shelfcast.sources.tables import append_unseen, replace_table
 from shelfcast.sources.versioned import VersionedTable, by_series
 
 
+def load_models(spark: SparkSession, path: str) -> DataFrame:
+    """The models of a versioned table, such as ``<registry>/serving``, or of a plain Parquet one."""
+    table = VersionedTable(spark, path, MODELS, by_series())
+    return table.read() if table.version() else read_models(spark, path)
+
+
 def serving_table(spark: SparkSession, registry: str) -> VersionedTable:
     """The registry's table with one usable model per series."""
     return VersionedTable(spark, f"{registry}/serving", MODELS, by_series())

@@ -48,8 +48,12 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "scoring_requests")
 
 
+def saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "saved_models")
+
+
 def serving_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_models(read_table(spark, data_dir, "saved_models"))
+    return current_models(saved_models(spark, data_dir))
 
 
 def landing(spark: SparkSession, data_dir: str) -> str:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import clustering, forecasting, scoring, staleness, uncertainty
-from shelfcast.operators.models import usable_models
+from shelfcast.operators import clustering, forecasting, staleness, uncertainty
+from shelfcast.operators.scoring import replay_requests
+from shelfcast.plans import scoring
 from shelfcast.plans.model_upkeep import publish_models
 from shelfcast.plans.training import train_models
 from shelfcast.queries import inputs
-from shelfcast.schemas import ANSWERS
 from shelfcast.session import work_folder
 from shelfcast.sources.tables import read_table, stream_table
 from shelfcast.streaming.requests import ScoringJob, TrafficJob
@@ -18,34 +18,33 @@ from shelfcast.streaming.sales import AccuracyJob
 
 def publish_current_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the saved models to a new registry, and report what each series ends up with."""
-    models = read_table(spark, data_dir, "saved_models")
+    models = inputs.saved_models(spark, data_dir)
     return publish_models(models, work_folder(spark, "registry"))
 
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every logged request once, from its series' current model."""
-    questions = scoring.parse_requests(inputs.requests(spark, data_dir))
-    return scoring.answer(questions, inputs.serving_models(spark, data_dir)).select(*ANSWERS.names)
+    log, models = inputs.requests(spark, data_dir), inputs.saved_models(spark, data_dir)
+    return scoring.score_requests(log, models)
 
 
 def answer_form_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse raw form posts and answer each from its series' current model."""
-    questions = scoring.parse_form_posts(read_table(spark, data_dir, "form_posts"))
-    return scoring.answer(questions, inputs.serving_models(spark, data_dir)).drop("model_id")
+    posts, models = read_table(spark, data_dir, "form_posts"), inputs.saved_models(spark, data_dir)
+    return scoring.score_form_posts(posts, models).drop("model_id")
 
 
 def train_save_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the models, then answer the logged requests from the saved table alone."""
     sales, output = inputs.sales(spark, data_dir), work_folder(spark, "models")
-    models = usable_models(train_models(sales, output, inputs.RUN_DATE))
-    questions = scoring.parse_requests(inputs.requests(spark, data_dir))
-    return scoring.answer(questions, models).select(*ANSWERS.names).drop("model_id")
+    saved_models = train_models(sales, output, inputs.RUN_DATE)
+    return scoring.score_requests(inputs.requests(spark, data_dir), saved_models).drop("model_id")
 
 
 def replay_requests_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each request was answered at the time, beside what was really sold."""
-    log, models = inputs.requests(spark, data_dir), read_table(spark, data_dir, "saved_models")
-    return scoring.replay_requests(log, models, inputs.history(spark, data_dir))
+    log, models = inputs.requests(spark, data_dir), inputs.saved_models(spark, data_dir)
+    return replay_requests(log, models, inputs.history(spark, data_dir))
 
 
 def series_needing_refit(spark: SparkSession, data_dir: str) -> DataFrame:

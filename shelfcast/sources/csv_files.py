@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from shelfcast.functions.parsing import csv_fields, csv_value
 from shelfcast.schemas import SALES
 from shelfcast.sources.landing import uploaded_name
-from shelfcast.sources.tables import read_parquet
+from shelfcast.sources.tables import FILE_STREAM_OPTIONS, read_parquet
 
 _WHOLE_LINES = {
     "schema": "value STRING",
@@ -21,7 +21,7 @@ _WHOLE_LINES = {
     "lineSep": "\n",
     "quote": "",
     # A code point that Unicode reserves for internal use, so it separates nothing in a real file.
-    "sep": "﷐",
+    "sep": "\ufdd0",
     "recursiveFileLookup": True,
 }
 
@@ -38,8 +38,7 @@ def read_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 
 def stream_records(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """The records of the files that appear in a folder: ``file_name``, then the schema's fields."""
-    # A file counts however old its modification time is, as a copied or moved file's may be.
-    lines = spark.readStream.option("maxFileAge", "36500d").csv(folder, **_WHOLE_LINES)
+    lines = spark.readStream.options(**FILE_STREAM_OPTIONS).csv(folder, **_WHOLE_LINES)
     return _parse(lines, schema, file_name=uploaded_name())
 
 

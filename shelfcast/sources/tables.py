@@ -27,8 +27,12 @@ INPUT_TABLES = {
     "part": struct_of(p_partkey=BIGINT, p_type=STRING),
 }
 
-# A backlog is worked off in steps of this size, so a failure never costs more than one step.
-MAX_BYTES_PER_BATCH = 256 * 2**30
+FILE_STREAM_OPTIONS = {
+    # A backlog is worked off in steps of this size, so a failure never costs more than one step.
+    "maxBytesPerTrigger": 256 * 2**30,
+    # A file counts however old its modification time is, as that of a moved file may be.
+    "maxFileAge": "36500d",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,10 +42,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the ``INPUT_TABLES`` as a stream of the files that it holds and gains."""
-    reader = spark.readStream.schema(INPUT_TABLES[name])
     # A file stream wants a folder or a pattern; as a pattern, the path may be a single file too.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(pattern)
+    return stream_parquet(spark, f"{data_dir}/{{{name}.parquet}}", INPUT_TABLES[name])
+
+
+def stream_parquet(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """The rows of the Parquet files that appear in a folder."""
+    return spark.readStream.schema(schema).options(**FILE_STREAM_OPTIONS).parquet(folder)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
