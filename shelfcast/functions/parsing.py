@@ -30,9 +30,13 @@ def csv_fields(line: Column) -> Column:
 
 def csv_value(field: Column, kind: T.DataType) -> Column:
     """A date written yyyy-MM-dd or a whole number, with or without enclosing quotes."""
-    pattern = _DAY if isinstance(kind, T.DateType) else _INTEGER
     bare = F.btrim(field, F.lit('"'))
-    return F.when(field.rlike(rf'\A("?){pattern}\1\z'), bare.try_cast(kind))
+    return F.when(field.rlike(rf'\A("?){_spelling(kind)}\1\z'), bare.try_cast(kind))
+
+
+def is_plain_csv(line: Column, schema: T.StructType) -> Column:
+    """All fields are well spelled and unquoted. One such check is cheaper than one per field."""
+    return line.rlike(rf"\A{','.join(_spelling(field.dataType) for field in schema)}\z")
 
 
 def request_day(text: Column | str) -> Column:
@@ -59,3 +63,7 @@ def form_field(body: Column | str, name: str) -> Column:
     spellings = "".join(rf"(?:\x{ord(letter):02x}|(?i:%{ord(letter):02x}))" for letter in name)
     value = F.regexp_extract(body, rf"(?:\A|&){spellings}(?:=([^&]*+))?(?:&|\z)", 1)
     return percent_decode(F.replace(value, F.lit("+"), F.lit(" ")))
+
+
+def _spelling(kind: T.DataType) -> str:
+    return _DAY if isinstance(kind, T.DateType) else _INTEGER

@@ -23,6 +23,7 @@ COLD_START_HORIZON_DAYS = 28
 _MAX_INDEX = 4.0
 # A young series' days are divided by the index, so it is kept away from zero.
 _MIN_INDEX = 0.05
+_MIN_INDEX_DAYS = 28
 # Stores join and leave the pool, so steps in an index say little about the trend.
 _INDEX_SETTINGS = ModelSettings(max_changepoints=0)
 
@@ -47,7 +48,7 @@ def forecast_young_series(
     )
     last_day = cutoff + timedelta(horizon_days - 1)
     recent = history.where(F.col("ds").between(first_young_day, last_day))
-    index = _predict_item_index(past, first_young_day, last_day, min_days=young_days)
+    index = _predict_item_index(past, first_young_day, last_day)
     days = (
         young.select(*SERIES_KEYS, F.explode(F.sequence("ds_min", F.lit(last_day))).alias("ds"))
         .join(recent, list(DAY_KEYS), "left")
@@ -65,19 +66,17 @@ def forecast_young_series(
     ).where(F.col("ds") >= cutoff)
 
 
-def _predict_item_index(
-    past: DataFrame, first_day: date, last_day: date, min_days: int
-) -> DataFrame:
-    """Per item and day, expected demand as a multiple of the typical day."""
-    typical = F.col("typical")
+def _predict_item_index(past: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Per item and day, demand as a multiple of a typical day, from the series older than these days."""
+    series, typical = Window.partitionBy(*SERIES_KEYS), F.col("typical")
     clipped = F.least(F.greatest("y", F.lit(0)), _MAX_INDEX * typical)
     observed = (
-        past.withColumn("typical", F.median("y").over(Window.partitionBy(*SERIES_KEYS)))
-        .where(typical > 0)
+        past.withColumns({"typical": F.median("y").over(series), "ds_min": F.min("ds").over(series)})
+        .where((typical > 0) & (F.col("ds_min") < first_day))
         .groupBy("item", "ds")
         .agg((F.sum(clipped) / F.sum(typical)).alias("y"))
     )
-    items = pack_series(observed, ["item"]).where(F.size("days") > min_days)
+    items = pack_series(observed, ["item"]).where(F.size("days") >= _MIN_INDEX_DAYS)
     wanted = F.explode(F.sequence(F.lit(first_day), F.lit(last_day)))
     predicted = predict(with_model(items, _INDEX_SETTINGS).drop("days").withColumn("ds", wanted))
     return predicted.select("item", "ds", F.greatest("yhat", F.lit(_MIN_INDEX)).alias("index"))

@@ -38,8 +38,6 @@ def usable_models(models: DataFrame) -> DataFrame:
 def newest_models(models: DataFrame) -> DataFrame:
     """Each series' model with the latest ``training_date``, then the highest ``model_id``."""
     newest = F.max_by(F.struct(*models.columns), F.struct("training_date", "model_id"))
-    # The keys are taken from the struct so that a later join shuffles this small side afresh.
-    # Adaptive execution only splits a hot key of the other side if both come straight from a shuffle.
     return models.groupBy(*SERIES_KEYS).agg(newest.alias("model")).select("model.*")
 
 

@@ -1,9 +1,4 @@
-"""Answer (date, store, item) requests from a table with one model per series.
-
-The model table grows with the data, so it is never hinted for broadcast. Adaptive execution
-broadcasts it while it is small, and otherwise splits the requests of a much-asked series over
-many tasks.
-"""
+"""Answer (date, store, item) requests from a table with one model per series."""
 
 from __future__ import annotations
 
@@ -12,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import utc_day, utc_hour
 from shelfcast.functions.parsing import form_field, plain_id, request_day
+from shelfcast.operators.joins import look_up
 from shelfcast.operators.models import models_in_force, usable_models
 from shelfcast.operators.prediction import (
     PREDICTION_COLUMNS,
@@ -42,13 +38,13 @@ def answer(questions: DataFrame, models: DataFrame) -> DataFrame:
 
     No row is lost: one that cannot be answered says why in its status, and has no prediction.
     """
-    lookup = with_interval_terms(models.select(*SERIES_KEYS, "model_id", *MODEL.names))
+    ready = with_interval_terms(models.select(*SERIES_KEYS, "model_id", *MODEL.names))
     status = (
         F.when(F.col("model_id").isNull(), NO_MODEL)
         .when(F.col("ds").isNull(), BAD_DATE)
         .otherwise(OK)
     )
-    return predict_with_bounds(questions.join(lookup, list(SERIES_KEYS), "left")).select(
+    return predict_with_bounds(look_up(questions, ready, SERIES_KEYS)).select(
         *questions.columns, "model_id", status.alias("status"), *PREDICTION_COLUMNS
     )
 
@@ -69,16 +65,13 @@ def replay_requests(log: DataFrame, saved_models: DataFrame, history: DataFrame)
     models = usable_models(saved_models)
     day = utc_day("received_at")
     in_force = models_in_force(log.withColumn("day", day), models)
-    actuals = history.select(*DAY_KEYS, F.col("y").alias("actual"))
+    asked_days = log.select(*SERIES_KEYS, request_day("date").alias("ds")).distinct()
+    actuals = history.join(asked_days, list(DAY_KEYS), "left_semi").withColumnRenamed("y", "actual")
+    rows = look_up(parse_requests(log).withColumn("day", day), in_force, [*SERIES_KEYS, "day"])
+    rows = look_up(rows, actuals, DAY_KEYS)
     # The wide model rows join last, so that the other shuffles move narrow rows only.
-    joined = (
-        parse_requests(log)
-        .withColumn("day", day)
-        .join(in_force, [*SERIES_KEYS, "day"], "left")
-        .join(actuals, list(DAY_KEYS), "left")
-        .join(models, [*SERIES_KEYS, "model_id"], "left")
-    )
-    return predict(joined).select("request_id", *DAY_KEYS, "model_id", "yhat", "actual")
+    rows = look_up(rows, models, [*SERIES_KEYS, "model_id"])
+    return predict(rows).select("request_id", *DAY_KEYS, "model_id", "yhat", "actual")
 
 
 def fill_template(template: DataFrame, test: DataFrame, models: DataFrame) -> DataFrame:

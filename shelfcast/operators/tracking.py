@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.columns import all_finite, utc_day
 from shelfcast.functions.metrics import METRIC_COLUMNS
 from shelfcast.functions.parsing import parse_as
+from shelfcast.operators.joins import look_up
 from shelfcast.schemas import BIGINT, BOOLEAN, DOUBLE, MODELS
 from shelfcast.settings import SERIES_KEYS, SETTING_COLUMNS
 
@@ -38,7 +39,7 @@ def flatten_runs(runs: DataFrame) -> DataFrame:
         "started_at",
     )
     superseded = F.coalesce(_start_order() < F.col("last_finished"), F.lit(False))
-    return typed.join(last_finished, same_task, "left").select(
+    return look_up(typed, last_finished, same_task).select(
         *typed.drop("day", "started_at").columns, superseded.alias("superseded")
     )
 

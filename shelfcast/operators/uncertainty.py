@@ -6,10 +6,14 @@ tasks, with a seed taken from the series, so repeated runs and repeated tasks ag
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from shelfcast.functions.model import mean_slope_change
 from shelfcast.operators.history import with_horizon
@@ -24,22 +28,18 @@ _BETWEEN_P10_AND_P90 = 0.8
 
 def sampled_intervals(models: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Prediction and sampled bounds, at each model's own interval width, for each horizon day."""
-
-    @F.arrow_udf(DOUBLES)
-    def half_widths(uncertainties: pa.Array, widths: pa.Array) -> pa.Array:
-        pairs = zip(uncertainties.to_pylist(), widths.to_pylist())
-        sampled = [Uncertainty(**of).daily_half_widths(horizon_days, width) for of, width in pairs]
-        return pa.array(sampled, pa.list_(pa.float64()))
-
-    sampled = _with_uncertainty(models).withColumn(
-        "half_widths", half_widths("uncertainty", "interval_width")
-    )
+    half_widths = _sample(Uncertainty.daily_half_widths, F.col("interval_width"), DOUBLES)
     margin = F.col("y_scale") * F.element_at("half_widths", F.col("lead_days"))
-    return predict(with_horizon(sampled, horizon_days)).select(
-        *DAY_KEYS,
-        "yhat",
-        (F.col("yhat") - margin).alias("yhat_lower"),
-        (F.col("yhat") + margin).alias("yhat_upper"),
+    return (
+        _horizons(models, horizon_days)
+        .withColumn("half_widths", half_widths)
+        .select("*", F.inline("days"))
+        .select(
+            *DAY_KEYS,
+            "yhat",
+            (F.col("yhat") - margin).alias("yhat_lower"),
+            (F.col("yhat") + margin).alias("yhat_upper"),
+        )
     )
 
 
@@ -49,37 +49,47 @@ def horizon_demand(models: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataF
     Daily noise mostly cancels in a sum while a trend change doesn't, so these are much narrower
     than summed daily bounds.
     """
-
-    @F.arrow_udf(DOUBLE)
-    def half_width(uncertainties: pa.Array, weights: pa.Array) -> pa.Array:
-        sampled = [
-            Uncertainty(**of).total_half_width(np.array(by_day), _BETWEEN_P10_AND_P90)
-            for of, by_day in zip(uncertainties.to_pylist(), weights.to_pylist())
-        ]
-        return pa.array(sampled, pa.float64())
-
-    by_day = F.sort_array(F.collect_list(F.struct("lead_days", "trend_weight")))["trend_weight"]
-    totals = (
-        predict(with_horizon(_with_uncertainty(models), horizon_days))
-        .groupBy(*SERIES_KEYS, "y_scale", "uncertainty")
-        .agg(F.sum("yhat").alias("expected_total"), by_day.alias("trend_weights"))
-        .withColumn("margin", F.col("y_scale") * half_width("uncertainty", "trend_weights"))
-    )
-    return totals.select(
-        *SERIES_KEYS,
-        "expected_total",
-        (F.col("expected_total") - F.col("margin")).alias("total_p10"),
-        (F.col("expected_total") + F.col("margin")).alias("total_p90"),
+    half_width = _sample(Uncertainty.total_half_width, F.lit(_BETWEEN_P10_AND_P90), DOUBLE)
+    return (
+        _horizons(models, horizon_days)
+        .withColumn("margin", F.col("y_scale") * half_width)
+        .select(
+            *SERIES_KEYS,
+            "expected_total",
+            (F.col("expected_total") - F.col("margin")).alias("total_p10"),
+            (F.col("expected_total") + F.col("margin")).alias("total_p90"),
+        )
     )
 
 
-def _with_uncertainty(models: DataFrame) -> DataFrame:
-    """Spread the models over the cores, each with the fields of its ``Uncertainty``."""
+def _horizons(models: DataFrame, horizon_days: int) -> DataFrame:
+    """One row per model: its ``uncertainty``, and a list of its ``horizon_days`` predictions."""
     span_days = F.datediff("ds_max", "ds_min")
-    fields = F.struct(
+    uncertainty = F.struct(
         F.xxhash64(*SERIES_KEYS).alias("seed"),
         (F.size("deltas") / span_days).alias("change_rate"),
         (mean_slope_change() / span_days).alias("change_size"),
         "sigma",
     )
-    return spread(models, *SERIES_KEYS).withColumn("uncertainty", fields)
+    placed = spread(models, *SERIES_KEYS).withColumn("uncertainty", uncertainty)
+    days = F.sort_array(F.collect_list(F.struct("lead_days", "ds", "yhat", "trend_weight")))
+    of_model = (F.first(name).alias(name) for name in ("uncertainty", "y_scale", "interval_width"))
+    return (
+        predict(with_horizon(placed, horizon_days))
+        .groupBy(*SERIES_KEYS)
+        .agg(days.alias("days"), F.sum("yhat").alias("expected_total"), *of_model)
+    )
+
+
+def _sample(
+    method: Callable[[Uncertainty, np.ndarray, float], object], width: Column, kind: T.DataType
+) -> Column:
+    """Call a sampling method of ``Uncertainty`` on each row of ``_horizons``."""
+    arrow_type = to_arrow_type(kind)
+
+    def sample(uncertainties: pa.Array, weights: pa.Array, widths: pa.Array) -> pa.Array:
+        rows = zip(uncertainties.to_pylist(), weights, widths.to_pylist())
+        sampled = [method(Uncertainty(**u), by_day.values.to_numpy(), w) for u, by_day, w in rows]
+        return pa.array(sampled, arrow_type)
+
+    return F.arrow_udf(sample, kind)("uncertainty", "days.trend_weight", width)

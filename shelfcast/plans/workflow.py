@@ -56,14 +56,15 @@ class Workflow:
 
     def start(self) -> None:
         """Run the unfinished stages in order. A stage that fails keeps the later ones from running."""
-        start_no = next(n for n in itertools.count(1) if self._record(f"start-{n}"))
         stages = {"land": self.land, "train": self.train, "evaluate": self.evaluate}
-        for name, stage in stages.items():
-            if self.finished_in(name):
-                logger.info("run %s: %s is already finished", self.run_date, name)
-                continue
-            logger.info("run %s: starting %s", self.run_date, name)
-            stage()
+        unfinished = [name for name in stages if not self.finished_in(name)]
+        if not unfinished:
+            logger.info("run %s is already finished", self.run_date)
+            return
+        start_no = next(n for n in itertools.count(1) if self._record(f"start-{n}"))
+        for name in unfinished:
+            logger.info("run %s, start %d: %s", self.run_date, start_no, name)
+            stages[name]()
             self._record(name, finished_in=start_no)
 
     def land(self) -> None:

@@ -114,3 +114,9 @@ SELECT training_date, store, item, count(*) AS n_days, avg(abs(e)) AS mae,
     avg(abs(naive_e)) AS naive_mae, mae / nullif(naive_mae, 0) AS relative_mae
 FROM rivals GROUP BY training_date, store, item
 """
+
+# The exact distributions that the error quantiles are estimated from.
+SORTED_ERRORS = f"""
+WITH {SCORED}
+SELECT training_date, store, list(abs(e) ORDER BY abs(e)) AS errors FROM scored GROUP BY ALL
+"""

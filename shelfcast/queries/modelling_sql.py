@@ -25,3 +25,14 @@ SELECT store, item, count(*) AS n_days, avg(abs(e)) AS mae, avg(e * e) AS mse,
     sqrt(avg(e * e)) AS rmse
 FROM errors GROUP BY ALL
 """
+
+# The history that the shipment forecast is fitted to.
+SHIPMENT_HISTORY = """
+SELECT n_regionkey AS store, p_type AS item, l_shipdate::DATE AS ds, sum(l_quantity) AS y
+FROM lineitem
+JOIN supplier ON l_suppkey = s_suppkey
+JOIN nation ON s_nationkey = n_nationkey
+JOIN part ON l_partkey = p_partkey
+WHERE isfinite(l_quantity) AND store IS NOT NULL AND item IS NOT NULL AND ds IS NOT NULL
+GROUP BY ALL
+"""

@@ -113,3 +113,11 @@ FROM (
     FROM sales_records WHERE {IS_COMPLETE} GROUP BY ALL
 )
 """
+
+# The exact numbers that the monthly estimates aim at.
+ACTIVE_SERIES = f"""
+SELECT date_trunc('month', date)::DATE AS sales_month, count(*) AS n_records,
+    count(DISTINCT (store, item)) AS n_series, count(DISTINCT store) AS n_stores,
+    count(DISTINCT item) AS n_items
+FROM sales_records WHERE {IS_COMPLETE} GROUP BY ALL
+"""

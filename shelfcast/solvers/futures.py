@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from statistics import NormalDist
 
 import numpy as np
 
@@ -17,6 +18,8 @@ _DRAWS_OUTSIDE_INTERVAL = 50
 _MAX_BLOCKS = 200
 _BLOCKS_FOR_TOTALS = 2
 
+_normals: dict[int, np.ndarray] = {}
+
 
 @dataclass(frozen=True)
 class Uncertainty:
@@ -27,27 +30,26 @@ class Uncertainty:
     change_size: float
     sigma: float
 
-    def daily_half_widths(self, n_days: int, width: float) -> np.ndarray:
-        """For each day ahead, the distance that its value stays within with chance ``width``."""
-        random = self._random()
+    def daily_half_widths(self, trend_weights: np.ndarray, width: float) -> np.ndarray:
+        """For each day ahead, the distance that its value stays within with chance ``width``.
+
+        ``trend_weights`` says for each day how much its value moves with the trend.
+        """
+        random, n_days = self._random(), len(trend_weights)
         wanted = round(_DRAWS_OUTSIDE_INTERVAL / (1 - width))
-        blocks = []
-        for _ in range(min(math.ceil(wanted / _BLOCK), _MAX_BLOCKS)):
-            # Days are judged one by one, so they can share their noise; the band comes out smooth.
-            noise = random.normal(0, self.sigma, _BLOCK)
-            blocks.append(np.abs(self._trend_shifts(random, n_days) + noise))
-        distances = np.hstack(blocks)
+        # Days are judged one by one, so they can share their noise; the band comes out smooth.
+        noises = self.sigma * _even_normals(min(math.ceil(wanted / _BLOCK), _MAX_BLOCKS))
+        blocks = [trend_weights[:, None] * self._trend_shifts(random, n_days) + n for n in noises]
+        distances = np.abs(np.hstack(blocks))
         rank = int(width * distances.shape[1])
-        return np.partition(distances, rank, axis=1)[:, rank]
+        distances.partition(rank, axis=1)
+        return distances[:, rank].copy()
 
     def total_half_width(self, trend_weights: np.ndarray, width: float) -> float:
-        """The same for the sum of all days, where each day's trend counts by its weight."""
+        """The same for the sum of all days."""
         random, n_days = self._random(), len(trend_weights)
-        totals = [
-            trend_weights @ self._trend_shifts(random, n_days)
-            + random.normal(0, self.sigma * math.sqrt(n_days), _BLOCK)
-            for _ in range(_BLOCKS_FOR_TOTALS)
-        ]
+        noises = self.sigma * math.sqrt(n_days) * _even_normals(_BLOCKS_FOR_TOTALS)
+        totals = [trend_weights @ self._trend_shifts(random, n_days) + noise for noise in noises]
         return float(np.quantile(np.abs(totals), width))
 
     def _random(self) -> np.random.Generator:
@@ -64,3 +66,11 @@ class Uncertainty:
             return np.bincount(cells, weights, n_days * _BLOCK).reshape(n_days, -1).cumsum(axis=0)
 
         return so_far(changes) * np.arange(1, n_days + 1)[:, None] - so_far(changes * moments)
+
+
+def _even_normals(n_blocks: int) -> np.ndarray:
+    """Blocks of evenly spaced normal quantiles, which stand for noise better than draws do."""
+    if n_blocks not in _normals:
+        levels = (np.arange(n_blocks * _BLOCK) + 0.5) / (n_blocks * _BLOCK)
+        _normals[n_blocks] = np.vectorize(NormalDist().inv_cdf)(levels).reshape(n_blocks, _BLOCK)
+    return _normals[n_blocks]

@@ -23,7 +23,8 @@ from shelfcast.settings import (
 )
 from shelfcast.solvers.lasso import solve_partial_lasso
 
-# Prior scales: Laplace for the slope changes, normal for the others.
+# Prior scales: Laplace for the slope changes, normal for the others. The prior of k and m is centred
+# on the least-squares line, so that a constant or straight series is fitted exactly.
 DELTA_PRIOR = 0.05
 LINE_PRIOR = 5.0
 SEASON_PRIOR = 10.0
@@ -104,6 +105,9 @@ def _maximise_posterior(
     """Damped Gauss-Newton from the straight line, re-estimating the noise after each step."""
     n_days, n_trend = len(y), len(trend_terms)
     n_deltas = n_trend - 2
+    line = trend_terms[n_deltas:]
+    start = np.zeros(len(precision))
+    start[n_deltas:n_trend] = np.linalg.solve(line @ line.T, line @ y)
 
     def estimate(coefficients: np.ndarray) -> _Estimate:
         trend = coefficients[:n_trend] @ trend_terms
@@ -112,12 +116,9 @@ def _maximise_posterior(
         squared_error = error @ error
         variance = max(squared_error / n_days, _MIN_NOISE**2)
         misfit = (n_days * np.log(variance) + squared_error / variance) / 2
-        cost = misfit + _prior_cost(coefficients, precision, n_deltas)
+        cost = misfit + _prior_cost(coefficients - start, precision, n_deltas)
         return _Estimate(coefficients, trend, season, squared_error, variance, cost)
 
-    line = trend_terms[n_deltas:]
-    start = np.zeros(len(precision))
-    start[n_deltas:n_trend] = np.linalg.solve(line @ line.T, line @ y)
     best = estimate(start)
     slopes, target = np.vstack([trend_terms, seasonal_terms]), y
     for _ in range(_MAX_STEPS):
@@ -125,11 +126,9 @@ def _maximise_posterior(
             np.multiply(trend_terms, 1 + best.season, out=slopes[:n_trend])
             np.multiply(seasonal_terms, best.trend, out=slopes[n_trend:])
             target = y + best.trend * best.season
-        gram = slopes @ slopes.T + np.diag(best.variance * precision)
-        here, cost = best.coefficients, best.cost
-        goal = solve_partial_lasso(
-            gram, slopes @ target, best.variance / DELTA_PRIOR, here[:n_deltas]
-        )
+        here, cost, ridge = best.coefficients, best.cost, best.variance * precision
+        gram, moment = slopes @ slopes.T + np.diag(ridge), slopes @ target + ridge * start
+        goal = solve_partial_lasso(gram, moment, best.variance / DELTA_PRIOR, here[:n_deltas])
         for length in _STEP_LENGTHS:
             trial = estimate(here + length * (goal - here))
             if trial.cost <= cost:

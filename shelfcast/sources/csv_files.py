@@ -1,29 +1,26 @@
 """Read CSV files with a header into a declared schema. A bad field is null; no record is lost.
 
-Spark's CSV source splits large files, skips blank lines and drops each header. It is asked for
-whole lines, because its own field parsing is more lenient than ``functions.parsing``.
+Spark's CSV source is more lenient than ``functions.parsing``, and silently drops some damaged
+lines. So files are scanned as text, which splits large files over tasks just the same, and parsed
+with column expressions. Reading takes one pass and no shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfcast.functions.parsing import csv_fields, csv_value
-from shelfcast.schemas import SALES
+from shelfcast.functions.parsing import csv_fields, csv_value, is_plain_csv
+from shelfcast.schemas import BIGINT, SALES
 from shelfcast.sources.landing import uploaded_name
 from shelfcast.sources.tables import FILE_STREAM_OPTIONS, read_parquet
 
-_WHOLE_LINES = {
-    "schema": "value STRING",
-    "header": True,
-    "lineSep": "\n",
-    "quote": "",
-    # A code point that Unicode reserves for internal use, so it separates nothing in a real file.
-    "sep": "\ufdd0",
-    "recursiveFileLookup": True,
-}
+_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 
 def read_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -31,15 +28,13 @@ def read_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 
     ``place`` orders the records of one file. Unless they are used, neither column costs anything.
     """
-    lines = spark.read.csv(path, **_WHOLE_LINES)
-    place = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
-    return _parse(lines, schema, file_name=uploaded_name(), place=place)
+    return _records(spark.read.text(path, **_TEXT_OPTIONS), schema)
 
 
 def stream_records(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """The records of the files that appear in a folder: ``file_name``, then the schema's fields."""
-    lines = spark.readStream.options(**FILE_STREAM_OPTIONS).csv(folder, **_WHOLE_LINES)
-    return _parse(lines, schema, file_name=uploaded_name())
+    """As ``read_records``, for the files that appear in a folder."""
+    reader = spark.readStream.options(**FILE_STREAM_OPTIONS)
+    return _records(reader.text(folder, **_TEXT_OPTIONS), schema)
 
 
 def read_sales(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
@@ -54,39 +49,26 @@ def read_sales(spark: SparkSession, path: str, file_format: str = "csv") -> Data
 def scan_for_faults(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """One row per line that has a fault, and one per file split for all its other lines.
 
-    Within a scan the lines of a split get consecutive ids, so these few rows are enough for
-    ``number_faults`` to number the bad lines. Good lines never leave their task.
+    These few rows are enough for ``number_faults``, so good lines never leave their task.
     """
-    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    lines = _parse(
-        text,
-        schema,
-        file_name=uploaded_name(),
-        file=F.col("_metadata.file_path"),
-        split=F.col("_metadata.file_block_start"),
-        line_id=F.monotonically_increasing_id(),
-        line=_line(),
-        n_fields=F.size(csv_fields(_line())),
-    )
-    is_blank = F.trim("line") == ""
-    reason = F.when(is_blank, None).when(F.col("n_fields") < len(schema), "short_line")
+    lines = _numbered(_lines(spark.read.text(path, **_TEXT_OPTIONS)))
+    reason = F.when(_is_blank(), None).when(F.size("fields") < len(schema), "short_line")
     for name in schema.names:
         reason = reason.when(F.col(name).isNull(), f"bad_{name}")
     is_bad = F.col("reason").isNotNull()
     return (
-        lines.withColumn("reason", reason)
+        _parsed(lines, schema)
+        .withColumn("reason", reason)
         .groupBy(
             "file",
-            "file_name",
             "split",
             "reason",
-            F.when(is_bad, F.col("line_id")).alias("bad_id"),
+            F.when(is_bad, F.col("position")).alias("bad_position"),
             F.when(is_bad, F.col("line")).alias("bad_line"),
         )
         .agg(
             F.count("*").alias("n_lines"),
-            F.min("line_id").alias("first_id"),
-            F.min(F.when(~is_blank, F.col("line_id"))).alias("first_text_id"),
+            F.min(F.when(~_is_blank(), F.col("position"))).alias("first_text"),
         )
     )
 
@@ -94,42 +76,79 @@ def scan_for_faults(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 def number_faults(scan: DataFrame) -> DataFrame:
     """``file_name``, ``line_no``, ``line`` and ``reason`` of each bad record, headers left out.
 
-    ``scan`` comes from ``scan_for_faults`` and must be cached or stored: it is used twice, and
-    line ids only hold within one scan.
+    ``scan`` comes from ``scan_for_faults`` and must be cached or stored: it is used twice, and a
+    second scan might cut the files into other splits.
     """
-    splits = scan.groupBy("file", "split").agg(
-        F.sum("n_lines").alias("n_lines"),
-        F.min("first_id").alias("first_id"),
-        F.min("first_text_id").alias("first_text_id"),
-    )
     file = Window.partitionBy("file")
-    lines_before = F.sum("n_lines").over(file.orderBy("split")) - F.col("n_lines")
-    numbering = splits.withColumn("shift", lines_before + 1 - F.col("first_id")).select(
-        "file",
-        "split",
-        "shift",
-        F.min(F.col("first_text_id") + F.col("shift")).over(file).alias("header_no"),
+    splits = (
+        scan.groupBy("file", "split")
+        .agg(F.sum("n_lines").alias("n_lines"), F.min("first_text").alias("first_text"))
+        .withColumn("n_before", F.sum("n_lines").over(file.orderBy("split")) - F.col("n_lines"))
+        .withColumn("header_no", F.min(F.col("n_before") + F.col("first_text")).over(file))
     )
     return (
         scan.where(F.col("reason").isNotNull())
-        .join(numbering, ["file", "split"])
-        .withColumn("line_no", F.col("bad_id") + F.col("shift"))
+        .join(splits, ["file", "split"])
+        .withColumn("line_no", F.col("n_before") + F.col("bad_position"))
         .where(F.col("line_no") > F.col("header_no"))
-        .select("file_name", "line_no", F.col("bad_line").alias("line"), "reason")
+        .select(_file_name(), "line_no", F.col("bad_line").alias("line"), "reason")
     )
 
 
-def _line() -> Column:
+def _records(text: DataFrame, schema: T.StructType) -> DataFrame:
+    lines = _numbered(_lines(text).where(~_is_blank()))
+    is_header = (F.col("split") == 0) & (F.col("position") == 1)
+    place = F.struct("split", "position").alias("place")
+    return _parsed(lines.where(~is_header), schema).select(_file_name(), place, *schema.names)
+
+
+def _lines(text: DataFrame) -> DataFrame:
     value = F.col("value")
-    return F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    return text.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        line.alias("line"),
+    )
+
 
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Add each line's ``position`` in its split, from 1.
 
-def _parse(lines: DataFrame, schema: T.StructType, **beside: Column) -> DataFrame:
-    kept = [column.alias(name) for name, column in beside.items()]
-    values = [
-        csv_value(F.get("fields", position), field.dataType).alias(field.name)
-        for position, field in enumerate(schema)
-    ]
+    A window would shuffle all the text to count it. A scan yields each split's lines in a row, so
+    counting the runs of equal split ids does the same in place; only the ids go to Python.
+    """
+
+    def count_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last_id, so_far = None, 0
+        for batch in batches:
+            ids, rows = batch.to_numpy(), np.arange(len(batch))
+            carried = so_far if ids[0] == last_id else 0
+            starts = np.where(np.diff(ids, prepend=ids[0]) != 0, rows, -carried)
+            positions = rows - np.maximum.accumulate(starts) + 1
+            last_id, so_far = ids[-1], positions[-1]
+            yield pa.array(positions)
+
+    # The result depends on the rows around, so the optimizer must not move filters past the call.
+    position = F.arrow_udf(count_runs, BIGINT).asNondeterministic()
+    return lines.withColumn("position", position(F.xxhash64("file", "split")))
+
+
+def _parsed(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    line = F.col("line")
+    split = lines.withColumns({"fields": csv_fields(line), "is_plain": is_plain_csv(line, schema)})
+    values = []
+    for position, field in enumerate(schema):
+        text = F.get("fields", position)
+        value = F.when(F.col("is_plain"), text.try_cast(field.dataType))
+        values.append(value.otherwise(csv_value(text, field.dataType)).alias(field.name))
     # A one-row generator stops later filters from being pushed down and parsing each line again.
-    record = F.inline(F.array(F.struct(*values)))
-    return lines.select(*kept, csv_fields(_line()).alias("fields")).select(*beside, record)
+    return split.select("*", F.inline(F.array(F.struct(*values))))
+
+
+def _is_blank() -> Column:
+    return F.trim("line") == ""
+
+
+def _file_name() -> Column:
+    return uploaded_name(F.col("file")).alias("file_name")

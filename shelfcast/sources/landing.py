@@ -31,22 +31,22 @@ _READ_BYTES = 2**20
 _MAX_NAME_LENGTH = 240
 # No escape reads like this, so it can mark a name that is empty or goes on in a subfolder.
 _FILLER = "%-"
-# Spark skips files whose names start with a dot or an underscore, or end in "._COPYING_".
-_HIDING_CHARACTER = re.compile(r"^[._]|_$")
+# The characters that make Spark skip a file as hidden or half copied, or take it for compressed.
+_MISLEADING = re.compile(r"^[._]|\.(?=(_COPYING_|gz|gzip|bz2|deflate|lz4|snappy|zstd?)$)", re.I)
 
 
 def stored_name(file_name: str) -> str:
     """A name that stays inside its folder and that Spark will list. Ordinary names don't change."""
     escaped = quote(file_name, safe=" ()")
-    escaped = _HIDING_CHARACTER.sub(lambda found: f"%{ord(found[0]):02X}", escaped)
+    escaped = _MISLEADING.sub(lambda found: f"%{ord(found[0]):02X}", escaped)
     pieces = [escaped[at : at + _MAX_NAME_LENGTH] for at in range(0, len(escaped), _MAX_NAME_LENGTH)]
     return f"{_FILLER}/".join(pieces) or _FILLER
 
 
-def uploaded_name() -> Column:
-    """Undo ``stored_name`` for the file that a scanned row comes from."""
+def uploaded_name(file_uri: Column) -> Column:
+    """The name that a landed file was uploaded under. Undoes the URI's escapes, then ours."""
     filler = quote(_FILLER)
-    joined = F.replace("_metadata.file_path", F.lit(f"{filler}/"))
+    joined = F.replace(file_uri, F.lit(f"{filler}/"))
     in_uri = F.replace(F.substring_index(joined, "/", -1), F.lit(filler))
     return F.when(in_uri.contains("%"), percent_decode(percent_decode(in_uri))).otherwise(in_uri)
 
