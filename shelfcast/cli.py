@@ -38,6 +38,7 @@ from shelfcast.sources.landing import land_folder
 from shelfcast.sources.model_files import read_model_files
 from shelfcast.sources.tables import read_parquet, replace_table, stream_parquet
 from shelfcast.sources.tracker import export_runs, open_tracker
+from shelfcast.sources.versioned import Batch
 from shelfcast.streaming.files import FileIngestJob
 from shelfcast.streaming.requests import ScoringJob, TrafficJob
 from shelfcast.streaming.sales import (
@@ -135,7 +136,7 @@ def _submit(spark: SparkSession, args: Arguments) -> DataFrame:
 def _merge(spark: SparkSession, args: Arguments) -> DataFrame:
     """Add a batch of sales to a stored daily history. A batch name counts once."""
     table = history_table(spark, args.history)
-    merge_sales(table, read_sales(spark, args.sales, args.format), args.batch)
+    merge_sales(table, read_sales(spark, args.sales, args.format), Batch(args.batch))
     return table.read()
 
 
@@ -175,7 +176,8 @@ def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
     job, stream = job_class(spark, args.folder, *tables), read(spark, args.inbox, schema)
     if args.every is None:
         return job.catch_up(stream)
-    job.follow(stream, args.every).awaitTermination()
+    with job.follow(stream, args.every) as query:
+        query.awaitTermination()
     return job.result()
 
 

@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfcast.settings import SERIES_KEYS
+
 _HOUR_SECONDS = 3600
 _DAY_SECONDS = 24 * _HOUR_SECONDS
 
@@ -30,6 +32,11 @@ def zero_below(value: Column | str, tolerance: float) -> Column:
     return F.when(F.abs(value) < tolerance, 0.0).otherwise(value)
 
 
+def series_bucket(n_buckets: int) -> Column:
+    """The hash bucket of the row's series, whatever width of integer its keys are stored in."""
+    return F.pmod(F.xxhash64(*(F.col(key).cast("bigint") for key in SERIES_KEYS)), n_buckets)
+
+
 def utc_day(instant: Column | str) -> Column:
     """The UTC date of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _DAY_SECONDS).cast("int"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions import metrics
 from shelfcast.functions.columns import all_finite, zero_below
 from shelfcast.functions.forecast_rows import has_interval, is_forecast, is_horizon
+from shelfcast.operators.joins import within_spans
 from shelfcast.operators.prediction import predict
 from shelfcast.settings import DAY_KEYS, RUN_KEYS, SERIES_KEYS
 
@@ -16,8 +17,7 @@ _DUST = 1e-9
 
 def with_actuals(forecasts: DataFrame, history: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``actual``, what was sold on the row's day. A day without records is unknown, not 0."""
-    actuals = history.select(*DAY_KEYS, F.col("y").alias("actual"))
-    return forecasts.join(actuals, list(DAY_KEYS), how)
+    return forecasts.join(_actuals_for(forecasts, history), list(DAY_KEYS), how)
 
 
 def horizon_accuracy(forecasts: DataFrame, history: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def skill_against_seasonal_naive(forecasts: DataFrame, history: DataFrame) -> Da
     naive = F.last(F.when(all_finite("y"), F.col("y")), ignorenulls=True).over(same_weekday_so_far)
     rivals = forecasts.withColumn("naive", naive).where(is_forecast() & F.col("naive").isNotNull())
     return (
-        with_actuals(rivals, history)
+        rivals.join(_actuals_for(forecasts.where(is_forecast()), history), list(DAY_KEYS))
         .groupBy(*RUN_KEYS)
         .agg(
             F.count("*").alias("n_days"),
@@ -116,6 +116,10 @@ def serving_accuracy(history: DataFrame, models: DataFrame) -> DataFrame:
     )
 
 
+def _actuals_for(forecasts: DataFrame, history: DataFrame) -> DataFrame:
+    return within_spans(history, forecasts).select(*DAY_KEYS, F.col("y").alias("actual"))
+
+
 def _miss() -> Column:
     """Positive where the forecast was too high."""
     return metrics.difference("yhat", "actual")

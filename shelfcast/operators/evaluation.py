@@ -14,6 +14,7 @@ from shelfcast.operators.levels import roll_up
 from shelfcast.schemas import BOOLEAN, FLOAT, FORECASTS
 from shelfcast.settings import RUN_KEYS, SERIES_KEYS, SETTING_COLUMNS
 
+PARAMETER_COLUMNS = (*SERIES_KEYS, *SETTING_COLUMNS)
 WORST_PER_RUN = 20
 ERROR_PERCENTILES = (50, 90, 99)
 # Quantile estimates are off by at most one part in this many, in rank.
@@ -53,31 +54,26 @@ def evaluation_runs(evaluation: DataFrame) -> DataFrame:
         pairs = [F.struct(F.lit(n).alias("name"), v.alias("value")) for n, v in values.items()]
         return F.array(*pairs)
 
-    parameters = (*SERIES_KEYS, *SETTING_COLUMNS)
     return evaluation.select(
         "training_date",
-        F.format_string("store=%d_item%d", *SERIES_KEYS).alias("run_name"),
+        _run_name(),
         entries({name: F.col(name) for name in METRIC_COLUMNS}).alias("metrics"),
-        entries({name: _parameter_text(name) for name in parameters}).alias("params"),
+        entries({name: _parameter_text(name) for name in PARAMETER_COLUMNS}).alias("params"),
     )
 
 
-def run_log_entries(runs: DataFrame) -> DataFrame:
-    """Runs in long form: one row per metric or parameter."""
+def run_log_entries(evaluation: DataFrame) -> DataFrame:
+    """The same runs in long form: one row per metric or parameter."""
 
-    def tagged(column: str, kind: str) -> Column:
-        return F.transform(
-            column,
-            lambda entry: F.struct(
-                F.lit(kind).alias("kind"),
-                entry["name"].alias("name"),
-                (entry["value"] if kind == "metric" else F.lit(None)).alias("metric_value"),
-                (entry["value"] if kind == "param" else F.lit(None)).alias("param_value"),
-            ),
-        )
+    def entry(kind: str, name: str, number: Column | None, text: Column | None) -> Column:
+        values = {"kind": kind, "name": name, "metric_value": number, "param_value": text}
+        return F.struct(*(F.lit(value).alias(column) for column, value in values.items()))
 
-    entries = F.concat(tagged("metrics", "metric"), tagged("params", "param"))
-    return runs.select("training_date", "run_name", F.inline(entries))
+    entries = F.array(
+        *(entry("metric", name, F.col(name), None) for name in METRIC_COLUMNS),
+        *(entry("param", name, None, _parameter_text(name)) for name in PARAMETER_COLUMNS),
+    )
+    return evaluation.select("*", _run_name()).select("training_date", "run_name", F.inline(entries))
 
 
 def accuracy_rollup(forecasts: DataFrame, cutoff: date | None = None) -> DataFrame:
@@ -159,6 +155,10 @@ def _pooled_metrics() -> list[Column]:
     ]
 
 
+def _run_name() -> Column:
+    return F.format_string("store=%d_item%d", *SERIES_KEYS).alias("run_name")
+
+
 def _parameter_text(name: str) -> Column:
     kind = FORECASTS[name].dataType
     if kind == FLOAT:

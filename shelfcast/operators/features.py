@@ -9,14 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import zero_below
 from shelfcast.functions.model import scale_of, scaled_time, seasonal_terms
-from shelfcast.settings import (
-    CHANGEPOINT_PERCENT,
-    MAX_CHANGEPOINTS,
-    SERIES_KEYS,
-    WEEKLY,
-    YEARLY,
-    Season,
-)
+from shelfcast.settings import SERIES_KEYS, WEEKLY, YEARLY, Season
 
 _DUST = 1e-9
 
@@ -47,31 +40,3 @@ def model_features(history: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> Dat
         (F.col("y") / scale_of(F.col("largest"))).alias("y_scaled"),
     )
     return with_seasonal_features(scaled)
-
-
-def changepoints(
-    history: DataFrame, most: int = MAX_CHANGEPOINTS, keys: Sequence[str] = SERIES_KEYS
-) -> DataFrame:
-    """The days on which each series' trend may bend, numbered by ``j``, with their scaled time.
-
-    They are spread evenly over the first 80% of the observed days, so none falls in a gap, and
-    the final slope always rests on a fifth of the data.
-    """
-    in_order = Window.partitionBy(*keys).orderBy("ds")
-    series = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbered = history.withColumns(
-        {
-            "position": F.row_number().over(in_order) - 1,
-            "last": F.floor(F.count("*").over(series) * CHANGEPOINT_PERCENT / 100) - 1,
-            "ds_min": F.min("ds").over(series),
-            "ds_max": F.max("ds").over(series),
-        }
-    )
-    position, last = F.col("position"), F.col("last")
-    count = F.least(F.lit(most), last)
-    spacing = F.try_divide(last, count)
-    # Changepoints are at least a day apart, so a day can only be the one whose number is nearest.
-    j = F.rint(position / spacing)
-    return numbered.where(j.between(1, count) & (F.rint(j * spacing) == position)).select(
-        *keys, j.cast("int").alias("j"), "ds", scaled_time().alias("t")
-    )

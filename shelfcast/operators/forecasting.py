@@ -49,8 +49,8 @@ def unroll_forecast(
         horizon_leads(horizon_days),
         lambda lead: F.struct(F.date_add("ds_max", lead).alias("ds"), F.lit(None).alias("y")),
     )
-    series = with_interval_terms(long_enough(fitted)).withColumn("days", F.concat("days", horizon))
-    days = series.select("*", F.inline("days")).drop("days")
+    series = with_interval_terms(long_enough(fitted))
+    days = series.select("*", F.inline(F.concat("days", horizon))).drop("days")
     return predict_with_bounds(days).select(*keys, "ds", "y", *PREDICTION_COLUMNS, *SETTING_COLUMNS)
 
 

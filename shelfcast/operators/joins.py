@@ -1,12 +1,17 @@
-"""The join for rows of which one key may hold a large share."""
+"""Joins that stay even when one key is hot, and cheap when few of the rows are wanted."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.columns import series_bucket
+
+# Each span is a number and two dates, so their broadcast stays below about 25 MB.
+MAX_SPANS = 2**19
+
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join a table that has one row per key, such that a hot key of ``rows`` gets split.
@@ -19,3 +24,21 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame
     values = [name for name in table.columns if name not in keys]
     unpartitioned = table.select(F.inline(F.array(F.struct(*keys))), *values)
     return rows.join(unpartitioned, list(keys), "left")
+
+
+def within_spans(
+    days: DataFrame, wanted: DataFrame, first: Column | str = "ds", last: Column | str = "ds"
+) -> DataFrame:
+    """Thin out ``days`` ahead of a join with ``wanted``, whose rows span ``first`` to ``last``.
+
+    Every wanted day stays, and some others. Spark moves this filter below the daily totals, so
+    years of sales that nobody asks about are dropped at the scan instead of being shuffled.
+    Series share a fixed number of spans by hash, which bounds the broadcast: with more series the
+    spans only get wider.
+    """
+    bucket = series_bucket(MAX_SPANS)
+    spans = wanted.groupBy(bucket.alias("span_no")).agg(
+        F.min(first).alias("span_start"), F.max(last).alias("span_end")
+    )
+    is_inside = F.col("ds").between(F.col("span_start"), F.col("span_end"))
+    return days.join(F.broadcast(spans), (bucket == F.col("span_no")) & is_inside, "left_semi")

@@ -37,8 +37,10 @@ def usable_models(models: DataFrame) -> DataFrame:
 
 def newest_models(models: DataFrame) -> DataFrame:
     """Each series' model with the latest ``training_date``, then the highest ``model_id``."""
-    newest = F.max_by(F.struct(*models.columns), F.struct("training_date", "model_id"))
-    return models.groupBy(*SERIES_KEYS).agg(newest.alias("model")).select("model.*")
+    rest = [name for name in models.columns if name not in SERIES_KEYS]
+    newest = F.max_by(F.struct(*rest), F.struct("training_date", "model_id")).alias("model")
+    chosen = models.groupBy(*SERIES_KEYS).agg(newest).select(*SERIES_KEYS, "model.*")
+    return chosen.select(*models.columns)
 
 
 def current_models(models: DataFrame) -> DataFrame:

@@ -29,8 +29,20 @@ def parse_requests(log: DataFrame) -> DataFrame:
 
 def parse_form_posts(posts: DataFrame) -> DataFrame:
     """``post_id`` with the store, item and day ``ds`` named in the form-encoded body."""
-    ids = [plain_id(form_field("body", key)).alias(key) for key in SERIES_KEYS]
-    return posts.select("post_id", *ids, request_day(form_field("body", "date")).alias("ds"))
+    # Extracted in a step of their own, because checking and casting a field each refer to it.
+    fields = posts.withColumns({name: form_field("body", name) for name in (*SERIES_KEYS, "date")})
+    ids = [plain_id(F.col(key)).alias(key) for key in SERIES_KEYS]
+    return fields.select("post_id", *ids, request_day("date").alias("ds"))
+
+
+def match_models(questions: DataFrame, models: DataFrame) -> DataFrame:
+    """Add their series' model to rows with a store, item and ``ds``, and the answer's ``status``."""
+    status = (
+        F.when(F.col("model_id").isNull(), NO_MODEL)
+        .when(F.col("ds").isNull(), BAD_DATE)
+        .otherwise(OK)
+    )
+    return look_up(questions, models, SERIES_KEYS).withColumn("status", status)
 
 
 def answer(questions: DataFrame, models: DataFrame) -> DataFrame:
@@ -39,14 +51,8 @@ def answer(questions: DataFrame, models: DataFrame) -> DataFrame:
     No row is lost: one that cannot be answered says why in its status, and has no prediction.
     """
     ready = with_interval_terms(models.select(*SERIES_KEYS, "model_id", *MODEL.names))
-    status = (
-        F.when(F.col("model_id").isNull(), NO_MODEL)
-        .when(F.col("ds").isNull(), BAD_DATE)
-        .otherwise(OK)
-    )
-    return predict_with_bounds(look_up(questions, ready, SERIES_KEYS)).select(
-        *questions.columns, "model_id", status.alias("status"), *PREDICTION_COLUMNS
-    )
+    answered = predict_with_bounds(match_models(questions, ready))
+    return answered.select(*questions.columns, "model_id", "status", *PREDICTION_COLUMNS)
 
 
 def hourly_traffic(answers: DataFrame) -> DataFrame:

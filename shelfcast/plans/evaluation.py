@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators.evaluation import evaluate, evaluation_runs, run_log_entries
+from shelfcast.operators.evaluation import evaluate, run_log_entries
 from shelfcast.plans.training import FORECASTS_VIEW, offer_to_sql
 from shelfcast.schemas import EVALUATION
 from shelfcast.session import cached
@@ -38,4 +38,4 @@ def evaluate_and_log(
 
 def log_runs(evaluation: DataFrame, log_path: str, experiment: str = DEFAULT_EXPERIMENT) -> None:
     """Log each evaluated series. This is a table write, so a repeated task logs nothing twice."""
-    write_run_log(run_log_entries(evaluation_runs(evaluation)), log_path, experiment)
+    write_run_log(run_log_entries(evaluation), log_path, experiment)

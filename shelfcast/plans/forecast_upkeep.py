@@ -12,7 +12,7 @@ from shelfcast.session import cached
 from shelfcast.settings import RUN_KEYS
 from shelfcast.sources.forecast_store import split_by_run
 from shelfcast.sources.tables import replace_table
-from shelfcast.sources.versioned import VersionedTable, by_month
+from shelfcast.sources.versioned import Batch, VersionedTable, by_period
 
 
 def merge_latest_forecasts(forecasts: DataFrame, path: str) -> DataFrame:
@@ -20,10 +20,10 @@ def merge_latest_forecasts(forecasts: DataFrame, path: str) -> DataFrame:
 
     Each run is merged once, and their order doesn't matter. Returns the table as stored.
     """
-    table = VersionedTable(forecasts.sparkSession, path, LATEST_FORECASTS, by_month())
+    table = VersionedTable(forecasts.sparkSession, path, LATEST_FORECASTS, by_period)
     offered = forecasts.where(is_forecast()).withColumn("n_runs", F.lit(1)).to(LATEST_FORECASTS)
     for training_date, run in split_by_run(offered):
-        table.merge(run, keep_newest_forecasts, batch=f"run-{training_date}")
+        table.merge(run, keep_newest_forecasts, Batch(f"run of {training_date}"))
     return table.read()
 
 

@@ -8,26 +8,28 @@ from pyspark.sql import functions as F
 from shelfcast.operators.history import add_totals, daily_totals
 from shelfcast.schemas import DAILY_TOTALS
 from shelfcast.settings import DAY_KEYS
-from shelfcast.sources.versioned import VersionedTable, by_month
+from shelfcast.sources.versioned import Batch, VersionedTable, by_period
 
 
-def history_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The stored history. A merge rewrites only the months that its records belong to."""
-    return VersionedTable(spark, path, DAILY_TOTALS, by_month())
+def history_table(spark: SparkSession, path: str, n_partitions: int | None = None) -> VersionedTable:
+    """The stored history. A merge rewrites only the periods that its records belong to."""
+    return VersionedTable(spark, path, DAILY_TOTALS, by_period, n_partitions)
 
 
-def merge_sales(history: VersionedTable, sales: DataFrame, batch: str) -> None:
-    """Add sale records to their days, however old those are. A ``batch`` name counts only once."""
+def merge_sales(history: VersionedTable, sales: DataFrame, batch: Batch) -> None:
+    """Add sale records to their days, however old those are. A ``batch`` counts only once."""
     history.merge(daily_totals(sales), add_totals, batch)
 
 
 def changes_since(history: VersionedTable, version: int) -> DataFrame:
     """Every stored day, with its total at an earlier version and what has happened to it since."""
-    before = history.read(version).select(*DAY_KEYS, F.col("y").alias("y_before"))
+    untouched, before, after = history.read_changes(version)
+    y_before = F.col("y").alias("y_before")
+    rewritten = after.join(before.select(*DAY_KEYS, y_before), list(DAY_KEYS), "left")
     action = (
         F.when(F.col("y_before").isNull(), "inserted")
         .when(F.col("y_before") != F.col("y"), "updated")
         .otherwise("kept")
     )
-    compared = history.read().join(before, list(DAY_KEYS), "left")
+    compared = rewritten.unionByName(untouched.select("*", y_before))
     return compared.select(*DAY_KEYS, "y_before", "y", action.alias("action"))

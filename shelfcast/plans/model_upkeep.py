@@ -13,20 +13,20 @@ from shelfcast.operators.staleness import changed_series, model_rmse
 from shelfcast.schemas import MODELS, TRAINED_MODELS
 from shelfcast.session import cached
 from shelfcast.settings import DEFAULT_SETTINGS, SERIES_KEYS, ModelSettings
-from shelfcast.sources.forecast_store import read_models, split_by_run
-from shelfcast.sources.tables import append_unseen, replace_table
+from shelfcast.sources.forecast_store import read_models
+from shelfcast.sources.tables import append_unseen, distinct_days, replace_table
 from shelfcast.sources.versioned import VersionedTable, by_series
 
 
 def load_models(spark: SparkSession, path: str) -> DataFrame:
     """The models of a versioned table, such as ``<registry>/serving``, or of a plain Parquet one."""
-    table = VersionedTable(spark, path, MODELS, by_series())
+    table = VersionedTable(spark, path, MODELS, by_series)
     return table.read() if table.version() else read_models(spark, path)
 
 
 def serving_table(spark: SparkSession, registry: str) -> VersionedTable:
     """The registry's table with one usable model per series."""
-    return VersionedTable(spark, f"{registry}/serving", MODELS, by_series())
+    return VersionedTable(spark, f"{registry}/serving", MODELS, by_series)
 
 
 def publish_models(models: DataFrame, registry: str) -> DataFrame:
@@ -40,9 +40,12 @@ def publish_models(models: DataFrame, registry: str) -> DataFrame:
     checked = models.select(*MODELS.names, rejection_reason().alias("reason"))
     is_usable = F.col("reason").isNull()
     with cached(checked):
-        append_unseen(checked.where(~is_usable), f"{registry}/rejected", "model_id", "training_date")
-        for _, run in split_by_run(checked.where(is_usable).drop("reason")):
-            serving.merge(run, lambda stored, offered: newest_models(stored.unionByName(offered)))
+        runs = distinct_days(checked, "training_date")
+        rejected = checked.where(~is_usable)
+        append_unseen(rejected, f"{registry}/rejected", "model_id", "training_date", runs)
+        for run in runs:
+            offered = checked.where(is_usable & (F.col("training_date") == run)).drop("reason")
+            serving.merge(offered, lambda stored, fresh: newest_models(stored.unionByName(fresh)))
     counts = checked.groupBy(*SERIES_KEYS).agg(
         F.count_if(is_usable).alias("n_usable"), F.count("reason").alias("n_rejected")
     )
@@ -53,7 +56,7 @@ def publish_models(models: DataFrame, registry: str) -> DataFrame:
 
 def trained_table(spark: SparkSession, folder: str) -> VersionedTable:
     """A table with one fitted model per series, each with the hash of the history it was fitted to."""
-    return VersionedTable(spark, f"{folder}/models", TRAINED_MODELS, by_series())
+    return VersionedTable(spark, f"{folder}/models", TRAINED_MODELS, by_series)
 
 
 def refit_changed(

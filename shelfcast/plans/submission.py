@@ -11,7 +11,7 @@ from shelfcast.operators.scoring import fill_template
 from shelfcast.schemas import CSV_DATASETS
 from shelfcast.settings import DEFAULT_SETTINGS, ModelSettings
 from shelfcast.sources.csv_files import read_records
-from shelfcast.sources.tables import replace_table
+from shelfcast.sources.tables import replace_table, replacing_writer
 
 
 def write_submission(
@@ -29,5 +29,6 @@ def write_submission(
     models = usable_models(fit_models(daily_history(records("train")), settings))
     filled = fill_template(records("sample_submission"), records("test"), models)
     answers = replace_table(filled, f"{output}/answers")
-    answers.select("id", "sales").write.csv(f"{output}/submission", mode="overwrite", header=True)
+    submission = replacing_writer(answers.select("id", "sales"), f"{output}/submission")
+    submission.save(format="csv", header=True)
     return answers

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators import features, feed_quality, fitting, history
+from shelfcast.operators import features, feed_quality, fitting, history, sale_days
 from shelfcast.plans.history_upkeep import changes_since, history_table, merge_sales
 from shelfcast.plans.training import SALES_VIEW, offer_to_sql
 from shelfcast.queries import inputs
 from shelfcast.session import work_folder
+from shelfcast.sources.versioned import Batch
 from shelfcast.streaming.sales import DailyHistoryJob
 
 
@@ -30,7 +31,7 @@ def future_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days missing from each series, including those at its end."""
-    return history.history_gaps(inputs.history(spark, data_dir))
+    return sale_days.history_gaps(inputs.history(spark, data_dir))
 
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def place_changepoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which each series' trend may bend."""
-    return features.changepoints(inputs.history(spark, data_dir))
+    return sale_days.changepoints(inputs.history(spark, data_dir))
 
 
 def trim_history_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,10 +64,10 @@ def merge_new_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     sales, arrival = inputs.sales(spark, data_dir), F.col("received_at")
     first, second = inputs.MERGE_TIMES
     table = history_table(spark, work_folder(spark, "history"))
-    merge_sales(table, sales.where(arrival < first), f"before {first}")
+    merge_sales(table, sales.where(arrival < first), Batch("feed", 0))
     loaded = table.version()
-    merge_sales(table, sales.where((arrival >= first) & (arrival < second)), f"from {first}")
-    merge_sales(table, sales.where(arrival >= second), f"from {second}")
+    merge_sales(table, sales.where((arrival >= first) & (arrival < second)), Batch("feed", 1))
+    merge_sales(table, sales.where(arrival >= second), Batch("feed", 2))
     return changes_since(table, loaded)
 
 

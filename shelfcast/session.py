@@ -44,14 +44,18 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many pieces the session is sized to split its work into."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` for work that is light in bytes but heavy in CPU.
 
     The count is explicit because adaptive execution would merge such partitions by their size.
     """
-    spark = frame.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    return frame.repartition(task_count(frame.sparkSession), *keys)
 
 
 @contextmanager

@@ -7,10 +7,12 @@ Both create a file under a hidden name and then rename it, so a stop leaves no p
 
 from __future__ import annotations
 
+import copy
 import json
 import posixpath
 import shutil
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any, BinaryIO
 
@@ -25,13 +27,18 @@ def _draft_name() -> str:
 
 
 class SharedPath:
-    """A path as the session resolves it."""
+    """A path as the session resolves it. Descend with ``/``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._hadoop_path(path)
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __truediv__(self, name: str) -> SharedPath:
+        child = copy.copy(self)
+        child._path = self._path.suffix(f"/{name}")
+        return child
+
     def uri(self) -> str:
         """The full URI, which means the same place in a task as it does here."""
         return self._fs.makeQualified(self._path).toUri().toASCIIString()
@@ -42,8 +49,13 @@ class SharedPath:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def children(self) -> list[str]:
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+    def children(self, pattern: str = "*") -> list[str]:
+        """The names in this folder that match a glob pattern; none if the folder is missing."""
+        return sorted(status.getPath().getName() for status in self._listing(pattern))
+
+    def count(self, pattern: str = "*") -> int:
+        """How many ``children`` there are, without fetching their names one by one."""
+        return len(self._listing(pattern))
 
     def read_json(self) -> Any:
         stream = self._fs.open(self._path)
@@ -56,7 +68,7 @@ class SharedPath:
         """Write the file unless it exists. Returns whether this call created it."""
         if self.exists():
             return False
-        draft = self._hadoop_path(self._path.getParent(), _draft_name())
+        draft = self._hadoop.Path(self._path.getParent(), _draft_name())
         stream = self._fs.create(draft, False)
         try:
             stream.write(bytearray(json.dumps(value).encode()))
@@ -64,6 +76,11 @@ class SharedPath:
             stream.close()
         return self._fs.rename(draft, self._path)
 
+    def _listing(self, pattern: str) -> Sequence:
+        if not self.exists():
+            return []
+        return self._fs.listStatus(self._path, self._hadoop.GlobFilter(pattern))
+
 
 @dataclass(frozen=True)
 class TaskPath:
@@ -80,12 +97,20 @@ class TaskPath:
     def __truediv__(self, name: str) -> TaskPath:
         return TaskPath(self.fs, f"{self.path}/{name}")
 
+    def exists(self) -> bool:
+        return self.fs.get_file_info(self.path).type != arrow_fs.FileType.NotFound
+
+    def file_names(self) -> list[str]:
+        """The names of the files in this folder; none if the folder is missing."""
+        listing = self.fs.get_file_info(arrow_fs.FileSelector(self.path, allow_not_found=True))
+        return [info.base_name for info in listing if info.is_file]
+
     def open(self) -> BinaryIO:
         return self.fs.open_input_stream(self.path, compression=None)
 
     def create(self, content: BinaryIO) -> bool:
         """Copy the stream into this file unless it exists. Returns whether this call created it."""
-        if self.fs.get_file_info(self.path).type != arrow_fs.FileType.NotFound:
+        if self.exists():
             return False
         folder = posixpath.dirname(self.path)
         self.fs.create_dir(folder)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.schemas import EVALUATION, FORECASTS, MODELS
-from shelfcast.sources.tables import read_parquet, replace_partitions, replace_table
+from shelfcast.sources.tables import distinct_days, read_parquet, replace_partitions, replace_table
 
 
 def read_forecasts(spark: SparkSession, path: str) -> DataFrame:
@@ -40,5 +40,5 @@ def replace_run(forecasts: DataFrame, archive: str, training_date: date) -> None
 
 def split_by_run(rows: DataFrame) -> list[tuple[date, DataFrame]]:
     """Each ``training_date`` with its rows, oldest first. Only the dates are collected."""
-    dates = sorted(day for (day,) in rows.select("training_date").distinct().collect())
+    dates = distinct_days(rows, "training_date")
     return [(day, rows.where(F.col("training_date") == day)) for day in dates]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import io
+import posixpath
 import re
 from collections.abc import Iterator
 from urllib.parse import quote
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.parsing import percent_decode
 from shelfcast.schemas import BIGINT, BOOLEAN, CSV_DATASETS, STRING, struct_of
+from shelfcast.session import spread
 from shelfcast.sources.filesystem import SharedPath, TaskPath
 from shelfcast.sources.tables import read_parquet, replace_table
 from shelfcast.tasks import map_rows
@@ -51,6 +53,20 @@ def uploaded_name(file_uri: Column) -> Column:
     return F.when(in_uri.contains("%"), percent_decode(percent_decode(in_uri))).otherwise(in_uri)
 
 
+def first_uploads(uploads: DataFrame) -> DataFrame:
+    """The first upload of each known dataset and file name, with the name's ``n_uploads``.
+
+    The winners are picked on the narrow columns, and the content is spread by its unique id. So a
+    much-resent name piles up nowhere, and every task gets its share of the files to write.
+    """
+    known = uploads.where(F.col("dataset").isin(*CSV_DATASETS))
+    winners = known.groupBy("dataset", "file_name").agg(
+        F.min(F.struct("uploaded_at", "upload_id"))["upload_id"].alias("upload_id"),
+        F.count("*").alias("n_uploads"),
+    )
+    return spread(known.select("upload_id", "content"), "upload_id").join(winners, "upload_id")
+
+
 def land_uploads(uploads: DataFrame, landing: str) -> DataFrame:
     """Store the first upload of each known dataset and file name, unless that file is there.
 
@@ -58,12 +74,6 @@ def land_uploads(uploads: DataFrame, landing: str) -> DataFrame:
     earlier landing left other content under the name. Tasks write the files, and may be repeated.
     """
     folder_uri = _open_landing(uploads.sparkSession, landing)
-    known = uploads.where(F.col("dataset").isin(*CSV_DATASETS))
-    # Winners are picked on the narrow columns, so the content of a much-resent name never piles up.
-    firsts = known.groupBy("dataset", "file_name").agg(
-        F.min(F.struct("uploaded_at", "upload_id"))["upload_id"].alias("upload_id"),
-        F.count("*").alias("n_uploads"),
-    )
 
     def land(candidates: Iterator[dict]) -> Iterator[dict]:
         folder = TaskPath.from_uri(folder_uri)
@@ -80,28 +90,36 @@ def land_uploads(uploads: DataFrame, landing: str) -> DataFrame:
                 "n_skipped": upload["n_uploads"] - is_stored,
             }
 
-    contents = known.select("upload_id", F.col("content").cast("binary"))
-    receipts = map_rows(contents.join(firsts, "upload_id"), land, RECEIPTS)
-    return replace_table(receipts, f"{landing}/receipts")
+    files = first_uploads(uploads).withColumn("content", F.col("content").cast("binary"))
+    return replace_table(map_rows(files, land, RECEIPTS), f"{landing}/receipts")
 
 
 def land_folder(spark: SparkSession, source: str, landing: str) -> DataFrame:
-    """Copy ``<source>/<dataset>.csv`` into the lake for each dataset, unless it is there already.
+    """Copy each dataset's files into the lake, but for those that are there already.
 
-    Returns receipts as ``land_uploads`` does. A missing source file fails the landing.
+    A dataset is the files in ``<source>/<dataset>/``, or else the file ``<source>/<dataset>.csv``.
+    If one is missing, nothing lands. Tasks list the files and share out the copying. Returns
+    receipts as ``land_uploads`` does.
     """
     source_uri, folder_uri = SharedPath(spark, source).uri(), _open_landing(spark, landing)
 
-    def land(wanted: Iterator[dict]) -> Iterator[dict]:
-        for row in wanted:
-            name = f"{row['dataset']}.csv"
-            target = TaskPath.from_uri(folder_uri) / row["dataset"] / name
-            with (TaskPath.from_uri(source_uri) / name).open() as content:
+    def find(datasets: Iterator[dict]) -> Iterator[dict]:
+        origin = TaskPath.from_uri(source_uri)
+        for row in datasets:
+            yield from ({**row, "path": path} for path in _source_paths(origin, row["dataset"]))
+
+    def land(files: Iterator[dict]) -> Iterator[dict]:
+        origin, folder = TaskPath.from_uri(source_uri), TaskPath.from_uri(folder_uri)
+        for file in files:
+            name = posixpath.basename(file["path"])
+            target = folder / file["dataset"] / stored_name(name)
+            with (origin / file["path"]).open() as content:
                 is_stored = target.create(content)
-            yield {**row, "file_name": name, **_measure(target), "n_skipped": 1 - is_stored}
+            yield {**file, "file_name": name, **_measure(target), "n_skipped": 1 - is_stored}
 
     datasets = spark.createDataFrame(pa.table({"dataset": list(CSV_DATASETS)}))
-    return replace_table(map_rows(datasets, land, RECEIPTS), f"{landing}/receipts")
+    files = spread(map_rows(datasets, find, struct_of(dataset=STRING, path=STRING)), "path")
+    return replace_table(map_rows(files, land, RECEIPTS), f"{landing}/receipts")
 
 
 def read_receipts(spark: SparkSession, landing: str) -> DataFrame:
@@ -115,6 +133,14 @@ def _open_landing(spark: SparkSession, landing: str) -> str:
     return SharedPath(spark, landing).uri()
 
 
+def _source_paths(origin: TaskPath, dataset: str) -> list[str]:
+    if names := [name for name in (origin / dataset).file_names() if name[0] not in "._"]:
+        return [f"{dataset}/{name}" for name in names]
+    if (origin / f"{dataset}.csv").exists():
+        return [f"{dataset}.csv"]
+    raise FileNotFoundError(f"{origin.path} holds no {dataset} dataset")
+
+
 def _measure(file: TaskPath) -> dict:
     n_bytes, digest = 0, hashlib.sha256()
     with file.open() as stream:

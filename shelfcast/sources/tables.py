@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import secrets
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +38,9 @@ FILE_STREAM_OPTIONS = {
     "maxFileAge": "36500d",
 }
 
+# All that Spark leaves in the folder of an unpartitioned write, whether it finished or not.
+_OUTPUT_FILES = "{part-*,_*,.*.crc}"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the ``INPUT_TABLES`` of a data folder."""
@@ -69,27 +76,60 @@ def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.range(0).select(*nulls).where(F.lit(False))
 
 
+def distinct_days(rows: DataFrame, day: Column | str) -> list[date]:
+    """The dates among the rows, oldest first: a list that the calendar bounds."""
+    return sorted(found for (found,) in rows.select(day).distinct().collect())
+
+
+def read_days(
+    spark: SparkSession, path: str, schema: T.StructType, day_column: str, days: Sequence[date]
+) -> DataFrame:
+    """Some days of a table partitioned by ``day_column``. Other days aren't even listed."""
+    table, partitions = SharedPath(spark, path), [f"{day_column}={day}" for day in days]
+    present = [f"{path}/{name}" for name in partitions if (table / name).exists()]
+    if not present:
+        return empty_table(spark, schema)
+    reader = spark.read.schema(schema).option("basePath", path)
+    return reader.parquet(*present).select(*schema.names)
+
+
+def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces a job's former output at ``path``.
+
+    A path that holds anything but the files of such a write is refused, as it may be mistyped.
+    """
+    folder = SharedPath(rows.sparkSession, path)
+    if folder.count() != folder.count(_OUTPUT_FILES):
+        raise FileExistsError(f"{path} holds something other than a former output")
+    return rows.write.mode("overwrite").option("path", path)
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a job's output in place of its former output, and return the rows as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    replacing_writer(rows, path).format("parquet").save()
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
 def replace_partitions(rows: DataFrame, path: str, *partition_columns: str) -> None:
-    """Replace the partitions that ``rows`` fall into. They are staged first; others aren't touched."""
+    """Replace the partitions that ``rows`` fall into, staging them first. Others aren't touched."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*partition_columns).parquet(path)
 
 
-def append_unseen(rows: DataFrame, path: str, key: str, day_column: str) -> list[str]:
+def append_rows(rows: DataFrame, path: str, *partition_columns: str) -> None:
+    """Append these rows, and nothing that an earlier append left uncommitted when it was killed."""
+    # A commit publishes all task output staged under its attempt number, which is otherwise 0.
+    attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
+    rows.write.mode("append").options(**attempt).partitionBy(*partition_columns).parquet(path)
+
+
+def append_unseen(
+    rows: DataFrame, path: str, key: str, day_column: str, days: Sequence[date]
+) -> None:
     """Append the rows whose ``key`` the table lacks, so offering rows again adds nothing.
 
     A key must always come with the same date in ``day_column``, by which the table is
-    partitioned: only those days' keys are read. ``rows`` is used twice and should be cached.
-    Returns the days offered, a list that the calendar bounds.
+    partitioned. ``days`` lists the dates among ``rows``; only their keys are read.
     """
-    days = [day for (day,) in rows.select(F.col(day_column).cast("string")).distinct().collect()]
-    stored = read_parquet_or_empty(rows.sparkSession, path, rows.schema)
-    unseen = rows.join(stored.where(F.col(day_column).isin(days)), key, "left_anti")
-    unseen.hint("rebalance", day_column).write.mode("append").partitionBy(day_column).parquet(path)
-    return days
+    stored = read_days(rows.sparkSession, path, rows.schema, day_column, days)
+    append_rows(rows.join(stored, key, "left_anti").hint("rebalance", day_column), path, day_column)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from shelfcast.schemas import DATE, STRING, struct_of
 from shelfcast.sources.filesystem import SharedPath, TaskPath
 from shelfcast.sources.run_log import experiment_id
-from shelfcast.sources.tables import read_parquet_or_empty
+from shelfcast.sources.tables import append_rows, read_parquet_or_empty
 from shelfcast.tasks import map_rows
 
 DELIVERIES = struct_of(
@@ -154,7 +154,7 @@ def export_runs(
 
     unsent = runs.join(delivered(), ["training_date", "run_name"], "left_anti")
     receipts = map_rows(unsent.repartition(max_connections, "run_name"), deliver, DELIVERIES)
-    receipts.write.mode("append").parquet(deliveries)
+    append_rows(receipts, deliveries)
     return delivered()
 
 

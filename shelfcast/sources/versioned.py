@@ -12,51 +12,79 @@ A stop before the commit leaves the table as it was. A table has one writer at a
 
 from __future__ import annotations
 
+import math
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfcast.session import cached
-from shelfcast.settings import SERIES_KEYS
+from shelfcast.functions.columns import series_bucket
+from shelfcast.session import cached, task_count
 from shelfcast.sources.filesystem import SharedPath
 from shelfcast.sources.tables import empty_table
 
-SERIES_BUCKETS = 16
 _PART = "part"
+_FOUR_YEARS_DAYS = 1461
 
 
-def by_month() -> Column:
-    """Partition by the month of ``ds``: suits tables whose changes fall mostly on recent days."""
-    return F.year("ds") * 100 + F.month("ds")
+def by_period(n_partitions: int) -> Column:
+    """Stretches of ``ds``, this many to four years: suits changes that fall on recent days."""
+    return F.floor(F.unix_date("ds") / math.ceil(_FOUR_YEARS_DAYS / n_partitions))
 
 
-def by_series(buckets: int = SERIES_BUCKETS) -> Column:
-    """Partition by a hash of the series: suits tables that are read and changed series by series."""
-    return F.pmod(F.xxhash64(*(F.col(key).cast("bigint") for key in SERIES_KEYS)), buckets)
+def by_series(n_partitions: int) -> Column:
+    """Hash buckets of the series: suits tables that are read and changed series by series."""
+    return series_bucket(n_partitions)
+
+
+class Batch(NamedTuple):
+    """Names a change. A source's numbers rise, so a table need remember only the last of each."""
+
+    source: str
+    number: int = 0
+
+
+class Changes(NamedTuple):
+    """The partitions untouched since some version, and the others as they were and as they are."""
+
+    untouched: DataFrame
+    before: DataFrame
+    after: DataFrame
 
 
 @dataclass(frozen=True)
 class _Commit:
+    n_partitions: int
     version: int = 0
-    batches: list[str] = field(default_factory=list)
+    last_batch_of: dict[str, int] = field(default_factory=dict)
     folder_of: dict[str, str] = field(default_factory=dict)
 
 
 class VersionedTable:
-    """A table with a fixed schema, split by ``partition``: a non-null integer of a row's key."""
+    """A table with a fixed schema and a ``layout``, ``by_period`` or ``by_series``.
+
+    The finer its partitions, the less a merge rewrites. ``n_partitions`` defaults to the session's
+    task count, so it grows with the cluster, and the first commit fixes it for good.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: T.StructType, partition: Column
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        layout: Callable[[int], Column],
+        n_partitions: int | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._partition = partition.alias(_PART)
-        self._known = _Commit()
+        self._layout = layout
+        self._root = SharedPath(spark, path)
+        self._known = self._blank = _Commit(n_partitions or task_count(spark))
 
     def version(self) -> int:
         """The number of commits so far."""
@@ -65,45 +93,52 @@ class VersionedTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at an earlier version. Later merges don't show."""
         commit = self._latest() if version is None else self._load(version)
-        return self._scan(commit, set(commit.folder_of))
+        return self._scan(commit, commit.folder_of)
 
     def read_partitions_of(self, probe: DataFrame) -> DataFrame:
         """Just the partitions that the rows of ``probe`` fall into."""
-        return self._scan(self._latest(), self._partitions_of(probe))
+        commit = self._latest()
+        return self._scan(commit, self._partitions_of(commit, probe))
 
     def read_matching(self, probe: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows that share ``keys`` with a row of ``probe``, read from their partitions only."""
         wanted = probe.select(*keys).distinct()
         return self.read_partitions_of(probe).join(wanted, list(keys), "left_semi")
 
+    def read_changes(self, version: int) -> Changes:
+        """The table split by what was rewritten after ``version``, so only that need be compared."""
+        old, new = self._load(version), self._latest()
+        same = {part for part, _ in old.folder_of.items() & new.folder_of.items()}
+        rewritten = (self._scan(commit, commit.folder_of.keys() - same) for commit in (old, new))
+        return Changes(self._scan(new, same), *rewritten)
+
     def merge(
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
-        batch: str | None = None,
+        batch: Batch | None = None,
     ) -> None:
         """Replace the partitions that ``changes`` fall into by ``combine(stored, changes)``.
 
-        A named ``batch`` is applied once: merging it again, as after a restart, does nothing.
+        A ``batch`` is applied once: merging it again, as after a restart, does nothing.
         """
         base = self._latest()
-        if batch in base.batches:
+        if batch and batch.number <= base.last_batch_of.get(batch.source, -1):
             return
         if base.folder_of:
             with cached(changes):
-                touched = self._partitions_of(changes)
-                written = self._write(combine(self._scan(base, touched), changes))
+                touched = self._partitions_of(base, changes)
+                written = self._write(base, combine(self._scan(base, touched), changes))
         else:
             touched = set()
-            written = self._write(combine(self._scan(base, touched), changes))
+            written = self._write(base, combine(self._scan(base, touched), changes))
         kept = {part: folder for part, folder in base.folder_of.items() if part not in touched}
-        batches = base.batches if batch is None else [*base.batches, batch]
-        commit = _Commit(base.version + 1, batches, kept | written)
-        if not self._commit_file(commit.version).create_json(asdict(commit)):
-            raise RuntimeError(f"another writer changed {self.path} during this merge")
-        self._known = commit
+        if kept.keys() & written.keys():
+            raise ValueError("a merge made rows for a partition that its changes don't fall into")
+        batches = base.last_batch_of | dict([batch] if batch else [])
+        self._commit(_Commit(base.n_partitions, base.version + 1, batches, kept | written))
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], batch: str | None = None) -> None:
+    def upsert(self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
         """Store ``rows`` in place of all stored rows that share their ``keys``."""
 
         def replace(stored: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -116,47 +151,50 @@ class VersionedTable:
 
         Nothing is ever removed here; hand these to the lake's retention job between merges.
         """
-        data = f"{self.path}/data"
-        if not SharedPath(self.spark, data).exists():
-            return []
         current = self._latest().folder_of
         return [
-            f"{data}/{folder}/{part}"
-            for folder in SharedPath(self.spark, data).children()
+            f"{self.path}/data/{folder}/{part}"
+            for folder in (self._root / "data").children()
             for part in self._partitions_in(folder)
             if current.get(part) != folder
         ]
 
-    def _partitions_of(self, rows: DataFrame) -> set[str]:
+    def _partitions_of(self, commit: _Commit, rows: DataFrame) -> set[str]:
         """Collects one number per partition, whatever the number of rows."""
-        return {f"{_PART}={n}" for (n,) in rows.select(self._partition).distinct().collect()}
+        numbers = rows.select(self._layout(commit.n_partitions)).distinct().collect()
+        return {f"{_PART}={number}" for (number,) in numbers}
 
     def _partitions_in(self, folder: str) -> list[str]:
-        names = SharedPath(self.spark, f"{self.path}/data/{folder}").children()
-        return [name for name in names if name.startswith(f"{_PART}=")]
+        return (self._root / "data" / folder).children(f"{_PART}=*")
 
-    def _scan(self, commit: _Commit, partitions: set[str]) -> DataFrame:
-        present = sorted(partitions & commit.folder_of.keys())
+    def _scan(self, commit: _Commit, partitions: Iterable[str]) -> DataFrame:
+        present = sorted(commit.folder_of.keys() & partitions)
         if not present:
             return empty_table(self.spark, self.schema)
         paths = [f"{self.path}/data/{commit.folder_of[part]}/{part}" for part in present]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, base: _Commit, rows: DataFrame) -> dict[str, str]:
         folder = uuid.uuid4().hex
+        placed = rows.to(self.schema).withColumn(_PART, self._layout(base.n_partitions))
         # Rebalancing splits a large partition over many tasks and packs small ones together.
-        placed = rows.to(self.schema).select("*", self._partition).hint("rebalance", _PART)
-        placed.write.partitionBy(_PART).parquet(f"{self.path}/data/{folder}")
+        writer = placed.hint("rebalance", _PART).write.partitionBy(_PART)
+        writer.parquet(f"{self.path}/data/{folder}")
         return dict.fromkeys(self._partitions_in(folder), folder)
 
+    def _commit(self, commit: _Commit) -> None:
+        if not self._commit_file(commit.version).create_json(asdict(commit)):
+            raise RuntimeError(f"another writer changed {self.path} during this merge")
+        self._known = commit
+
     def _commit_file(self, version: int) -> SharedPath:
-        return SharedPath(self.spark, f"{self.path}/commits/{version:010d}.json")
+        return self._root / f"commits/{version:010d}.json"
 
     def _load(self, version: int) -> _Commit:
-        return _Commit(**self._commit_file(version).read_json()) if version else _Commit()
+        return _Commit(**self._commit_file(version).read_json()) if version else self._blank
 
     def _latest(self) -> _Commit:
-        version = self._known.version
+        version = self._known.version or (self._root / "commits").count("*.json")
         while self._commit_file(version + 1).exists():
             version += 1
         if version != self._known.version:

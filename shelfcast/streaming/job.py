@@ -3,20 +3,26 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
+
+from shelfcast.session import cached
 
 
 class StreamingJob(ABC):
     """Folds a stream into tables under ``folder``.
 
     The checkpoint lies in the same folder, because it and the tables only make sense together.
+    ``lookups`` are the static tables that every batch joins; they are cached while the job runs.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, *lookups: DataFrame) -> None:
         self.spark = spark
         self.folder = folder
+        self._lookups = lookups
 
     @abstractmethod
     def process(self, rows: DataFrame, batch_id: int) -> None:
@@ -28,13 +34,22 @@ class StreamingJob(ABC):
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived since the last run, stop, and return the result."""
-        self._writer(stream).trigger(availableNow=True).start().awaitTermination()
+        with self._running(stream, availableNow=True) as query:
+            query.awaitTermination()
         return self.result()
 
-    def follow(self, stream: DataFrame, interval: str = "1 minute") -> StreamingQuery:
-        """Keep processing in the background, one micro-batch per interval."""
-        return self._writer(stream).trigger(processingTime=interval).start()
-
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        writer = stream.writeStream.foreachBatch(self.process)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint")
+    def follow(
+        self, stream: DataFrame, interval: str = "1 minute"
+    ) -> AbstractContextManager[StreamingQuery]:
+        """Process one micro-batch per interval in the background, until the ``with`` block ends."""
+        return self._running(stream, processingTime=interval)
+
+    @contextmanager
+    def _running(self, stream: DataFrame, **trigger: str | bool) -> Iterator[StreamingQuery]:
+        with ExitStack() as cleanup:
+            for table in self._lookups:
+                cleanup.enter_context(cached(table))
+            writer = stream.writeStream.foreachBatch(self.process).trigger(**trigger)
+            query = writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+            cleanup.callback(query.stop)
+            yield query

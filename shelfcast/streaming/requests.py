@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import utc_day
-from shelfcast.operators.scoring import answer, hourly_traffic, parse_requests
+from shelfcast.operators.scoring import answer, hourly_traffic, match_models, parse_requests
 from shelfcast.schemas import ANSWERS, BIGINT, DATE, STRING, TIMESTAMP, struct_of
-from shelfcast.session import cached
-from shelfcast.sources.tables import append_unseen, read_parquet_or_empty, replace_partitions
+from shelfcast.settings import SERIES_KEYS
+from shelfcast.sources.tables import (
+    append_unseen,
+    distinct_days,
+    read_days,
+    read_parquet_or_empty,
+    replace_partitions,
+)
 from shelfcast.streaming.job import StreamingJob
 
 TRAFFIC = struct_of(
@@ -28,37 +35,43 @@ _OUTCOMES = struct_of(
 )
 
 
-class _RequestJob(StreamingJob):
+class ScoringJob(StreamingJob):
+    """Appends one answer per request, from ``models`` with one row per series."""
+
     def __init__(self, spark: SparkSession, folder: str, models: DataFrame) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, models)
         self.models = models
 
-    def _append_answers(self, log: DataFrame, path: str, columns: list[str]) -> list[str]:
-        """Append these columns of the answers not given before. Returns the batch's days."""
-        answers = answer(parse_requests(log), self.models).withColumn(_DAY, utc_day("received_at"))
-        with cached(answers.select(*columns)) as rows:
-            return append_unseen(rows, path, "request_id", _DAY)
-
-
-class ScoringJob(_RequestJob):
-    """Appends one answer per request, from ``models`` with one row per series."""
-
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        self._append_answers(rows, f"{self.folder}/answers", [*ANSWERS.names, _DAY])
+        answers = answer(_dated_requests(rows), self.models).select(*ANSWERS.names, _DAY)
+        append_unseen(answers, f"{self.folder}/answers", "request_id", _DAY, _days_of(rows))
 
     def result(self) -> DataFrame:
         return read_parquet_or_empty(self.spark, f"{self.folder}/answers", ANSWERS)
 
 
-class TrafficJob(_RequestJob):
+class TrafficJob(StreamingJob):
     """Counts requests by hour, store and outcome. The days that a batch touches are recounted."""
 
+    def __init__(self, spark: SparkSession, folder: str, models: DataFrame) -> None:
+        self.model_ids = models.select(*SERIES_KEYS, "model_id")
+        super().__init__(spark, folder, self.model_ids)
+
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        days = self._append_answers(rows, f"{self.folder}/outcomes", _OUTCOMES.names)
-        outcomes = read_parquet_or_empty(self.spark, f"{self.folder}/outcomes", _OUTCOMES)
-        traffic = hourly_traffic(outcomes.where(F.col(_DAY).isin(days)))
+        path, days = f"{self.folder}/outcomes", _days_of(rows)
+        outcomes = match_models(_dated_requests(rows), self.model_ids).select(*_OUTCOMES.names)
+        append_unseen(outcomes, path, "request_id", _DAY, days)
+        traffic = hourly_traffic(read_days(self.spark, path, _OUTCOMES, _DAY, days))
         dated = traffic.withColumn(_DAY, utc_day("hour_start")).hint("rebalance", _DAY)
         replace_partitions(dated, f"{self.folder}/traffic", _DAY)
 
     def result(self) -> DataFrame:
         return read_parquet_or_empty(self.spark, f"{self.folder}/traffic", TRAFFIC)
+
+
+def _dated_requests(log: DataFrame) -> DataFrame:
+    return parse_requests(log).withColumn(_DAY, utc_day("received_at"))
+
+
+def _days_of(log: DataFrame) -> list[date]:
+    return distinct_days(log, utc_day("received_at"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,15 +12,18 @@ from shelfcast.operators.alerts import interval_breaches, latest_intervals
 from shelfcast.operators.fitting import fit_models, training_rmse
 from shelfcast.operators.forecasting import forecast_horizon
 from shelfcast.operators.history import add_totals, complete_sales, daily_totals
+from shelfcast.operators.joins import within_spans
 from shelfcast.operators.models import usable_models
 from shelfcast.plans.history_upkeep import history_table, merge_sales
 from shelfcast.plans.model_upkeep import trained_table
 from shelfcast.schemas import ALERTS, DAILY_TOTALS, HORIZON, SERVING_ACCURACY
 from shelfcast.session import cached
 from shelfcast.settings import DAY_KEYS, DEFAULT_SETTINGS, SERIES_KEYS, ModelSettings
-from shelfcast.sources.versioned import VersionedTable, by_month, by_series
+from shelfcast.sources.versioned import Batch, VersionedTable, by_period, by_series
 from shelfcast.streaming.job import StreamingJob
 
+_SOURCE = "stream"
+
 
 class DailyHistoryJob(StreamingJob):
     """Keeps the daily totals up to date. A late record changes its own day, however old."""
@@ -28,7 +33,7 @@ class DailyHistoryJob(StreamingJob):
         self.history = history_table(spark, f"{folder}/history")
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        merge_sales(self.history, rows, _batch_name(batch_id))
+        merge_sales(self.history, rows, Batch(_SOURCE, batch_id))
 
     def result(self) -> DataFrame:
         return self.history.read()
@@ -42,14 +47,15 @@ class AccuracyJob(StreamingJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, models: DataFrame) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, models)
         self.models = models
-        self.days = VersionedTable(spark, f"{folder}/days", DAILY_TOTALS, by_series())
-        self.accuracy = VersionedTable(spark, f"{folder}/accuracy", SERVING_ACCURACY, by_series())
+        self.days = VersionedTable(spark, f"{folder}/days", DAILY_TOTALS, by_series)
+        self.accuracy = VersionedTable(spark, f"{folder}/accuracy", SERVING_ACCURACY, by_series)
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        batch = _batch_name(batch_id)
-        unseen = days_after_training(daily_totals(rows), self.models)
+        batch = Batch(_SOURCE, batch_id)
+        recent = within_spans(daily_totals(rows), self.models, "ds_max", F.lit(date.max))
+        unseen = days_after_training(recent, self.models)
         with cached(unseen.select(*DAILY_TOTALS.names)) as arrived:
             self.days.merge(arrived, add_totals, batch)
             touched = self.days.read_matching(arrived, SERIES_KEYS)
@@ -66,15 +72,15 @@ class BreachAlertJob(StreamingJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, forecasts: DataFrame) -> None:
-        super().__init__(spark, folder)
         self.intervals = latest_intervals(forecasts)
+        super().__init__(spark, folder, self.intervals)
         self.days = history_table(spark, f"{folder}/days")
-        self.alerts = VersionedTable(spark, f"{folder}/alerts", ALERTS, by_month())
+        self.alerts = VersionedTable(spark, f"{folder}/alerts", ALERTS, by_period)
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        batch = _batch_name(batch_id)
-        watched = daily_totals(rows).join(self.intervals, list(DAY_KEYS))
-        with cached(watched):
+        batch = Batch(_SOURCE, batch_id)
+        arrived = within_spans(daily_totals(rows), self.intervals)
+        with cached(arrived.join(self.intervals, list(DAY_KEYS))) as watched:
             self.days.merge(watched.select(*DAILY_TOTALS.names), add_totals, batch)
             self.alerts.merge(watched, self._judge_again, batch)
 
@@ -96,12 +102,12 @@ class ForecastRefreshJob(StreamingJob):
     ) -> None:
         super().__init__(spark, folder)
         self.settings = settings
-        self.history = VersionedTable(spark, f"{folder}/history", DAILY_TOTALS, by_series())
+        self.history = VersionedTable(spark, f"{folder}/history", DAILY_TOTALS, by_series)
         self.models = trained_table(spark, folder)
-        self.forecasts = VersionedTable(spark, f"{folder}/forecasts", HORIZON, by_series())
+        self.forecasts = VersionedTable(spark, f"{folder}/forecasts", HORIZON, by_series)
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        batch = _batch_name(batch_id)
+        batch = Batch(_SOURCE, batch_id)
         merge_sales(self.history, rows, batch)
         with cached(complete_sales(rows).select(*SERIES_KEYS).distinct()) as touched:
             history = self.history.read_matching(touched, SERIES_KEYS)
@@ -124,7 +130,3 @@ class ForecastRefreshJob(StreamingJob):
                 F.col("total").alias("horizon_total"),
             )
         )
-
-
-def _batch_name(batch_id: int) -> str:
-    return f"stream-{batch_id}"

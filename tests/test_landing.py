@@ -79,3 +79,16 @@ def test_a_source_folder_lands_once_and_must_be_complete(spark, tmp_path):
         receipts = land_folder(spark, str(source), str(landing)).collect()
         assert {r.dataset: r.n_skipped for r in receipts} == dict.fromkeys(CSV_DATASETS, n_skipped)
         assert files_in(landing / "test") == {"test.csv": b"first"}
+
+
+def test_a_dataset_may_be_a_folder_of_files_that_grows(spark, tmp_path):
+    source, landing = tmp_path / "source", tmp_path / "landing"
+    (source / "train").mkdir(parents=True)
+    for name in ("test.csv", "sample_submission.csv", "train/_SUCCESS", "train/empty.csv"):
+        (source / name).touch()
+    for month in ("january", "february"):
+        (source / f"train/{month}.csv").write_text(ONE_SALE)
+        receipts = land_folder(spark, str(source), str(landing))
+
+    assert receipts.where("n_skipped = 0").select("file_name").collect() == [("february.csv",)]
+    assert set(files_in(landing / "train")) == {"empty.csv", "january.csv", "february.csv"}

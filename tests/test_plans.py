@@ -8,16 +8,18 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.operators import joins
 from shelfcast.operators.evaluation import evaluate
 from shelfcast.operators.forecasting import forecast
 from shelfcast.operators.history import daily_history
 from shelfcast.operators.models import current_models
 from shelfcast.operators.scoring import answer, replay_requests
 from shelfcast.operators.tracking import flatten_runs
-from shelfcast.queries import accuracy, inputs, modelling, serving
+from shelfcast.queries import accuracy, accuracy_sql, inputs, modelling, sales, serving
 from shelfcast.queries.catalog import all_queries
 from shelfcast.sources.csv_files import read_sales
 from shelfcast.sources.tables import read_table
+from tests.compare import assert_same_rows, run_sql
 
 N_ROWS = 240_000
 
@@ -58,10 +60,33 @@ def one_hot_series(spark) -> DataFrame:
 
 
 @pytest.mark.parametrize("name", all_queries())
-def test_no_query_needs_a_broadcast_a_cross_join_or_row_wise_python(spark, odd_dir, configure, name):
+def test_no_query_needs_a_growing_broadcast_a_cross_join_or_row_wise_python(
+    spark, odd_dir, configure, name
+):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     plan = plan_of(all_queries()[name](spark, odd_dir))
-    assert not re.search("Broadcast|CartesianProduct|BatchEvalPython|Coalesce ", plan)
+    assert not re.search("BroadcastNestedLoop|CartesianProduct|BatchEvalPython|Coalesce ", plan)
+    bounded_spans = re.findall(r"BroadcastHashJoin .*\[span_no#\w+\], LeftSemi, BuildRight", plan)
+    assert len(bounded_spans) == plan.count("BroadcastExchange")
+
+
+def test_sales_that_nobody_asks_about_are_dropped_before_they_are_totalled(spark, odd_dir):
+    plan = plan_of(accuracy.horizon_accuracy(spark, odd_dir))
+    assert re.search(r"partial_sum\(sales.*\n.*BroadcastHashJoin .*span_no.*LeftSemi", plan)
+
+
+@pytest.mark.parametrize("n_spans", [1, 3])
+def test_more_series_than_spans_lose_no_day(spark, data_dir, monkeypatch, n_spans):
+    monkeypatch.setattr(joins, "MAX_SPANS", n_spans)
+    scores = accuracy.horizon_accuracy(spark, data_dir)
+    assert f", 42), {n_spans})" in plan_of(scores)
+    assert_same_rows(scores, run_sql(accuracy_sql.HORIZON_ACCURACY, data_dir))
+
+
+@pytest.mark.parametrize("query", [sales.history_gaps, sales.place_changepoints])
+def test_days_combine_into_masks_before_the_first_shuffle(spark, odd_dir, query):
+    steps = re.findall("Exchange|partial_bit_or|FileScan", plan_of(query(spark, odd_dir)))
+    assert steps[-3:] == ["Exchange", "partial_bit_or", "FileScan"]
 
 
 @pytest.mark.parametrize(
@@ -117,8 +142,8 @@ class TestAHotKeyIsSplitOverTasks:
         models, history = inputs.saved_models(spark, odd_dir), inputs.history(spark, odd_dir)
         replayed = replay_requests(log, models, history)
         assert replayed.toArrow().num_rows == N_ROWS
-        joins = re.findall(r"(Join\S*).*LeftOuter", plan_of(replayed).partition("Initial Plan")[0])
-        assert joins == ["Join(skew=true)"] * 3
+        final_plan = plan_of(replayed).partition("Initial Plan")[0]
+        assert re.findall(r"(Join\S*).*LeftOuter", final_plan) == ["Join(skew=true)"] * 3
 
     def test_when_flattening_tracked_runs(self, spark, odd_dir, one_hot_series):
         runs = one_hot_series.selectExpr(

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+import shutil
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -14,12 +17,14 @@ from shelfcast.operators.evaluation import evaluate
 from shelfcast.operators.history import add_totals, daily_totals
 from shelfcast.plans.evaluation import evaluate_and_log, log_runs
 from shelfcast.plans.forecast_upkeep import backfill_actuals, merge_latest_forecasts
-from shelfcast.plans.history_upkeep import history_table, merge_sales
+from shelfcast.plans.history_upkeep import changes_since, history_table, merge_sales
 from shelfcast.plans.model_upkeep import load_models, publish_models, refit_changed
 from shelfcast.queries import archive_sql, experiments_sql, inputs, serving_sql
 from shelfcast.schemas import SALES
 from shelfcast.sources.forecast_store import archive_runs, read_forecasts, replace_run, split_by_run
 from shelfcast.sources.run_log import read_run_log
+from shelfcast.sources.tables import append_unseen, read_days, replace_table
+from shelfcast.sources.versioned import Batch
 from tests.builders import day, frame, sale
 from tests.compare import assert_same_rows, run_sql
 
@@ -28,8 +33,10 @@ JANUARY, FEBRUARY = day("2017-01-31"), day("2017-02-01")
 
 @pytest.fixture
 def history(spark, tmp_path):
-    table = history_table(spark, str(tmp_path))
-    merge_sales(table, frame(spark, [sale(JANUARY, 1, 1, 5), sale(FEBRUARY, 1, 1, 7)], SALES), "a")
+    """Two days of one series, in a table with a partition per day."""
+    table = history_table(spark, str(tmp_path), n_partitions=1461)
+    sales = frame(spark, [sale(JANUARY, 1, 1, 5), sale(FEBRUARY, 1, 1, 7)], SALES)
+    merge_sales(table, sales, Batch("a"))
     return table
 
 
@@ -42,20 +49,49 @@ def totals(rows: DataFrame) -> dict:
     return {row.ds: row.y for row in rows.collect()}
 
 
+def partition_of(ds: date) -> str:
+    return f"part={(ds - date(1970, 1, 1)).days}"
+
+
 def test_a_batch_counts_once_also_after_a_restart(spark, history, late_sale):
-    merge_sales(history, late_sale, "b")
+    merge_sales(history, late_sale, Batch("b"))
     reopened = history_table(spark, history.path)
-    merge_sales(reopened, late_sale, "b")
+    merge_sales(reopened, late_sale, Batch("b"))
     assert totals(reopened.read()) == {JANUARY: 15, FEBRUARY: 7}
     assert totals(reopened.read(version=1)) == {JANUARY: 5, FEBRUARY: 7}
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(history, late_sale):
+def test_a_numbered_source_takes_one_entry_however_many_batches_it_sends(history, late_sale):
+    for number in (0, 1, 1, 2, 0):
+        merge_sales(history, late_sale, Batch("feed", number))
+    assert totals(history.read()) == {JANUARY: 35, FEBRUARY: 7}
+    last_commit = max(Path(history.path).glob("commits/*.json"))
+    assert json.loads(last_commit.read_text())["last_batch_of"] == {"a": 0, "feed": 2}
+
+
+def test_a_merge_rewrites_only_the_partitions_it_touches(spark, history, late_sale):
     before = set(history.read().inputFiles())
-    merge_sales(history, late_sale, "b")
+    on_a_smaller_cluster = history_table(spark, history.path, n_partitions=1)
+    merge_sales(on_a_smaller_cluster, late_sale, Batch("b"))
     (kept,) = before & set(history.read().inputFiles())
     (superseded,) = history.superseded_folders()
-    assert "part=201702" in kept and superseded.endswith("part=201701")
+    assert partition_of(FEBRUARY) in kept and superseded.endswith(partition_of(JANUARY))
+
+
+def test_only_rewritten_partitions_are_compared_for_changes(history, late_sale):
+    merge_sales(history, late_sale, Batch("b"))
+    assert list(map(totals, history.read_changes(1))) == [{FEBRUARY: 7}, {JANUARY: 5}, {JANUARY: 15}]
+    report = changes_since(history, 1).orderBy("ds").select("y_before", "y", "action")
+    assert report.collect() == [(5, 15, "updated"), (7, 7, "kept")]
+
+
+def test_a_merge_cannot_displace_a_partition_that_it_did_not_read(history, late_sale):
+    def moved_on_a_day(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return arrived.withColumn("ds", F.date_add("ds", 1))
+
+    with pytest.raises(ValueError, match="partition"):
+        history.merge(daily_totals(late_sale), moved_on_a_day)
+    assert totals(history.read()) == {JANUARY: 5, FEBRUARY: 7}
 
 
 def test_a_merge_that_fails_changes_nothing_and_can_be_repeated(history, late_sale):
@@ -63,9 +99,9 @@ def test_a_merge_that_fails_changes_nothing_and_can_be_repeated(history, late_sa
         return stored.withColumn("y", F.raise_error("lost").cast("bigint"))
 
     with pytest.raises(SparkRuntimeException, match="lost"):
-        history.merge(daily_totals(late_sale), fail_in_a_task, "b")
+        history.merge(daily_totals(late_sale), fail_in_a_task, Batch("b"))
     assert totals(history.read()) == {JANUARY: 5, FEBRUARY: 7}
-    merge_sales(history, late_sale, "b")
+    merge_sales(history, late_sale, Batch("b"))
     assert totals(history.read()) == {JANUARY: 15, FEBRUARY: 7}
 
 
@@ -76,14 +112,41 @@ def test_a_merge_can_empty_a_partition(history, late_sale):
 
 def test_a_merge_refuses_to_undo_another_writers_commit(spark, history, late_sale):
     def overtaken(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        merge_sales(history_table(spark, history.path), late_sale, "other")
+        merge_sales(history_table(spark, history.path), late_sale, Batch("other"))
         return add_totals(stored, arrived)
 
     with pytest.raises(RuntimeError, match="another writer"):
-        history.merge(daily_totals(late_sale), overtaken, "b")
+        history.merge(daily_totals(late_sale), overtaken, Batch("b"))
     assert totals(history.read()) == {JANUARY: 15, FEBRUARY: 7}
 
 
+def test_an_append_ignores_what_a_killed_one_had_staged(spark, tmp_path):
+    rows = frame(spark, [sale(JANUARY, store, 1, 5) for store in range(5)], SALES)
+    append_unseen(rows, f"{tmp_path}/other", "store", "date", [JANUARY])
+    staged = tmp_path / "table/_temporary/0/task_201801080000_0001_m_000000"
+    shutil.copytree(tmp_path / f"other/date={JANUARY}", staged / f"date={JANUARY}")
+
+    for _ in range(2):
+        append_unseen(rows, f"{tmp_path}/table", "store", "date", [JANUARY])
+    assert_same_rows(read_days(spark, f"{tmp_path}/table", SALES, "date", [JANUARY, FEBRUARY]), rows)
+
+
+@pytest.mark.parametrize("target", ["", "sales", "sales/train.csv"])
+def test_an_output_never_replaces_other_files(late_sale, tmp_path, target):
+    (tmp_path / "sales").mkdir()
+    (tmp_path / "sales/train.csv").write_text("kept")
+    with pytest.raises(FileExistsError):
+        replace_table(late_sale, str(tmp_path / target))
+    assert (tmp_path / "sales/train.csv").read_text() == "kept"
+
+
+def test_forecasts_saved_with_32_bit_ids_are_read_as_they_are(spark, odd_dir, tmp_path):
+    forecasts = inputs.forecasts(spark, odd_dir)
+    narrow = forecasts.withColumns({key: F.col(key).cast("int") for key in ("store", "item")})
+    replace_table(narrow, str(tmp_path))
+    assert_same_rows(read_forecasts(spark, str(tmp_path)), forecasts)
+
+
 @pytest.mark.parametrize("kept_rows", ["y IS NULL", "false"])
 def test_saving_a_run_again_replaces_that_run_alone(spark, odd_dir, tmp_path, kept_rows):
     forecasts, archive, run = inputs.forecasts(spark, odd_dir), str(tmp_path), day("2017-12-01")

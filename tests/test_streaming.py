@@ -172,7 +172,7 @@ def test_a_file_with_an_old_modification_time_is_not_overlooked(spark, inbox):
     inbox.send(arrow_table([sale(MONDAY, 1, 1, 2)], SALES))
     os.utime(inbox.folder / "1.parquet", (86_400, 86_400))
 
-    query = job.follow(inbox.stream(), "1 second")
-    query.processAllAvailable()
-    query.stop()
+    with job.follow(inbox.stream(), "1 second") as query:
+        query.processAllAvailable()
+    assert not query.isActive
     assert job.result().select("y", "n_records").collect() == [(3, 2)]
