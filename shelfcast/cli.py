@@ -193,6 +193,7 @@ def _settings(args: Arguments) -> ModelSettings:
         seasonality_mode=args.seasonality_mode,
         weekly_seasonality=not args.no_weekly,
         yearly_seasonality=not args.no_yearly,
+        trim_outliers=args.trim_outliers,
     )
 
 
@@ -212,10 +213,11 @@ def _parser() -> argparse.ArgumentParser:
         "--seasonality-mode": {"choices": (MULTIPLICATIVE, ADDITIVE), "default": MULTIPLICATIVE},
         "--no-weekly": {"action": "store_true", "help": "fit no weekly pattern"},
         "--no-yearly": {"action": "store_true", "help": "fit no yearly pattern"},
+        "--trim-outliers": {"action": "store_true", "help": "hide spikes from the fit"},
         "--form-posts": {"action": "store_true", "help": "the requests are form-encoded bodies"},
         "--every": {"help": "keep running, with a batch every e.g. '1 minute' (default: catch up)"},
     }
-    model = "--interval-width --seasonality-mode --no-weekly --no-yearly"
+    model = "--interval-width --seasonality-mode --no-weekly --no-yearly --trim-outliers"
     parser = argparse.ArgumentParser(prog="shelfcast", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 

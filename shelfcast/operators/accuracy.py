@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from shelfcast.functions import metrics
 from shelfcast.functions.columns import all_finite, zero_below
 from shelfcast.functions.forecast_rows import has_interval, is_forecast, is_horizon
 from shelfcast.operators.joins import within_spans
+from shelfcast.operators.models import model_successions
 from shelfcast.operators.prediction import predict
 from shelfcast.settings import DAY_KEYS, RUN_KEYS, SERIES_KEYS
 
@@ -105,6 +108,11 @@ def days_after_training(history: DataFrame, models: DataFrame) -> DataFrame:
     return history.join(models, list(SERIES_KEYS)).where(F.col("ds") > F.col("ds_max"))
 
 
+def since_training(history: DataFrame, models: DataFrame) -> DataFrame:
+    """A cheap first cut ahead of ``days_after_training``, for a history that is mostly older."""
+    return within_spans(history, models, "ds_max", F.lit(date.max))
+
+
 def serving_accuracy(history: DataFrame, models: DataFrame) -> DataFrame:
     """Bias and error of each series' model on the days after its training."""
     miss = metrics.difference("yhat", "y")
@@ -116,6 +124,29 @@ def serving_accuracy(history: DataFrame, models: DataFrame) -> DataFrame:
     )
 
 
+def compare_model_versions(history: DataFrame, saved_models: DataFrame) -> DataFrame:
+    """Each series' current model against the one it replaced, on the days that neither has seen.
+
+    Newer models are served without a trial, so this is where a retraining that did harm shows.
+    """
+    rivals = model_successions(saved_models)
+    days = since_training(history, saved_models).join(rivals, list(SERIES_KEYS))
+    is_current = F.col("is_current")
+    miss = metrics.difference("yhat", "y")
+    return (
+        predict(days.where(F.col("ds") > F.col("last_seen")))
+        .groupBy(*SERIES_KEYS)
+        .agg(
+            F.max_by("model_id", is_current).alias("model_id"),
+            F.min_by("model_id", is_current).alias("previous_id"),
+            F.count_if(is_current).alias("n_days"),
+            metrics.mae(F.when(is_current, miss)),
+            metrics.mae(F.when(~is_current, miss)).alias("previous_mae"),
+        )
+        .withColumn("is_worse", F.col("mae") > F.col("previous_mae") * (1 + _DUST) + _DUST)
+    )
+
+
 def _actuals_for(forecasts: DataFrame, history: DataFrame) -> DataFrame:
     return within_spans(history, forecasts).select(*DAY_KEYS, F.col("y").alias("actual"))
 

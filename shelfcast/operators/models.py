@@ -48,6 +48,30 @@ def current_models(models: DataFrame) -> DataFrame:
     return newest_models(usable_models(models))
 
 
+def model_successions(models: DataFrame) -> DataFrame:
+    """The two newest usable models of each series that has two; the newer one ``is_current``.
+
+    ``last_seen`` is the last day that either was trained on. Spark keeps two models per series in
+    every task before the shuffle, so a series with very many doesn't gather in one.
+    """
+    series = Window.partitionBy(*SERIES_KEYS)
+    newest_first = series.orderBy(F.desc("training_date"), F.desc("model_id"))
+    return (
+        usable_models(models)
+        .withColumn("place", F.row_number().over(newest_first))
+        .where(F.col("place") <= 2)
+        .withColumns(
+            {
+                "is_current": F.col("place") == 1,
+                "last_seen": F.max("ds_max").over(series),
+                "n_models": F.count("*").over(series),
+            }
+        )
+        .where(F.col("n_models") == 2)
+        .drop("place", "n_models")
+    )
+
+
 def models_in_force(days: DataFrame, models: DataFrame) -> DataFrame:
     """For each distinct (store, item, ``day``), the ``model_id`` of the newest model trained before.
 

@@ -10,8 +10,8 @@ from shelfcast.operators.planning import keep_newest_forecasts, restate_actuals
 from shelfcast.schemas import FORECASTS, LATEST_FORECASTS
 from shelfcast.session import cached
 from shelfcast.settings import RUN_KEYS
-from shelfcast.sources.forecast_store import split_by_run
-from shelfcast.sources.tables import replace_table
+from shelfcast.sources.forecast_store import merge_steps
+from shelfcast.sources.tables import distinct_days, replace_table
 from shelfcast.sources.versioned import Batch, VersionedTable, by_period
 
 
@@ -22,8 +22,10 @@ def merge_latest_forecasts(forecasts: DataFrame, path: str) -> DataFrame:
     """
     table = VersionedTable(forecasts.sparkSession, path, LATEST_FORECASTS, by_period)
     offered = forecasts.where(is_forecast()).withColumn("n_runs", F.lit(1)).to(LATEST_FORECASTS)
-    for training_date, run in split_by_run(offered):
-        table.merge(run, keep_newest_forecasts, Batch(f"run of {training_date}"))
+    batch_of = {run: Batch(f"run of {run}") for run in distinct_days(offered, "training_date")}
+    for runs in merge_steps([run for run in batch_of if not table.has_merged(batch_of[run])]):
+        rows = offered.where(F.col("training_date").isin(runs))
+        table.merge(rows, keep_newest_forecasts, *(batch_of[run] for run in runs))
     return table.read()
 
 

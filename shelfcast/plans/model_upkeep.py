@@ -13,7 +13,7 @@ from shelfcast.operators.staleness import changed_series, model_rmse
 from shelfcast.schemas import MODELS, TRAINED_MODELS
 from shelfcast.session import cached
 from shelfcast.settings import DEFAULT_SETTINGS, SERIES_KEYS, ModelSettings
-from shelfcast.sources.forecast_store import read_models
+from shelfcast.sources.forecast_store import merge_steps, read_models
 from shelfcast.sources.tables import append_unseen, distinct_days, replace_table
 from shelfcast.sources.versioned import VersionedTable, by_series
 
@@ -43,8 +43,8 @@ def publish_models(models: DataFrame, registry: str) -> DataFrame:
         runs = distinct_days(checked, "training_date")
         rejected = checked.where(~is_usable)
         append_unseen(rejected, f"{registry}/rejected", "model_id", "training_date", runs)
-        for run in runs:
-            offered = checked.where(is_usable & (F.col("training_date") == run)).drop("reason")
+        for step in merge_steps(runs):
+            offered = checked.where(is_usable & F.col("training_date").isin(step)).drop("reason")
             serving.merge(offered, lambda stored, fresh: newest_models(stored.unionByName(fresh)))
     counts = checked.groupBy(*SERIES_KEYS).agg(
         F.count_if(is_usable).alias("n_usable"), F.count("reason").alias("n_rejected")

@@ -13,7 +13,7 @@ from shelfcast.plans.model_upkeep import refit_changed, trained_table
 from shelfcast.plans.training import train_models
 from shelfcast.queries import inputs
 from shelfcast.session import work_folder
-from shelfcast.settings import SERIES_KEYS
+from shelfcast.settings import SERIES_KEYS, ModelSettings
 from shelfcast.sources.tables import read_table
 from shelfcast.streaming.sales import ForecastRefreshJob
 
@@ -42,6 +42,11 @@ def forecast_store_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast(daily_history(inputs.sales(spark, data_dir), keys), keys=keys)
 
 
+def forecast_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usual forecast from models that didn't see the spikes, whose days stay in the result."""
+    return forecast(inputs.history(spark, data_dir), ModelSettings(trim_outliers=True))
+
+
 def forecast_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual forecast on a warehouse's order lines, by supplier region and part type."""
     names = ("lineitem", "supplier", "nation", "part")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import clustering, forecasting, staleness, uncertainty
+from shelfcast.operators import accuracy, clustering, forecasting, staleness, uncertainty
 from shelfcast.operators.scoring import replay_requests
 from shelfcast.plans import scoring
 from shelfcast.plans.model_upkeep import publish_models
@@ -53,6 +53,12 @@ def series_needing_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     return staleness.series_needing_refit(sales, models, inputs.requests(spark, data_dir))
 
 
+def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each series' current model does worse on later sales than the one it replaced."""
+    history, models = inputs.history(spark, data_dir), inputs.saved_models(spark, data_dir)
+    return accuracy.compare_model_versions(history, models)
+
+
 def forecast_from_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full forecast table from the current models and today's history."""
     history, models = inputs.history(spark, data_dir), inputs.serving_models(spark, data_dir)

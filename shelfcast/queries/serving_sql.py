@@ -151,3 +151,19 @@ SELECT * REPLACE (
     if(rmse < 1e-9, 0, rmse) AS rmse)
 FROM errors
 """
+
+MODEL_VERSIONS = f"""
+WITH {CURRENT_MODELS}, {HISTORY},
+previous_models AS (
+    SELECT * FROM checked_models ANTI JOIN current_models USING (model_id) WHERE usable
+    QUALIFY row_number() OVER (
+        PARTITION BY store, item ORDER BY training_date DESC, model_id DESC) = 1
+),
+new_days AS (SELECT * FROM history JOIN current_models USING (store, item) WHERE ds > ds_max),
+old_days AS (SELECT * FROM history JOIN previous_models USING (store, item) WHERE ds > ds_max)
+SELECT store, item, new.model_id, old.model_id AS previous_id, count(*) AS n_days,
+    avg(abs(new.yhat - y)) AS mae, avg(abs(old.yhat - y)) AS previous_mae,
+    mae > previous_mae * (1 + 1e-9) + 1e-9 AS is_worse
+FROM {predicted("new_days")} new JOIN {predicted("old_days")} old USING (store, item, ds, y)
+GROUP BY store, item, new.model_id, old.model_id
+"""

@@ -55,7 +55,11 @@ YEARLY = Season("yearly", period_days=365.25, harmonics=10, cycle_days=1461)
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """What to fit. The same object drives the fit and is stamped on its output."""
+    """What to fit. The same object drives the fit and supplies the ``SETTING_COLUMNS``.
+
+    ``trim_outliers`` hides the days of ``history_outliers`` from the fit and from its noise level.
+    Leave it off for series that sell rarely, where every sale looks like an outlier.
+    """
 
     interval_width: float = 0.95
     growth: str = LINEAR
@@ -64,6 +68,7 @@ class ModelSettings:
     seasonality_mode: str = MULTIPLICATIVE
     yearly_seasonality: bool = True
     max_changepoints: int = MAX_CHANGEPOINTS
+    trim_outliers: bool = False
 
     def __post_init__(self) -> None:
         if not 0 < self.interval_width < 1:

@@ -22,6 +22,7 @@ from shelfcast.settings import (
     Season,
 )
 from shelfcast.solvers.lasso import solve_partial_lasso
+from shelfcast.solvers.weekday import find_outliers
 
 # Prior scales: Laplace for the slope changes, normal for the others. The prior of k and m is centred
 # on the least-squares line, so that a constant or straight series is fitted exactly.
@@ -43,10 +44,13 @@ _cycle_terms: dict[str, np.ndarray] = {}
 
 def fit_seasonal_model(days: np.ndarray, y: np.ndarray, settings: ModelSettings) -> dict:
     """The most probable model of the series; only ``y_scale`` if it is too short to fit."""
-    y_scale = _scale_of(y)
     if len(days) < MIN_DAYS_TO_FIT:
-        return {"y_scale": y_scale}
+        return {"y_scale": _scale_of(y)}
     t = (days - days[0]) / (days[-1] - days[0])
+    if settings.trim_outliers:
+        outliers = [outlier["position"] for outlier in find_outliers(days, y)]
+        days, t, y = (np.delete(values, outliers) for values in (days, t, y))
+    y_scale = _scale_of(y)
     changepoints = _changepoints(t, settings.max_changepoints)
     seasons = settings.seasons
     priors = [LINE_PRIOR] * 2

@@ -63,6 +63,9 @@ class _Commit:
     last_batch_of: dict[str, int] = field(default_factory=dict)
     folder_of: dict[str, str] = field(default_factory=dict)
 
+    def holds(self, batch: Batch) -> bool:
+        return batch.number <= self.last_batch_of.get(batch.source, -1)
+
 
 class VersionedTable:
     """A table with a fixed schema and a ``layout``, ``by_period`` or ``by_series``.
@@ -90,6 +93,9 @@ class VersionedTable:
         """The number of commits so far."""
         return self._latest().version
 
+    def has_merged(self, batch: Batch) -> bool:
+        return self._latest().holds(batch)
+
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at an earlier version. Later merges don't show."""
         commit = self._latest() if version is None else self._load(version)
@@ -116,14 +122,16 @@ class VersionedTable:
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
-        batch: Batch | None = None,
+        *batches: Batch,
     ) -> None:
         """Replace the partitions that ``changes`` fall into by ``combine(stored, changes)``.
 
-        A ``batch`` is applied once: merging it again, as after a restart, does nothing.
+        ``batches`` name what the changes hold. Merging them again, as after a restart, does nothing.
         """
         base = self._latest()
-        if batch and batch.number <= base.last_batch_of.get(batch.source, -1):
+        if merged := [batch for batch in batches if base.holds(batch)]:
+            if len(merged) < len(batches):
+                raise ValueError(f"the changes mix new batches with the merged ones {merged}")
             return
         if base.folder_of:
             with cached(changes):
@@ -135,16 +143,16 @@ class VersionedTable:
         kept = {part: folder for part, folder in base.folder_of.items() if part not in touched}
         if kept.keys() & written.keys():
             raise ValueError("a merge made rows for a partition that its changes don't fall into")
-        batches = base.last_batch_of | dict([batch] if batch else [])
-        self._commit(_Commit(base.n_partitions, base.version + 1, batches, kept | written))
+        last_batch_of = base.last_batch_of | dict(sorted(batches))
+        self._commit(_Commit(base.n_partitions, base.version + 1, last_batch_of, kept | written))
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
+    def upsert(self, rows: DataFrame, keys: Sequence[str], *batches: Batch) -> None:
         """Store ``rows`` in place of all stored rows that share their ``keys``."""
 
         def replace(stored: DataFrame, fresh: DataFrame) -> DataFrame:
             return stored.join(fresh, list(keys), "left_anti").unionByName(fresh)
 
-        self.merge(rows.select(*self.schema.names), replace, batch)
+        self.merge(rows.select(*self.schema.names), replace, *batches)
 
     def superseded_folders(self) -> list[str]:
         """Partition folders that only earlier versions or failed merges use.

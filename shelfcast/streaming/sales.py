@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.accuracy import days_after_training, serving_accuracy
+from shelfcast.operators.accuracy import days_after_training, serving_accuracy, since_training
 from shelfcast.operators.alerts import interval_breaches, latest_intervals
 from shelfcast.operators.fitting import fit_models, training_rmse
 from shelfcast.operators.forecasting import forecast_horizon
@@ -54,8 +52,7 @@ class AccuracyJob(StreamingJob):
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         batch = Batch(_SOURCE, batch_id)
-        recent = within_spans(daily_totals(rows), self.models, "ds_max", F.lit(date.max))
-        unseen = days_after_training(recent, self.models)
+        unseen = days_after_training(since_training(daily_totals(rows), self.models), self.models)
         with cached(unseen.select(*DAILY_TOTALS.names)) as arrived:
             self.days.merge(arrived, add_totals, batch)
             touched = self.days.read_matching(arrived, SERIES_KEYS)

@@ -45,6 +45,7 @@ STATED = {
     serving.answer_form_posts: serving_sql.ANSWERED_POSTS,
     serving.replay_requests_as_of: serving_sql.REPLAYED_REQUESTS,
     serving.series_needing_refit: serving_sql.SERIES_NEEDING_REFIT,
+    serving.compare_model_versions: serving_sql.MODEL_VERSIONS,
     serving.forecast_from_saved_models: serving_sql.FORECAST_FROM_MODELS,
     serving.forecast_components: serving_sql.FORECAST_COMPONENTS,
     serving.stream_score_requests: serving_sql.SCORED_REQUESTS,

@@ -20,12 +20,17 @@ from shelfcast.plans.forecast_upkeep import backfill_actuals, merge_latest_forec
 from shelfcast.plans.history_upkeep import changes_since, history_table, merge_sales
 from shelfcast.plans.model_upkeep import load_models, publish_models, refit_changed
 from shelfcast.queries import archive_sql, experiments_sql, inputs, serving_sql
-from shelfcast.schemas import SALES
-from shelfcast.sources.forecast_store import archive_runs, read_forecasts, replace_run, split_by_run
+from shelfcast.schemas import FORECASTS, MODELS, SALES
+from shelfcast.sources.forecast_store import (
+    MAX_MERGE_STEPS,
+    archive_runs,
+    read_forecasts,
+    replace_run,
+)
 from shelfcast.sources.run_log import read_run_log
-from shelfcast.sources.tables import append_unseen, read_days, replace_table
+from shelfcast.sources.tables import append_unseen, distinct_days, read_days, replace_table
 from shelfcast.sources.versioned import Batch
-from tests.builders import day, frame, sale
+from tests.builders import day, forecast_row, frame, model, sale
 from tests.compare import assert_same_rows, run_sql
 
 JANUARY, FEBRUARY = day("2017-01-31"), day("2017-02-01")
@@ -49,6 +54,11 @@ def totals(rows: DataFrame) -> dict:
     return {row.ds: row.y for row in rows.collect()}
 
 
+def newest_run_first(rows: DataFrame) -> list[DataFrame]:
+    runs = reversed(distinct_days(rows, "training_date"))
+    return [rows.where(F.col("training_date") == run) for run in runs]
+
+
 def partition_of(ds: date) -> str:
     return f"part={(ds - date(1970, 1, 1)).days}"
 
@@ -105,6 +115,11 @@ def test_a_merge_that_fails_changes_nothing_and_can_be_repeated(history, late_sa
     assert totals(history.read()) == {JANUARY: 15, FEBRUARY: 7}
 
 
+def test_changes_cannot_mix_a_merged_batch_with_a_new_one(history, late_sale):
+    with pytest.raises(ValueError, match="mix"):
+        history.merge(daily_totals(late_sale), add_totals, Batch("a"), Batch("b"))
+
+
 def test_a_merge_can_empty_a_partition(history, late_sale):
     history.merge(daily_totals(late_sale), lambda stored, arrived: stored.limit(0))
     assert totals(history.read()) == {FEBRUARY: 7}
@@ -161,7 +176,7 @@ def test_saving_a_run_again_replaces_that_run_alone(spark, odd_dir, tmp_path, ke
 
 def test_runs_merge_to_the_same_table_in_any_order_and_twice(spark, odd_dir, tmp_path):
     forecasts = inputs.forecasts(spark, odd_dir)
-    for _, run in reversed(split_by_run(forecasts)):
+    for run in newest_run_first(forecasts):
         merge_latest_forecasts(run, str(tmp_path))
     stored = merge_latest_forecasts(forecasts, str(tmp_path))
     assert_same_rows(stored, run_sql(archive_sql.LATEST_FORECASTS, odd_dir))
@@ -169,7 +184,7 @@ def test_runs_merge_to_the_same_table_in_any_order_and_twice(spark, odd_dir, tmp
 
 def test_models_publish_to_the_same_registry_in_any_order_and_twice(spark, odd_dir, tmp_path):
     models, registry = inputs.saved_models(spark, odd_dir), str(tmp_path)
-    for _, run in reversed(split_by_run(models)):
+    for run in newest_run_first(models):
         publish_models(run, registry)
     report = publish_models(models, registry)
 
@@ -189,6 +204,19 @@ def test_models_publish_to_the_same_registry_in_any_order_and_twice(spark, odd_d
     }
 
 
+def test_a_backlog_of_daily_runs_is_merged_in_a_few_steps(spark, tmp_path):
+    runs = [day("2016-01-01", n) for n in range(365)]
+    rows = [forecast_row(run, 1, 1, JANUARY, None, float(n)) for n, run in enumerate(runs)]
+    merge_latest_forecasts(frame(spark, rows[100:101], FORECASTS), f"{tmp_path}/latest")
+    latest = merge_latest_forecasts(frame(spark, rows, FORECASTS), f"{tmp_path}/latest")
+    assert latest.select("training_date", "yhat", "n_runs").collect() == [(runs[-1], 364.0, 365)]
+    assert len(list(tmp_path.glob("latest/commits/*.json"))) == 1 + MAX_MERGE_STEPS
+
+    models = frame(spark, [model(-n, 1, 1, training_date=run) for n, run in enumerate(runs)], MODELS)
+    assert publish_models(models, str(tmp_path)).collect() == [(1, 1, -364, runs[-1], 365, 0)]
+    assert len(list(tmp_path.glob("serving/commits/*.json"))) == MAX_MERGE_STEPS
+
+
 def test_a_backfill_changes_only_totals_and_a_second_finds_nothing(spark, odd_dir, tmp_path):
     forecasts, actuals = inputs.forecasts(spark, odd_dir), inputs.history(spark, odd_dir)
     assert not backfill_actuals(forecasts, actuals, f"{tmp_path}/first").isEmpty()
