@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Results don't depend on these settings; they only make the jobs faster or more even.
 SESSION_DEFAULTS = {
@@ -37,7 +38,7 @@ def work_folder(spark: SparkSession, label: str) -> str:
     """
     shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if spark.sparkContext.master.split("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         shared = tempfile.mkdtemp(prefix="shelfcast-")
         spark.sparkContext.setCheckpointDir(shared)
@@ -45,9 +46,12 @@ def work_folder(spark: SparkSession, label: str) -> str:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many pieces the session is sized to split its work into."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    """How many pieces to split work into: the shuffle partitions, and at least one per core."""
+    cores = spark.sparkContext.defaultParallelism
+    # Spark's default of 200 would give a single machine many tiny tasks and files.
+    if _is_local(spark) and not spark.conf.get(SHUFFLE_PARTITIONS, None):
+        return cores
+    return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), cores)
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
@@ -68,3 +72,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame.persist()
     finally:
         frame.unpersist()
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"

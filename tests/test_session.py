@@ -6,7 +6,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from shelfcast.session import work_folder
+from shelfcast.session import SHUFFLE_PARTITIONS, task_count, work_folder
 
 
 def session(master: str, **settings: str) -> Mock:
@@ -31,3 +31,10 @@ def test_a_local_session_gets_a_temporary_one():
     spark = session("local[2]")
     folder = work_folder(spark, "models")
     spark.sparkContext.setCheckpointDir.assert_called_once_with(folder.rpartition("/")[0])
+
+
+def test_one_machine_gets_a_task_per_core_unless_more_are_asked_for(spark, configure):
+    configure({SHUFFLE_PARTITIONS: 1000})
+    assert task_count(spark) == 1000
+    spark.conf.unset(SHUFFLE_PARTITIONS)
+    assert task_count(spark) == spark.sparkContext.defaultParallelism
