@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast import schemas
 from shelfcast.operators.evaluation import evaluate, evaluation_runs
-from shelfcast.operators.history import daily_history
 from shelfcast.operators.models import current_models
 from shelfcast.operators.planning import preview
+from shelfcast.operators.series import pack_sales
 from shelfcast.plans import scoring
 from shelfcast.plans.evaluation import evaluate_and_log
 from shelfcast.plans.history_upkeep import history_table, merge_sales
@@ -142,8 +142,8 @@ def _merge(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _refit(spark: SparkSession, args: Arguments) -> DataFrame:
     """Bring a model table up to date, fitting only the series whose history changed."""
-    history = daily_history(read_sales(spark, args.sales, args.format))
-    return refit_changed(history, args.folder, args.run_date, _settings(args))
+    series = pack_sales(read_sales(spark, args.sales, args.format))
+    return refit_changed(series, args.folder, args.run_date, _settings(args))
 
 
 def _publish(spark: SparkSession, args: Arguments) -> DataFrame:

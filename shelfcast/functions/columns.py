@@ -1,4 +1,4 @@
-"""Small expressions on numbers and instants."""
+"""Small expressions that many operators share."""
 
 from __future__ import annotations
 
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.settings import SERIES_KEYS
 
+MASK_BITS = 64
+
 _HOUR_SECONDS = 3600
 _DAY_SECONDS = 24 * _HOUR_SECONDS
 
@@ -26,15 +28,29 @@ def all_finite(*values: Column | str) -> Column:
     return reduce(operator.and_, (F.abs(value) < math.inf for value in values))
 
 
+def computed_once(*columns: Column | str) -> Column:
+    """Select named columns such that the optimizer cannot see what they were made from.
+
+    It would otherwise push a later filter below them, and work a costly column out again for that.
+    """
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def zero_below(value: Column | str, tolerance: float) -> Column:
     """Turn what is only floating-point dust into a clean zero."""
     value = F.col(value) if isinstance(value, str) else value
     return F.when(F.abs(value) < tolerance, 0.0).otherwise(value)
 
 
-def series_bucket(n_buckets: int) -> Column:
+def series_bucket(n_buckets: int, *further_keys: str) -> Column:
     """The hash bucket of the row's series, whatever width of integer its keys are stored in."""
-    return F.pmod(F.xxhash64(*(F.col(key).cast("bigint") for key in SERIES_KEYS)), n_buckets)
+    keys = (F.col(key).cast("bigint") for key in SERIES_KEYS)
+    return F.pmod(F.xxhash64(*keys, *further_keys), n_buckets)
+
+
+def bit_mask(bit_no: Column) -> Column:
+    """Aggregate numbers below ``MASK_BITS`` into one number that has just those bits set."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit_no))
 
 
 def utc_day(instant: Column | str) -> Column:

@@ -1,18 +1,19 @@
 """Test the model on days that it has not seen.
 
-A series is shuffled once. It is then split at every cutoff and fitted with every candidate inside
-its task, so more cutoffs and candidates cost CPU but no further shuffle.
+A packed series is split at every cutoff and fitted with every candidate inside its task, so more
+cutoffs and candidates cost CPU but no further shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions import metrics
+from shelfcast.functions.columns import computed_once
 from shelfcast.operators.baselines import weekday_mean_backtest
 from shelfcast.operators.fitting import with_model
 from shelfcast.operators.prediction import (
@@ -20,13 +21,12 @@ from shelfcast.operators.prediction import (
     predict_with_bounds,
     with_interval_terms,
 )
-from shelfcast.operators.series import pack_series
+from shelfcast.operators.series import days_where, long_enough, unpack
 from shelfcast.settings import (
     ADDITIVE,
     DAY_KEYS,
     DEFAULT_SETTINGS,
     HORIZON_DAYS,
-    MIN_DAYS_TO_FIT,
     MULTIPLICATIVE,
     SERIES_KEYS,
     ModelSettings,
@@ -40,18 +40,18 @@ SEASONALITY_CANDIDATES = tuple(
 
 
 def holdout_forecast(
-    history: DataFrame,
+    series: DataFrame,
     cutoff: date,
     settings: ModelSettings = DEFAULT_SETTINGS,
     horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
     """Train on the days before the cutoff, and predict the history days of the horizon from it on."""
-    predictions = _held_out_predictions(history, [cutoff], [settings], horizon_days)
+    predictions = _held_out_predictions(series, [cutoff], [settings], horizon_days)
     return predictions.select(*DAY_KEYS, "y", *PREDICTION_COLUMNS)
 
 
 def rolling_backtest(
-    history: DataFrame,
+    series: DataFrame,
     cutoffs: Sequence[date],
     settings: ModelSettings = DEFAULT_SETTINGS,
     horizon_days: int = HORIZON_DAYS,
@@ -60,17 +60,16 @@ def rolling_backtest(
     cutoffs = sorted(set(cutoffs))
     error = metrics.difference("y", "yhat")
     errors = (
-        _held_out_predictions(history, cutoffs, [settings], horizon_days)
+        _held_out_predictions(series, cutoffs, [settings], horizon_days)
         .groupBy(*SERIES_KEYS, "cutoff", "n_train", "n_test")
         .agg(metrics.mae(error), metrics.rmse(error))
     )
-    needed = _until_last_test_day(history, cutoffs, horizon_days)
-    baselines = weekday_mean_backtest(needed, cutoffs, horizon_days)
+    baselines = weekday_mean_backtest(unpack(series), cutoffs, horizon_days)
     return errors.join(baselines, [*SERIES_KEYS, "cutoff"])
 
 
 def select_seasonality(
-    history: DataFrame, cutoff: date, horizon_days: int = HORIZON_DAYS
+    series: DataFrame, cutoff: date, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
     """Each series' held-out rmse under each seasonality candidate, with the best one ``chosen``.
 
@@ -80,44 +79,28 @@ def select_seasonality(
         "rmse", F.col("seasonality_mode") != MULTIPLICATIVE, ~F.col("yearly_seasonality")
     )
     return (
-        _held_out_predictions(history, [cutoff], SEASONALITY_CANDIDATES, horizon_days)
+        _held_out_predictions(series, [cutoff], SEASONALITY_CANDIDATES, horizon_days)
         .groupBy(*SERIES_KEYS, "seasonality_mode", "yearly_seasonality", "n_train", "n_test")
         .agg(metrics.rmse(metrics.difference("y", "yhat")))
         .withColumn("chosen", F.row_number().over(best_first) == 1)
     )
 
 
-def _until_last_test_day(
-    history: DataFrame, cutoffs: Sequence[date], horizon_days: int
-) -> DataFrame:
-    return history.where(F.col("ds") < max(cutoffs) + timedelta(days=horizon_days))
-
-
 def _held_out_predictions(
-    history: DataFrame,
+    series: DataFrame,
     cutoffs: Sequence[date],
     candidates: Sequence[ModelSettings],
     horizon_days: int,
 ) -> DataFrame:
     """One predicted row per series, cutoff, candidate and test day."""
-    ds = F.col("ds")
-    folds = [
-        F.struct(
-            F.lit(cutoff).alias("cutoff"),
-            F.count_if(ds < cutoff).alias("n_train"),
-            F.count_if(ds.between(cutoff, cutoff + timedelta(horizon_days - 1))).alias("n_test"),
-        )
-        for cutoff in cutoffs
-    ]
-    needed = _until_last_test_day(history, cutoffs, horizon_days)
-    n_train, n_test = F.col("n_train").cast("int"), F.col("n_test").cast("int")
-    split = (
-        pack_series(needed, folds=F.array(*folds))
-        .select(*SERIES_KEYS, "days", F.inline("folds"))
-        .where((n_train >= MIN_DAYS_TO_FIT) & (n_test > 0))
-        .withColumns(
-            {"days": F.slice("days", 1, n_train), "test": F.slice("days", n_train + 1, n_test)}
-        )
+    train = days_where(lambda ds: ds < F.col("cutoff"))
+    test = days_where(lambda ds: F.datediff(ds, "cutoff").between(0, horizon_days - 1))
+    sizes = {"n_train": F.size("days").cast("bigint"), "n_test": F.size("test").cast("bigint")}
+    folds = (
+        series.withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
+        .select(*SERIES_KEYS, "cutoff", computed_once(train.alias("days"), test.alias("test")))
+        .withColumns(sizes)
+        .where(F.col("n_test") > 0)
     )
-    models = with_interval_terms(with_model(split, *candidates).drop("days"))
-    return predict_with_bounds(models.select("*", F.inline("test")).drop("test"))
+    models = with_interval_terms(with_model(long_enough(folds), *candidates))
+    return predict_with_bounds(unpack(models.drop("days").withColumnRenamed("test", "days")))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from shelfcast.functions import metrics
 from shelfcast.functions.columns import zero_below
 from shelfcast.operators.history import with_horizon
-from shelfcast.session import spread
 from shelfcast.settings import HORIZON_DAYS, MIN_DAYS_TO_FIT, SERIES_KEYS
 
 _DUST = 1e-7
@@ -40,15 +39,14 @@ def weekday_mean_backtest(
 ) -> DataFrame:
     """Per series and cutoff, the ``baseline_rmse`` of earlier weekday means on the days after.
 
-    A weekday without earlier days is predicted by the mean of all earlier days.
+    A weekday without earlier days is predicted by the mean of all earlier days. A history that is
+    partitioned by series, as an unpacked one is, is not shuffled again.
     """
     lead = F.datediff("ds", "cutoff")
     train = F.when(lead < 0, F.col("y").cast("double"))
     test = F.when(lead.between(0, horizon_days - 1), F.col("y").cast("double"))
-    # Shuffled by series first, so the copies per cutoff are summed up where they are made.
     weekdays = (
-        spread(history, *SERIES_KEYS)
-        .withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
+        history.withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
         .groupBy(*SERIES_KEYS, "cutoff", F.weekday("ds"))
         .agg(
             F.count(train).alias("n_train"),

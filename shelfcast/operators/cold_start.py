@@ -11,9 +11,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.columns import computed_once
 from shelfcast.operators.fitting import with_model
 from shelfcast.operators.prediction import predict
-from shelfcast.operators.series import pack_series
+from shelfcast.operators.series import days_where, first_day, pack_history, unpack
 from shelfcast.settings import DAY_KEYS, SERIES_KEYS, ModelSettings
 
 YOUNG_DAYS = 28
@@ -29,54 +30,49 @@ _INDEX_SETTINGS = ModelSettings(max_changepoints=0)
 
 
 def forecast_young_series(
-    history: DataFrame,
+    series: DataFrame,
     cutoff: date,
     young_days: int = YOUNG_DAYS,
     horizon_days: int = COLD_START_HORIZON_DAYS,
 ) -> DataFrame:
-    """Predict the days from the cutoff on for the series that began in the ``young_days`` before.
+    """Predict from the cutoff on for the packed series that began in the ``young_days`` before.
 
     Only days before the cutoff are learnt from; later totals are attached as ``y`` for comparison.
     An item without older series gets a flat forecast.
     """
-    first_young_day = cutoff - timedelta(young_days)
-    past = history.where(F.col("ds") < cutoff)
-    young = (
-        past.groupBy(*SERIES_KEYS)
-        .agg(F.min("ds").alias("ds_min"))
-        .where(F.col("ds_min") >= first_young_day)
-    )
-    last_day = cutoff + timedelta(horizon_days - 1)
-    recent = history.where(F.col("ds").between(first_young_day, last_day))
-    index = _predict_item_index(past, first_young_day, last_day)
+    start, end = cutoff - timedelta(young_days), cutoff + timedelta(horizon_days - 1)
+    index = _predict_item_index(series.where(first_day() < start), cutoff, start, end)
+    total = F.try_element_at(F.map_from_entries("days"), "ds")
     days = (
-        young.select(*SERIES_KEYS, F.explode(F.sequence("ds_min", F.lit(last_day))).alias("ds"))
-        .join(recent, list(DAY_KEYS), "left")
+        series.where((first_day() >= start) & (first_day() < cutoff))
+        .withColumn("ds", F.explode(F.sequence(first_day(), F.lit(end))))
+        .select(*DAY_KEYS, total.alias("y"))
         .join(index, ["item", "ds"], "left")
         .fillna({"index": 1.0})
     )
-    series = Window.partitionBy(*SERIES_KEYS)
+    whole_series = Window.partitionBy(*SERIES_KEYS)
     seen = F.when(F.col("ds") < cutoff, F.col("y"))
-    level = F.median(seen / F.col("index")).over(series)
+    level = F.median(seen / F.col("index")).over(whole_series)
     return days.select(
         *DAY_KEYS,
-        F.count(seen).over(series).alias("n_train"),
+        F.count(seen).over(whole_series).alias("n_train"),
         "y",
         (level * F.col("index")).alias("yhat"),
     ).where(F.col("ds") >= cutoff)
 
 
-def _predict_item_index(past: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Per item and day, demand as a multiple of a typical day, from the series older than these days."""
-    series, typical = Window.partitionBy(*SERIES_KEYS), F.col("typical")
+def _predict_item_index(older: DataFrame, cutoff: date, start: date, end: date) -> DataFrame:
+    """Per item and day from ``start`` to ``end``, demand as a multiple of a typical day."""
+    past = older.select("item", computed_once(days_where(lambda ds: ds < cutoff).alias("days")))
+    median = F.get(F.sort_array("days.y"), (F.size("days") / 2).cast("int"))
+    typical = F.col("typical")
     clipped = F.least(F.greatest("y", F.lit(0)), _MAX_INDEX * typical)
     observed = (
-        past.withColumns({"typical": F.median("y").over(series), "ds_min": F.min("ds").over(series)})
-        .where((typical > 0) & (F.col("ds_min") < first_day))
+        unpack(past.withColumn("typical", median).where(typical > 0))
         .groupBy("item", "ds")
         .agg((F.sum(clipped) / F.sum(typical)).alias("y"))
     )
-    items = pack_series(observed, ["item"]).where(F.size("days") >= _MIN_INDEX_DAYS)
-    wanted = F.explode(F.sequence(F.lit(first_day), F.lit(last_day)))
+    items = pack_history(observed, ["item"]).where(F.size("days") >= _MIN_INDEX_DAYS)
+    wanted = F.explode(F.sequence(F.lit(start), F.lit(end)))
     predicted = predict(with_model(items, _INDEX_SETTINGS).drop("days").withColumn("ds", wanted))
     return predicted.select("item", "ds", F.greatest("yhat", F.lit(_MIN_INDEX)).alias("index"))

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import zero_below
 from shelfcast.functions.model import scale_of, scaled_time, seasonal_terms
-from shelfcast.settings import SERIES_KEYS, WEEKLY, YEARLY, Season
+from shelfcast.operators.series import first_day, keys_of, last_day, long_enough, unpack
+from shelfcast.settings import WEEKLY, YEARLY, Season
 
 _DUST = 1e-9
 
@@ -23,20 +22,12 @@ def with_seasonal_features(days: DataFrame) -> DataFrame:
     return days.withColumns({season.name: features(season) for season in (WEEKLY, YEARLY)})
 
 
-def model_features(history: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
-    """Scaled time, scaled sales and seasonal terms for each day of the series that can be fitted."""
-    series = Window.partitionBy(*keys)
-    spanned = history.withColumns(
-        {
-            "ds_min": F.min("ds").over(series),
-            "ds_max": F.max("ds").over(series),
-            "largest": F.max(F.abs("y")).over(series),
-        }
-    )
-    scaled = spanned.where(F.col("ds_min") < F.col("ds_max")).select(
-        *keys,
-        "ds",
-        scaled_time().alias("t"),
-        (F.col("y") / scale_of(F.col("largest"))).alias("y_scaled"),
+def model_features(series: DataFrame) -> DataFrame:
+    """Scaled time, scaled sales and seasonal terms for each day of the packed series to fit."""
+    largest = F.greatest(F.array_max("days.y"), -F.array_min("days.y"))
+    spanned = long_enough(series).withColumns(
+        {"ds_min": first_day(), "ds_max": last_day(), "y_scale": scale_of(largest)}
     )
+    y_scaled = (F.col("y") / F.col("y_scale")).alias("y_scaled")
+    scaled = unpack(spanned).select(*keys_of(series), "ds", scaled_time().alias("t"), y_scaled)
     return with_seasonal_features(scaled)

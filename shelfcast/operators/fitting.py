@@ -1,8 +1,7 @@
-"""Fit one model per series. Spark groups and spreads the series; numpy solves each inside a task."""
+"""Fit one model per packed series. Spark groups and spreads them; numpy solves each in a task."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -12,13 +11,18 @@ from pyspark.sql import types as T
 
 from shelfcast.functions.columns import zero_below
 from shelfcast.functions.model import fit_status, setting_literals
-from shelfcast.operators.series import long_enough, pack_series, solve_series
+from shelfcast.operators.series import (
+    Solver,
+    first_day,
+    keys_of,
+    last_day,
+    long_enough,
+    solve_series,
+)
 from shelfcast.schemas import COEFFICIENTS, DOUBLE, DOUBLES, INT, MODEL, struct_of
-from shelfcast.settings import DEFAULT_SETTINGS, SERIES_KEYS, ModelSettings
+from shelfcast.settings import DEFAULT_SETTINGS, ModelSettings
 from shelfcast.solvers import seasonal, weekday
 
-MIN_SELLING_DAYS_PER_WEEKDAY = 4
-
 _SOLVED = T.StructType([field for field in COEFFICIENTS if field.name not in ("ds_min", "ds_max")])
 _OPTIMUM = struct_of(
     objective=DOUBLE, k=DOUBLE, m=DOUBLE, deltas=DOUBLES, weekly=DOUBLES, yearly=DOUBLES
@@ -36,12 +40,8 @@ def with_model(series: DataFrame, *candidates: ModelSettings) -> DataFrame:
         return F.struct(solve_series(solver, _SOLVED).alias("solved"), *setting_literals(settings))
 
     fitted = series.select("*", F.inline(F.array(*map(model, candidates))))
-    return fitted.select(
-        "*",
-        F.element_at("days", 1)["ds"].alias("ds_min"),
-        F.element_at("days", -1)["ds"].alias("ds_max"),
-        "solved.*",
-    ).drop("solved")
+    span = (first_day().alias("ds_min"), last_day().alias("ds_max"))
+    return fitted.select("*", *span, "solved.*").drop("solved")
 
 
 def history_hash() -> Column:
@@ -59,10 +59,9 @@ def run_date(training_date: date | None) -> Column:
     return F.lit(training_date) if training_date else F.current_date()
 
 
-def model_rows(
-    fitted: DataFrame, training_date: date | None = None, keys: Sequence[str] = SERIES_KEYS
-) -> DataFrame:
+def model_rows(fitted: DataFrame, training_date: date | None = None) -> DataFrame:
     """Fitted packed series as rows of the model table. Equal models get equal ids."""
+    keys = keys_of(fitted)
     return fitted.select(
         F.xxhash64(run_date(training_date), *keys, *MODEL.names).alias("model_id"),
         run_date(training_date).alias("training_date"),
@@ -75,54 +74,43 @@ def model_rows(
 
 
 def fit_models(
-    history: DataFrame,
-    settings: ModelSettings = DEFAULT_SETTINGS,
-    training_date: date | None = None,
-    keys: Sequence[str] = SERIES_KEYS,
+    series: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS, training_date: date | None = None
 ) -> DataFrame:
     """The model table: a row of coefficients per series, null where the series is too short."""
-    return model_rows(with_model(pack_series(history, keys), settings), training_date, keys)
+    return model_rows(with_model(series, settings), training_date)
 
 
-def fit_additive_optimum(history: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
-    """Each series' best additive model. Its few non-zero deltas show where growth really changed."""
-    solved = solve_series(seasonal.fit_additive_optimum, _OPTIMUM).alias("solved")
-    return (
-        long_enough(pack_series(history, keys))
-        .select(*keys, _n_days(), solved)
-        .select(*keys, "n_days", "solved.*")
-        .withColumn("objective", zero_below("objective", _PERFECT_FIT))
-    )
+def fit_additive_optimum(series: DataFrame) -> DataFrame:
+    """Each series' best additive model. Its few non-zero deltas show where growth changed."""
+    solved = _solved(long_enough(series), seasonal.fit_additive_optimum, _OPTIMUM)
+    return solved.withColumn("objective", zero_below("objective", _PERFECT_FIT))
 
 
-def fit_trend_times_weekday(history: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+def fit_trend_times_weekday(series: DataFrame) -> DataFrame:
     """A straight trend times seven weekday factors, for the series that sell on every weekday."""
-    selling_days = [F.count_if((F.col("y") > 0) & (F.weekday("ds") == day)) for day in range(7)]
-    series = pack_series(history, keys, fewest_selling_days=F.least(*selling_days))
-    solved = solve_series(weekday.fit_trend_times_weekday, _LINE_TIMES_WEEKDAY).alias("solved")
-    return (
-        series.where(F.col("fewest_selling_days") >= MIN_SELLING_DAYS_PER_WEEKDAY)
-        .select(*keys, _n_days(), solved)
-        .select(*keys, "n_days", "solved.*")
-        .withColumn("rmse", zero_below("rmse", _PERFECT_FIT))
-    )
+    solved = _solved(series, weekday.fit_if_every_weekday_sells, _LINE_TIMES_WEEKDAY)
+    fitted = solved.where(F.col("factors").isNotNull())
+    return fitted.withColumn("rmse", zero_below("rmse", _PERFECT_FIT))
 
 
-def history_outliers(history: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+def history_outliers(series: DataFrame) -> DataFrame:
     """The days that repeated three-sigma trimming around the weekday means removes.
 
     Each series runs as many passes as it needs inside its task, so the slowest series doesn't
-    cost the others a shuffle per pass. Anti-join the result to train on a cleaned history.
+    cost the others a shuffle per pass.
     """
-    outliers = solve_series(weekday.find_outliers, _OUTLIERS).alias("outliers")
-    day = F.get("days", "position")
+    keys, day = keys_of(series), F.get("days", "position")
     return (
-        pack_series(history, keys)
-        .select(*keys, "days", outliers)
+        series.withColumn("outliers", solve_series(weekday.find_outliers, _OUTLIERS))
         .select(*keys, "days", F.inline("outliers"))
         .select(*keys, day["ds"].alias("ds"), day["y"].alias("y"), "round_no", "expected", "sd")
     )
 
 
+def _solved(series: DataFrame, solver: Solver, result_type: T.StructType) -> DataFrame:
+    keys, solved = keys_of(series), solve_series(solver, result_type).alias("solved")
+    return series.select(*keys, _n_days(), solved).select(*keys, "n_days", "solved.*")
+
+
 def _n_days() -> Column:
     return F.size("days").cast("bigint").alias("n_days")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -16,42 +15,30 @@ from shelfcast.operators.prediction import (
     predict_with_bounds,
     with_interval_terms,
 )
-from shelfcast.operators.series import long_enough, pack_series
+from shelfcast.operators.series import keys_of, last_day, long_enough, unpack
 from shelfcast.schemas import FORECASTS
-from shelfcast.settings import (
-    DEFAULT_SETTINGS,
-    HORIZON_DAYS,
-    SERIES_KEYS,
-    SETTING_COLUMNS,
-    ModelSettings,
-)
+from shelfcast.settings import DEFAULT_SETTINGS, HORIZON_DAYS, SERIES_KEYS, ModelSettings
 
 
 def forecast(
-    history: DataFrame,
-    settings: ModelSettings = DEFAULT_SETTINGS,
-    horizon_days: int = HORIZON_DAYS,
-    keys: Sequence[str] = SERIES_KEYS,
+    series: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
-    """Fit each series and predict: ``keys``, ``ds``, ``y`` (null on the horizon), ``yhat``, bounds.
+    """Fit packed series and predict: keys, ``ds``, ``y`` (null on the horizon), ``yhat``, bounds.
 
-    Any columns can name a series. One that is too short to fit gives no rows.
+    A series that is too short to fit gives no rows.
     """
-    fitted = with_model(long_enough(pack_series(history, keys)), settings)
-    return unroll_forecast(fitted, horizon_days, keys).drop(*SETTING_COLUMNS)
+    rows = unroll_forecast(with_model(long_enough(series), settings), horizon_days)
+    return rows.select(*keys_of(series), "ds", "y", *PREDICTION_COLUMNS)
 
 
-def unroll_forecast(
-    fitted: DataFrame, horizon_days: int = HORIZON_DAYS, keys: Sequence[str] = SERIES_KEYS
-) -> DataFrame:
-    """The forecast rows, with their settings, of packed series that already hold their model."""
+def unroll_forecast(fitted: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """A predicted row for each history and horizon day of packed series that hold their model."""
     horizon = F.transform(
         horizon_leads(horizon_days),
-        lambda lead: F.struct(F.date_add("ds_max", lead).alias("ds"), F.lit(None).alias("y")),
+        lambda lead: F.struct(F.date_add(last_day(), lead).alias("ds"), F.lit(None).alias("y")),
     )
-    series = with_interval_terms(long_enough(fitted))
-    days = series.select("*", F.inline(F.concat("days", horizon))).drop("days")
-    return predict_with_bounds(days).select(*keys, "ds", "y", *PREDICTION_COLUMNS, *SETTING_COLUMNS)
+    series = with_interval_terms(fitted).withColumn("days", F.concat("days", horizon))
+    return predict_with_bounds(unpack(series))
 
 
 def as_forecast_table(rows: DataFrame, training_date: date | None = None) -> DataFrame:
@@ -62,11 +49,10 @@ def as_forecast_table(rows: DataFrame, training_date: date | None = None) -> Dat
 
 
 def forecast_from_models(
-    history: DataFrame, models: DataFrame, horizon_days: int = HORIZON_DAYS
+    series: DataFrame, models: DataFrame, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
-    """The forecast table of the series that have history and one of ``models``, without fitting."""
-    days = future_frame(history, horizon_days).join(with_interval_terms(models), list(SERIES_KEYS))
-    return as_forecast_table(predict_with_bounds(days))
+    """The forecast table of the packed series that have one of ``models``, without fitting."""
+    return as_forecast_table(unroll_forecast(series.join(models, list(SERIES_KEYS)), horizon_days))
 
 
 def forecast_horizon(models: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:

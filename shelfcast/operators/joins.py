@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.columns import series_bucket
+from shelfcast.functions.columns import MASK_BITS, bit_mask, computed_once, series_bucket
 
-# Each span is a number and two dates, so their broadcast stays below about 25 MB.
-MAX_SPANS = 2**19
+# The most rows that a broadcast filter can have. At three numbers each, that is about 25 MB.
+FILTER_ROWS = 2**19
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -19,10 +19,10 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame
     The table grows with the data, so it is not hinted for broadcast. Adaptive execution broadcasts
     it while its measured size is small. Otherwise it spreads a hot key over many tasks, but only
     if both sides come straight from a shuffle, which a table just aggregated by these keys would
-    skip. Passing its keys through a one-row generator gives it that shuffle.
+    skip. Hiding where its keys come from gives it that shuffle.
     """
     values = [name for name in table.columns if name not in keys]
-    unpartitioned = table.select(F.inline(F.array(F.struct(*keys))), *values)
+    unpartitioned = table.select(computed_once(*keys), *values)
     return rows.join(unpartitioned, list(keys), "left")
 
 
@@ -36,9 +36,18 @@ def within_spans(
     Series share a fixed number of spans by hash, which bounds the broadcast: with more series the
     spans only get wider.
     """
-    bucket = series_bucket(MAX_SPANS)
-    spans = wanted.groupBy(bucket.alias("span_no")).agg(
+    bucket = series_bucket(FILTER_ROWS)
+    spans = wanted.groupBy(bucket.alias("filter_row")).agg(
         F.min(first).alias("span_start"), F.max(last).alias("span_end")
     )
     is_inside = F.col("ds").between(F.col("span_start"), F.col("span_end"))
-    return days.join(F.broadcast(spans), (bucket == F.col("span_no")) & is_inside, "left_semi")
+    return days.join(F.broadcast(spans), (bucket == F.col("filter_row")) & is_inside, "left_semi")
+
+
+def among_days(days: DataFrame, wanted: DataFrame) -> DataFrame:
+    """As ``within_spans``, for wanted days that lie far apart: a Bloom filter of a fixed size."""
+    place = series_bucket(FILTER_ROWS * MASK_BITS, "ds")
+    word_no, bit_no = F.floor(place / MASK_BITS), (place % MASK_BITS).cast("int")
+    words = wanted.groupBy(word_no.alias("filter_row")).agg(bit_mask(bit_no).alias("bits"))
+    is_set = F.bit_get("bits", bit_no) == 1
+    return days.join(F.broadcast(words), (word_no == F.col("filter_row")) & is_set, "left_semi")

@@ -11,11 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.columns import MASK_BITS, bit_mask
 from shelfcast.functions.model import scaled_time
+from shelfcast.session import spread
 from shelfcast.settings import CHANGEPOINT_PERCENT, MAX_CHANGEPOINTS, SERIES_KEYS
 
-_BLOCK_DAYS = 64
-
 
 def history_gaps(history: DataFrame) -> DataFrame:
     """The stretches of days that a series lacks, from its first day to the last day of any series."""
@@ -69,12 +69,10 @@ def changepoints(
 
 def _day_blocks(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per series and block that it has days in, those ``days`` in order. Partitioned by series."""
-    offset = F.pmod(F.unix_date("ds"), _BLOCK_DAYS)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), offset)
-    masks = history.groupBy(*keys, F.date_sub("ds", offset).alias("block_start")).agg(
-        F.bit_or(bit).alias("mask")
-    )
-    all_offsets = F.sequence(F.lit(0), F.lit(_BLOCK_DAYS - 1))
+    offset = F.pmod(F.unix_date("ds"), MASK_BITS)
+    block_start = F.date_sub("ds", offset).alias("block_start")
+    masks = history.groupBy(*keys, block_start).agg(bit_mask(offset).alias("mask"))
+    all_offsets = F.sequence(F.lit(0), F.lit(MASK_BITS - 1))
     offsets = F.filter(all_offsets, lambda n: F.bit_get("mask", n) == 1)
     days = F.transform(offsets, lambda n: F.date_add("block_start", n))
-    return masks.repartition(*keys).select(*keys, "block_start", days.alias("days"))
+    return spread(masks, *keys).select(*keys, "block_start", days.alias("days"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import utc_day, utc_hour
 from shelfcast.functions.parsing import form_field, plain_id, request_day
-from shelfcast.operators.joins import look_up
+from shelfcast.operators.joins import among_days, look_up
 from shelfcast.operators.models import models_in_force, usable_models
 from shelfcast.operators.prediction import (
     PREDICTION_COLUMNS,
@@ -71,8 +71,8 @@ def replay_requests(log: DataFrame, saved_models: DataFrame, history: DataFrame)
     models = usable_models(saved_models)
     day = utc_day("received_at")
     in_force = models_in_force(log.withColumn("day", day), models)
-    asked_days = log.select(*SERIES_KEYS, request_day("date").alias("ds")).distinct()
-    actuals = history.join(asked_days, list(DAY_KEYS), "left_semi").withColumnRenamed("y", "actual")
+    asked_days = log.select(*SERIES_KEYS, request_day("date").alias("ds"))
+    actuals = among_days(history, asked_days).withColumnRenamed("y", "actual")
     rows = look_up(parse_requests(log).withColumn("day", day), in_force, [*SERIES_KEYS, "day"])
     rows = look_up(rows, actuals, DAY_KEYS)
     # The wide model rows join last, so that the other shuffles move narrow rows only.

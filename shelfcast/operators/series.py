@@ -1,4 +1,4 @@
-"""Packed series: one row per series, with its history in a sorted ``days`` list.
+"""Packed series: one row per series, with its keys and then ``days``, a sorted list of (ds, y).
 
 A packed row lets a series be split at cutoffs, fitted, and unrolled into predictions within one
 stage, with no join back to the history. The list has one entry per calendar day however
@@ -16,22 +16,61 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from shelfcast.functions.columns import computed_once
+from shelfcast.operators.history import complete_sales
 from shelfcast.session import spread
 from shelfcast.settings import MIN_DAYS_TO_FIT, SERIES_KEYS
 
 Solver = Callable[[np.ndarray, np.ndarray], object]
 
 
-def pack_series(
-    history: DataFrame, keys: Sequence[str] = SERIES_KEYS, **aggregates: Column
-) -> DataFrame:
-    """``keys``, the list ``days`` of (ds, y) in date order, and any further named aggregates.
+def pack_sales(sales: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """The daily history of sale records, packed. Any columns can name a series.
 
-    ``history`` has at most one row per series and day, and no nulls.
+    Records are summed by series *and week*, with a column per weekday. As with daily totals, a hot
+    series combines before the shuffle and spreads over many tasks, but seven times fewer rows are
+    left to gather and sort.
     """
-    days = F.sort_array(F.collect_list(F.struct("ds", "y"))).alias("days")
-    further = [column.alias(name) for name, column in aggregates.items()]
-    return spread(history, *keys).groupBy(*keys).agg(days, *further)
+    week_start = F.date_sub("date", F.weekday("date")).alias("week_start")
+    weekdays = range(7)
+    totals = [F.expr(f"sum(if(weekday(date) = {n}, sales, null)) AS y{n}") for n in weekdays]
+    weeks = complete_sales(sales).groupBy(*keys, week_start).agg(*totals)
+
+    entries = [f"nvl2(y{n}, struct(week_start + {n} AS ds, y{n} AS y), null)" for n in weekdays]
+    week = F.struct("week_start", F.array(*map(F.expr, entries)).alias("days"))
+    gathered = spread(weeks, *keys).groupBy(*keys).agg(F.collect_list(week).alias("weeks"))
+    days = F.array_compact(F.flatten(F.sort_array("weeks")["days"]))
+    return gathered.select(*keys, computed_once(days.alias("days")))
+
+
+def pack_history(history: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """Pack, in one shuffle, a history that has no nulls and one row per series and day."""
+    days = F.sort_array(F.collect_list(F.struct("ds", "y")))
+    return spread(history, *keys).groupBy(*keys).agg(days.alias("days"))
+
+
+def unpack(series: DataFrame) -> DataFrame:
+    """One row per day, with ``ds`` and ``y`` in place of the list."""
+    # No list is empty. Saying "outer" spares the filter for that, which would build the list twice.
+    return series.select("*", F.inline_outer("days")).drop("days")
+
+
+def keys_of(series: DataFrame) -> list[str]:
+    """The columns that name a packed series: those before its ``days``."""
+    return series.columns[: series.columns.index("days")]
+
+
+def first_day() -> Column:
+    return F.element_at("days", 1)["ds"]
+
+
+def last_day() -> Column:
+    return F.element_at("days", -1)["ds"]
+
+
+def days_where(condition: Callable[[Column], Column]) -> Column:
+    """The entries of ``days`` whose date meets the condition."""
+    return F.filter("days", lambda day: condition(day["ds"]))
 
 
 def long_enough(series: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from shelfcast.functions.columns import utc_day
 from shelfcast.operators.fitting import history_hash
 from shelfcast.operators.history import complete_sales
 from shelfcast.operators.prediction import predict
-from shelfcast.operators.series import long_enough, pack_series
+from shelfcast.operators.series import long_enough, unpack
 from shelfcast.settings import MIN_DAYS_TO_FIT, SERIES_KEYS
 
 
@@ -48,14 +48,14 @@ def series_needing_refit(feed: DataFrame, models: DataFrame, requests: DataFrame
     )
 
 
-def changed_series(history: DataFrame, trained_models: DataFrame) -> DataFrame:
+def changed_series(series: DataFrame, trained_models: DataFrame) -> DataFrame:
     """The packed series that have no model fitted to exactly their present history."""
-    series = long_enough(pack_series(history)).withColumn("history_hash", history_hash())
-    changed = series.join(trained_models, [*SERIES_KEYS, "history_hash"], "left_anti")
+    hashed = long_enough(series).withColumn("history_hash", history_hash())
+    changed = hashed.join(trained_models, [*SERIES_KEYS, "history_hash"], "left_anti")
     return changed.drop("history_hash")
 
 
 def model_rmse(series: DataFrame, models: DataFrame) -> DataFrame:
     """The ``rmse`` of each model on the days of its packed series."""
-    days = series.join(models, list(SERIES_KEYS)).select("*", F.inline("days"))
+    days = unpack(series.join(models, list(SERIES_KEYS)))
     return predict(days).groupBy(*SERIES_KEYS).agg(metrics.rmse(metrics.difference("y", "yhat")))

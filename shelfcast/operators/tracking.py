@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.columns import all_finite, utc_day
+from shelfcast.functions.columns import all_finite, computed_once, utc_day
 from shelfcast.functions.metrics import METRIC_COLUMNS
 from shelfcast.functions.parsing import parse_as
 from shelfcast.operators.joins import look_up
@@ -27,7 +27,8 @@ def flatten_runs(runs: DataFrame) -> DataFrame:
         .groupBy(*same_task)
         .agg(F.max(_start_order()).alias("last_finished"))
     )
-    typed = dated.select(
+    with_metrics = _with_entries(dated, "metrics", *METRIC_COLUMNS)
+    typed = _with_entries(with_metrics, "params", *SERIES_KEYS, *SETTING_COLUMNS).select(
         "run_id",
         "experiment",
         "run_name",
@@ -49,8 +50,7 @@ def best_runs(runs: DataFrame) -> DataFrame:
     shown = ("run_id", "experiment", "rmse", "seasonality_mode", "yearly_seasonality")
     merit = F.struct(-F.col("rmse"), _start_order())
     return (
-        _scored_runs(runs)
-        .select("*", _entry("params", "seasonality_mode"), _entry("params", "yearly_seasonality"))
+        _with_entries(_scored_runs(runs), "params", "seasonality_mode", "yearly_seasonality")
         .groupBy("run_name")
         .agg(F.count("*").alias("n_runs"), F.max_by(F.struct(*shown), merit).alias("best"))
         .select("run_name", "n_runs", "best.*")
@@ -88,26 +88,28 @@ def compare_experiments(runs: DataFrame) -> DataFrame:
 
 def _scored_runs(runs: DataFrame) -> DataFrame:
     finished = runs.where((F.col("status") == FINISHED) & F.col("run_name").isNotNull())
-    return finished.select("*", _entry("metrics", "rmse")).where(all_finite("rmse"))
+    return _with_entries(finished, "metrics", "rmse").where(all_finite("rmse"))
 
 
 def _start_order() -> Column:
     return F.struct("started_at", "run_id")
 
 
-def _entry(entries: str, name: str) -> Column:
-    """The value of the last entry with this name; null if there is none."""
-    from_end = F.array_position(F.reverse(f"{entries}.name"), name).cast("int")
-    return F.when(from_end > 0, F.element_at(entries, -from_end)["value"]).alias(name)
+def _with_entries(runs: DataFrame, entries: str, *names: str) -> DataFrame:
+    """Replace a list of entries by a column per name: its last entry's value, else null."""
+    last_first = runs.withColumns(
+        {"names": F.reverse(f"{entries}.name"), "values": F.reverse(f"{entries}.value")}
+    )
+    values = (F.get("values", F.array_position("names", name) - 1).alias(name) for name in names)
+    return last_first.select("*", computed_once(*values)).drop(entries, "names", "values")
 
 
 def _metric(name: str) -> Column:
-    value = _entry("metrics", name)
-    return F.when(all_finite(value), value).alias(name)
+    return F.when(all_finite(name), F.col(name)).alias(name)
 
 
 def _parameter(name: str) -> Column:
-    text, kind = _entry("params", name), MODELS[name].dataType
+    text, kind = F.col(name), MODELS[name].dataType
     if kind not in _PARAMETER_PATTERNS:
         return text
     return parse_as(text, _PARAMETER_PATTERNS[kind], kind).alias(name)

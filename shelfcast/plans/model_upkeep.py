@@ -60,19 +60,19 @@ def trained_table(spark: SparkSession, folder: str) -> VersionedTable:
 
 
 def refit_changed(
-    history: DataFrame,
+    series: DataFrame,
     folder: str,
     training_date: date | None = None,
     settings: ModelSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Fit the series that are new or whose history changed, and upsert their models.
+    """Fit the packed series that are new or whose history changed, and upsert their models.
 
     Returns for each stored model its ``action`` ('new', 'refitted' or 'kept'), its ``rmse``, and
     ``rmse_before``, what the series' former model scores on the same history.
     """
-    table = trained_table(history.sparkSession, folder)
+    table = trained_table(series.sparkSession, folder)
     former = table.read()
-    with cached(changed_series(history, former)) as changed:
+    with cached(changed_series(series, former)) as changed:
         table.upsert(model_rows(with_model(changed, settings), training_date), SERIES_KEYS)
         displaced = model_rmse(changed, former).withColumnRenamed("rmse", "displaced_rmse")
         displaced = replace_table(displaced, f"{folder}/displaced/version={table.version()}")

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.fitting import fit_models
-from shelfcast.operators.history import daily_history
 from shelfcast.operators.models import usable_models
 from shelfcast.operators.scoring import fill_template
+from shelfcast.operators.series import pack_sales
 from shelfcast.schemas import CSV_DATASETS
 from shelfcast.settings import DEFAULT_SETTINGS, ModelSettings
 from shelfcast.sources.csv_files import read_records
@@ -26,7 +26,7 @@ def write_submission(
     def records(dataset: str) -> DataFrame:
         return read_records(spark, f"{landing}/{dataset}", CSV_DATASETS[dataset])
 
-    models = usable_models(fit_models(daily_history(records("train")), settings))
+    models = usable_models(fit_models(pack_sales(records("train")), settings))
     filled = fill_template(records("sample_submission"), records("test"), models)
     answers = replace_table(filled, f"{output}/answers")
     submission = replacing_writer(answers.select("id", "sales"), f"{output}/submission")

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.fitting import fit_models, model_rows, with_model
 from shelfcast.operators.forecasting import as_forecast_table, unroll_forecast
-from shelfcast.operators.history import daily_history
-from shelfcast.operators.series import pack_series
+from shelfcast.operators.series import long_enough, pack_sales
 from shelfcast.session import cached
 from shelfcast.settings import DEFAULT_SETTINGS, HORIZON_DAYS, ModelSettings
 from shelfcast.sources.csv_files import read_sales
@@ -44,10 +43,10 @@ def train_and_forecast(
     """
     training_date = training_date or date.today()
     sales = offer_to_sql(read_sales(spark, sales_path, sales_format), SALES_VIEW)
-    fitted = with_model(pack_series(daily_history(sales)), settings)
+    fitted = with_model(pack_sales(sales), settings)
 
     def save_forecasts() -> DataFrame:
-        table = as_forecast_table(unroll_forecast(fitted, horizon_days), training_date)
+        table = as_forecast_table(unroll_forecast(long_enough(fitted), horizon_days), training_date)
         return offer_to_sql(replace_table(table, forecasts_path), FORECASTS_VIEW)
 
     if models_path is None:
@@ -64,4 +63,4 @@ def train_models(
     settings: ModelSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Fit every series and replace the model table. Returns the models as written."""
-    return replace_table(fit_models(daily_history(sales), settings, training_date), models_path)
+    return replace_table(fit_models(pack_sales(sales), settings, training_date), models_path)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.history import daily_history
 from shelfcast.operators.models import current_models
+from shelfcast.operators.series import pack_sales
 from shelfcast.schemas import SALES
 from shelfcast.session import work_folder
 from shelfcast.sources.landing import land_uploads
@@ -40,6 +41,10 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_history(sales(spark, data_dir))
 
 
+def series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pack_sales(sales(spark, data_dir))
+
+
 def forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "saved_forecasts")
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import backtesting, baselines, cold_start, fitting
 from shelfcast.operators.forecasting import forecast
-from shelfcast.operators.history import daily_history, shipments_as_sales
+from shelfcast.operators.history import shipments_as_sales
 from shelfcast.operators.models import usable_models
+from shelfcast.operators.series import pack_sales
 from shelfcast.plans.model_upkeep import refit_changed, trained_table
 from shelfcast.plans.training import train_models
 from shelfcast.queries import inputs
@@ -28,36 +29,35 @@ def fit_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_additive_to_optimum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' exactly optimal additive model, with its sparse trend changes."""
-    return fitting.fit_additive_optimum(inputs.history(spark, data_dir))
+    return fitting.fit_additive_optimum(inputs.series(spark, data_dir))
 
 
 def fit_trend_times_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' best straight trend times seven weekday factors."""
-    return fitting.fit_trend_times_weekday(inputs.history(spark, data_dir))
+    return fitting.fit_trend_times_weekday(inputs.series(spark, data_dir))
 
 
 def forecast_store_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual forecast at a coarser key: one model for all the sales of a store."""
-    keys = ["store"]
-    return forecast(daily_history(inputs.sales(spark, data_dir), keys), keys=keys)
+    return forecast(pack_sales(inputs.sales(spark, data_dir), ["store"]))
 
 
 def forecast_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual forecast from models that didn't see the spikes, whose days stay in the result."""
-    return forecast(inputs.history(spark, data_dir), ModelSettings(trim_outliers=True))
+    return forecast(inputs.series(spark, data_dir), ModelSettings(trim_outliers=True))
 
 
 def forecast_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual forecast on a warehouse's order lines, by supplier region and part type."""
     names = ("lineitem", "supplier", "nation", "part")
     sales = shipments_as_sales(*(read_table(spark, data_dir, name) for name in names))
-    return forecast(daily_history(sales))
+    return forecast(pack_sales(sales))
 
 
 def forecast_new_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four weeks of forecast for just-started series, from their item's pattern in all stores."""
-    history = inputs.history(spark, data_dir)
-    return cold_start.forecast_young_series(history, inputs.COLD_START_CUTOFF)
+    series = inputs.series(spark, data_dir)
+    return cold_start.forecast_young_series(series, inputs.COLD_START_CUTOFF)
 
 
 def linear_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,26 +73,26 @@ def weekday_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for 90 held-out days, beside what was really sold."""
-    return backtesting.holdout_forecast(inputs.history(spark, data_dir), inputs.HOLDOUT_CUTOFF)
+    return backtesting.holdout_forecast(inputs.series(spark, data_dir), inputs.HOLDOUT_CUTOFF)
 
 
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' held-out error at three successive cutoffs, against the weekday means."""
-    return backtesting.rolling_backtest(inputs.history(spark, data_dir), inputs.BACKTEST_CUTOFFS)
+    return backtesting.rolling_backtest(inputs.series(spark, data_dir), inputs.BACKTEST_CUTOFFS)
 
 
 def select_model_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four seasonality settings tried on each series' held-out days, with the best one marked."""
-    return backtesting.select_seasonality(inputs.history(spark, data_dir), inputs.HOLDOUT_CUTOFF)
+    return backtesting.select_seasonality(inputs.series(spark, data_dir), inputs.HOLDOUT_CUTOFF)
 
 
 def refit_changed_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on what had arrived in time, then refit just the series that late records changed."""
     sales, folder = inputs.sales(spark, data_dir), work_folder(spark, "refit")
     in_time = sales.where(F.col("received_at") < inputs.FIRST_TRAINING_TIME)
-    first_models = fitting.fit_models(daily_history(in_time), training_date=inputs.RUN_DATE)
+    first_models = fitting.fit_models(pack_sales(in_time), training_date=inputs.RUN_DATE)
     trained_table(spark, folder).upsert(usable_models(first_models), SERIES_KEYS)
-    return refit_changed(daily_history(sales), folder)
+    return refit_changed(pack_sales(sales), folder)
 
 
 def stream_refresh_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the model sees of each history day: scaled time and sales, and seasonal terms."""
-    return features.model_features(inputs.history(spark, data_dir))
+    return features.model_features(inputs.series(spark, data_dir))
 
 
 def place_changepoints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def place_changepoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trim_history_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spikes and double-counted days that would distort a fit."""
-    return fitting.history_outliers(inputs.history(spark, data_dir))
+    return fitting.history_outliers(inputs.series(spark, data_dir))
 
 
 def sales_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,8 +61,8 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_from_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full forecast table from the current models and today's history."""
-    history, models = inputs.history(spark, data_dir), inputs.serving_models(spark, data_dir)
-    return forecasting.forecast_from_models(history, models)
+    series, models = inputs.series(spark, data_dir), inputs.serving_models(spark, data_dir)
+    return forecasting.forecast_from_models(series, models)
 
 
 def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,8 +39,9 @@ class Uncertainty:
         wanted = round(_DRAWS_OUTSIDE_INTERVAL / (1 - width))
         # Days are judged one by one, so they can share their noise; the band comes out smooth.
         noises = self.sigma * _even_normals(min(math.ceil(wanted / _BLOCK), _MAX_BLOCKS))
-        blocks = [trend_weights[:, None] * self._trend_shifts(random, n_days) + n for n in noises]
-        distances = np.abs(np.hstack(blocks))
+        distances = _effects(trend_weights) @ np.hstack([self._bends(random, n_days) for _ in noises])
+        distances += noises.ravel()
+        np.abs(distances, out=distances)
         rank = int(width * distances.shape[1])
         distances.partition(rank, axis=1)
         return distances[:, rank].copy()
@@ -49,23 +50,31 @@ class Uncertainty:
         """The same for the sum of all days."""
         random, n_days = self._random(), len(trend_weights)
         noises = self.sigma * math.sqrt(n_days) * _even_normals(_BLOCKS_FOR_TOTALS)
-        totals = [trend_weights @ self._trend_shifts(random, n_days) + noise for noise in noises]
+        effects = _effects(trend_weights).sum(axis=0)
+        totals = [effects @ self._bends(random, n_days) + noise for noise in noises]
         return float(np.quantile(np.abs(totals), width))
 
     def _random(self) -> np.random.Generator:
         return np.random.default_rng(self.seed % 2**64)
 
-    def _trend_shifts(self, random: np.random.Generator, n_days: int) -> np.ndarray:
-        """What new changepoints add to the trend, by day ahead (rows) and future (columns)."""
+    def _bends(self, random: np.random.Generator, n_days: int) -> np.ndarray:
+        """New changes of slope, by the day that they come on (rows) and future (columns).
+
+        One that comes between two days is shared between them, which at whole days is exact.
+        """
         n_changes = random.poisson(self.change_rate * n_days * _BLOCK)
-        moments = random.uniform(0, n_days, n_changes)
+        fractions, days = np.modf(random.uniform(0, n_days, n_changes))
         changes = random.laplace(0, self.change_size, n_changes)
-        cells = moments.astype(int) * _BLOCK + random.integers(_BLOCK, size=n_changes)
+        cells = days.astype(int) * _BLOCK + random.integers(_BLOCK, size=n_changes)
+        shares = np.concatenate([changes * (1 - fractions), changes * fractions])
+        bends = np.bincount(np.concatenate([cells, cells + _BLOCK]), shares, (n_days + 1) * _BLOCK)
+        return bends.reshape(n_days + 1, _BLOCK)
 
-        def so_far(weights: np.ndarray) -> np.ndarray:
-            return np.bincount(cells, weights, n_days * _BLOCK).reshape(n_days, -1).cumsum(axis=0)
 
-        return so_far(changes) * np.arange(1, n_days + 1)[:, None] - so_far(changes * moments)
+def _effects(trend_weights: np.ndarray) -> np.ndarray:
+    """How far each day ahead (rows) moves if the slope rises by 1 on day 0, 1, ... (columns)."""
+    days = np.arange(len(trend_weights) + 1)
+    return trend_weights[:, None] * np.maximum(days[1:, None] - days, 0)
 
 
 def _even_normals(n_blocks: int) -> np.ndarray:

@@ -6,6 +6,7 @@ import itertools
 
 import numpy as np
 
+MIN_SELLING_DAYS_PER_WEEKDAY = 4
 OUTLIER_SDS = 3.0
 _OUTLIER_SLACK = 1e-6
 
@@ -15,6 +16,14 @@ _ZOOMS = 6
 _POLISH_STEPS = 3
 
 
+def fit_if_every_weekday_sells(days: np.ndarray, y: np.ndarray) -> dict | None:
+    """``fit_trend_times_weekday``, unless some weekday sells too rarely to be given a factor."""
+    selling_days = np.bincount(_weekday(days[y > 0]), minlength=7)
+    if selling_days.min() < MIN_SELLING_DAYS_PER_WEEKDAY:
+        return None
+    return fit_trend_times_weekday(days, y)
+
+
 def fit_trend_times_weekday(days: np.ndarray, y: np.ndarray) -> dict:
     """Least-squares fit of ``(intercept + slope·x) · factor[weekday]``, factors averaging 1.
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfcast.functions.columns import computed_once
 from shelfcast.functions.parsing import csv_fields, csv_value, is_plain_csv
 from shelfcast.schemas import BIGINT, SALES
 from shelfcast.sources.landing import uploaded_name
@@ -142,8 +143,7 @@ def _parsed(lines: DataFrame, schema: T.StructType) -> DataFrame:
         text = F.get("fields", position)
         value = F.when(F.col("is_plain"), text.try_cast(field.dataType))
         values.append(value.otherwise(csv_value(text, field.dataType)).alias(field.name))
-    # A one-row generator stops later filters from being pushed down and parsing each line again.
-    return split.select("*", F.inline(F.array(F.struct(*values))))
+    return split.select("*", computed_once(*values))
 
 
 def _is_blank() -> Column:

@@ -12,6 +12,7 @@ from shelfcast.operators.forecasting import forecast_horizon
 from shelfcast.operators.history import add_totals, complete_sales, daily_totals
 from shelfcast.operators.joins import within_spans
 from shelfcast.operators.models import usable_models
+from shelfcast.operators.series import pack_history
 from shelfcast.plans.history_upkeep import history_table, merge_sales
 from shelfcast.plans.model_upkeep import trained_table
 from shelfcast.schemas import ALERTS, DAILY_TOTALS, HORIZON, SERVING_ACCURACY
@@ -108,7 +109,7 @@ class ForecastRefreshJob(StreamingJob):
         merge_sales(self.history, rows, batch)
         with cached(complete_sales(rows).select(*SERIES_KEYS).distinct()) as touched:
             history = self.history.read_matching(touched, SERIES_KEYS)
-            fitted = usable_models(fit_models(history, self.settings))
+            fitted = usable_models(fit_models(pack_history(history), self.settings))
             self.models.upsert(fitted, SERIES_KEYS, batch)
             renewed = forecast_horizon(self.models.read_matching(touched, SERIES_KEYS))
             self.forecasts.upsert(renewed, SERIES_KEYS, batch)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.backtesting import holdout_forecast
 from shelfcast.operators.cold_start import forecast_young_series
+from shelfcast.operators.series import pack_history
 from shelfcast.queries import inputs, modelling
 from tests.brute_force import (
     SERIES,
@@ -65,7 +66,7 @@ def test_the_backtest_scores_each_cutoff_as_a_holdout_would(spark, any_dir):
     assert share_beating_the_baseline(paired) >= 0.75
 
     for cutoff in inputs.BACKTEST_CUTOFFS:
-        rows = to_pandas(holdout_forecast(inputs.history(spark, any_dir), cutoff))
+        rows = to_pandas(holdout_forecast(inputs.series(spark, any_dir), cutoff))
         errors = rows.assign(error=(rows.y - rows.yhat).abs()).groupby(SERIES).error
         fold = paired[paired.cutoff == day_number(str(cutoff))]
         np.testing.assert_allclose(fold.rmse, errors.agg(rms))
@@ -108,7 +109,7 @@ def test_one_day_of_history_is_enough_to_inherit_the_items_week(spark):
         "7L AS item",
         "ds",
     ).withColumn("y", F.col("store") * (10 + 2 * F.weekday("ds")))
-    rows = forecast_young_series(history, inputs.COLD_START_CUTOFF).collect()
+    rows = forecast_young_series(pack_history(history), inputs.COLD_START_CUTOFF).collect()
     assert len(rows) == 28
     assert [r.yhat for r in rows] == pytest.approx([100 + 20 * r.ds.weekday() for r in rows], 1e-3)
 
@@ -120,4 +121,4 @@ def test_one_day_of_history_is_enough_to_inherit_the_items_week(spark):
 def test_sales_from_the_cutoff_on_move_no_prediction(spark, odd_dir, predict, cutoff):
     history = inputs.history(spark, odd_dir)
     distorted = history.withColumn("y", F.when(F.col("ds") < cutoff, F.col("y")).otherwise(999))
-    assert_same_rows(predict(distorted, cutoff).drop("y"), predict(history, cutoff).drop("y"))
+    assert_same_rows(*(predict(pack_history(h), cutoff).drop("y") for h in (distorted, history)))

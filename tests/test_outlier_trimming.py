@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.backtesting import holdout_forecast
 from shelfcast.operators.forecasting import forecast
+from shelfcast.operators.series import pack_history
 from shelfcast.queries import inputs, modelling, sales_sql
 from shelfcast.settings import DAY_KEYS, SERIES_KEYS, ModelSettings
 from tests.brute_force import SERIES, assert_ordered_bounds, rows_of, to_pandas
@@ -25,14 +26,14 @@ def test_the_forecast_is_that_of_the_history_without_its_outliers(spark, any_dir
     # A series that lost its first or last day would be scaled to another span.
     spans = [days.groupBy(*SERIES_KEYS).agg(F.min("ds"), F.max("ds")) for days in (history, cleaned)]
     comparable = cleaned.join(spans[0].intersect(spans[1]), list(SERIES_KEYS), "left_semi")
-    expected = forecast(comparable).toArrow()
+    expected = forecast(pack_history(comparable)).toArrow()
     assert_same_rows(result.join(expected, list(DAY_KEYS), join_type="left semi"), expected)
 
 
 def test_held_out_days_are_predicted_better_when_spikes_were_hidden(spark, data_dir):
     def total_error(trim_outliers: bool) -> float:
         settings = ModelSettings(trim_outliers=trim_outliers)
-        rows = holdout_forecast(inputs.history(spark, data_dir), inputs.HOLDOUT_CUTOFF, settings)
+        rows = holdout_forecast(inputs.series(spark, data_dir), inputs.HOLDOUT_CUTOFF, settings)
         return rows.agg(F.sum(F.abs(F.col("y") - F.col("yhat")))).first()[0]
 
     assert total_error(trim_outliers=True) < total_error(trim_outliers=False)

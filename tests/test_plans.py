@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from shelfcast.operators import joins
 from shelfcast.operators.evaluation import evaluate
 from shelfcast.operators.forecasting import forecast
-from shelfcast.operators.history import daily_history
 from shelfcast.operators.models import current_models
 from shelfcast.operators.scoring import answer, replay_requests
+from shelfcast.operators.series import pack_history, pack_sales
 from shelfcast.operators.tracking import flatten_runs
-from shelfcast.queries import accuracy, accuracy_sql, inputs, modelling, sales, serving
+from shelfcast.queries import accuracy, accuracy_sql, inputs, modelling, sales, serving, serving_sql
 from shelfcast.queries.catalog import all_queries
 from shelfcast.sources.csv_files import read_sales
 from shelfcast.sources.tables import read_table
@@ -66,21 +66,24 @@ def test_no_query_needs_a_growing_broadcast_a_cross_join_or_row_wise_python(
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     plan = plan_of(all_queries()[name](spark, odd_dir))
     assert not re.search("BroadcastNestedLoop|CartesianProduct|BatchEvalPython|Coalesce ", plan)
-    bounded_spans = re.findall(r"BroadcastHashJoin .*\[span_no#\w+\], LeftSemi, BuildRight", plan)
-    assert len(bounded_spans) == plan.count("BroadcastExchange")
+    bounded = re.findall(r"BroadcastHashJoin .*\[filter_row#\w+\], LeftSemi, BuildRight", plan)
+    assert len(bounded) == plan.count("BroadcastExchange")
 
 
-def test_sales_that_nobody_asks_about_are_dropped_before_they_are_totalled(spark, odd_dir):
-    plan = plan_of(accuracy.horizon_accuracy(spark, odd_dir))
-    assert re.search(r"partial_sum\(sales.*\n.*BroadcastHashJoin .*span_no.*LeftSemi", plan)
+@pytest.mark.parametrize("query", [accuracy.horizon_accuracy, serving.replay_requests_as_of])
+def test_sales_that_nobody_asks_about_are_dropped_before_they_are_totalled(spark, odd_dir, query):
+    plan = plan_of(query(spark, odd_dir))
+    assert re.search(r"partial_sum\(sales.*\n.*BroadcastHashJoin .*filter_row.*LeftSemi", plan)
 
 
-@pytest.mark.parametrize("n_spans", [1, 3])
-def test_more_series_than_spans_lose_no_day(spark, data_dir, monkeypatch, n_spans):
-    monkeypatch.setattr(joins, "MAX_SPANS", n_spans)
+@pytest.mark.parametrize("n_rows", [1, 3])
+def test_an_overfull_filter_loses_no_day(spark, data_dir, monkeypatch, n_rows):
+    monkeypatch.setattr(joins, "FILTER_ROWS", n_rows)
     scores = accuracy.horizon_accuracy(spark, data_dir)
-    assert f", 42), {n_spans})" in plan_of(scores)
+    assert f", 42), {n_rows})" in plan_of(scores)
     assert_same_rows(scores, run_sql(accuracy_sql.HORIZON_ACCURACY, data_dir))
+    replayed = serving.replay_requests_as_of(spark, data_dir)
+    assert_same_rows(replayed, run_sql(serving_sql.REPLAYED_REQUESTS, data_dir))
 
 
 @pytest.mark.parametrize("query", [sales.history_gaps, sales.place_changepoints])
@@ -110,19 +113,21 @@ def test_evaluation_filters_at_the_scan_and_reads_no_bounds(spark, odd_dir):
 
 def test_training_parses_each_line_once_and_sums_before_it_shuffles(spark, odd_dir):
     sales = read_sales(spark, f"{inputs.landing(spark, odd_dir)}/train")
-    plan = plan_of(forecast(daily_history(sales)))
-    steps = re.findall(r"solve\(|Exchange|Join|partial_sum|split\(|FileScan", plan)
+    plan = plan_of(forecast(pack_sales(sales)))
+    steps = re.findall(r"solve\(|Exchange|Join|(?<=\[)partial_sum|split\(|FileScan", plan)
     assert steps[::-1] == "FileScan split( partial_sum Exchange Exchange solve(".split()
 
 
 def test_a_stored_daily_history_is_shuffled_only_once(spark, odd_dir, tmp_path):
     inputs.history(spark, odd_dir).write.parquet(f"{tmp_path}/history")
-    assert plan_of(forecast(spark.read.parquet(f"{tmp_path}/history"))).count("Exchange") == 1
+    series = pack_history(spark.read.parquet(f"{tmp_path}/history"))
+    assert plan_of(forecast(series)).count("Exchange") == 1
+    assert sorted(series.collect()) == sorted(inputs.series(spark, odd_dir).collect())
 
 
 def test_all_candidates_are_fitted_from_one_shuffle_of_the_history(spark, odd_dir):
     plan = plan_of(modelling.select_model_settings(spark, odd_dir))
-    steps = re.findall("ArrowEvalPython|Exchange|partial_sum|partial_avg|FileScan", plan)[::-1]
+    steps = re.findall(r"ArrowEvalPython|Exchange|(?<=\[)partial_(?:sum|avg)|FileScan", plan)[::-1]
     assert steps[:6] == "FileScan partial_sum Exchange Exchange ArrowEvalPython partial_avg".split()
 
 

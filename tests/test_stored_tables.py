@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.columns import decimal_text
 from shelfcast.operators.evaluation import evaluate
 from shelfcast.operators.history import add_totals, daily_totals
+from shelfcast.operators.series import pack_history
 from shelfcast.plans.evaluation import evaluate_and_log, log_runs
 from shelfcast.plans.forecast_upkeep import backfill_actuals, merge_latest_forecasts
 from shelfcast.plans.history_upkeep import changes_since, history_table, merge_sales
@@ -227,8 +228,10 @@ def test_a_backfill_changes_only_totals_and_a_second_finds_nothing(spark, odd_di
 
 def test_unchanged_series_are_not_fitted_again(spark, odd_dir, tmp_path):
     days, folder = inputs.history(spark, odd_dir), str(tmp_path)
-    assert {row.action for row in refit_changed(days, folder, JANUARY).collect()} == {"new"}
-    refit_changed(days.withColumn("y", F.expr("y + IF(item = 9, 1, 0)")), folder, FEBRUARY)
+    first = refit_changed(pack_history(days), folder, JANUARY)
+    assert {row.action for row in first.collect()} == {"new"}
+    changed_days = days.withColumn("y", F.expr("y + IF(item = 9, 1, 0)"))
+    refit_changed(pack_history(changed_days), folder, FEBRUARY)
     refitted = load_models(spark, f"{folder}/models").where(F.col("training_date") == FEBRUARY)
     assert refitted.select("store", "item").collect() == [(3, 9)]
 

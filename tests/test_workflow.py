@@ -9,8 +9,8 @@ from pathlib import Path
 import pytest
 
 from shelfcast.operators.forecasting import forecast_from_models
-from shelfcast.operators.history import daily_history
 from shelfcast.operators.models import current_models
+from shelfcast.operators.series import pack_sales
 from shelfcast.plans.submission import write_submission
 from shelfcast.plans.training import train_and_forecast
 from shelfcast.plans.workflow import Workflow
@@ -97,7 +97,7 @@ def test_the_saved_models_give_back_the_saved_forecasts(spark, odd_dir, tmp_path
         settings=ModelSettings(0.8, seasonality_mode="additive", yearly_seasonality=False),
     )
     models = current_models(read_models(spark, f"{tmp_path}/models"))
-    assert_same_rows(forecast_from_models(daily_history(spark.table("train")), models), written)
+    assert_same_rows(forecast_from_models(pack_sales(spark.table("train")), models), written)
 
 
 def test_the_submission_is_written_as_csv_with_its_header(spark, odd_dir, tmp_path):
