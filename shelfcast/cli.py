@@ -1,4 +1,4 @@
-"""Command line for the jobs. Each command writes its tables and shows the first rows of its result."""
+"""Command line for the jobs. Each command writes its tables and shows the start of its result."""
 
 from __future__ import annotations
 
@@ -85,13 +85,13 @@ def _land(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _train(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Fit one model per store and item, and write the forecast table."""
+    """Fit one model per store and item, and write <output>/forecasts."""
     return train_and_forecast(
         spark,
         args.sales,
-        args.forecasts,
+        args.output,
         args.run_date,
-        models_path=args.models,
+        save_models=args.save_models,
         settings=_settings(args),
         horizon_days=args.horizon_days,
         sales_format=args.format,
@@ -111,11 +111,11 @@ def _predict(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _score(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Answer a Parquet table of requests, or of raw form posts, from saved models."""
+    """Answer a Parquet table of requests, or of raw form posts, into <output>/answers."""
     score = scoring.score_form_posts if args.form_posts else scoring.score_requests
     schema = schemas.FORM_POSTS if args.form_posts else schemas.REQUESTS
     answers = score(read_parquet(spark, args.requests, schema), load_models(spark, args.models))
-    return replace_table(answers, args.answers)
+    return replace_table(answers, f"{args.output}/answers")
 
 
 def _preview(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -152,8 +152,8 @@ def _publish(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _import_models(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Convert a folder of pickled forecasters into a model table."""
-    table = replace_table(read_model_files(spark, args.files), args.models)
+    """Convert a folder of pickled forecasters into <output>/models."""
+    table = replace_table(read_model_files(spark, args.files), f"{args.output}/models")
     return table.groupBy("problem").count()
 
 
@@ -184,7 +184,7 @@ def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made query on a data folder."""
     result = all_queries()[args.name](spark, args.data_dir)
-    return replace_table(result, args.output) if args.output else result
+    return replace_table(result, f"{args.output}/{args.name}") if args.output else result
 
 
 def _settings(args: Arguments) -> ModelSettings:
@@ -202,6 +202,7 @@ def _parser() -> argparse.ArgumentParser:
     details = {
         "job": {"choices": _STREAMS},
         "name": {"choices": all_queries(), "metavar": "name", "help": "one of: %(choices)s"},
+        "output": {"help": "the folder that the command writes its tables into"},
         "store": {"type": int},
         "item": {"type": int},
         "--run-date": {**day, "default": date.today(), "help": "names the run (default: today)"},
@@ -214,6 +215,7 @@ def _parser() -> argparse.ArgumentParser:
         "--no-weekly": {"action": "store_true", "help": "fit no weekly pattern"},
         "--no-yearly": {"action": "store_true", "help": "fit no yearly pattern"},
         "--trim-outliers": {"action": "store_true", "help": "hide spikes from the fit"},
+        "--save-models": {"action": "store_true", "help": "also write <output>/models"},
         "--form-posts": {"action": "store_true", "help": "the requests are form-encoded bodies"},
         "--every": {"help": "keep running, with a batch every e.g. '1 minute' (default: catch up)"},
     }
@@ -229,17 +231,17 @@ def _parser() -> argparse.ArgumentParser:
 
     add("workflow", _workflow, f"source lake --run-date --cutoff --experiment {model}")
     add("land", _land, "source landing")
-    add("train", _train, f"sales forecasts --models --run-date --format --horizon-days {model}")
+    add("train", _train, f"sales output --save-models --run-date --format --horizon-days {model}")
     add("evaluate", _evaluate, "forecasts output --cutoff --experiment")
     add("predict", _predict, "models date store item")
-    add("score", _score, "models requests answers --form-posts")
+    add("score", _score, "models requests output --form-posts")
     add("preview", _preview, "forecasts")
     add("validate", _validate, "sales output")
     add("submit", _submit, f"landing output {model}")
     add("merge", _merge, "sales history batch --format")
     add("refit", _refit, f"sales folder --run-date --format {model}")
     add("publish", _publish, "models registry")
-    add("import-models", _import_models, "files models")
+    add("import-models", _import_models, "files output")
     add("export-runs", _export_runs, "forecasts tracker deliveries --cutoff --experiment")
     add("stream", _stream, "job inbox folder --models --forecasts --every")
     add("query", _query, "name data_dir --output")

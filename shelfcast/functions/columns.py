@@ -19,7 +19,7 @@ _DAY_SECONDS = 24 * _HOUR_SECONDS
 
 def all_present(*names: str) -> Column:
     """None of the columns is null. Unlike ``dropna``, this is pushed down into a Parquet scan."""
-    return reduce(operator.and_, (F.col(name).isNotNull() for name in names))
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
 
 
 def all_finite(*values: Column | str) -> Column:
@@ -42,6 +42,11 @@ def zero_below(value: Column | str, tolerance: float) -> Column:
     return F.when(F.abs(value) < tolerance, 0.0).otherwise(value)
 
 
+def largest_magnitude(numbers: str) -> Column:
+    """The greatest absolute value in a list; null if it is empty."""
+    return F.greatest(F.array_max(numbers), -F.array_min(numbers))
+
+
 def series_bucket(n_buckets: int, *further_keys: str) -> Column:
     """The hash bucket of the row's series, whatever width of integer its keys are stored in."""
     keys = (F.col(key).cast("bigint") for key in SERIES_KEYS)

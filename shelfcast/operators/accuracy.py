@@ -1,4 +1,4 @@
-"""Score saved forecasts against the sales that came after them. ``history`` is the daily history."""
+"""Score saved forecasts and models against the daily ``history`` that came after them."""
 
 from __future__ import annotations
 
@@ -119,7 +119,9 @@ def serving_accuracy(history: DataFrame, models: DataFrame) -> DataFrame:
     return (
         predict(days_after_training(history, models))
         .groupBy(*SERIES_KEYS, "model_id")
-        .agg(F.count("*").alias("n_days"), metrics.bias(miss), metrics.mae(miss), metrics.rmse(miss))
+        .agg(
+            F.count("*").alias("n_days"), metrics.bias(miss), metrics.mae(miss), metrics.rmse(miss)
+        )
         .withColumns({name: zero_below(name, _DUST) for name in ("bias", "mae", "rmse")})
     )
 

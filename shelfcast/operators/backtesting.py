@@ -45,7 +45,7 @@ def holdout_forecast(
     settings: ModelSettings = DEFAULT_SETTINGS,
     horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
-    """Train on the days before the cutoff, and predict the history days of the horizon from it on."""
+    """Train on the days before the cutoff, and predict the known days of the horizon after."""
     predictions = _held_out_predictions(series, [cutoff], [settings], horizon_days)
     return predictions.select(*DAY_KEYS, "y", *PREDICTION_COLUMNS)
 
@@ -64,7 +64,7 @@ def rolling_backtest(
         .groupBy(*SERIES_KEYS, "cutoff", "n_train", "n_test")
         .agg(metrics.mae(error), metrics.rmse(error))
     )
-    baselines = weekday_mean_backtest(unpack(series), cutoffs, horizon_days)
+    baselines = weekday_mean_backtest(series, cutoffs, horizon_days)
     return errors.join(baselines, [*SERIES_KEYS, "cutoff"])
 
 

@@ -1,4 +1,4 @@
-"""Simple forecasts that a fitted model has to beat. All are built-in aggregates."""
+"""Simple forecasts of packed series, which a fitted model has to beat. No Python runs here."""
 
 from __future__ import annotations
 
@@ -9,21 +9,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions import metrics
-from shelfcast.functions.columns import zero_below
+from shelfcast.functions.columns import computed_once, zero_below
 from shelfcast.operators.history import with_horizon
+from shelfcast.operators.series import days_where, unpack
 from shelfcast.settings import HORIZON_DAYS, MIN_DAYS_TO_FIT, SERIES_KEYS
 
 _DUST = 1e-7
 
 
-def weekday_mean_errors(history: DataFrame) -> DataFrame:
-    """Each series' in-sample error when a day is predicted by the mean of its weekday."""
-    weekday_mean = F.avg("y").over(Window.partitionBy(*SERIES_KEYS, F.weekday("ds")))
-    error = F.col("error")
-    # One shuffle by series serves both the window and the aggregate.
+def weekday_mean_errors(series: DataFrame, cutoff: date = date.max) -> DataFrame:
+    """Each series' error before the cutoff when a day is predicted by the mean of its weekday."""
+    totals = days_where(lambda ds: (F.weekday(ds) == F.col("weekday")) & (ds < cutoff))["y"]
+    total = F.aggregate("totals", F.lit(0.0), lambda so_far, y: so_far + y)
+    error = metrics.difference("y", "yhat")
     return (
-        history.repartition(*SERIES_KEYS)
-        .withColumn("error", F.col("y") - weekday_mean)
+        series.withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(6))))
+        .select(*SERIES_KEYS, computed_once(totals.alias("totals")))
+        .withColumn("yhat", F.try_divide(total, F.size("totals")))
+        .withColumn("y", F.explode("totals"))
         .groupBy(*SERIES_KEYS)
         .agg(
             F.count("*").alias("n_days"),
@@ -35,18 +38,18 @@ def weekday_mean_errors(history: DataFrame) -> DataFrame:
 
 
 def weekday_mean_backtest(
-    history: DataFrame, cutoffs: Sequence[date], horizon_days: int = HORIZON_DAYS
+    series: DataFrame, cutoffs: Sequence[date], horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
     """Per series and cutoff, the ``baseline_rmse`` of earlier weekday means on the days after.
 
-    A weekday without earlier days is predicted by the mean of all earlier days. A history that is
-    partitioned by series, as an unpacked one is, is not shuffled again.
+    A weekday without earlier days is predicted by the mean of all earlier days.
     """
     lead = F.datediff("ds", "cutoff")
     train = F.when(lead < 0, F.col("y").cast("double"))
     test = F.when(lead.between(0, horizon_days - 1), F.col("y").cast("double"))
     weekdays = (
-        history.withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
+        unpack(series)
+        .withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
         .groupBy(*SERIES_KEYS, "cutoff", F.weekday("ds"))
         .agg(
             F.count(train).alias("n_train"),
@@ -66,9 +69,9 @@ def weekday_mean_backtest(
     )
 
 
-def linear_trend_forecast(history: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+def linear_trend_forecast(series: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Extend each series' least-squares line over the horizon. ``slope`` is in units per day."""
-    day = F.unix_date("ds")
+    history, day = unpack(series), F.unix_date("ds")
     lines = history.groupBy(*SERIES_KEYS).agg(
         F.count("*").alias("n_days"),
         F.regr_slope("y", day).alias("slope"),

@@ -70,7 +70,7 @@ def residual_diagnostics(forecasts: DataFrame, cutoff: date | None = None) -> Da
 
 
 def anomaly_spells(forecasts: DataFrame) -> DataFrame:
-    """Stretches of consecutive days outside one side of the interval, in each series' latest run."""
+    """Stretches of days on end outside one side of the interval, in each series' latest run."""
     latest_runs = forecasts.groupBy(*SERIES_KEYS).agg(F.max("training_date").alias("training_date"))
     breaches = (
         forecasts.where(all_finite("y") & has_interval())
@@ -95,7 +95,7 @@ def anomaly_spells(forecasts: DataFrame) -> DataFrame:
 
 
 def forecast_revisions(forecasts: DataFrame) -> DataFrame:
-    """How far each run moved a series' forecast from that of its run before, on the days in both."""
+    """How far each run moved a series' forecast from that of its run before, on shared days."""
     predictions = forecasts.where(is_forecast()).select(*RUN_KEYS, "ds", "yhat")
     runs_of_series = Window.partitionBy(*SERIES_KEYS).orderBy("training_date")
     successions = (

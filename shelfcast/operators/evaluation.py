@@ -73,7 +73,8 @@ def run_log_entries(evaluation: DataFrame) -> DataFrame:
         *(entry("metric", name, F.col(name), None) for name in METRIC_COLUMNS),
         *(entry("param", name, None, _parameter_text(name)) for name in PARAMETER_COLUMNS),
     )
-    return evaluation.select("*", _run_name()).select("training_date", "run_name", F.inline(entries))
+    named = evaluation.select("*", _run_name())
+    return named.select("training_date", "run_name", F.inline(entries))
 
 
 def accuracy_rollup(forecasts: DataFrame, cutoff: date | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.columns import zero_below
+from shelfcast.functions.columns import largest_magnitude, zero_below
 from shelfcast.functions.model import scale_of, scaled_time, seasonal_terms
 from shelfcast.operators.series import first_day, keys_of, last_day, long_enough, unpack
 from shelfcast.settings import WEEKLY, YEARLY, Season
@@ -24,9 +24,9 @@ def with_seasonal_features(days: DataFrame) -> DataFrame:
 
 def model_features(series: DataFrame) -> DataFrame:
     """Scaled time, scaled sales and seasonal terms for each day of the packed series to fit."""
-    largest = F.greatest(F.array_max("days.y"), -F.array_min("days.y"))
+    y_scale = scale_of(largest_magnitude("days.y"))
     spanned = long_enough(series).withColumns(
-        {"ds_min": first_day(), "ds_max": last_day(), "y_scale": scale_of(largest)}
+        {"ds_min": first_day(), "ds_max": last_day(), "y_scale": y_scale}
     )
     y_scaled = (F.col("y") / F.col("y_scale")).alias("y_scaled")
     scaled = unpack(spanned).select(*keys_of(series), "ds", scaled_time().alias("t"), y_scaled)

@@ -33,7 +33,7 @@ _PERFECT_FIT = 1e-6
 
 
 def with_model(series: DataFrame, *candidates: ModelSettings) -> DataFrame:
-    """Fit each packed row's ``days`` and add the model columns: one row for each of the settings."""
+    """Fit each packed row's ``days`` and add the model columns: one row for each candidate."""
 
     def model(settings: ModelSettings) -> Column:
         solver = partial(seasonal.fit_seasonal_model, settings=settings)
@@ -44,9 +44,9 @@ def with_model(series: DataFrame, *candidates: ModelSettings) -> DataFrame:
     return fitted.select("*", *span, "solved.*").drop("solved")
 
 
-def history_hash() -> Column:
-    """A fingerprint of a packed row's history. It changes when a day is added or a total moves."""
-    return F.xxhash64("days")
+def input_hash(settings: ModelSettings) -> Column:
+    """A fingerprint of all that a fit depends on: the packed row's days, and the settings."""
+    return F.xxhash64("days", F.lit(repr(settings))).alias("input_hash")
 
 
 def training_rmse() -> Column:
@@ -59,7 +59,7 @@ def run_date(training_date: date | None) -> Column:
     return F.lit(training_date) if training_date else F.current_date()
 
 
-def model_rows(fitted: DataFrame, training_date: date | None = None) -> DataFrame:
+def model_rows(fitted: DataFrame, settings: ModelSettings, training_date: date | None) -> DataFrame:
     """Fitted packed series as rows of the model table. Equal models get equal ids."""
     keys = keys_of(fitted)
     return fitted.select(
@@ -69,7 +69,7 @@ def model_rows(fitted: DataFrame, training_date: date | None = None) -> DataFram
         *MODEL.names,
         _n_days(),
         fit_status(F.size("days")).alias("status"),
-        history_hash().alias("history_hash"),
+        input_hash(settings),
     )
 
 
@@ -77,7 +77,7 @@ def fit_models(
     series: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS, training_date: date | None = None
 ) -> DataFrame:
     """The model table: a row of coefficients per series, null where the series is too short."""
-    return model_rows(with_model(series, settings), training_date)
+    return model_rows(with_model(series, settings), settings, training_date)
 
 
 def fit_additive_optimum(series: DataFrame) -> DataFrame:

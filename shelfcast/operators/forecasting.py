@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.fitting import run_date, with_model
-from shelfcast.operators.history import future_frame, horizon_leads, with_horizon
+from shelfcast.operators.history import horizon_leads, with_horizon
 from shelfcast.operators.prediction import (
     PREDICTION_COLUMNS,
     predict,

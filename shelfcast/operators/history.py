@@ -12,11 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.columns import all_finite, all_present
+from shelfcast.functions.columns import all_finite, all_present, largest_magnitude
 from shelfcast.functions.model import fit_status, scale_of
 from shelfcast.schemas import SALES
 from shelfcast.settings import HORIZON_DAYS, SERIES_KEYS
 
+_WEEKDAYS = range(7)
+
 
 def complete_sales(sales: DataFrame) -> DataFrame:
     """The records that have a date, a store, an item and a number of units."""
@@ -46,22 +48,34 @@ def add_totals(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     )
 
 
+def weekly_totals(sales: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """Per series and ``week_start``: ``n_records``, and the daily totals ``y0`` (Monday) to ``y6``.
+
+    For work that goes on by series. A hot series still combines before the shuffle and spreads
+    over many tasks, but only a seventh of the rows are left to shuffle again.
+    """
+    week_start = F.date_sub("date", F.weekday("date")).alias("week_start")
+    totals = [F.expr(f"sum(if(weekday(date) = {n}, sales, null)) AS y{n}") for n in _WEEKDAYS]
+    return sales.groupBy(*keys, week_start).agg(F.count("*").alias("n_records"), *totals)
+
+
+def days_of_week() -> Column:
+    """A row of ``weekly_totals`` as a list of (ds, y), without the days that have no total."""
+    days = [f"nvl2(y{n}, struct(week_start + {n} AS ds, y{n} AS y), null)" for n in _WEEKDAYS]
+    return F.array_compact(F.array(*map(F.expr, days))).alias("days")
+
+
 def series_stats(sales: DataFrame) -> DataFrame:
     """Size, span and scale of each series, also of one whose records are all incomplete."""
-    days = (
-        sales.where(all_present(*SERIES_KEYS))
-        .groupBy(*SERIES_KEYS, "date")
-        .agg(F.sum("sales").alias("y"), F.count("*").alias("n_records"))
-    )
-    is_history = all_present("date", "y")
-    ds = F.when(is_history, F.col("date"))
-    return days.groupBy(*SERIES_KEYS).agg(
+    weeks = weekly_totals(sales.where(all_present(*SERIES_KEYS))).select("*", days_of_week())
+    n_days = F.sum(F.size("days"))
+    return weeks.groupBy(*SERIES_KEYS).agg(
         F.sum("n_records").alias("n_records"),
-        F.count(ds).alias("n_days"),
-        F.min(ds).alias("ds_min"),
-        F.max(ds).alias("ds_max"),
-        scale_of(F.max(F.when(is_history, F.abs("y")))).alias("y_scale"),
-        fit_status(F.count(ds)).alias("status"),
+        n_days.alias("n_days"),
+        F.min(F.array_min("days.ds")).alias("ds_min"),
+        F.max(F.array_max("days.ds")).alias("ds_max"),
+        scale_of(F.max(largest_magnitude("days.y"))).alias("y_scale"),
+        fit_status(n_days).alias("status"),
     )
 
 

@@ -73,7 +73,7 @@ def model_successions(models: DataFrame) -> DataFrame:
 
 
 def models_in_force(days: DataFrame, models: DataFrame) -> DataFrame:
-    """For each distinct (store, item, ``day``), the ``model_id`` of the newest model trained before.
+    """For each distinct (store, item, ``day``), the ``model_id`` of the newest earlier model.
 
     This as-of join lays the days and the training dates of a series on one timeline and carries
     the last model forward, so no day is ever compared with every model.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import MASK_BITS, bit_mask
@@ -18,7 +18,7 @@ from shelfcast.settings import CHANGEPOINT_PERCENT, MAX_CHANGEPOINTS, SERIES_KEY
 
 
 def history_gaps(history: DataFrame) -> DataFrame:
-    """The stretches of days that a series lacks, from its first day to the last day of any series."""
+    """The stretches of days that a series lacks, from its first day to the last of any series."""
     end = history.agg(F.max("ds")).scalar()
     in_order = Window.partitionBy(*SERIES_KEYS).orderBy("block_start")
     blocks = _day_blocks(history, SERIES_KEYS).withColumn(

@@ -36,7 +36,7 @@ def parse_form_posts(posts: DataFrame) -> DataFrame:
 
 
 def match_models(questions: DataFrame, models: DataFrame) -> DataFrame:
-    """Add their series' model to rows with a store, item and ``ds``, and the answer's ``status``."""
+    """Add their series' model to rows with a store, item and ``ds``, and their ``status``."""
     status = (
         F.when(F.col("model_id").isNull(), NO_MODEL)
         .when(F.col("ds").isNull(), BAD_DATE)

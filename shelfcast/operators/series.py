@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from shelfcast.functions.columns import computed_once
-from shelfcast.operators.history import complete_sales
+from shelfcast.operators.history import complete_sales, days_of_week, weekly_totals
 from shelfcast.session import spread
 from shelfcast.settings import MIN_DAYS_TO_FIT, SERIES_KEYS
 
@@ -25,22 +25,10 @@ Solver = Callable[[np.ndarray, np.ndarray], object]
 
 
 def pack_sales(sales: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
-    """The daily history of sale records, packed. Any columns can name a series.
-
-    Records are summed by series *and week*, with a column per weekday. As with daily totals, a hot
-    series combines before the shuffle and spreads over many tasks, but seven times fewer rows are
-    left to gather and sort.
-    """
-    week_start = F.date_sub("date", F.weekday("date")).alias("week_start")
-    weekdays = range(7)
-    totals = [F.expr(f"sum(if(weekday(date) = {n}, sales, null)) AS y{n}") for n in weekdays]
-    weeks = complete_sales(sales).groupBy(*keys, week_start).agg(*totals)
-
-    entries = [f"nvl2(y{n}, struct(week_start + {n} AS ds, y{n} AS y), null)" for n in weekdays]
-    week = F.struct("week_start", F.array(*map(F.expr, entries)).alias("days"))
-    gathered = spread(weeks, *keys).groupBy(*keys).agg(F.collect_list(week).alias("weeks"))
-    days = F.array_compact(F.flatten(F.sort_array("weeks")["days"]))
-    return gathered.select(*keys, computed_once(days.alias("days")))
+    """The daily history of sale records, packed. Any columns can name a series."""
+    weeks = spread(weekly_totals(complete_sales(sales), keys), *keys)
+    gathered = weeks.groupBy(*keys).agg(F.collect_list(days_of_week()).alias("weeks"))
+    return gathered.select(*keys, computed_once(F.flatten(F.sort_array("weeks")).alias("days")))
 
 
 def pack_history(history: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:

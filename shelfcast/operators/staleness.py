@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions import metrics
 from shelfcast.functions.columns import utc_day
-from shelfcast.operators.fitting import history_hash
+from shelfcast.operators.fitting import input_hash
 from shelfcast.operators.history import complete_sales
 from shelfcast.operators.prediction import predict
 from shelfcast.operators.series import long_enough, unpack
@@ -48,11 +48,10 @@ def series_needing_refit(feed: DataFrame, models: DataFrame, requests: DataFrame
     )
 
 
-def changed_series(series: DataFrame, trained_models: DataFrame) -> DataFrame:
-    """The packed series that have no model fitted to exactly their present history."""
-    hashed = long_enough(series).withColumn("history_hash", history_hash())
-    changed = hashed.join(trained_models, [*SERIES_KEYS, "history_hash"], "left_anti")
-    return changed.drop("history_hash")
+def changed_series(series: DataFrame, trained: DataFrame, settings: ModelSettings) -> DataFrame:
+    """The packed series that have no ``trained`` model of just this history and these settings."""
+    hashed = long_enough(series).select("*", input_hash(settings))
+    return hashed.join(trained, [*SERIES_KEYS, "input_hash"], "left_anti").drop("input_hash")
 
 
 def model_rmse(series: DataFrame, models: DataFrame) -> DataFrame:

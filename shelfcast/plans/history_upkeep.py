@@ -11,7 +11,9 @@ from shelfcast.settings import DAY_KEYS
 from shelfcast.sources.versioned import Batch, VersionedTable, by_period
 
 
-def history_table(spark: SparkSession, path: str, n_partitions: int | None = None) -> VersionedTable:
+def history_table(
+    spark: SparkSession, path: str, n_partitions: int | None = None
+) -> VersionedTable:
     """The stored history. A merge rewrites only the periods that its records belong to."""
     return VersionedTable(spark, path, DAILY_TOTALS, by_period, n_partitions)
 

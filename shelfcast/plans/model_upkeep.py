@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.fitting import model_rows, training_rmse, with_model
+from shelfcast.operators.fitting import fit_models, training_rmse
 from shelfcast.operators.models import newest_models, rejection_reason
 from shelfcast.operators.staleness import changed_series, model_rmse
 from shelfcast.schemas import MODELS, TRAINED_MODELS
@@ -19,7 +19,7 @@ from shelfcast.sources.versioned import VersionedTable, by_series
 
 
 def load_models(spark: SparkSession, path: str) -> DataFrame:
-    """The models of a versioned table, such as ``<registry>/serving``, or of a plain Parquet one."""
+    """The models of a versioned table, such as ``<registry>/serving``, or of a plain one."""
     table = VersionedTable(spark, path, MODELS, by_series)
     return table.read() if table.version() else read_models(spark, path)
 
@@ -55,7 +55,7 @@ def publish_models(models: DataFrame, registry: str) -> DataFrame:
 
 
 def trained_table(spark: SparkSession, folder: str) -> VersionedTable:
-    """A table with one fitted model per series, each with the hash of the history it was fitted to."""
+    """A table with one fitted model per series, each with the hash of what it was fitted to."""
     return VersionedTable(spark, f"{folder}/models", TRAINED_MODELS, by_series)
 
 
@@ -65,15 +65,15 @@ def refit_changed(
     training_date: date | None = None,
     settings: ModelSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Fit the packed series that are new or whose history changed, and upsert their models.
+    """Fit the packed series that are new or whose history or settings changed, and upsert them.
 
     Returns for each stored model its ``action`` ('new', 'refitted' or 'kept'), its ``rmse``, and
     ``rmse_before``, what the series' former model scores on the same history.
     """
     table = trained_table(series.sparkSession, folder)
     former = table.read()
-    with cached(changed_series(series, former)) as changed:
-        table.upsert(model_rows(with_model(changed, settings), training_date), SERIES_KEYS)
+    with cached(changed_series(series, former, settings)) as changed:
+        table.upsert(fit_models(changed, settings, training_date), SERIES_KEYS)
         displaced = model_rmse(changed, former).withColumnRenamed("rmse", "displaced_rmse")
         displaced = replace_table(displaced, f"{folder}/displaced/version={table.version()}")
     action = (

@@ -28,39 +28,39 @@ def offer_to_sql(rows: DataFrame, view: str) -> DataFrame:
 def train_and_forecast(
     spark: SparkSession,
     sales_path: str,
-    forecasts_path: str,
+    output: str,
     training_date: date | None = None,
     *,
-    models_path: str | None = None,
+    save_models: bool = False,
     settings: ModelSettings = DEFAULT_SETTINGS,
     horizon_days: int = HORIZON_DAYS,
     sales_format: str = "csv",
 ) -> DataFrame:
-    """Total the sales by day, fit every series, and replace the forecast table.
+    """Total the sales by day, fit every series, and replace ``<output>/forecasts``.
 
-    The run is dated ``training_date``, or today. With a ``models_path`` the models are saved too,
+    The run is dated ``training_date``, or today. ``save_models`` also replaces ``<output>/models``,
     from the same fits. Returns the forecasts as written.
     """
     training_date = training_date or date.today()
     sales = offer_to_sql(read_sales(spark, sales_path, sales_format), SALES_VIEW)
     fitted = with_model(pack_sales(sales), settings)
+    table = as_forecast_table(unroll_forecast(long_enough(fitted), horizon_days), training_date)
 
     def save_forecasts() -> DataFrame:
-        table = as_forecast_table(unroll_forecast(long_enough(fitted), horizon_days), training_date)
-        return offer_to_sql(replace_table(table, forecasts_path), FORECASTS_VIEW)
+        return offer_to_sql(replace_table(table, f"{output}/forecasts"), FORECASTS_VIEW)
 
-    if models_path is None:
+    if not save_models:
         return save_forecasts()
     with cached(fitted):
-        replace_table(model_rows(fitted, training_date), models_path)
+        replace_table(model_rows(fitted, settings, training_date), f"{output}/models")
         return save_forecasts()
 
 
 def train_models(
     sales: DataFrame,
-    models_path: str,
+    output: str,
     training_date: date | None = None,
     settings: ModelSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Fit every series and replace the model table. Returns the models as written."""
-    return replace_table(fit_models(pack_sales(sales), settings, training_date), models_path)
+    """Fit every series and replace ``<output>/models``. Returns the models as written."""
+    return replace_table(fit_models(pack_sales(sales), settings, training_date), f"{output}/models")

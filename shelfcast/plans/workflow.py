@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import itertools
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date, datetime, timezone
 from functools import reduce
 
@@ -32,7 +32,7 @@ logger = logging.getLogger(__name__)
 
 @dataclass
 class Workflow:
-    """One dated run. ``source`` is a table of uploads, or a folder with one CSV per dataset."""
+    """One dated run. ``source`` is a table of uploads, or a folder that holds the datasets."""
 
     spark: SparkSession
     source: DataFrame | str
@@ -55,7 +55,8 @@ class Workflow:
         return f"{self.lake}/runs/{self.run_date}"
 
     def start(self) -> None:
-        """Run the unfinished stages in order. A stage that fails keeps the later ones from running."""
+        """Run the unfinished stages in order. One that fails keeps the later ones from running."""
+        self._check_same_options()
         stages = {"land": self.land, "train": self.train, "evaluate": self.evaluate}
         unfinished = [name for name in stages if not self.finished_in(name)]
         if not unfinished:
@@ -77,9 +78,9 @@ class Workflow:
         train_and_forecast(
             self.spark,
             f"{self.landing}/train",
-            f"{self.run_folder}/forecasts",
+            self.run_folder,
             self.run_date,
-            models_path=f"{self.run_folder}/models",
+            save_models=True,
             settings=self.settings,
         )
 
@@ -131,9 +132,18 @@ class Workflow:
         )
         return sizes.join(self.output_of("evaluate"), list(RUN_KEYS))
 
+    def _options(self) -> dict:
+        return {"cutoff": str(self.cutoff), "experiment": self.experiment, **asdict(self.settings)}
+
+    def _check_same_options(self) -> None:
+        """Skipping a finished training is only right if it was asked for the same thing."""
+        trained = self._marker("train")
+        if trained.exists() and (options := trained.read_json()["options"]) != self._options():
+            raise ValueError(f"run {self.run_date} was trained with other options: {options}")
+
     def _marker(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.run_folder}/progress/{name}.json")
 
     def _record(self, name: str, **facts: int) -> bool:
         now = datetime.now(timezone.utc).isoformat()
-        return self._marker(name).create_json({"at": now, **facts})
+        return self._marker(name).create_json({"at": now, "options": self._options(), **facts})

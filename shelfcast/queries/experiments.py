@@ -27,7 +27,7 @@ def log_evaluation_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_runs_to_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send every evaluation run to the tracker once, and list the ids that it gave them.
 
-    The tracker's address is the session setting ``spark.shelfcast.tracker``, else a new drop folder.
+    Its address is the session setting ``spark.shelfcast.tracker``, else a new drop folder.
     """
     folder = work_folder(spark, "export")
     tracker = open_tracker(spark, spark.conf.get(TRACKER_SETTING, f"{folder}/drop"))

@@ -41,7 +41,7 @@ def stream_ingest_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_and_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the training job on the landed sales files, and return the forecast table it wrote."""
-    sales_path, output = _sales_files(spark, data_dir), work_folder(spark, "forecasts")
+    sales_path, output = _sales_files(spark, data_dir), work_folder(spark, "training")
     return training.train_and_forecast(spark, sales_path, output, inputs.RUN_DATE)
 
 

@@ -24,7 +24,8 @@ def fit_models(spark: SparkSession, data_dir: str) -> DataFrame:
     sales, output = inputs.sales(spark, data_dir), work_folder(spark, "models")
     summary = ("n_days", "ds_min", "ds_max", "y_scale", "status")
     coefficients = ("k", "m", "sigma", "changepoints", "deltas", "weekly", "yearly")
-    return train_models(sales, output, inputs.RUN_DATE).select(*SERIES_KEYS, *summary, *coefficients)
+    models = train_models(sales, output, inputs.RUN_DATE)
+    return models.select(*SERIES_KEYS, *summary, *coefficients)
 
 
 def fit_additive_to_optimum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,13 +63,12 @@ def forecast_new_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' straight trend, extended over the horizon."""
-    return baselines.linear_trend_forecast(inputs.history(spark, data_dir))
+    return baselines.linear_trend_forecast(inputs.series(spark, data_dir))
 
 
 def weekday_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of each series' weekday means, on the days that the evaluation job scores."""
-    history = inputs.history(spark, data_dir)
-    return baselines.weekday_mean_errors(history.where(F.col("ds") < inputs.EVALUATION_CUTOFF))
+    return baselines.weekday_mean_errors(inputs.series(spark, data_dir), inputs.EVALUATION_CUTOFF)
 
 
 def holdout_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,7 +91,7 @@ COEFFICIENTS = struct_of(
 )
 MODEL = struct_of(COEFFICIENTS, _settings(DOUBLE))
 MODELS = struct_of(struct_of(model_id=BIGINT, training_date=DATE), SERIES, MODEL)
-TRAINED_MODELS = struct_of(MODELS, n_days=BIGINT, status=STRING, history_hash=BIGINT)
+TRAINED_MODELS = struct_of(MODELS, n_days=BIGINT, status=STRING, input_hash=BIGINT)
 
 REQUESTS = struct_of(
     request_id=BIGINT, received_at=TIMESTAMP, date=STRING, store=BIGINT, item=BIGINT

@@ -39,7 +39,8 @@ class Uncertainty:
         wanted = round(_DRAWS_OUTSIDE_INTERVAL / (1 - width))
         # Days are judged one by one, so they can share their noise; the band comes out smooth.
         noises = self.sigma * _even_normals(min(math.ceil(wanted / _BLOCK), _MAX_BLOCKS))
-        distances = _effects(trend_weights) @ np.hstack([self._bends(random, n_days) for _ in noises])
+        bends = np.hstack([self._bends(random, n_days) for _ in noises])
+        distances = _effects(trend_weights) @ bends
         distances += noises.ravel()
         np.abs(distances, out=distances)
         rank = int(width * distances.shape[1])

@@ -24,8 +24,8 @@ from shelfcast.settings import (
 from shelfcast.solvers.lasso import solve_partial_lasso
 from shelfcast.solvers.weekday import find_outliers
 
-# Prior scales: Laplace for the slope changes, normal for the others. The prior of k and m is centred
-# on the least-squares line, so that a constant or straight series is fitted exactly.
+# Prior scales: Laplace for the slope changes, normal for the others. The prior of k and m is
+# centred on the least-squares line, so that a constant or straight series is fitted exactly.
 DELTA_PRIOR = 0.05
 LINE_PRIOR = 5.0
 SEASON_PRIOR = 10.0

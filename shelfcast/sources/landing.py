@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.parsing import percent_decode
-from shelfcast.schemas import BIGINT, BOOLEAN, CSV_DATASETS, STRING, struct_of
+from shelfcast.schemas import BIGINT, CSV_DATASETS, STRING, struct_of
 from shelfcast.session import spread
 from shelfcast.sources.filesystem import SharedPath, TaskPath
 from shelfcast.sources.tables import read_parquet, replace_table
@@ -41,7 +41,7 @@ def stored_name(file_name: str) -> str:
     """A name that stays inside its folder and that Spark will list. Ordinary names don't change."""
     escaped = quote(file_name, safe=" ()")
     escaped = _MISLEADING.sub(lambda found: f"%{ord(found[0]):02X}", escaped)
-    pieces = [escaped[at : at + _MAX_NAME_LENGTH] for at in range(0, len(escaped), _MAX_NAME_LENGTH)]
+    pieces = re.findall(f".{{1,{_MAX_NAME_LENGTH}}}", escaped)
     return f"{_FILLER}/".join(pieces) or _FILLER
 
 

@@ -112,7 +112,7 @@ class VersionedTable:
         return self.read_partitions_of(probe).join(wanted, list(keys), "left_semi")
 
     def read_changes(self, version: int) -> Changes:
-        """The table split by what was rewritten after ``version``, so only that need be compared."""
+        """The table split by what was rewritten after ``version``; only that can differ."""
         old, new = self._load(version), self._latest()
         same = {part for part, _ in old.folder_of.items() & new.folder_of.items()}
         rewritten = (self._scan(commit, commit.folder_of.keys() - same) for commit in (old, new))
@@ -126,7 +126,7 @@ class VersionedTable:
     ) -> None:
         """Replace the partitions that ``changes`` fall into by ``combine(stored, changes)``.
 
-        ``batches`` name what the changes hold. Merging them again, as after a restart, does nothing.
+        ``batches`` name the changes. Merging them again, as after a restart, does nothing.
         """
         base = self._latest()
         if merged := [batch for batch in batches if base.holds(batch)]:

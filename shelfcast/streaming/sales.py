@@ -86,14 +86,14 @@ class BreachAlertJob(StreamingJob):
         return self.alerts.read()
 
     def _judge_again(self, alerts: DataFrame, watched: DataFrame) -> DataFrame:
-        """Withdraw the alerts on the days that moved, and raise those that their totals now earn."""
+        """Withdraw the alerts on the days that moved, and raise those that they now earn."""
         totals = self.days.read_partitions_of(watched)
         raised = interval_breaches(totals, watched.select(*self.intervals.columns))
         return alerts.join(watched, list(DAY_KEYS), "left_anti").unionByName(raised)
 
 
 class ForecastRefreshJob(StreamingJob):
-    """Refits the series that a batch touches, on all their days so far, and renews their forecast."""
+    """Refits the series that a batch touches, on all their days, and renews their forecast."""
 
     def __init__(
         self, spark: SparkSession, folder: str, settings: ModelSettings = DEFAULT_SETTINGS

@@ -1,4 +1,4 @@
-"""Small tables full of awkward rows. Everything here, the broken text too, is made up for the tests."""
+"""Small tables full of awkward rows. All of it, the broken text too, is made up for the tests."""
 
 from __future__ import annotations
 
@@ -91,7 +91,8 @@ def _sales() -> list[dict]:
 
 def _uploads() -> list[dict]:
     def csv(store: int, first: int, count: int) -> str:
-        lines = (f"{day('2017-11-01', n)},{store},1,{n % 7 + 5}" for n in range(first, first + count))
+        offsets = range(first, first + count)
+        lines = (f"{day('2017-11-01', n)},{store},1,{n % 7 + 5}" for n in offsets)
         return "\n".join([HEADER, *lines])
 
     odd_names = ["_a.csv", ".b", "../c.csv", "50%+a%20b.csv", "d:e[1]*.csv", "ñ" * 120, "", "x=1"]
@@ -164,8 +165,8 @@ def _models() -> list[dict]:
 
 def _requests() -> list[dict]:
     series = [(1, 1), (1, 2), (1, 3), (2, 1), (2, 2), (-5, BIGGEST_ID), (None, 1), (1, None)]
-    times = ["2017-12-01 23:59:59", "2017-12-02", "2018-01-02 12:00", "2018-01-03", "1969-12-31 23:30"]
-    arrivals = itertools.cycle(map(instant, times))
+    times = ["2017-12-01 23:59:59", "2017-12-02", "2018-01-02 12:00", "2018-01-03"]
+    arrivals = itertools.cycle(map(instant, [*times, "1969-12-31 23:30"]))
     rows = [
         {"request_id": n, "received_at": next(arrivals), "date": text, "store": store, "item": item}
         for n, (text, (store, item)) in enumerate(itertools.product(REQUEST_DATES, series))
@@ -218,7 +219,7 @@ def _warehouse() -> dict[str, list[dict]]:
     ]
     return {
         "lineitem": lines + lines[:30],
-        "supplier": [{"s_suppkey": key, "s_nationkey": n} for key, n in [(1, 0), (2, 0), (3, None)]],
+        "supplier": [{"s_suppkey": k, "s_nationkey": n} for k, n in [(1, 0), (2, 0), (3, None)]],
         "nation": [{"n_nationkey": 0, "n_regionkey": 4}],
-        "part": [{"p_partkey": key, "p_type": t} for key, t in [(1, "BIG"), (2, "big "), (3, None)]],
+        "part": [{"p_partkey": k, "p_type": t} for k, t in [(1, "BIG"), (2, "big "), (3, None)]],
     }

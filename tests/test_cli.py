@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from shelfcast.cli import main
+from shelfcast.queries.catalog import all_queries
 from tests.builders import day
 
 
@@ -60,3 +63,8 @@ def test_command(paths, tmp_path, capsys, command, shown):
 def test_a_stream_says_which_table_it_lacks(paths, tmp_path):
     with pytest.raises(SystemExit, match="needs --models"):
         main(["stream", "score", paths["odd"], str(tmp_path)])
+
+
+def test_every_query_is_documented():
+    page = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert [name for name in all_queries() if f"| `{name}` |" not in page] == []

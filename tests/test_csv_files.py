@@ -38,7 +38,8 @@ def parse_day(text: str) -> date | None:
 
 def parse_number(text: str, bits: int) -> int | None:
     digits = text[1:] if text[:1] in "+-" else text
-    fits = digits.isascii() and digits.isdigit() and -(2 ** (bits - 1)) <= int(text) < 2 ** (bits - 1)
+    limit = 2 ** (bits - 1)
+    fits = digits.isascii() and digits.isdigit() and -limit <= int(text) < limit
     return int(text) if fits else None
 
 

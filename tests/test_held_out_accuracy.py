@@ -1,4 +1,4 @@
-"""Backtests and cold starts: nothing leaks from the test days, and the model beats the baselines."""
+"""Backtests and cold starts: nothing leaks from the test days, and the baselines are beaten."""
 
 from __future__ import annotations
 
@@ -94,12 +94,14 @@ def test_young_series_are_forecast_better_than_by_their_own_mean(spark, any_dir)
     young = past.agg(first=("ds", "min"), n_train=("y", "size"), own_mean=("y", "mean"))
     young = young[young["first"] >= cutoff - 28]
     expected = pd.concat([young.assign(ds=cutoff + lead) for lead in range(28)])
-    assert rows_of(rows, [*SERIES, "ds", "n_train"]) == rows_of(expected, [*SERIES, "ds", "n_train"])
+    sizes, totals = [*SERIES, "ds", "n_train"], [*SERIES, "ds", "y"]
+    assert rows_of(rows, sizes) == rows_of(expected, sizes)
     assert np.isfinite(rows.yhat).all()
 
     sold = rows[rows.y.notna()].merge(young)
-    assert rows_of(sold, [*SERIES, "ds", "y"]) == rows_of(expected.merge(history), [*SERIES, "ds", "y"])
-    assert len(young) < 50 or (sold.y - sold.yhat).abs().sum() < (sold.y - sold.own_mean).abs().sum()
+    assert rows_of(sold, totals) == rows_of(expected.merge(history), totals)
+    error, baseline_error = ((sold.y - guess).abs().sum() for guess in (sold.yhat, sold.own_mean))
+    assert len(young) < 50 or error < baseline_error
 
 
 def test_one_day_of_history_is_enough_to_inherit_the_items_week(spark):

@@ -53,7 +53,8 @@ def test_a_forecaster_comes_back_as_the_same_model(spark, tmp_path, protocol):
     file.write_bytes(pickle.dumps(Forecaster(), protocol))
     os.utime(file, (0, instant("2017-12-01 23:00").timestamp()))
     (row,) = usable_models(read_model_files(spark, str(tmp_path))).collect()
-    assert row.asDict() == MODEL | {"model_id": row.model_id, "file_name": file.name, "problem": None}
+    provenance = {"model_id": row.model_id, "file_name": file.name, "problem": None}
+    assert row.asDict() == MODEL | provenance
 
 
 def test_files_that_cannot_be_converted_are_reported_and_never_run(spark, tmp_path):
@@ -64,7 +65,10 @@ def test_files_that_cannot_be_converted_are_reported_and_never_run(spark, tmp_pa
     files = {
         "model_1_1.pickle": (pickle.dumps(Hostile()), "state"),
         "model_1_2.pickle": (pickle.dumps(Forecaster())[:500], "truncated"),
-        "model_1_3.pickle": (pickle.dumps(Forecaster(seasonalities={"daily": season(1, 4)})), "daily"),
+        "model_1_3.pickle": (
+            pickle.dumps(Forecaster(seasonalities={"daily": season(1, 4)})),
+            "daily",
+        ),
         "model_1_4.pickle": (pickle.dumps(Forecaster(seasonalities={})), "regressors"),
         "model_1_5.pickle": (pickle.dumps(Forecaster(scaling="minmax")), "scaling"),
         "model_latest.pickle": (pickle.dumps(Forecaster()), "no store and item"),

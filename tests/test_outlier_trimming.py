@@ -24,7 +24,7 @@ def test_the_forecast_is_that_of_the_history_without_its_outliers(spark, any_dir
     outliers = spark.createDataFrame(run_sql(sales_sql.HISTORY_OUTLIERS, any_dir))
     cleaned = history.join(outliers, list(DAY_KEYS), "left_anti")
     # A series that lost its first or last day would be scaled to another span.
-    spans = [days.groupBy(*SERIES_KEYS).agg(F.min("ds"), F.max("ds")) for days in (history, cleaned)]
+    spans = [h.groupBy(*SERIES_KEYS).agg(F.min("ds"), F.max("ds")) for h in (history, cleaned)]
     comparable = cleaned.join(spans[0].intersect(spans[1]), list(SERIES_KEYS), "left_semi")
     expected = forecast(pack_history(comparable)).toArrow()
     assert_same_rows(result.join(expected, list(DAY_KEYS), join_type="left semi"), expected)

@@ -137,6 +137,12 @@ def test_the_worst_series_are_limited_before_they_are_gathered_by_run(spark, odd
 
 @pytest.mark.usefixtures("as_on_a_cluster")
 class TestAHotKeyIsSplitOverTasks:
+    def test_when_totalling_sales(self, one_hot_series):
+        records = one_hot_series.withColumns({"date": F.to_date("date"), "sales": F.lit(1)})
+        series = pack_sales(records)
+        assert largest_task_share(series) < 0.1
+        assert series.where("store = 1 AND item = 1").first().days[0].y == N_ROWS / 3
+
     def test_when_scoring(self, spark, odd_dir, one_hot_series):
         questions = one_hot_series.withColumn("ds", F.to_date("date"))
         models = current_models(inputs.saved_models(spark, odd_dir))

@@ -1,4 +1,4 @@
-"""Work folders come from the cluster's shared folder, and never from a cluster machine's own disk."""
+"""Work folders come from the cluster's shared folder, and task counts from the session's size."""
 
 from __future__ import annotations
 

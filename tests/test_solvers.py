@@ -24,7 +24,7 @@ any_series = st.dictionaries(
     st.integers(-3, 3) | st.integers(-(2**40), 2**40),
     min_size=2,
     max_size=60,
-).map(lambda totals: (np.array(sorted(totals)), np.array([totals[d] for d in sorted(totals)], float)))
+).map(lambda y_on: (np.array(sorted(y_on)), np.array([y_on[d] for d in sorted(y_on)], float)))
 
 
 def fitted(days: np.ndarray, y: np.ndarray, **changes) -> SimpleNamespace:

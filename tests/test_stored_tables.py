@@ -22,6 +22,7 @@ from shelfcast.plans.history_upkeep import changes_since, history_table, merge_s
 from shelfcast.plans.model_upkeep import load_models, publish_models, refit_changed
 from shelfcast.queries import archive_sql, experiments_sql, inputs, serving_sql
 from shelfcast.schemas import FORECASTS, MODELS, SALES
+from shelfcast.settings import ModelSettings
 from shelfcast.sources.forecast_store import (
     MAX_MERGE_STEPS,
     archive_runs,
@@ -91,7 +92,8 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, history, late_sa
 
 def test_only_rewritten_partitions_are_compared_for_changes(history, late_sale):
     merge_sales(history, late_sale, Batch("b"))
-    assert list(map(totals, history.read_changes(1))) == [{FEBRUARY: 7}, {JANUARY: 5}, {JANUARY: 15}]
+    untouched, before, after = map(totals, history.read_changes(1))
+    assert (untouched, before, after) == ({FEBRUARY: 7}, {JANUARY: 5}, {JANUARY: 15})
     report = changes_since(history, 1).orderBy("ds").select("y_before", "y", "action")
     assert report.collect() == [(5, 15, "updated"), (7, 7, "kept")]
 
@@ -144,7 +146,8 @@ def test_an_append_ignores_what_a_killed_one_had_staged(spark, tmp_path):
 
     for _ in range(2):
         append_unseen(rows, f"{tmp_path}/table", "store", "date", [JANUARY])
-    assert_same_rows(read_days(spark, f"{tmp_path}/table", SALES, "date", [JANUARY, FEBRUARY]), rows)
+    stored = read_days(spark, f"{tmp_path}/table", SALES, "date", [JANUARY, FEBRUARY])
+    assert_same_rows(stored, rows)
 
 
 @pytest.mark.parametrize("target", ["", "sales", "sales/train.csv"])
@@ -190,7 +193,8 @@ def test_models_publish_to_the_same_registry_in_any_order_and_twice(spark, odd_d
     report = publish_models(models, registry)
 
     assert_same_rows(report, run_sql(serving_sql.PUBLISHED_MODELS, odd_dir))
-    assert_same_rows(load_models(spark, f"{registry}/serving"), inputs.serving_models(spark, odd_dir))
+    served = load_models(spark, f"{registry}/serving")
+    assert_same_rows(served, inputs.serving_models(spark, odd_dir))
     reasons = spark.read.parquet(f"{registry}/rejected").groupBy("reason").count()
     assert dict(reasons.collect()) == {
         "missing_value": 5,
@@ -213,7 +217,8 @@ def test_a_backlog_of_daily_runs_is_merged_in_a_few_steps(spark, tmp_path):
     assert latest.select("training_date", "yhat", "n_runs").collect() == [(runs[-1], 364.0, 365)]
     assert len(list(tmp_path.glob("latest/commits/*.json"))) == 1 + MAX_MERGE_STEPS
 
-    models = frame(spark, [model(-n, 1, 1, training_date=run) for n, run in enumerate(runs)], MODELS)
+    saved = [model(-n, 1, 1, training_date=run) for n, run in enumerate(runs)]
+    models = frame(spark, saved, MODELS)
     assert publish_models(models, str(tmp_path)).collect() == [(1, 1, -364, runs[-1], 365, 0)]
     assert len(list(tmp_path.glob("serving/commits/*.json"))) == MAX_MERGE_STEPS
 
@@ -236,6 +241,13 @@ def test_unchanged_series_are_not_fitted_again(spark, odd_dir, tmp_path):
     assert refitted.select("store", "item").collect() == [(3, 9)]
 
 
+def test_other_settings_refit_every_series(spark, odd_dir, tmp_path):
+    series = inputs.series(spark, odd_dir).where("store = 1")
+    refit_changed(series, str(tmp_path))
+    report = refit_changed(series, str(tmp_path), settings=ModelSettings(trim_outliers=True))
+    assert {row.action for row in report.collect()} == {"refitted"}
+
+
 def test_evaluating_again_leaves_the_same_table_and_log(spark, odd_dir, tmp_path):
     job = (spark, f"{odd_dir}/saved_forecasts.parquet", str(tmp_path), inputs.EVALUATION_CUTOFF)
     first = evaluate_and_log(*job).toArrow()

@@ -29,7 +29,8 @@ def simulate(model, n_futures: int = 20_000) -> np.ndarray:
     shifts, when = np.zeros((n_futures, 90)), np.ones((n_futures, 1))
     while len(model.deltas) and when.min() < t[-1]:
         when += random.exponential(1 / len(model.deltas), when.shape)
-        shifts += random.laplace(0, np.abs(model.deltas).mean(), when.shape) * np.maximum(0, t - when)
+        changes = random.laplace(0, np.abs(model.deltas).mean(), when.shape)
+        shifts += changes * np.maximum(0, t - when)
     weight = 1 + season_of(model, days) * (model.seasonality_mode == "multiplicative")
     noise = random.normal(0, model.sigma, shifts.shape)
     return predict(model, days) + model.y_scale * (weight * shifts + noise)
@@ -91,7 +92,8 @@ def test_both_queries_centre_on_the_models_predictions(spark, any_dir):
     assert_ordered_bounds(to_pandas(daily))
 
     totals = to_pandas(serving.horizon_demand_quantiles(spark, any_dir)).sort_values(SERIES)
-    np.testing.assert_allclose(totals.expected_total, to_pandas(expected).groupby(SERIES).yhat.sum())
+    summed = to_pandas(expected).groupby(SERIES).yhat.sum()
+    np.testing.assert_allclose(totals.expected_total, summed)
     assert totals.expected_total.between(totals.total_p10, totals.total_p90).all()
 
 

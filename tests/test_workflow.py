@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -16,6 +17,7 @@ from shelfcast.plans.training import train_and_forecast
 from shelfcast.plans.workflow import Workflow
 from shelfcast.queries import inputs
 from shelfcast.settings import ModelSettings
+from shelfcast.solvers import seasonal
 from shelfcast.sources.forecast_store import read_forecasts, read_models
 from shelfcast.sources.run_log import read_run_log
 from shelfcast.sources.tables import read_table
@@ -35,7 +37,7 @@ def workflow_on(spark, odd_dir):
 
 
 def stop_inside(workflow: Workflow, stage: str, table: str) -> None:
-    """Start the workflow, and stop it late in a stage, leaving a broken file in that stage's table."""
+    """Start the workflow, and stop it late in a stage, leaving a broken file in its table."""
     run_stage = getattr(workflow, stage)
 
     def run_and_stop() -> None:
@@ -74,6 +76,8 @@ def test_a_stopped_run_resumes_to_the_outputs_of_an_unbroken_one(spark, workflow
 
     finished = modification_times(lake)
     workflow_on(lake).start()
+    with pytest.raises(ValueError, match="other options"):
+        replace(workflow_on(lake), settings=ModelSettings(interval_width=0.8)).start()
     assert modification_times(lake) == finished
 
 
@@ -82,8 +86,9 @@ def test_training_replaces_its_output_and_offers_both_views(spark, odd_dir, tmp_
     train_and_forecast(spark, sales_path, output, inputs.RUN_DATE)
     written = train_and_forecast(spark, sales_path, output, horizon_days=7)
 
+    stored = read_forecasts(spark, f"{output}/forecasts")
     assert written.select("training_date").distinct().collect() == [(date.today(),)]
-    assert_same_rows(spark.sql("SELECT * FROM new_forecasts"), read_forecasts(spark, output))
+    assert_same_rows(spark.sql("SELECT * FROM new_forecasts"), stored)
     assert spark.sql("SELECT sum(sales) FROM train WHERE store = 5").collect() == [(5,)]
     assert written.where("store = 5").count() == 2 + 7
 
@@ -92,14 +97,27 @@ def test_the_saved_models_give_back_the_saved_forecasts(spark, odd_dir, tmp_path
     written = train_and_forecast(
         spark,
         f"{inputs.landing(spark, odd_dir)}/train",
-        f"{tmp_path}/forecasts",
-        models_path=f"{tmp_path}/models",
+        str(tmp_path),
+        save_models=True,
         settings=ModelSettings(0.8, seasonality_mode="additive", yearly_seasonality=False),
     )
     models = current_models(read_models(spark, f"{tmp_path}/models"))
     assert_same_rows(forecast_from_models(pack_sales(spark.table("train")), models), written)
 
 
+def test_saving_the_models_too_fits_each_series_once(spark, odd_dir, tmp_path, monkeypatch):
+    n_fits, fit = spark.sparkContext.accumulator(0), seasonal.fit_seasonal_model
+
+    def counted_fit(days, y, settings):
+        n_fits.add(1)
+        return fit(days, y, settings)
+
+    monkeypatch.setattr(seasonal, "fit_seasonal_model", counted_fit)
+    sales_path = f"{inputs.landing(spark, odd_dir)}/train"
+    train_and_forecast(spark, sales_path, str(tmp_path), save_models=True)
+    assert n_fits.value == read_models(spark, f"{tmp_path}/models").count()
+
+
 def test_the_submission_is_written_as_csv_with_its_header(spark, odd_dir, tmp_path):
     answers = write_submission(spark, inputs.landing(spark, odd_dir), str(tmp_path))
     written = {}
