@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast import schemas
+from shelfcast.operators.backtesting import rolling_backtest
 from shelfcast.operators.evaluation import evaluate, evaluation_runs
 from shelfcast.operators.models import current_models
 from shelfcast.operators.planning import preview
@@ -71,7 +72,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _workflow(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Land train.csv, test.csv and sample_submission.csv, then train, then evaluate. Resumable."""
+    """Land the train, test and sample_submission files, then train, then evaluate. Resumable."""
     workflow = Workflow(
         spark, args.source, args.lake, args.run_date, args.cutoff, _settings(args), args.experiment
     )
@@ -105,6 +106,13 @@ def _evaluate(spark: SparkSession, args: Arguments) -> DataFrame:
     )
 
 
+def _backtest(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Train up to each cutoff, and write the error on the days after it to <output>/backtest."""
+    series = pack_sales(read_sales(spark, args.sales, args.format))
+    errors = rolling_backtest(series, args.cutoffs, _settings(args), args.horizon_days)
+    return replace_table(errors, f"{args.output}/backtest")
+
+
 def _predict(spark: SparkSession, args: Arguments) -> DataFrame:
     """Predict one day of one series from saved models."""
     return scoring.score_one(load_models(spark, args.models), args.date, args.store, args.item)
@@ -205,6 +213,7 @@ def _parser() -> argparse.ArgumentParser:
         "output": {"help": "the folder that the command writes its tables into"},
         "store": {"type": int},
         "item": {"type": int},
+        "cutoffs": {**day, "nargs": "+", "help": "the first held-out day of each backtest"},
         "--run-date": {**day, "default": date.today(), "help": "names the run (default: today)"},
         "--cutoff": {**day, "help": "score only the history before this day (default: all)"},
         "--experiment": {"default": DEFAULT_EXPERIMENT},
@@ -233,6 +242,7 @@ def _parser() -> argparse.ArgumentParser:
     add("land", _land, "source landing")
     add("train", _train, f"sales output --save-models --run-date --format --horizon-days {model}")
     add("evaluate", _evaluate, "forecasts output --cutoff --experiment")
+    add("backtest", _backtest, f"sales output cutoffs --format --horizon-days {model}")
     add("predict", _predict, "models date store item")
     add("score", _score, "models requests output --form-posts")
     add("preview", _preview, "forecasts")

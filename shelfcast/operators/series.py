@@ -28,6 +28,7 @@ def pack_sales(sales: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame
     """The daily history of sale records, packed. Any columns can name a series."""
     weeks = spread(weekly_totals(complete_sales(sales), keys), *keys)
     gathered = weeks.groupBy(*keys).agg(F.collect_list(days_of_week()).alias("weeks"))
+    # Lists sort by their first entry, which puts the weeks in order.
     return gathered.select(*keys, computed_once(F.flatten(F.sort_array("weeks")).alias("days")))
 
 

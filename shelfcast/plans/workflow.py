@@ -69,12 +69,14 @@ class Workflow:
             self._record(name, finished_in=start_no)
 
     def land(self) -> None:
+        """All three datasets land in this one stage, so training never starts on part of them."""
         if isinstance(self.source, str):
             land_folder(self.spark, self.source, self.landing)
         else:
             land_uploads(self.source, self.landing)
 
     def train(self) -> None:
+        """Fit on every sales file that has landed so far, and save forecasts and models."""
         train_and_forecast(
             self.spark,
             f"{self.landing}/train",
@@ -85,6 +87,7 @@ class Workflow:
         )
 
     def evaluate(self) -> None:
+        """Score the forecast table as it was written, and log one run per series."""
         evaluate_and_log(
             self.spark,
             f"{self.run_folder}/forecasts",

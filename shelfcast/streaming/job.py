@@ -9,7 +9,10 @@ from contextlib import AbstractContextManager, ExitStack, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.session import cached
+from shelfcast.session import cached, default_setting, task_count
+
+# Unless this is set, every file of a micro-batch is listed by a task of its own.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class StreamingJob(ABC):
@@ -47,6 +50,8 @@ class StreamingJob(ABC):
     @contextmanager
     def _running(self, stream: DataFrame, **trigger: str | bool) -> Iterator[StreamingQuery]:
         with ExitStack() as cleanup:
+            n_tasks = task_count(self.spark)
+            cleanup.enter_context(default_setting(self.spark, _LISTING_TASKS, n_tasks))
             for table in self._lookups:
                 cleanup.enter_context(cached(table))
             writer = stream.writeStream.foreachBatch(self.process).trigger(**trigger)

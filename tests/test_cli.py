@@ -36,6 +36,7 @@ def paths(spark, tmp_path_factory, odd_dir) -> dict[str, str]:
         ("train {sales} {out} --seasonality-mode additive --no-yearly", "|additive|false|"),
         ("train {odd}/sales_records.parquet {out} --format parquet", "|multiplicative|true|"),
         ("evaluate {run}/forecasts {out} --cutoff 2017-12-15", "|2018-01-08|1|2|0.0|0.0|0.0|"),
+        ("backtest {sales} {out} 2017-12-11 2017-12-21 --trim-outliers", "|1|2|2017-12-21|20|11|"),
         ("predict {run}/models 2018-01-01 1 2", "|ok|"),
         ("predict {run}/models 2018-01-01 1 3", "|no_model|"),
         ("predict {run}/models tomorrow 1 2", "|bad_date|"),

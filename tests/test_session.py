@@ -6,7 +6,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from shelfcast.session import SHUFFLE_PARTITIONS, task_count, work_folder
+from shelfcast.session import SHUFFLE_PARTITIONS, default_setting, task_count, work_folder
 
 
 def session(master: str, **settings: str) -> Mock:
@@ -38,3 +38,12 @@ def test_one_machine_gets_a_task_per_core_unless_more_are_asked_for(spark, confi
     assert task_count(spark) == 1000
     spark.conf.unset(SHUFFLE_PARTITIONS)
     assert task_count(spark) == spark.sparkContext.defaultParallelism
+
+
+def test_a_default_setting_is_temporary_and_never_overrides_the_session(spark):
+    name = "spark.sql.files.minPartitionNum"
+    with default_setting(spark, name, 3):
+        with default_setting(spark, name, 5):
+            assert spark.conf.get(name) == "3"
+        assert spark.conf.get(name) == "3"
+    assert spark.conf.get(name, None) is None
