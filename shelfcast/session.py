@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# Without this, adaptive execution doesn't merge a cached frame's tiny partitions.
+_RESIZE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 # Results don't depend on these settings; they only make the jobs faster or more even.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -68,8 +71,10 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
     if frame.is_cached:
         yield frame
         return
+    with default_setting(frame.sparkSession, _RESIZE_CACHED_PARTITIONS, "true"):
+        frame.persist()
     try:
-        yield frame.persist()
+        yield frame
     finally:
         frame.unpersist()
 
