@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tokenizers
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,6 +62,10 @@ class Vocabulary:
 
         self._normalizers = [_normalizer(step) for step in _steps(config["normalizer"])]
         self._word = regex.compile(_word_pattern(_steps(config["pre_tokenizer"])))
+        self._exact_normalizer = tokenizers.Tokenizer.from_file(path).normalizer
+        self._exact_splitter = tokenizers.pre_tokenizers.Split(
+            tokenizers.Regex(self._word.pattern), "removed", invert=True
+        )
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
 
@@ -120,18 +125,34 @@ class Vocabulary:
         chosen = [rows.get(piece, row) for row, piece in enumerate(pieces)]
         return _joined(encoded.take(chosen), offsets_of(list(map(len, split))))
 
-    def _encode_plain(self, chunks: list[str]) -> pa.ListArray:
+    def _split_words(self, chunks: list[str]) -> Iterator[list[str]]:
+        """The normalized words of each chunk.
+
+        Libraries differ on characters that Unicode added late, so chunks with any are split by
+        ``tokenizers`` itself. That is several times slower per chunk.
+        """
         text = _SEPARATOR.join(chunks)
+        late = {c for c in set(text) if unicodedata.ucd_3_2_0.category(c) == "Cn"}
         for normalize in self._normalizers:
             text = normalize(text)
-        normalized = text.split(_SEPARATOR) if chunks else []
-        found = pa.array(list(map(self._word.findall, normalized)), pa.list_(pa.string()))
-        words, places = factorize(found.flatten())
+        for chunk, normalized in zip(chunks, text.split(_SEPARATOR)):
+            if not late or late.isdisjoint(chunk):
+                yield self._word.findall(normalized)
+            else:
+                exact = self._exact_normalizer.normalize_str(chunk) if self._normalizers else chunk
+                yield [word for word, _ in self._exact_splitter.pre_tokenize_str(exact)]
+
+    def _encode_plain(self, chunks: list[str]) -> pa.ListArray:
+        found, bounds = [], [0]
+        for own in self._split_words(chunks):
+            found += own
+            bounds.append(len(found))
+        words, places = factorize(pa.array(found, pa.string()))
         data, offsets = utf8_bytes(words)
         ids = self._byte_ids[data]
         ids[offsets[1:] - 1] = self._last_byte_ids[data[offsets[1:] - 1]]
         merged = to_lists(*self._merges.apply(ids, offsets))
-        return _joined(merged.take(places), found.offsets.to_numpy())
+        return _joined(merged.take(places), np.array(bounds))
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, decode: bool = False) -> DataFrame:
