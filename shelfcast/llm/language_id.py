@@ -47,10 +47,10 @@ class LanguageSettings:
     """
 
     sample: SampleBound = SampleBound(max_rows=20_000, max_bytes=16 * 2**20)
-    alpha: float = 1.0
-    beta: float = 0.1
-    l1: float = 0.02
-    l2: float = 0.01
+    alpha: float = 0.5
+    beta: float = 1.0
+    l1: float = 0.05
+    l2: float = 0.1
     epochs: int = 2
 
 
@@ -81,7 +81,7 @@ class LanguageIdentifier:
         """
         return map_texts(text, self._predict, PREDICTION)
 
-    def accepts(self, text: Column | str, min_score: float = 0.5) -> Column:
+    def accepts(self, text: Column | str, min_score: float = 0.4) -> Column:
         """Whether a text has letters, and is in one language with a chance of ``min_score``.
 
         If no language was learned there is nothing to hold against a text, so letters are enough.

@@ -53,14 +53,17 @@ class ToxicitySettings:
 
     sample: SampleBound = SampleBound(max_rows=20_000, max_bytes=24 * 2**20)
     max_cues: int = 2048
-    l1: float = 0.5
-    steps: int = 200
+    l1: float = 0.25
+    steps: int = 150
     learning_rate: float = 0.3
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The weights of the hashed cues, and the logits of a sentence without any and of the leak."""
+    """A sentence's logit is ``bias`` plus the weights of its hashed cues; ``leak`` is a logit too.
+
+    A sentence without any cue scores zero, so that length alone never makes a text toxic.
+    """
 
     cues: np.ndarray
     weights: np.ndarray
@@ -79,7 +82,8 @@ class ToxicityModel:
     def _assess(self, texts: pa.Array, threshold: float) -> pa.Array:
         bags = _split_sentences(texts)
         sentence, cue = _find_cues(bags.features, bags.feature_offsets, self.cues)
-        logits = self.bias + np.bincount(sentence, self.weights[cue], len(bags.starts))
+        evidence = np.bincount(sentence, self.weights[cue], len(bags.starts))
+        logits = np.where(evidence > 0, self.bias + evidence, -np.inf)
         scores, chances = -np.expm1(-_hazard(logits, self.leak, bags.offsets)), sigmoid(logits)
         bar = np.where(scores >= threshold, row_totals(chances, bags.offsets, np.maximum) / 2, 2)
         found = np.flatnonzero(chances >= np.repeat(bar, np.diff(bags.offsets)))
@@ -204,5 +208,4 @@ def _fit(sample: pa.Table, settings: ToxicitySettings) -> ToxicityModel:
         values -= settings.learning_rate * mean / (1 - _MEAN_DECAY**step) / scale
         values[2:] = np.maximum(values[2:], 0)
     used = values[2:] > 0
-    bias = values[0] if used.any() else -np.inf
-    return ToxicityModel(cues[used], values[2:][used], bias, values[1])
+    return ToxicityModel(cues[used], values[2:][used], values[0], values[1])
