@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators.history import complete_sales
 from shelfcast.schemas import SALES
 from shelfcast.session import cached
-from shelfcast.sources.csv_files import number_faults, read_records, scan_for_faults
+from shelfcast.sources.csv_files import check_lines, good_records, number_faults
 from shelfcast.sources.tables import replace_table
 
 
@@ -16,7 +15,6 @@ def quarantine_bad_lines(spark: SparkSession, sales_path: str, output: str) -> D
 
     The quarantine holds every line that training would skip, with its file, number and reason.
     """
-    accepted = complete_sales(read_records(spark, sales_path, SALES))
-    replace_table(accepted.select(*SALES.names, "file_name"), f"{output}/sales")
-    with cached(scan_for_faults(spark, sales_path, SALES)) as scan:
-        return replace_table(number_faults(scan), f"{output}/quarantine")
+    with cached(check_lines(spark, sales_path, SALES)) as checked:
+        replace_table(good_records(checked, SALES), f"{output}/sales")
+        return replace_table(number_faults(checked), f"{output}/quarantine")

@@ -7,6 +7,8 @@ with column expressions. Reading takes one pass and no shuffle.
 
 from __future__ import annotations
 
+import codecs
+import io
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,11 +19,13 @@ from pyspark.sql import types as T
 
 from shelfcast.functions.columns import computed_once
 from shelfcast.functions.parsing import csv_fields, csv_value, is_plain_csv
-from shelfcast.schemas import BIGINT, SALES
+from shelfcast.schemas import BIGINT, BOOLEAN, SALES, struct_of
+from shelfcast.sources.filesystem import TaskPath
 from shelfcast.sources.landing import uploaded_name
 from shelfcast.sources.tables import FILE_STREAM_OPTIONS, read_parquet
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+_MARKS = struct_of(position=BIGINT, is_header=BOOLEAN)
 
 
 def read_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -47,60 +51,49 @@ def read_sales(spark: SparkSession, path: str, file_format: str = "csv") -> Data
     raise ValueError(f"sales come as 'csv' or 'parquet', not {file_format!r}")
 
 
-def scan_for_faults(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """One row per line that has a fault, and one per file split for all its other lines.
+def check_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Every line, parsed once: its place, the schema's fields, and the ``reason`` if it is bad.
 
-    These few rows are enough for ``number_faults``, so good lines never leave their task.
+    Only bad lines keep their text. Cache or store the rows before handing them to ``good_records``
+    and ``number_faults``, because a second scan might cut the files into other splits.
     """
-    lines = _numbered(_lines(spark.read.text(path, **_TEXT_OPTIONS)))
-    reason = F.when(_is_blank(), None).when(F.size("fields") < len(schema), "short_line")
+    is_record = ~_is_blank() & ~F.col("is_header")
+    reason = F.when(~is_record, None).when(F.size("fields") < len(schema), "short_line")
     for name in schema.names:
         reason = reason.when(F.col(name).isNull(), f"bad_{name}")
-    is_bad = F.col("reason").isNotNull()
-    return (
-        _parsed(lines, schema)
-        .withColumn("reason", reason)
-        .groupBy(
-            "file",
-            "split",
-            "reason",
-            F.when(is_bad, F.col("position")).alias("bad_position"),
-            F.when(is_bad, F.col("line")).alias("bad_line"),
-        )
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.min(F.when(~_is_blank(), F.col("position"))).alias("first_text"),
-        )
+    lines = _parsed(_numbered(_lines(spark.read.text(path, **_TEXT_OPTIONS))), schema)
+    return lines.withColumn("reason", reason).select(
+        *("file", "split", "position", "reason", *schema.names),
+        is_record.alias("is_record"),
+        F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
     )
 
 
-def number_faults(scan: DataFrame) -> DataFrame:
-    """``file_name``, ``line_no``, ``line`` and ``reason`` of each bad record, headers left out.
+def good_records(checked: DataFrame, schema: T.StructType) -> DataFrame:
+    """The schema's fields and ``file_name`` of each checked record that has no fault."""
+    good = checked.where(F.col("is_record") & F.col("reason").isNull())
+    return good.select(*schema.names, _file_name())
+
+
+def number_faults(checked: DataFrame) -> DataFrame:
+    """``file_name``, ``line_no``, ``line`` and ``reason`` of each bad record.
 
-    ``scan`` comes from ``scan_for_faults`` and must be cached or stored: it is used twice, and a
-    second scan might cut the files into other splits.
+    Good lines are only counted, so they never leave their task.
     """
-    file = Window.partitionBy("file")
-    splits = (
-        scan.groupBy("file", "split")
-        .agg(F.sum("n_lines").alias("n_lines"), F.min("first_text").alias("first_text"))
-        .withColumn("n_before", F.sum("n_lines").over(file.orderBy("split")) - F.col("n_lines"))
-        .withColumn("header_no", F.min(F.col("n_before") + F.col("first_text")).over(file))
-    )
+    so_far = F.sum("count").over(Window.partitionBy("file").orderBy("split"))
+    splits = checked.groupBy("file", "split").count()
+    line_no = (F.col("n_before") + F.col("position")).alias("line_no")
     return (
-        scan.where(F.col("reason").isNotNull())
-        .join(splits, ["file", "split"])
-        .withColumn("line_no", F.col("n_before") + F.col("bad_position"))
-        .where(F.col("line_no") > F.col("header_no"))
-        .select(_file_name(), "line_no", F.col("bad_line").alias("line"), "reason")
+        checked.where(F.col("reason").isNotNull())
+        .join(splits.withColumn("n_before", so_far - F.col("count")), ["file", "split"])
+        .select(_file_name(), line_no, "line", "reason")
     )
 
 
 def _records(text: DataFrame, schema: T.StructType) -> DataFrame:
-    lines = _numbered(_lines(text).where(~_is_blank()))
-    is_header = (F.col("split") == 0) & (F.col("position") == 1)
+    lines = _numbered(_lines(text)).where(~_is_blank() & ~F.col("is_header"))
     place = F.struct("split", "position").alias("place")
-    return _parsed(lines.where(~is_header), schema).select(_file_name(), place, *schema.names)
+    return _parsed(lines, schema).select(_file_name(), place, *schema.names)
 
 
 def _lines(text: DataFrame) -> DataFrame:
@@ -114,25 +107,49 @@ def _lines(text: DataFrame) -> DataFrame:
 
 
 def _numbered(lines: DataFrame) -> DataFrame:
-    """Add each line's ``position`` in its split, from 1.
+    """Add each line's ``position`` in its split, from 1, and whether it ``is_header``.
 
-    A window would shuffle all the text to count it. A scan yields each split's lines in a row, so
-    counting the runs of equal split ids does the same in place; only the ids go to Python.
+    A window would shuffle all the text, and a join with each file's first line would scan it twice.
+    A scan yields each split's lines in a row, so counting the runs of equal split ids does the same
+    in place, and no text goes to Python. The header is a split's first line with text, if no
+    earlier split has any.
     """
 
-    def count_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        last_id, so_far = None, 0
+    def mark(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last_id, so_far, has_had_text = None, 0, False
         for batch in batches:
-            ids, rows = batch.to_numpy(), np.arange(len(batch))
-            carried = so_far if ids[0] == last_id else 0
-            starts = np.where(np.diff(ids, prepend=ids[0]) != 0, rows, -carried)
-            positions = rows - np.maximum.accumulate(starts) + 1
-            last_id, so_far = ids[-1], positions[-1]
-            yield pa.array(positions)
-
+            ids, has_text = (batch.field(n).to_numpy(zero_copy_only=False) for n in range(2))
+            positions, is_header = np.zeros(len(ids), np.int64), np.zeros(len(ids), bool)
+            for rows in np.split(np.arange(len(ids)), np.flatnonzero(ids[1:] != ids[:-1]) + 1):
+                if ids[rows[0]] != last_id:
+                    last_id, so_far, has_had_text = ids[rows[0]], 0, False
+                positions[rows] = so_far + 1 + np.arange(len(rows))
+                so_far += len(rows)
+                if not has_had_text and has_text[rows].any():
+                    first, has_had_text = rows[has_text[rows].argmax()], True
+                    later = batch.field(2)[first].as_py()
+                    is_header[first] = not (later and _has_text_before(**later))
+            yield pa.StructArray.from_arrays([positions, is_header], _MARKS.names)
+
+    later_split = F.when(F.col("split") > 0, F.struct("file", "split"))
     # The result depends on the rows around, so the optimizer must not move filters past the call.
-    position = F.arrow_udf(count_runs, BIGINT).asNondeterministic()
-    return lines.withColumn("position", position(F.xxhash64("file", "split")))
+    marks = F.arrow_udf(mark, _MARKS).asNondeterministic()
+    marked = marks(F.struct(F.xxhash64("file", "split"), ~_is_blank(), later_split))
+    return lines.withColumn("marks", marked).select(*lines.columns, "marks.*")
+
+
+def _has_text_before(file: str, split: int) -> bool:
+    """Whether a line of an earlier split has text. The file's first line nearly always tells."""
+    offset = 0
+    with io.BufferedReader(TaskPath.from_uri(file).open()) as lines:
+        for line in lines:
+            if offset > split:
+                break
+            text = line if offset else line.removeprefix(codecs.BOM_UTF8)
+            if text.removesuffix(b"\n").removesuffix(b"\r").strip(b" "):
+                return True
+            offset += len(line)
+    return False
 
 
 def _parsed(lines: DataFrame, schema: T.StructType) -> DataFrame:

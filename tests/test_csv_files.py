@@ -83,6 +83,14 @@ def test_bad_lines_keep_their_numbers_across_splits(spark, tmp_path, damaged_lin
     assert Counter(map(tuple, accepted)) == Counter(good)
 
 
+@pytest.mark.parametrize("split_bytes", [2**27, 7000, 13_999, 14_000, 14_001])
+def test_a_header_after_blank_splits_is_found_at_any_size(spark, tmp_path, configure, split_bytes):
+    # The header begins at byte 14,000, and reads just like the records.
+    (tmp_path / "a b%.csv").write_bytes(b"  \r\n\n" * 2800 + b"2017-01-01,1,2,3\n" * 1001)
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    assert read_sales(spark, str(tmp_path)).collect() == [(date(2017, 1, 1), 1, 2, 3)] * 1000
+
+
 def test_an_unknown_sales_format_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="json"):
         read_sales(spark, str(tmp_path), "json")
