@@ -24,7 +24,6 @@ N_GROUPS = 8
 _PROFILE_LENGTH = WEEKLY.n_terms + YEARLY.n_terms
 _DRAWS = 2
 _CANDIDATES_PER_GROUP = 6
-_MAX_PASSES = 100
 _SETTLED_SHARE = 0.005
 
 
@@ -66,14 +65,16 @@ def _start(profiles: DataFrame, n_groups: int) -> np.ndarray:
 
 
 def _settle(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Centres, and their groups' means, such that hardly any series is nearer to another mean."""
+    """Centres, and their groups' means, such that hardly any series is nearer to another mean.
+
+    A pass that moves any series lowers the total distance, so the passes come to an end.
+    """
     means, _, _ = _regroup(profiles, centres, centres)
-    for _ in range(_MAX_PASSES):
+    while True:
         next_means, sizes, n_moved = _regroup(profiles, means, centres)
         if n_moved <= _SETTLED_SHARE * sizes.sum():
-            break
+            return centres, means
         centres, means = means, next_means
-    return centres, means
 
 
 def _regroup(

@@ -57,8 +57,8 @@ YEARLY = Season("yearly", period_days=365.25, harmonics=10, cycle_days=1461)
 class ModelSettings:
     """What to fit. The same object drives the fit and supplies the ``SETTING_COLUMNS``.
 
-    ``trim_outliers`` hides the days of ``history_outliers`` from the fit and from its noise level.
-    Leave it off for series that sell rarely, where every sale looks like an outlier.
+    ``trim_outliers`` hides the days of ``history_outliers`` from the fit and from its noise level,
+    except for sales that are ordinary among the series' selling days.
     """
 
     interval_width: float = 0.95

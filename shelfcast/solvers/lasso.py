@@ -6,7 +6,6 @@ import numpy as np
 
 # Keeps the system solvable when columns are collinear, as changepoints inside one gap are.
 _JITTER = 1e-13
-_STEPS_PER_COEFFICIENT = 40
 
 
 def solve_partial_lasso(
@@ -34,9 +33,10 @@ def _active_set(gram: np.ndarray, moment: np.ndarray, penalty: float, x: np.ndar
 
     With the signs fixed, the optimum is one linear solve. Walk towards it, stopping where a
     coefficient reaches zero; on arrival, admit the zero coefficient that lowers the cost most.
+    Each arrival is cheaper than the last. So if one repeats, only rounding is left to gain.
     """
-    signs = np.sign(x)
-    for _ in range(_STEPS_PER_COEFFICIENT * len(x)):
+    signs, arrivals = np.sign(x), set()
+    while True:
         support = signs.nonzero()[0]
         if len(support):
             held = signs[support]
@@ -55,7 +55,7 @@ def _active_set(gram: np.ndarray, moment: np.ndarray, penalty: float, x: np.ndar
         pull = moment - gram @ x
         pull[support] = 0.0
         entering = np.abs(pull).argmax()
-        if abs(pull[entering]) <= penalty * (1 + 1e-7):
-            break
+        if abs(pull[entering]) <= penalty * (1 + 1e-7) or signs.tobytes() in arrivals:
+            return x
+        arrivals.add(signs.tobytes())
         signs[entering] = 1.0 if pull[entering] > 0 else -1.0
-    return x

@@ -35,7 +35,6 @@ PARTLY_SEEN_SEASON_PRIOR = 0.1
 FIXED_NOISE = 0.1
 
 _MIN_NOISE = 1e-3
-_MAX_STEPS = 60
 _STEP_LENGTHS = 0.5 ** np.arange(20)
 _GAIN_PER_DAY_TO_GO_ON = 1e-5
 
@@ -47,9 +46,9 @@ def fit_seasonal_model(days: np.ndarray, y: np.ndarray, settings: ModelSettings)
     if len(days) < MIN_DAYS_TO_FIT:
         return {"y_scale": _scale_of(y)}
     t = (days - days[0]) / (days[-1] - days[0])
-    if settings.trim_outliers:
-        outliers = [outlier["position"] for outlier in find_outliers(days, y)]
-        days, t, y = (np.delete(values, outliers) for values in (days, t, y))
+    if settings.trim_outliers and y.any():
+        spikes = _spikes(days, y)
+        days, t, y = (np.delete(values, spikes) for values in (days, t, y))
     y_scale = _scale_of(y)
     changepoints = _changepoints(t, settings.max_changepoints)
     seasons = settings.seasons
@@ -106,7 +105,10 @@ def _maximise_posterior(
     precision: np.ndarray,
     multiplicative: bool,
 ) -> tuple[np.ndarray, float]:
-    """Damped Gauss-Newton from the straight line, re-estimating the noise after each step."""
+    """Damped Gauss-Newton from the straight line, re-estimating the noise after each step.
+
+    It goes on for as long as a step gains a fixed amount, which ends because the cost has a floor.
+    """
     n_days, n_trend = len(y), len(trend_terms)
     n_deltas = n_trend - 2
     line = trend_terms[n_deltas:]
@@ -125,7 +127,7 @@ def _maximise_posterior(
 
     best = estimate(start)
     slopes, target = np.vstack([trend_terms, seasonal_terms]), y
-    for _ in range(_MAX_STEPS):
+    while True:
         if multiplicative:
             np.multiply(trend_terms, 1 + best.season, out=slopes[:n_trend])
             np.multiply(seasonal_terms, best.trend, out=slopes[n_trend:])
@@ -138,9 +140,20 @@ def _maximise_posterior(
             if trial.cost <= cost:
                 best = trial
                 break
-        if cost - best.cost < _GAIN_PER_DAY_TO_GO_ON * n_days:
-            break
-    return best.coefficients, best.squared_error
+        has_gained = cost - best.cost >= _GAIN_PER_DAY_TO_GO_ON * n_days
+        if not has_gained:
+            return best.coefficients, best.squared_error
+
+
+def _spikes(days: np.ndarray, y: np.ndarray) -> list[int]:
+    """The outliers, but of the days with sales only those that stand out among such days too.
+
+    Against all days, every sale of a series that sells rarely is an outlier.
+    """
+    selling = np.flatnonzero(y)
+    unusual = {selling[found["position"]] for found in find_outliers(days[selling], y[selling])}
+    outliers = (found["position"] for found in find_outliers(days, y))
+    return [position for position in outliers if position in unusual or y[position] == 0]
 
 
 def _prior_cost(coefficients: np.ndarray, precision: np.ndarray, n_deltas: int) -> float:

@@ -136,6 +136,15 @@ def test_a_large_spike_hides_a_small_one_until_the_next_pass():
     assert find_outliers(np.delete(FOUR_YEARS[:280], [50, 100]), np.delete(y, [50, 100])) == []
 
 
+def test_trimming_spares_the_sales_of_a_slow_seller_but_not_its_spike():
+    random, days = np.random.default_rng(5), FOUR_YEARS[:730]
+    y = (random.random(730) < 0.07) * random.integers(1, 4, 730).astype(float)
+    spiked = np.where(np.arange(730) == 700, 400, y)
+    model = fitted(days, spiked, trim_outliers=True)
+    assert predict(model, days[-1] + np.arange(1, 91)).mean() == pytest.approx(y.mean(), rel=0.4)
+    assert model.sigma * model.y_scale == pytest.approx(y.std(), rel=0.1)
+
+
 def test_starting_centres_find_a_light_group_beside_heavy_ones():
     points = np.repeat(10 * np.eye(8), 5, axis=0) + np.random.default_rng(4).normal(0, 0.1, (40, 8))
     weights = np.repeat([1.0] + [100.0] * 7, 5)
