@@ -1,4 +1,4 @@
-"""Sample how far one model's future may stray from its prediction, in scaled units.
+"""How far one model's future may stray from its prediction, in scaled units.
 
 The trend is assumed to keep changing as it did in training: at the same rate, by Laplace steps
 of the same mean size. Every deviation is as likely as its opposite, so one half-width describes
@@ -13,12 +13,18 @@ from statistics import NormalDist
 
 import numpy as np
 
-_BLOCK = 1000
-_DRAWS_OUTSIDE_INTERVAL = 50
-_MAX_BLOCKS = 200
-_BLOCKS_FOR_TOTALS = 2
+_N_FUTURES = 2000
+# Evenly spaced normal quantiles, which stand for noise better than draws do.
+_EVEN_NORMALS = np.vectorize(NormalDist().inv_cdf)((np.arange(_N_FUTURES) + 0.5) / _N_FUTURES)
 
-_normals: dict[int, np.ndarray] = {}
+_GRID_POINTS = 1024
+# Noise of at least this many grid steps keeps the transform from ringing.
+_SMOOTHING_STEPS = 2.5
+# The grid reaches out to where the tail is smaller than the wanted one by e to this power.
+_SPARE_DECAY = 6
+_HALVINGS = 48
+_Z_SCORES = np.linspace(0, 12, 601)
+_LOG_NORMAL_TAILS = np.log([math.erfc(z / math.sqrt(2)) / 2 for z in _Z_SCORES])
 
 
 @dataclass(frozen=True)
@@ -33,54 +39,73 @@ class Uncertainty:
     def daily_half_widths(self, trend_weights: np.ndarray, width: float) -> np.ndarray:
         """For each day ahead, the distance that its value stays within with chance ``width``.
 
-        ``trend_weights`` says for each day how much its value moves with the trend.
+        ``trend_weights`` says for each day how much its value moves with the trend. All futures
+        are summed up rather than drawn, so time and memory are the same for any width.
         """
-        random, n_days = self._random(), len(trend_weights)
-        wanted = round(_DRAWS_OUTSIDE_INTERVAL / (1 - width))
-        # Days are judged one by one, so they can share their noise; the band comes out smooth.
-        noises = self.sigma * _even_normals(min(math.ceil(wanted / _BLOCK), _MAX_BLOCKS))
-        bends = np.hstack([self._bends(random, n_days) for _ in noises])
-        distances = _effects(trend_weights) @ bends
-        distances += noises.ravel()
-        np.abs(distances, out=distances)
-        rank = int(width * distances.shape[1])
-        distances.partition(rank, axis=1)
-        return distances[:, rank].copy()
+        tail, leads = (1 - width) / 2, np.arange(1, len(trend_weights) + 1)
+        reach = np.abs(trend_weights) * self.change_size * leads
+        half_widths = np.full(len(leads), -self.sigma * NormalDist().inv_cdf(tail))
+        moves = reach > 0
+        n_changes = self.change_rate * leads[moves]
+        half_widths[moves] = _upper_quantiles(n_changes, reach[moves], self.sigma, tail)
+        return half_widths
 
     def total_half_width(self, trend_weights: np.ndarray, width: float) -> float:
-        """The same for the sum of all days."""
-        random, n_days = self._random(), len(trend_weights)
-        noises = self.sigma * math.sqrt(n_days) * _even_normals(_BLOCKS_FOR_TOTALS)
-        effects = _effects(trend_weights).sum(axis=0)
-        totals = [effects @ self._bends(random, n_days) + noise for noise in noises]
-        return float(np.quantile(np.abs(totals), width))
-
-    def _random(self) -> np.random.Generator:
-        return np.random.default_rng(self.seed % 2**64)
-
-    def _bends(self, random: np.random.Generator, n_days: int) -> np.ndarray:
-        """New changes of slope, by the day that they come on (rows) and future (columns).
-
-        One that comes between two days is shared between them, which at whole days is exact.
-        """
-        n_changes = random.poisson(self.change_rate * n_days * _BLOCK)
-        fractions, days = np.modf(random.uniform(0, n_days, n_changes))
-        changes = random.laplace(0, self.change_size, n_changes)
-        cells = days.astype(int) * _BLOCK + random.integers(_BLOCK, size=n_changes)
-        shares = np.concatenate([changes * (1 - fractions), changes * fractions])
-        bends = np.bincount(np.concatenate([cells, cells + _BLOCK]), shares, (n_days + 1) * _BLOCK)
-        return bends.reshape(n_days + 1, _BLOCK)
-
-
-def _effects(trend_weights: np.ndarray) -> np.ndarray:
-    """How far each day ahead (rows) moves if the slope rises by 1 on day 0, 1, ... (columns)."""
-    days = np.arange(len(trend_weights) + 1)
-    return trend_weights[:, None] * np.maximum(days[1:, None] - days, 0)
-
-
-def _even_normals(n_blocks: int) -> np.ndarray:
-    """Blocks of evenly spaced normal quantiles, which stand for noise better than draws do."""
-    if n_blocks not in _normals:
-        levels = (np.arange(n_blocks * _BLOCK) + 0.5) / (n_blocks * _BLOCK)
-        _normals[n_blocks] = np.vectorize(NormalDist().inv_cdf)(levels).reshape(n_blocks, _BLOCK)
-    return _normals[n_blocks]
+        """The same for the sum of all days, from sampled futures; for widths up to about 0.99."""
+        n_days = len(trend_weights)
+        noises = self.sigma * math.sqrt(n_days) * _EVEN_NORMALS
+        random = np.random.default_rng(self.seed % 2**64)
+        n_changes = random.poisson(self.change_rate * n_days * _N_FUTURES)
+        when, days = random.uniform(0, n_days, n_changes), np.arange(n_days + 1)
+        shifts = np.interp(when, days, _total_effects(trend_weights))
+        shifts *= random.laplace(0, self.change_size, n_changes)
+        totals = np.bincount(random.integers(_N_FUTURES, size=n_changes), shifts, _N_FUTURES)
+        return float(np.quantile(np.abs(totals + noises), width))
+
+
+def _total_effects(trend_weights: np.ndarray) -> np.ndarray:
+    """How far the sum of the days ahead moves if the slope rises by 1 on day 0, 1, ..."""
+    return np.append(trend_weights[::-1].cumsum().cumsum()[::-1], 0)
+
+
+def _upper_quantiles(
+    n_changes: np.ndarray, reach: np.ndarray, sigma: float, tail: float
+) -> np.ndarray:
+    """Per day, the deviation that is exceeded with chance ``tail``, by bisection.
+
+    Futures without any change are only noise. They are kept apart, as their scale may be far finer.
+    """
+    steps, log_tails = _log_tails_with_changes(n_changes, reach, sigma, tail)
+    days, low = np.arange(len(reach)), np.zeros(len(reach))
+    for halving in range(1, _HALVINGS):
+        trial = low + (_GRID_POINTS - 1) / 2**halving
+        part, point = trial % 1, trial.astype(int)
+        chance = np.exp((1 - part) * log_tails[days, point] + part * log_tails[days, point + 1])
+        if sigma:
+            z_scores = trial * steps / sigma
+            chance += np.exp(np.interp(z_scores, _Z_SCORES, _LOG_NORMAL_TAILS) - n_changes)
+        low = np.where(chance > tail, trial, low)
+    return low * steps
+
+
+def _log_tails_with_changes(
+    n_changes: np.ndarray, reach: np.ndarray, sigma: float, tail: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per day a grid step, and the log chance of a changed future above each multiple of it.
+
+    A day sees a Poisson number of changes, each Laplace with a scale that is uniform up to
+    ``reach``. That has a known generating function, which an FFT inverts. Tilting it by
+    ``exp(tilt * x)`` keeps a far tail well above the rounding errors.
+    """
+    n_changes, reach = n_changes[:, None], reach[:, None]
+    decay = _SPARE_DECAY - math.log(tail)
+    spread = np.hypot(sigma, reach * np.sqrt(2 * n_changes / 3))
+    tilt = 1 / np.maximum(2 * reach, spread / math.sqrt(decay / 2))
+    steps = 2 * decay / tilt / _GRID_POINTS
+    s = tilt * (1 + 1j * np.pi / decay * np.arange(_GRID_POINTS // 2 + 1))
+    one_change = np.arctanh(reach * s) / (reach * s)
+    unchanged = (np.maximum(sigma, _SMOOTHING_STEPS * steps) * s) ** 2 / 2 - n_changes
+    changed = np.exp(unchanged + n_changes * one_change) - np.exp(unchanged)
+    tilted = np.fft.irfft(np.conj(changed / (s * steps)), _GRID_POINTS)
+    untilt = np.arange(_GRID_POINTS) * (2 * decay / _GRID_POINTS)
+    return steps[:, 0], np.log(np.maximum(tilted, np.finfo(float).tiny)) - untilt

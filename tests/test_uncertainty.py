@@ -9,6 +9,7 @@ from shelfcast.operators.forecasting import forecast_horizon
 from shelfcast.operators.uncertainty import horizon_demand, sampled_intervals
 from shelfcast.queries import inputs, serving, serving_sql
 from shelfcast.schemas import MODELS
+from shelfcast.solvers.futures import Uncertainty
 from tests.brute_force import SERIES, assert_ordered_bounds, predict, season_of, to_pandas
 from tests.builders import day, frame, model
 from tests.compare import assert_same_rows, run_sql
@@ -19,6 +20,10 @@ MODELS_BY_KIND = {
     "rare large changes": model(3, 1, 3, sigma=0.001, changepoints=[0.5], deltas=[5.0]),
     "short span": model(4, 1, 4, ds_min=day("2017-11-01"), seasonality_mode="additive"),
     "wide interval": model(5, 1, 5, deltas=[0.1] * 25, interval_width=0.995),
+    "one in a million": model(6, 1, 6, deltas=[0.1] * 25, interval_width=0.999999),
+    "rare and far out": model(
+        7, 1, 7, sigma=0.01, changepoints=[0.5], deltas=[2.0], interval_width=1 - 1e-10
+    ),
 }
 
 
@@ -60,7 +65,7 @@ def test_daily_bounds_are_passed_as_often_as_they_claim(one_model):
     claimed = (1 - saved.interval_width) / 2
     for margins in (rows.yhat - rows.yhat_lower, rows.yhat_upper - rows.yhat):
         chances = exact_chance_to_exceed(saved, rows.ds.to_numpy(), margins.to_numpy())
-        assert ((claimed / 2 < chances) & (chances < 2 * claimed)).all()
+        assert ((claimed / 1.2 < chances) & (chances < 1.2 * claimed)).all()
 
 
 def test_the_low_and_high_case_of_the_total_are_its_deciles(one_model):
@@ -84,6 +89,14 @@ def test_a_model_without_noise_or_changes_has_no_spread(spark):
     assert row.total_p10 == row.expected_total == row.total_p90
 
 
+@pytest.mark.parametrize("sigma", [0.0, 1e-9, 50.0])
+@pytest.mark.parametrize("rate, size", [(1e-4, 1.0), (0.1, 1e-12), (25.0, 0.3)])
+def test_bounds_stay_finite_and_widen_up_to_the_last_width_below_one(sigma, rate, size):
+    doubt, weights = Uncertainty(0, rate, size, sigma), np.linspace(-1, 2, 91)
+    widths = [doubt.daily_half_widths(weights, w) for w in (1e-9, 0.5, 0.999, 1 - 1e-9, 1 - 1e-16)]
+    assert np.isfinite(widths).all() and (np.diff(widths, axis=0, prepend=0) >= 0).all()
+
+
 def test_both_queries_centre_on_the_models_predictions(spark, any_dir):
     columns = [*SERIES, "ds", "yhat"]
     expected = run_sql(serving_sql.FORECAST_COMPONENTS, any_dir).select(columns)
