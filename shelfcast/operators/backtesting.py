@@ -103,4 +103,5 @@ def _held_out_predictions(
         .where(F.col("n_test") > 0)
     )
     models = with_interval_terms(with_model(long_enough(folds), *candidates))
-    return predict_with_bounds(unpack(models.drop("days").withColumnRenamed("test", "days")))
+    test_days = unpack(models.drop("days").withColumnRenamed("test", "days"))
+    return predict_with_bounds(test_days, allow_for_youth=True)

@@ -1,4 +1,4 @@
-"""Simple forecasts of packed series, which a fitted model has to beat. No Python runs here."""
+"""Simple forecasts, which a fitted model has to beat. No Python runs here."""
 
 from __future__ import annotations
 
@@ -69,9 +69,9 @@ def weekday_mean_backtest(
     )
 
 
-def linear_trend_forecast(series: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+def linear_trend_forecast(history: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Extend each series' least-squares line over the horizon. ``slope`` is in units per day."""
-    history, day = unpack(series), F.unix_date("ds")
+    day = F.unix_date("ds")
     lines = history.groupBy(*SERIES_KEYS).agg(
         F.count("*").alias("n_days"),
         F.regr_slope("y", day).alias("slope"),

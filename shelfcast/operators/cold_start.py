@@ -2,6 +2,7 @@
 
 An item's weekly and yearly pattern is much the same in every store. So the usual model is fitted
 to each item's demand index, pooled over the stores, and a young series only has to supply a level.
+The fewer days an item has been sold, the more its index leans on that of the whole chain.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import computed_once
 from shelfcast.operators.fitting import with_model
+from shelfcast.operators.joins import look_up
 from shelfcast.operators.prediction import predict
 from shelfcast.operators.series import days_where, first_day, pack_history, unpack
 from shelfcast.settings import DAY_KEYS, SERIES_KEYS, ModelSettings
@@ -24,7 +26,8 @@ COLD_START_HORIZON_DAYS = 28
 _MAX_INDEX = 4.0
 # A young series' days are divided by the index, so it is kept away from zero.
 _MIN_INDEX = 0.05
-_MIN_INDEX_DAYS = 28
+# With this many days, an item's own index counts as much as the chain's.
+_EVEN_TRUST_DAYS = 56
 # Stores join and leave the pool, so steps in an index say little about the trend.
 _INDEX_SETTINGS = ModelSettings(max_changepoints=0)
 
@@ -37,42 +40,58 @@ def forecast_young_series(
 ) -> DataFrame:
     """Predict from the cutoff on for the packed series that began in the ``young_days`` before.
 
-    Only days before the cutoff are learnt from; later totals are attached as ``y`` for comparison.
-    An item without older series gets a flat forecast.
+    All series are learnt from, but only their days before the cutoff. Later totals are attached as
+    ``y`` for comparison.
     """
     start, end = cutoff - timedelta(young_days), cutoff + timedelta(horizon_days - 1)
-    index = _predict_item_index(series.where(first_day() < start), cutoff, start, end)
+    by_item = _observed_index(series, cutoff)
+    mean_index = F.sum(F.col("weight") * F.col("y")) / F.sum("weight")
+    whole_chain = by_item.groupBy("ds").agg(F.lit(0).alias("item"), mean_index.alias("y"))
+    own = _predicted_index(by_item, start, end)
+    chain = _predicted_index(whole_chain, start, end).select("ds", F.col("index").alias("chain"))
+
     total = F.try_element_at(F.map_from_entries("days"), "ds")
     days = (
         series.where((first_day() >= start) & (first_day() < cutoff))
         .withColumn("ds", F.explode(F.sequence(first_day(), F.lit(end))))
         .select(*DAY_KEYS, total.alias("y"))
-        .join(index, ["item", "ds"], "left")
-        .fillna({"index": 1.0})
+        .join(own, ["item", "ds"], "left")
     )
+    days = look_up(days, chain, ["ds"]).fillna({"index": 1.0, "chain": 1.0, "trust": 0.0})
+    index = F.col("chain") + F.col("trust") * (F.col("index") - F.col("chain"))
     whole_series = Window.partitionBy(*SERIES_KEYS)
     seen = F.when(F.col("ds") < cutoff, F.col("y"))
-    level = F.median(seen / F.col("index")).over(whole_series)
     return days.select(
         *DAY_KEYS,
         F.count(seen).over(whole_series).alias("n_train"),
         "y",
-        (level * F.col("index")).alias("yhat"),
+        (F.median(seen / index).over(whole_series) * index).alias("yhat"),
     ).where(F.col("ds") >= cutoff)
 
 
-def _predict_item_index(older: DataFrame, cutoff: date, start: date, end: date) -> DataFrame:
-    """Per item and day from ``start`` to ``end``, demand as a multiple of a typical day."""
-    past = older.select("item", computed_once(days_where(lambda ds: ds < cutoff).alias("days")))
+def _observed_index(series: DataFrame, cutoff: date) -> DataFrame:
+    """Per item and day before the cutoff, demand ``y`` as a multiple of a typical day.
+
+    A series weighs by its other days, since those are what its typical day is known from.
+    """
+    past = series.select("item", computed_once(days_where(lambda ds: ds < cutoff).alias("days")))
     median = F.get(F.sort_array("days.y"), (F.size("days") / 2).cast("int"))
-    typical = F.col("typical")
+    typical, weight = F.col("typical"), F.col("weight")
+    sized = past.withColumns({"typical": median, "weight": F.size("days").cast("double") - 1})
     clipped = F.least(F.greatest("y", F.lit(0)), _MAX_INDEX * typical)
-    observed = (
-        unpack(past.withColumn("typical", median).where(typical > 0))
+    index = F.sum(weight * clipped) / F.sum(weight * typical)
+    return (
+        unpack(sized.where((typical > 0) & (weight > 0)))
         .groupBy("item", "ds")
-        .agg((F.sum(clipped) / F.sum(typical)).alias("y"))
+        .agg(index.alias("y"), F.sum(weight).alias("weight"))
     )
-    items = pack_history(observed, ["item"]).where(F.size("days") >= _MIN_INDEX_DAYS)
-    wanted = F.explode(F.sequence(F.lit(start), F.lit(end)))
-    predicted = predict(with_model(items, _INDEX_SETTINGS).drop("days").withColumn("ds", wanted))
-    return predicted.select("item", "ds", F.greatest("yhat", F.lit(_MIN_INDEX)).alias("index"))
+
+
+def _predicted_index(observed: DataFrame, start: date, end: date) -> DataFrame:
+    """Per item and day from ``start`` to ``end``, the fitted ``index`` and the ``trust`` in it."""
+    trust = 1 - 1 / (1 + (F.size("days") / _EVEN_TRUST_DAYS) ** 2)
+    fitted = with_model(pack_history(observed, ["item"]), _INDEX_SETTINGS)
+    dates = F.explode(F.sequence(F.lit(start), F.lit(end)))
+    wanted = fitted.withColumn("trust", trust).drop("days").withColumn("ds", dates)
+    index = F.least(F.greatest("yhat", F.lit(_MIN_INDEX)), F.lit(_MAX_INDEX))
+    return predict(wanted).select("item", "ds", index.alias("index"), "trust")

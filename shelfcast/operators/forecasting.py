@@ -31,14 +31,16 @@ def forecast(
     return rows.select(*keys_of(series), "ds", "y", *PREDICTION_COLUMNS)
 
 
-def unroll_forecast(fitted: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+def unroll_forecast(
+    fitted: DataFrame, horizon_days: int = HORIZON_DAYS, allow_for_youth: bool = True
+) -> DataFrame:
     """A predicted row for each history and horizon day of packed series that hold their model."""
     horizon = F.transform(
         horizon_leads(horizon_days),
         lambda lead: F.struct(F.date_add(last_day(), lead).alias("ds"), F.lit(None).alias("y")),
     )
     series = with_interval_terms(fitted).withColumn("days", F.concat("days", horizon))
-    return predict_with_bounds(unpack(series))
+    return predict_with_bounds(unpack(series), allow_for_youth)
 
 
 def as_forecast_table(rows: DataFrame, training_date: date | None = None) -> DataFrame:
@@ -52,13 +54,17 @@ def forecast_from_models(
     series: DataFrame, models: DataFrame, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
     """The forecast table of the packed series that have one of ``models``, without fitting."""
-    return as_forecast_table(unroll_forecast(series.join(models, list(SERIES_KEYS)), horizon_days))
+    modelled = series.join(models, list(SERIES_KEYS))
+    return as_forecast_table(unroll_forecast(modelled, horizon_days, allow_for_youth=False))
 
 
-def forecast_horizon(models: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+def forecast_horizon(
+    models: DataFrame, horizon_days: int = HORIZON_DAYS, allow_for_youth: bool = False
+) -> DataFrame:
     """Prediction and bounds for the days after each model's training, from the models alone."""
     days = with_horizon(with_interval_terms(models), horizon_days)
-    return predict_with_bounds(days).select(*SERIES_KEYS, "ds", *PREDICTION_COLUMNS)
+    predicted = predict_with_bounds(days, allow_for_youth)
+    return predicted.select(*SERIES_KEYS, "ds", *PREDICTION_COLUMNS)
 
 
 def forecast_components(models: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:

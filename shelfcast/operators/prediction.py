@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.model import (
@@ -16,6 +18,9 @@ from shelfcast.settings import MULTIPLICATIVE, WEEKLY, YEARLY
 
 PREDICTION_COLUMNS = ("yhat", "yhat_lower", "yhat_upper")
 
+# The standard deviation of a yearly season that hasn't been seen yet, as a share of the level.
+UNSEEN_SEASON_SD = 0.2
+
 
 def with_interval_terms(models: DataFrame) -> DataFrame:
     """Add what ``predict_with_bounds`` needs of each model, before the model is repeated per day.
@@ -57,11 +62,32 @@ def predict(rows: DataFrame) -> DataFrame:
     )
 
 
-def predict_with_bounds(rows: DataFrame) -> DataFrame:
-    """As ``predict``, plus ``yhat_lower`` and ``yhat_upper``. Needs ``with_interval_terms``."""
+def predict_with_bounds(rows: DataFrame, allow_for_youth: bool = False) -> DataFrame:
+    """As ``predict``, plus ``yhat_lower`` and ``yhat_upper``. Needs ``with_interval_terms``.
+
+    A saved model means just its noise and drift. Jobs that fit also ``allow_for_youth``.
+    """
     ahead = F.greatest(F.col("t") - 1, F.lit(0.0))
     drift = F.col("trend_weight") * ahead * F.sqrt(F.col("drift_variance") * ahead)
-    margin = F.col("z") * F.col("y_scale") * F.hypot("sigma", drift)
+    spread = F.hypot("sigma", drift)
+    if allow_for_youth:
+        spread = F.hypot(spread, _doubt_of_youth())
+    margin = F.col("z") * F.col("y_scale") * spread
     return predict(rows).withColumns(
         {"yhat_lower": F.col("yhat") - margin, "yhat_upper": F.col("yhat") + margin}
     )
+
+
+def _doubt_of_youth() -> Column:
+    """The scaled error to expect past the last day of a series that has yet to repeat its year.
+
+    Until then the fit can't tell the yearly season from the trend, and carries the season's slope
+    on. A very short series also knows its line poorly. Both fade out over the second year.
+    """
+    n_days, lead = F.datediff("ds_max", "ds_min") + 1, F.datediff("ds", "ds_max")
+    youth = F.least(2 - n_days / YEARLY.period_days, F.lit(1.0))
+    level = F.greatest(F.abs(F.col("yhat") / F.col("y_scale")), F.abs("m"))
+    swing = 2 * F.sin(math.pi * F.least(lead / YEARLY.period_days, F.lit(0.5)))
+    line = F.col("sigma") * F.sqrt((1 + 12 * (F.col("t") - 0.5) ** 2) / n_days)
+    applies = F.col("yearly_seasonality") & (lead > 0) & (youth > 0)
+    return F.when(applies, youth * F.hypot(UNSEEN_SEASON_SD * level * swing, line)).otherwise(0.0)

@@ -56,14 +56,14 @@ def forecast_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_new_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four weeks of forecast for just-started series, from their item's pattern in all stores."""
+    """Four weeks of forecast for just-started series, from their item's and the chain's pattern."""
     series = inputs.series(spark, data_dir)
     return cold_start.forecast_young_series(series, inputs.COLD_START_CUTOFF)
 
 
 def linear_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' straight trend, extended over the horizon."""
-    return baselines.linear_trend_forecast(inputs.series(spark, data_dir))
+    return baselines.linear_trend_forecast(inputs.history(spark, data_dir))
 
 
 def weekday_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

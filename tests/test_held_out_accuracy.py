@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -54,6 +56,9 @@ def test_held_out_days_are_predicted_better_than_by_weekday_means(spark, any_dir
     assert share_beating_the_baseline(errors.merge(expected)) >= 0.75
     long = expected.query("n_train >= 730 and n_test >= 28")
     assert len(long) < 20 or 0.85 <= coverage(rows.merge(long)) <= 0.99
+    young = history.groupby(SERIES).ds.min().loc[lambda first: first > day_number("2016-10-03")]
+    held_out = rows.merge(young.index.to_frame(index=False))
+    assert held_out.groupby(SERIES).ngroups < 20 or coverage(held_out) >= 0.85
 
 
 def test_the_backtest_scores_each_cutoff_as_a_holdout_would(spark, any_dir):
@@ -116,6 +121,43 @@ def test_one_day_of_history_is_enough_to_inherit_the_items_week(spark):
     assert [r.yhat for r in rows] == pytest.approx([100 + 20 * r.ds.weekday() for r in rows], 1e-3)
 
 
+def test_a_new_item_learns_its_week_from_other_items(spark):
+    days = spark.range(1, 400).selectExpr("date_sub(DATE '2017-12-04', CAST(id AS INT)) AS ds")
+    history = days.selectExpr(
+        "1L AS store", "explode(IF(ds > DATE '2017-11-30', array(1L, 5L), array(1L))) AS item", "ds"
+    ).withColumn("y", F.col("item") * (10 + 2 * F.weekday("ds")))
+    rows = forecast_young_series(pack_history(history), inputs.COLD_START_CUTOFF).collect()
+    assert len(rows) == 28
+    assert [r.yhat for r in rows] == pytest.approx([50 + 10 * r.ds.weekday() for r in rows], 0.02)
+
+
+def noisy_chain(spark, cutoff: date, ages: list[int]):
+    """Made-up series with a week, a year and noise, that began so many days before the cutoff."""
+    random, parts = np.random.default_rng(0), []
+    for store, age in enumerate(ages):
+        ds = day_number(str(cutoff)) + np.arange(-age, 90)
+        season = (np.sin(2 * np.pi * ds / 7) + np.sin(2 * np.pi * ds / 365.25 + store % 6)) / 4
+        y = random.poisson(random.uniform(20, 200) * (1 + season))
+        parts.append(pd.DataFrame({"store": store, "item": store % 6, "ds": ds, "y": y}))
+    history = pd.concat(parts, ignore_index=True)
+    dated = spark.createDataFrame(history).withColumn("ds", F.expr("date_from_unix_date(int(ds))"))
+    return history, pack_history(dated)
+
+
+def test_sixty_new_series_are_forecast_better_than_by_their_own_mean(spark):
+    cutoff = inputs.COLD_START_CUTOFF
+    history, series = noisy_chain(spark, cutoff, [800] * 4 + [1 + n % 28 for n in range(60)])
+    rows = to_pandas(forecast_young_series(series, cutoff))
+    own_mean = history[history.ds < day_number(str(cutoff))].groupby("store").y.mean()
+    assert rows.store.nunique() == 60
+    assert (rows.y - rows.yhat).abs().sum() < 0.8 * (rows.y - rows.store.map(own_mean)).abs().sum()
+
+
+def test_the_bounds_of_series_under_a_year_old_hold_most_held_out_days(spark):
+    _, series = noisy_chain(spark, inputs.HOLDOUT_CUTOFF, list(range(5, 365, 5)))
+    assert 0.85 <= coverage(to_pandas(holdout_forecast(series, inputs.HOLDOUT_CUTOFF))) <= 0.99
+
+
 @pytest.mark.parametrize(
     "predict, cutoff",
     [(holdout_forecast, inputs.HOLDOUT_CUTOFF), (forecast_young_series, inputs.COLD_START_CUTOFF)],
