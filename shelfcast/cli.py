@@ -38,8 +38,7 @@ from shelfcast.sources.forecast_store import read_forecasts
 from shelfcast.sources.landing import land_folder
 from shelfcast.sources.model_files import read_model_files
 from shelfcast.sources.tables import read_parquet, replace_table, stream_parquet
-from shelfcast.sources.tracker import export_runs, open_tracker
-from shelfcast.sources.versioned import Batch
+from shelfcast.sources.tracker import DEFAULT_CONNECTIONS, export_runs, open_tracker
 from shelfcast.streaming.files import FileIngestJob
 from shelfcast.streaming.requests import ScoringJob, TrafficJob
 from shelfcast.streaming.sales import (
@@ -73,9 +72,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _workflow(spark: SparkSession, args: Arguments) -> DataFrame:
     """Land the train, test and sample_submission files, then train, then evaluate. Resumable."""
-    workflow = Workflow(
-        spark, args.source, args.lake, args.run_date, args.cutoff, _settings(args), args.experiment
-    )
+    tracker = args.tracker and open_tracker(spark, args.tracker, args.connections)
+    options = (args.run_date, args.cutoff, _settings(args), args.experiment, tracker)
+    workflow = Workflow(spark, args.source, args.lake, *options)
     workflow.start()
     return workflow.stage_report()
 
@@ -142,9 +141,12 @@ def _submit(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _merge(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Add a batch of sales to a stored daily history. A batch name counts once."""
+    """Add a batch of sales to a stored daily history. Each batch number counts once."""
     table = history_table(spark, args.history)
-    merge_sales(table, read_sales(spark, args.sales, args.format), Batch(args.batch))
+    merge_sales(table, read_sales(spark, args.sales, args.format), args.batch)
+    if args.compact:
+        table.compact()
+        logging.getLogger(__name__).info("no longer needed: %s", table.superseded_folders())
     return table.read()
 
 
@@ -156,7 +158,7 @@ def _refit(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _publish(spark: SparkSession, args: Arguments) -> DataFrame:
     """Validate models and upsert them into a registry's serving table."""
-    return publish_models(load_models(spark, args.models), args.registry)
+    return publish_models(load_models(spark, args.models), args.registry, args.in_bulk)
 
 
 def _import_models(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -168,23 +170,28 @@ def _import_models(spark: SparkSession, args: Arguments) -> DataFrame:
 def _export_runs(spark: SparkSession, args: Arguments) -> DataFrame:
     """Send a forecast table's evaluation runs to a tracking server (URL) or a drop folder."""
     runs = evaluation_runs(evaluate(read_forecasts(spark, args.forecasts), args.cutoff))
-    return export_runs(runs, open_tracker(spark, args.tracker), args.experiment, args.deliveries)
+    tracker = open_tracker(spark, args.tracker, args.connections)
+    return export_runs(runs, tracker, args.experiment, args.deliveries)
 
 
 def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a streaming job on the files that arrive in a folder."""
     job_class, read, schema, lookup = _STREAMS[args.job]
     tables = []
+
+    def read_models() -> DataFrame:
+        return current_models(load_models(spark, args.models))
+
     if lookup and not getattr(args, lookup):
         raise SystemExit(f"the {args.job} job needs --{lookup}")
     if lookup == "models":
-        tables.append(current_models(load_models(spark, args.models)))
+        tables.append(read_models() if job_class.needs_same_lookups else read_models)
     elif lookup == "forecasts":
         tables.append(read_forecasts(spark, args.forecasts))
     job, stream = job_class(spark, args.folder, *tables), read(spark, args.inbox, schema)
     if args.every is None:
-        return job.catch_up(stream)
-    with job.follow(stream, args.every) as query:
+        return job.catch_up(stream, args.compact_every)
+    with job.follow(stream, args.every, args.compact_every) as query:
         query.awaitTermination()
     return job.result()
 
@@ -213,6 +220,7 @@ def _parser() -> argparse.ArgumentParser:
         "output": {"help": "the folder that the command writes its tables into"},
         "store": {"type": int},
         "item": {"type": int},
+        "batch": {"type": int, "help": "0 for the first batch, then 1, 2, ..."},
         "cutoffs": {**day, "nargs": "+", "help": "the first held-out day of each backtest"},
         "--run-date": {**day, "default": date.today(), "help": "names the run (default: today)"},
         "--cutoff": {**day, "help": "score only the history before this day (default: all)"},
@@ -227,8 +235,14 @@ def _parser() -> argparse.ArgumentParser:
         "--save-models": {"action": "store_true", "help": "also write <output>/models"},
         "--form-posts": {"action": "store_true", "help": "the requests are form-encoded bodies"},
         "--every": {"help": "keep running, with a batch every e.g. '1 minute' (default: catch up)"},
+        "--compact": {"action": "store_true", "help": "then combine all batches into one folder"},
+        "--compact-every": {"type": int, "help": "combine the stored batches after so many"},
+        "--in-bulk": {"action": "store_true", "help": "one commit for all training dates"},
+        "--tracker": {"help": "also send the runs to this tracking server (URL) or drop folder"},
+        "--connections": {"type": int, "default": DEFAULT_CONNECTIONS, "help": "to the server"},
     }
     model = "--interval-width --seasonality-mode --no-weekly --no-yearly --trim-outliers"
+    tracking = "--cutoff --experiment --connections"
     parser = argparse.ArgumentParser(prog="shelfcast", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
@@ -238,7 +252,7 @@ def _parser() -> argparse.ArgumentParser:
         for argument in usage.split():
             command.add_argument(argument, **details.get(argument, {}))
 
-    add("workflow", _workflow, f"source lake --run-date --cutoff --experiment {model}")
+    add("workflow", _workflow, f"source lake --run-date --tracker {tracking} {model}")
     add("land", _land, "source landing")
     add("train", _train, f"sales output --save-models --run-date --format --horizon-days {model}")
     add("evaluate", _evaluate, "forecasts output --cutoff --experiment")
@@ -248,11 +262,11 @@ def _parser() -> argparse.ArgumentParser:
     add("preview", _preview, "forecasts")
     add("validate", _validate, "sales output")
     add("submit", _submit, f"landing output {model}")
-    add("merge", _merge, "sales history batch --format")
+    add("merge", _merge, "sales history batch --format --compact")
     add("refit", _refit, f"sales folder --run-date --format {model}")
-    add("publish", _publish, "models registry")
+    add("publish", _publish, "models registry --in-bulk")
     add("import-models", _import_models, "files output")
-    add("export-runs", _export_runs, "forecasts tracker deliveries --cutoff --experiment")
-    add("stream", _stream, "job inbox folder --models --forecasts --every")
+    add("export-runs", _export_runs, f"forecasts tracker deliveries {tracking}")
+    add("stream", _stream, "job inbox folder --models --forecasts --every --compact-every")
     add("query", _query, "name data_dir --output")
     return parser

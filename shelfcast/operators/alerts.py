@@ -20,7 +20,7 @@ def latest_intervals(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def interval_breaches(history: DataFrame, intervals: DataFrame) -> DataFrame:
-    """The days whose total lies strictly outside their interval, and on which ``side``."""
+def judge_days(history: DataFrame, intervals: DataFrame) -> DataFrame:
+    """The days that have an interval, with the ``side`` on which their total leaves it, if any."""
     judged = history.join(intervals, list(DAY_KEYS)).withColumn("side", breach_side())
-    return judged.where(F.col("side").isNotNull()).select(*ALERTS.names)
+    return judged.select(*ALERTS.names)

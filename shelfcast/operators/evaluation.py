@@ -62,6 +62,15 @@ def evaluation_runs(evaluation: DataFrame) -> DataFrame:
     )
 
 
+def delivered_metrics(runs: DataFrame) -> DataFrame:
+    """Undo ``evaluation_runs``: per training date and series, the metrics and the ``n_runs``."""
+    params, values = F.map_from_entries("params"), F.map_from_entries("metrics")
+    series = (params[key].cast("bigint").alias(key) for key in SERIES_KEYS)
+    return runs.groupBy("training_date", *series).agg(
+        *(F.max(values[name]).alias(name) for name in METRIC_COLUMNS), F.count("*").alias("n_runs")
+    )
+
+
 def run_log_entries(evaluation: DataFrame) -> DataFrame:
     """The same runs in long form: one row per metric or parameter."""
 

@@ -39,15 +39,6 @@ def daily_history(sales: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFr
     return daily_totals(sales, keys).drop("n_records")
 
 
-def add_totals(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Two frames of daily totals as one, as if their records had been totalled together."""
-    return (
-        stored.unionByName(arrived)
-        .groupBy(*SERIES_KEYS, "ds")
-        .agg(F.sum("y").alias("y"), F.sum("n_records").alias("n_records"))
-    )
-
-
 def weekly_totals(sales: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """Per series and ``week_start``: ``n_records``, and the daily totals ``y0`` (Monday) to ``y6``.
 

@@ -46,7 +46,12 @@ def within_spans(
 
 def among_days(days: DataFrame, wanted: DataFrame) -> DataFrame:
     """As ``within_spans``, for wanted days that lie far apart: a Bloom filter of a fixed size."""
-    place = series_bucket(FILTER_ROWS * MASK_BITS, "ds")
+    return among_series(days, wanted, "ds")
+
+
+def among_series(days: DataFrame, wanted: DataFrame, *further_keys: str) -> DataFrame:
+    """As ``among_days``, for all days of the wanted series."""
+    place = series_bucket(FILTER_ROWS * MASK_BITS, *further_keys)
     word_no, bit_no = F.floor(place / MASK_BITS), (place % MASK_BITS).cast("int")
     words = wanted.groupBy(word_no.alias("filter_row")).agg(bit_mask(bit_no).alias("bits"))
     is_set = F.bit_get("bits", bit_no) == 1

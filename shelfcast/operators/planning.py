@@ -36,15 +36,20 @@ def weekly_demand(forecasts: DataFrame) -> DataFrame:
 
 
 def keep_newest_forecasts(stored: DataFrame, offered: DataFrame) -> DataFrame:
-    """Per series and day, the forecast of the later run, with both sides' ``n_runs`` added up."""
+    """Per series and day, the forecast of the latest run, and the dates of all its ``runs``.
+
+    A run that is stored already changes nothing, so it can be offered again with further rows.
+    """
+    newest = F.struct("training_date", "is_stored")
     return (
-        stored.unionByName(offered)
+        stored.withColumn("is_stored", F.lit(True))
+        .unionByName(offered.withColumn("is_stored", F.lit(False)))
         .groupBy(*DAY_KEYS)
         .agg(
-            F.max("training_date").alias("training_date"),
-            *(F.max_by(name, "training_date").alias(name) for name in PREDICTION_COLUMNS),
-            F.sum("n_runs").alias("n_runs"),
+            F.max_by(F.struct("training_date", *PREDICTION_COLUMNS), newest).alias("forecast"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_list("runs")))).alias("runs"),
         )
+        .select(*DAY_KEYS, "forecast.*", "runs")
     )
 
 

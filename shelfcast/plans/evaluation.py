@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators.evaluation import evaluate, run_log_entries
+from shelfcast.operators.evaluation import evaluate, evaluation_runs, run_log_entries
 from shelfcast.plans.training import FORECASTS_VIEW, offer_to_sql
 from shelfcast.schemas import EVALUATION
 from shelfcast.session import cached
@@ -14,6 +14,7 @@ from shelfcast.settings import DEFAULT_EXPERIMENT
 from shelfcast.sources.forecast_store import read_forecasts
 from shelfcast.sources.run_log import write_run_log
 from shelfcast.sources.tables import replace_table
+from shelfcast.sources.tracker import Tracker, export_runs
 
 
 def evaluate_and_log(
@@ -24,15 +25,18 @@ def evaluate_and_log(
     *,
     log_path: str | None = None,
     experiment: str = DEFAULT_EXPERIMENT,
+    tracker: Tracker | None = None,
 ) -> DataFrame:
     """Score each run and series on its history before the cutoff (all of it, without one).
 
     Logs one run per series, to ``<output>/run_log`` unless ``log_path`` names a shared log, and
-    replaces ``<output>/evaluation``. Returns that table as written.
+    to the ``tracker`` if there is one. Replaces ``<output>/evaluation``, and returns it as written.
     """
     forecasts = offer_to_sql(read_forecasts(spark, forecasts_path), FORECASTS_VIEW)
     with cached(evaluate(forecasts, cutoff)) as evaluation:
         log_runs(evaluation, log_path or f"{output}/run_log", experiment)
+        if tracker:
+            export_runs(evaluation_runs(evaluation), tracker, experiment, f"{output}/deliveries")
         return replace_table(evaluation.to(EVALUATION), f"{output}/evaluation")
 
 

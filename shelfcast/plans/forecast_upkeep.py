@@ -10,23 +10,23 @@ from shelfcast.operators.planning import keep_newest_forecasts, restate_actuals
 from shelfcast.schemas import FORECASTS, LATEST_FORECASTS
 from shelfcast.session import cached
 from shelfcast.settings import RUN_KEYS
-from shelfcast.sources.forecast_store import merge_steps
-from shelfcast.sources.tables import distinct_days, replace_table
-from shelfcast.sources.versioned import Batch, VersionedTable, by_period
+from shelfcast.sources.forecast_store import run_by_run
+from shelfcast.sources.tables import replace_table
+from shelfcast.sources.versioned import VersionedTable, by_period
 
 
-def merge_latest_forecasts(forecasts: DataFrame, path: str) -> DataFrame:
+def merge_latest_forecasts(forecasts: DataFrame, path: str, in_bulk: bool = False) -> DataFrame:
     """Merge runs into the planners' table, which has the newest forecast for each series and day.
 
-    Each run is merged once, and their order doesn't matter. Returns the table as stored.
+    Each run is one commit; ``in_bulk`` makes one of all, which suits a long backlog. The order of
+    the runs doesn't matter, and a run that comes again adds only the rows that it lacked before.
+    Returns the table as stored, with the number of runs that have forecast each day.
     """
     table = VersionedTable(forecasts.sparkSession, path, LATEST_FORECASTS, by_period)
-    offered = forecasts.where(is_forecast()).withColumn("n_runs", F.lit(1)).to(LATEST_FORECASTS)
-    batch_of = {run: Batch(f"run of {run}") for run in distinct_days(offered, "training_date")}
-    for runs in merge_steps([run for run in batch_of if not table.has_merged(batch_of[run])]):
-        rows = offered.where(F.col("training_date").isin(runs))
-        table.merge(rows, keep_newest_forecasts, *(batch_of[run] for run in runs))
-    return table.read()
+    offered = forecasts.where(is_forecast()).withColumn("runs", F.array("training_date"))
+    for rows in [offered] if in_bulk else run_by_run(offered):
+        table.merge(rows.to(LATEST_FORECASTS), keep_newest_forecasts)
+    return table.read().withColumn("n_runs", F.size("runs").cast("bigint")).drop("runs")
 
 
 def backfill_actuals(forecasts: DataFrame, history: DataFrame, output: str) -> DataFrame:

@@ -1,37 +1,36 @@
-"""Keep a stored daily history up to date, without totalling old records again."""
+"""Keep a stored daily history up to date, without totalling or rewriting old records."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.history import add_totals, daily_totals
+from shelfcast.operators.history import daily_totals
 from shelfcast.schemas import DAILY_TOTALS
 from shelfcast.settings import DAY_KEYS
-from shelfcast.sources.versioned import Batch, VersionedTable, by_period
+from shelfcast.sources.ledger import Ledger, summed_by
 
 
-def history_table(
-    spark: SparkSession, path: str, n_partitions: int | None = None
-) -> VersionedTable:
-    """The stored history. A merge rewrites only the periods that its records belong to."""
-    return VersionedTable(spark, path, DAILY_TOTALS, by_period, n_partitions)
+def history_table(spark: SparkSession, path: str) -> Ledger:
+    """The stored history. Totals add up, so a batch stores only its own."""
+    return Ledger(spark, path, DAILY_TOTALS, summed_by(*DAY_KEYS))
 
 
-def merge_sales(history: VersionedTable, sales: DataFrame, batch: Batch) -> None:
-    """Add sale records to their days, however old those are. A ``batch`` counts only once."""
-    history.merge(daily_totals(sales), add_totals, batch)
+def merge_sales(history: Ledger, sales: DataFrame, batch: int) -> DataFrame:
+    """Add sale records to their days, however old, and return the batch's own totals.
 
+    A ``batch`` counts only once.
+    """
+    return history.add(daily_totals(sales), batch)
 
-def changes_since(history: VersionedTable, version: int) -> DataFrame:
-    """Every stored day, with its total at an earlier version and what has happened to it since."""
-    untouched, before, after = history.read_changes(version)
-    y_before = F.col("y").alias("y_before")
-    rewritten = after.join(before.select(*DAY_KEYS, y_before), list(DAY_KEYS), "left")
+
+def changes_since(history: Ledger, batch: int) -> DataFrame:
+    """Every stored day, with its total after an earlier batch and what has happened to it since."""
+    y_before = F.sum(F.when(F.col("batch") <= batch, F.col("y"))).alias("y_before")
     action = (
         F.when(F.col("y_before").isNull(), "inserted")
         .when(F.col("y_before") != F.col("y"), "updated")
         .otherwise("kept")
     )
-    compared = rewritten.unionByName(untouched.select("*", y_before))
-    return compared.select(*DAY_KEYS, "y_before", "y", action.alias("action"))
+    days = history.entries(apart_after=batch).groupBy(*DAY_KEYS)
+    return days.agg(y_before, F.sum("y").alias("y")).withColumn("action", action)

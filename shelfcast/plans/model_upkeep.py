@@ -13,15 +13,23 @@ from shelfcast.operators.staleness import changed_series, model_rmse
 from shelfcast.schemas import MODELS, TRAINED_MODELS
 from shelfcast.session import cached
 from shelfcast.settings import DEFAULT_SETTINGS, SERIES_KEYS, ModelSettings
-from shelfcast.sources.forecast_store import merge_steps, read_models
-from shelfcast.sources.tables import append_unseen, distinct_days, replace_table
+from shelfcast.sources.forecast_store import read_models, run_by_run
+from shelfcast.sources.ledger import Ledger, latest_by
+from shelfcast.sources.tables import append_unseen, replace_table
 from shelfcast.sources.versioned import VersionedTable, by_series
 
 
 def load_models(spark: SparkSession, path: str) -> DataFrame:
-    """The models of a versioned table, such as ``<registry>/serving``, or of a plain one."""
-    table = VersionedTable(spark, path, MODELS, by_series)
-    return table.read() if table.version() else read_models(spark, path)
+    """The models of a registry's ``serving`` table, of a stream's ledger, or of a plain table."""
+    table, ledger = VersionedTable(spark, path, MODELS, by_series), model_ledger(spark, path)
+    if table.version():
+        return table.read()
+    return ledger.read().select(*MODELS.names) if ledger.n_batches() else read_models(spark, path)
+
+
+def model_ledger(spark: SparkSession, path: str) -> Ledger:
+    """One fitted model per series, for a stream that refits a few series at a time."""
+    return Ledger(spark, path, TRAINED_MODELS, latest_by(*SERIES_KEYS))
 
 
 def serving_table(spark: SparkSession, registry: str) -> VersionedTable:
@@ -29,22 +37,20 @@ def serving_table(spark: SparkSession, registry: str) -> VersionedTable:
     return VersionedTable(spark, f"{registry}/serving", MODELS, by_series)
 
 
-def publish_models(models: DataFrame, registry: str) -> DataFrame:
+def publish_models(models: DataFrame, registry: str, in_bulk: bool = False) -> DataFrame:
     """Offer models to the serving table, run by run. A newer usable model replaces an older one.
 
     Unusable models go to ``<registry>/rejected`` with their reason. Neither the order of the runs
-    nor offering one again matters. Returns, for each series offered, the model now served and the
-    numbers of usable and rejected models.
+    nor offering one again matters, and ``in_bulk`` offers them all in one commit. Returns, for each
+    series offered, the model now served and the numbers of usable and rejected models.
     """
     serving = serving_table(models.sparkSession, registry)
     checked = models.select(*MODELS.names, rejection_reason().alias("reason"))
     is_usable = F.col("reason").isNull()
     with cached(checked):
-        runs = distinct_days(checked, "training_date")
-        rejected = checked.where(~is_usable)
-        append_unseen(rejected, f"{registry}/rejected", "model_id", "training_date", runs)
-        for step in merge_steps(runs):
-            offered = checked.where(is_usable & F.col("training_date").isin(step)).drop("reason")
+        rejected, usable = checked.where(~is_usable), checked.where(is_usable).drop("reason")
+        append_unseen(rejected, f"{registry}/rejected", "model_id", "training_date")
+        for offered in [usable] if in_bulk else run_by_run(usable):
             serving.merge(offered, lambda stored, fresh: newest_models(stored.unionByName(fresh)))
     counts = checked.groupBy(*SERIES_KEYS).agg(
         F.count_if(is_usable).alias("n_usable"), F.count("reason").alias("n_rejected")

@@ -2,7 +2,7 @@
 
     <lake>/landing/<dataset>/                   landed files, shared by all runs
     <lake>/run_log/                             the run log, shared by all runs
-    <lake>/runs/<run date>/forecasts, models, evaluation
+    <lake>/runs/<run date>/forecasts, models, evaluation, deliveries
     <lake>/runs/<run date>/progress/            one file per start and per finished stage
 
 A stage is marked finished only after its output is whole. Starting the same run date again skips
@@ -25,14 +25,23 @@ from shelfcast.plans.training import train_and_forecast
 from shelfcast.settings import DEFAULT_EXPERIMENT, DEFAULT_SETTINGS, RUN_KEYS, ModelSettings
 from shelfcast.sources.filesystem import SharedPath
 from shelfcast.sources.forecast_store import read_evaluation, read_forecasts
-from shelfcast.sources.landing import land_folder, land_uploads, read_receipts
+from shelfcast.sources.landing import land_folder, land_uploads, missing_datasets, read_receipts
+from shelfcast.sources.tracker import Tracker
 
 logger = logging.getLogger(__name__)
 
 
+class DatasetsMissing(Exception):
+    """A run can't train yet. Start it again once more files are on offer."""
+
+
 @dataclass
 class Workflow:
-    """One dated run. ``source`` is a table of uploads, or a folder that holds the datasets."""
+    """One dated run. ``source`` is a table of uploads, or a folder that holds the datasets.
+
+    The evaluation stage also delivers its runs to the ``tracker``, if there is one. With
+    ``wait_for_datasets``, landing fails until the lake has a file of every dataset.
+    """
 
     spark: SparkSession
     source: DataFrame | str
@@ -41,6 +50,8 @@ class Workflow:
     cutoff: date | None = None
     settings: ModelSettings = DEFAULT_SETTINGS
     experiment: str = DEFAULT_EXPERIMENT
+    tracker: Tracker | None = None
+    wait_for_datasets: bool = False
 
     @property
     def landing(self) -> str:
@@ -74,6 +85,8 @@ class Workflow:
             land_folder(self.spark, self.source, self.landing)
         else:
             land_uploads(self.source, self.landing)
+        if self.wait_for_datasets and (missing := missing_datasets(self.spark, self.landing)):
+            raise DatasetsMissing(f"no file has landed of {', '.join(missing)}")
 
     def train(self) -> None:
         """Fit on every sales file that has landed so far, and save forecasts and models."""
@@ -95,6 +108,7 @@ class Workflow:
             self.cutoff,
             log_path=self.run_log,
             experiment=self.experiment,
+            tracker=self.tracker,
         )
 
     def finished_in(self, stage: str) -> int | None:

@@ -15,6 +15,7 @@ from shelfcast.sources.landing import land_uploads
 from shelfcast.sources.tables import read_table, stream_table
 
 RUN_DATE = date(2018, 1, 8)
+NEXT_RUN_DATE = date(2018, 1, 9)
 EVALUATION_CUTOFF = date(2018, 1, 1)
 HOLDOUT_CUTOFF = date(2017, 10, 3)
 BACKTEST_CUTOFFS = (date(2017, 4, 6), date(2017, 7, 5), HOLDOUT_CUTOFF)
@@ -25,6 +26,8 @@ MERGE_TIMES = (
     datetime(2017, 12, 1, 12, tzinfo=timezone.utc),
     datetime(2018, 1, 1, 12, tzinfo=timezone.utc),
 )
+# The uploads from this time on are offered to the next day's run.
+FIRST_OFFER_END = datetime(2018, 1, 8, 3, tzinfo=timezone.utc)
 # Records that arrive from this time on are too late for the first training.
 FIRST_TRAINING_TIME = datetime(2018, 1, 9, tzinfo=timezone.utc)
 

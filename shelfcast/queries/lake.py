@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfcast.operators.evaluation import delivered_metrics
 from shelfcast.plans import training
 from shelfcast.plans.quarantine import quarantine_bad_lines
 from shelfcast.plans.submission import write_submission
-from shelfcast.plans.workflow import Workflow
+from shelfcast.plans.workflow import DatasetsMissing, Workflow
 from shelfcast.queries import inputs
-from shelfcast.schemas import SALES
+from shelfcast.schemas import BIGINT, DATE, SALES, SERIES, struct_of
 from shelfcast.session import work_folder
+from shelfcast.settings import DEFAULT_EXPERIMENT, RUN_KEYS
 from shelfcast.sources.csv_files import read_records, stream_records
 from shelfcast.sources.landing import read_receipts
-from shelfcast.sources.tables import read_table
+from shelfcast.sources.tables import empty_table, read_table
+from shelfcast.sources.tracker import FolderTracker
 from shelfcast.streaming.files import FileIngestJob
 
 
@@ -53,6 +60,28 @@ def land_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return workflow.series_report()
 
 
+def rerun_workflow_on_new_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the workflow on two days, the second twice, and report what the tracker then holds."""
+    uploads, lake = read_table(spark, data_dir, "csv_uploads"), work_folder(spark, "lake")
+    tracker = FolderTracker(spark, work_folder(spark, "tracker"))
+    daily = partial(
+        Workflow, cutoff=inputs.EVALUATION_CUTOFF, tracker=tracker, wait_for_datasets=True
+    )
+    is_early = F.col("uploaded_at") < inputs.FIRST_OFFER_END
+    first = daily(spark, uploads.where(is_early), lake, inputs.RUN_DATE)
+    second = daily(spark, uploads.where(~is_early), lake, inputs.NEXT_RUN_DATE)
+    for workflow in (first, second, daily(spark, uploads, lake, inputs.NEXT_RUN_DATE)):
+        with suppress(DatasetsMissing):
+            workflow.start()
+
+    scored = empty_table(spark, struct_of(SERIES, training_date=DATE, n_scored=BIGINT))
+    for workflow in (first, second):
+        if workflow.finished_in("evaluate"):
+            scored = scored.union(workflow.series_report().select(*scored.columns))
+    held = delivered_metrics(tracker.read_runs(DEFAULT_EXPERIMENT))
+    return scored.join(held, list(RUN_KEYS), "left")
+
+
 def fill_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the landed submission template with predictions for the landed test records."""
     output = work_folder(spark, "submission")

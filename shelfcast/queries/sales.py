@@ -10,7 +10,6 @@ from shelfcast.plans.history_upkeep import changes_since, history_table, merge_s
 from shelfcast.plans.training import SALES_VIEW, offer_to_sql
 from shelfcast.queries import inputs
 from shelfcast.session import work_folder
-from shelfcast.sources.versioned import Batch
 from shelfcast.streaming.sales import DailyHistoryJob
 
 
@@ -64,11 +63,10 @@ def merge_new_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     sales, arrival = inputs.sales(spark, data_dir), F.col("received_at")
     first, second = inputs.MERGE_TIMES
     table = history_table(spark, work_folder(spark, "history"))
-    merge_sales(table, sales.where(arrival < first), Batch("feed", 0))
-    loaded = table.version()
-    merge_sales(table, sales.where((arrival >= first) & (arrival < second)), Batch("feed", 1))
-    merge_sales(table, sales.where(arrival >= second), Batch("feed", 2))
-    return changes_since(table, loaded)
+    merge_sales(table, sales.where(arrival < first), batch=0)
+    merge_sales(table, sales.where((arrival >= first) & (arrival < second)), batch=1)
+    merge_sales(table, sales.where(arrival >= second), batch=2)
+    return changes_since(table, batch=0)
 
 
 def stream_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from shelfcast.plans.model_upkeep import publish_models
 from shelfcast.plans.training import train_models
 from shelfcast.queries import inputs
 from shelfcast.session import work_folder
-from shelfcast.sources.tables import read_table, stream_table
+from shelfcast.sources.model_files import SERVICE_PREFIX, convert_model_files
+from shelfcast.sources.tables import read_table, replace_table, stream_table
 from shelfcast.streaming.requests import ScoringJob, TrafficJob
 from shelfcast.streaming.sales import AccuracyJob
 
@@ -22,6 +23,12 @@ def publish_current_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_models(models, work_folder(spark, "registry"))
 
 
+def import_model_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert the scoring service's pickled files into a model table, noting any problems."""
+    models = convert_model_files(read_table(spark, data_dir, "model_files"), SERVICE_PREFIX)
+    return replace_table(models, work_folder(spark, "imported-models"))
+
+
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every logged request once, from its series' current model."""
     log, models = inputs.requests(spark, data_dir), inputs.saved_models(spark, data_dir)

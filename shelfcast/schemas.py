@@ -64,7 +64,7 @@ LATEST_FORECASTS = struct_of(
     yhat=FLOAT,
     yhat_lower=FLOAT,
     yhat_upper=FLOAT,
-    n_runs=BIGINT,
+    runs=T.ArrayType(DATE),
 )
 
 ALERTS = struct_of(
@@ -92,6 +92,9 @@ COEFFICIENTS = struct_of(
 MODEL = struct_of(COEFFICIENTS, _settings(DOUBLE))
 MODELS = struct_of(struct_of(model_id=BIGINT, training_date=DATE), SERIES, MODEL)
 TRAINED_MODELS = struct_of(MODELS, n_days=BIGINT, status=STRING, input_hash=BIGINT)
+MODEL_FILES = struct_of(
+    file_id=BIGINT, file_name=STRING, modified_at=TIMESTAMP, content=T.BinaryType()
+)
 
 REQUESTS = struct_of(
     request_id=BIGINT, received_at=TIMESTAMP, date=STRING, store=BIGINT, item=BIGINT

@@ -53,6 +53,10 @@ class SharedPath:
         """The names in this folder that match a glob pattern; none if the folder is missing."""
         return sorted(status.getPath().getName() for status in self._listing(pattern))
 
+    def children_with(self, pattern: str, file_name: str) -> list[str]:
+        """The ``children`` that are folders with this file in them."""
+        return [name for name in self.children(pattern) if (self / name / file_name).exists()]
+
     def count(self, pattern: str = "*") -> int:
         """How many ``children`` there are, without fetching their names one by one."""
         return len(self._listing(pattern))

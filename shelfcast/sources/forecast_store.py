@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.schemas import EVALUATION, FORECASTS, MODELS
-from shelfcast.sources.tables import read_parquet, replace_partitions, replace_table
-
-MAX_MERGE_STEPS = 6
+from shelfcast.sources.tables import distinct_days, read_parquet, replace_partitions, replace_table
 
 
 def read_forecasts(spark: SparkSession, path: str) -> DataFrame:
@@ -42,10 +38,7 @@ def replace_run(forecasts: DataFrame, archive: str, training_date: date) -> None
         archive_runs(run, archive)
 
 
-def merge_steps(runs: Sequence[date]) -> list[Sequence[date]]:
-    """Training dates in the steps to merge them in: one by one, unless they are a long backlog.
-
-    Every step rewrites part of a table, so there are never more than ``MAX_MERGE_STEPS``.
-    """
-    size = max(1, math.ceil(len(runs) / MAX_MERGE_STEPS))
-    return [runs[first : first + size] for first in range(0, len(runs), size)]
+def run_by_run(rows: DataFrame) -> list[DataFrame]:
+    """The rows of each training date, oldest first."""
+    runs = distinct_days(rows, "training_date")
+    return [rows.where(F.col("training_date") == run) for run in runs]

@@ -1,4 +1,8 @@
-"""Land files in the lake, as ``<landing>/<dataset>/<file name>``, without ever replacing one."""
+"""Land files in the lake, as ``<landing>/<dataset>/<file name>``, without ever replacing one.
+
+Each landed file gets one receipt in ``<landing>/receipts``, for good. A file that has one is
+skipped without being opened. Tasks write the files, and may be repeated.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,7 @@ import io
 import posixpath
 import re
 from collections.abc import Iterator
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -17,7 +22,7 @@ from shelfcast.functions.parsing import percent_decode
 from shelfcast.schemas import BIGINT, CSV_DATASETS, STRING, struct_of
 from shelfcast.session import spread
 from shelfcast.sources.filesystem import SharedPath, TaskPath
-from shelfcast.sources.tables import read_parquet, replace_table
+from shelfcast.sources.tables import append_rows, read_parquet_or_empty
 from shelfcast.tasks import map_rows
 
 RECEIPTS = struct_of(
@@ -29,6 +34,7 @@ RECEIPTS = struct_of(
     n_skipped=BIGINT,
 )
 
+_FILE_KEYS = ["dataset", "file_name"]
 _READ_BYTES = 2**20
 _MAX_NAME_LENGTH = 240
 # No escape reads like this, so it can mark a name that is empty or goes on in a subfolder.
@@ -53,45 +59,46 @@ def uploaded_name(file_uri: Column) -> Column:
     return F.when(in_uri.contains("%"), percent_decode(percent_decode(in_uri))).otherwise(in_uri)
 
 
-def first_uploads(uploads: DataFrame) -> DataFrame:
-    """The first upload of each known dataset and file name, with the name's ``n_uploads``.
+def first_uploads(uploads: DataFrame, landed: DataFrame) -> DataFrame:
+    """The first upload of each known dataset and name not yet ``landed``, with its ``n_uploads``.
 
     The winners are picked on the narrow columns, and the content is spread by its unique id. So a
     much-resent name piles up nowhere, and every task gets its share of the files to write.
     """
     known = uploads.where(F.col("dataset").isin(*CSV_DATASETS))
-    winners = known.groupBy("dataset", "file_name").agg(
+    winners = known.groupBy(*_FILE_KEYS).agg(
         F.min(F.struct("uploaded_at", "upload_id"))["upload_id"].alias("upload_id"),
         F.count("*").alias("n_uploads"),
     )
-    return spread(known.select("upload_id", "content"), "upload_id").join(winners, "upload_id")
+    new = winners.join(landed, _FILE_KEYS, "left_anti")
+    return spread(known.select("upload_id", "content"), "upload_id").join(new, "upload_id")
 
 
 def land_uploads(uploads: DataFrame, landing: str) -> DataFrame:
     """Store the first upload of each known dataset and file name, unless that file is there.
 
-    Returns one receipt per file, measured on the stored bytes. Its ``upload_id`` is null if an
-    earlier landing left other content under the name. Tasks write the files, and may be repeated.
+    Returns the receipts of all files ever landed. ``n_skipped`` counts the other uploads of the
+    name that were offered with it. A file that is there without a receipt, as after a stop, is
+    measured as it lies; its ``upload_id`` is null unless the upload has the same content.
     """
-    folder_uri = _open_landing(uploads.sparkSession, landing)
+    spark = uploads.sparkSession
+    folder_uri = _open_landing(spark, landing)
 
     def land(candidates: Iterator[dict]) -> Iterator[dict]:
         folder = TaskPath.from_uri(folder_uri)
         for upload in candidates:
+            content = upload.pop("content")
             target = folder / upload["dataset"] / stored_name(upload["file_name"])
-            target.create(io.BytesIO(upload["content"]))
-            measures = _measure(target)
-            is_stored = measures["sha256"] == hashlib.sha256(upload["content"]).hexdigest()
-            yield {
-                "dataset": upload["dataset"],
-                "file_name": upload["file_name"],
-                "upload_id": upload["upload_id"] if is_stored else None,
-                **measures,
-                "n_skipped": upload["n_uploads"] - is_stored,
-            }
+            offered = _measure(io.BytesIO(content))
+            stored = offered if target.create(io.BytesIO(content)) else _measure(target.open())
+            if stored != offered:
+                upload["upload_id"] = None
+            yield upload | stored | {"n_skipped": upload["n_uploads"] - (stored == offered)}
 
-    files = first_uploads(uploads).withColumn("content", F.col("content").cast("binary"))
-    return replace_table(map_rows(files, land, RECEIPTS), f"{landing}/receipts")
+    files = first_uploads(uploads, read_receipts(spark, landing))
+    files = files.withColumn("content", F.col("content").cast("binary"))
+    append_rows(map_rows(files, land, RECEIPTS), f"{landing}/receipts")
+    return read_receipts(spark, landing)
 
 
 def land_folder(spark: SparkSession, source: str, landing: str) -> DataFrame:
@@ -106,25 +113,33 @@ def land_folder(spark: SparkSession, source: str, landing: str) -> DataFrame:
     def find(datasets: Iterator[dict]) -> Iterator[dict]:
         origin = TaskPath.from_uri(source_uri)
         for row in datasets:
-            yield from ({**row, "path": path} for path in _source_paths(origin, row["dataset"]))
+            for path in _source_paths(origin, row["dataset"]):
+                yield row | {"path": path, "file_name": posixpath.basename(path)}
 
     def land(files: Iterator[dict]) -> Iterator[dict]:
         origin, folder = TaskPath.from_uri(source_uri), TaskPath.from_uri(folder_uri)
         for file in files:
-            name = posixpath.basename(file["path"])
-            target = folder / file["dataset"] / stored_name(name)
+            target = folder / file["dataset"] / stored_name(file["file_name"])
             with (origin / file["path"]).open() as content:
-                is_stored = target.create(content)
-            yield {**file, "file_name": name, **_measure(target), "n_skipped": 1 - is_stored}
+                target.create(content)
+            yield file | _measure(target.open()) | {"n_skipped": 0}
 
     datasets = spark.createDataFrame(pa.table({"dataset": list(CSV_DATASETS)}))
-    files = spread(map_rows(datasets, find, struct_of(dataset=STRING, path=STRING)), "path")
-    return replace_table(map_rows(files, land, RECEIPTS), f"{landing}/receipts")
+    files = map_rows(datasets, find, struct_of(dataset=STRING, file_name=STRING, path=STRING))
+    new = files.join(read_receipts(spark, landing), _FILE_KEYS, "left_anti")
+    append_rows(map_rows(spread(new, "path"), land, RECEIPTS), f"{landing}/receipts")
+    return read_receipts(spark, landing)
 
 
 def read_receipts(spark: SparkSession, landing: str) -> DataFrame:
-    """The receipts of the latest landing."""
-    return read_parquet(spark, f"{landing}/receipts", RECEIPTS)
+    """One receipt for each file that has landed so far."""
+    return read_parquet_or_empty(spark, f"{landing}/receipts", RECEIPTS)
+
+
+def missing_datasets(spark: SparkSession, landing: str) -> list[str]:
+    """The datasets of which no file has landed yet."""
+    landed = read_receipts(spark, landing).agg(F.collect_set("dataset")).first()[0]
+    return [dataset for dataset in CSV_DATASETS if dataset not in landed]
 
 
 def _open_landing(spark: SparkSession, landing: str) -> str:
@@ -141,9 +156,9 @@ def _source_paths(origin: TaskPath, dataset: str) -> list[str]:
     raise FileNotFoundError(f"{origin.path} holds no {dataset} dataset")
 
 
-def _measure(file: TaskPath) -> dict:
+def _measure(stream: BinaryIO) -> dict:
     n_bytes, digest = 0, hashlib.sha256()
-    with file.open() as stream:
+    with stream:
         while chunk := stream.read(_READ_BYTES):
             n_bytes += len(chunk)
             digest.update(chunk)

@@ -6,7 +6,7 @@ import secrets
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +23,7 @@ INPUT_TABLES = {
     "scoring_requests": schemas.REQUESTS,
     "form_posts": schemas.FORM_POSTS,
     "tracked_runs": schemas.TRACKED_RUNS,
+    "model_files": schemas.MODEL_FILES,
     "lineitem": struct_of(
         l_partkey=BIGINT, l_suppkey=BIGINT, l_quantity=DOUBLE, l_shipdate=T.TimestampNTZType()
     ),
@@ -78,7 +79,7 @@ def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
 
 def distinct_days(rows: DataFrame, day: Column | str) -> list[date]:
     """The dates among the rows, oldest first: a list that the calendar bounds."""
-    return sorted(found for (found,) in rows.select(day).distinct().collect())
+    return sorted(found for (found,) in rows.select(day).distinct().collect() if found)
 
 
 def read_days(
@@ -116,20 +117,31 @@ def replace_partitions(rows: DataFrame, path: str, *partition_columns: str) -> N
     writer.partitionBy(*partition_columns).parquet(path)
 
 
-def append_rows(rows: DataFrame, path: str, *partition_columns: str) -> None:
+def append_rows(
+    rows: DataFrame, path: str, *partition_columns: str, file_format: str = "parquet"
+) -> None:
     """Append these rows, and nothing that an earlier append left uncommitted when it was killed."""
     # A commit publishes all task output staged under its attempt number, which is otherwise 0.
     attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
-    rows.write.mode("append").options(**attempt).partitionBy(*partition_columns).parquet(path)
+    rows.write.options(**attempt).partitionBy(*partition_columns).save(path, file_format, "append")
 
 
-def append_unseen(
-    rows: DataFrame, path: str, key: str, day_column: str, days: Sequence[date]
-) -> None:
-    """Append the rows whose ``key`` the table lacks, so offering rows again adds nothing.
+def append_days(rows: DataFrame, path: str, day_column: str) -> None:
+    """Append to a table partitioned by ``day_column``, in few files however uneven the days are."""
+    append_rows(rows.hint("rebalance", day_column), path, day_column)
+
 
-    A key must always come with the same date in ``day_column``, by which the table is
-    partitioned. ``days`` lists the dates among ``rows``; only their keys are read.
+def unseen_rows(rows: DataFrame, path: str, key: str, day_column: str) -> DataFrame:
+    """The rows whose ``key`` a table partitioned by ``day_column`` lacks.
+
+    A key must always come with the same date. Only the rows' own days are read, and of these only
+    the range of their keys, which skips nearly everything while keys rise with time.
     """
-    stored = read_days(rows.sparkSession, path, rows.schema, day_column, days)
-    append_rows(rows.join(stored, key, "left_anti").hint("rebalance", day_column), path, day_column)
+    days, least, most = rows.agg(F.collect_set(day_column), F.min(key), F.max(key)).first()
+    stored = read_days(rows.sparkSession, path, rows[[key, day_column]].schema, day_column, days)
+    return rows.join(stored.where(F.col(key).between(least, most)), key, "left_anti")
+
+
+def append_unseen(rows: DataFrame, path: str, key: str, day_column: str) -> None:
+    """Append the ``unseen_rows``, so offering rows again adds nothing."""
+    append_days(unseen_rows(rows, path, key, day_column), path, day_column)

@@ -6,8 +6,6 @@ returns the run it has, so a repeated task or a restarted job adds nothing.
 
 from __future__ import annotations
 
-import hashlib
-import io
 import json
 from collections.abc import Callable, Iterator
 from contextlib import suppress
@@ -18,53 +16,64 @@ from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.schemas import DATE, STRING, struct_of
-from shelfcast.sources.filesystem import SharedPath, TaskPath
+from shelfcast.schemas import DATE, STRING, TRACKED_RUNS, struct_of
+from shelfcast.session import cached
+from shelfcast.sources.filesystem import SharedPath
 from shelfcast.sources.run_log import experiment_id
-from shelfcast.sources.tables import append_rows, read_parquet_or_empty
+from shelfcast.sources.tables import append_rows, distinct_days, empty_table, read_parquet_or_empty
 from shelfcast.tasks import map_rows
 
-DELIVERIES = struct_of(
-    experiment=STRING, training_date=DATE, run_name=STRING, tracker_run_id=STRING
-)
-MAX_CONNECTIONS = 16
+_RUN_NAMES = struct_of(training_date=DATE, run_name=STRING)
+_RECEIPTS = struct_of(_RUN_NAMES, tracker_run_id=STRING)
+_DOCUMENTS = struct_of(_RECEIPTS, **{n: TRACKED_RUNS[n].dataType for n in ("metrics", "params")})
+DELIVERIES = struct_of(struct_of(experiment=STRING), _RECEIPTS)
+DEFAULT_CONNECTIONS = 16
 
 _KEY_TAG = "run_key"
 _TIMEOUT_SECONDS = 60
 
 
 class Tracker(Protocol):
-    """A run is a dict of ``training_date``, ``run_name``, ``metrics`` and ``params``."""
+    def deliver(self, runs: DataFrame, experiment: str) -> DataFrame:
+        """Store the runs that the experiment lacks, creating it if need be.
 
-    def open_experiment(self, name: str) -> str:
-        """Create the experiment unless it exists, and return its id."""
-
-    def log_run(self, experiment: str, run: dict) -> str:
-        """Store the run under this experiment id unless it is there, and return the run's id."""
+        A run has ``training_date``, ``run_name``, ``metrics`` and ``params``. Returns the first two
+        of each with its ``tracker_run_id``. Sending may wait until those rows are read.
+        """
 
 
 @dataclass(frozen=True)
 class FolderTracker:
-    """A drop folder with one JSON document per run, for trackers that the cluster can't reach."""
+    """A drop folder for trackers that the cluster can't reach, with one line of JSON per run:
 
-    folder_uri: str
+    ``<folder>/<experiment id>/runs/training_date=<day>/*.json``
+    """
 
-    def open_experiment(self, name: str) -> str:
-        identifier = experiment_id(name)
-        self._create(f"{identifier}/experiment.json", {"name": name})
-        return identifier
+    spark: SparkSession
+    folder: str
 
-    def log_run(self, experiment: str, run: dict) -> str:
-        key = _run_key(run)
-        self._create(f"{experiment}/runs/{run['training_date']}/{key}.json", run)
-        return key
+    def deliver(self, runs: DataFrame, experiment: str) -> DataFrame:
+        root = self._root(experiment)
+        SharedPath(self.spark, f"{root}/experiment.json").create_json({"name": experiment})
+        keyed = runs.withColumn("tracker_run_id", _run_key()).select(*_DOCUMENTS.names)
+        same_days = F.col("training_date").isin(distinct_days(runs, "training_date"))
+        new = keyed.join(self.read_runs(experiment).where(same_days), "tracker_run_id", "left_anti")
+        placed = new.hint("rebalance", "training_date")
+        append_rows(placed, f"{root}/runs", "training_date", file_format="json")
+        return keyed.select(*_RECEIPTS.names)
 
-    def _create(self, name: str, document: dict) -> None:
-        content = json.dumps(document, default=str).encode()
-        (TaskPath.from_uri(self.folder_uri) / name).create(io.BytesIO(content))
+    def read_runs(self, experiment: str) -> DataFrame:
+        """The runs that the folder holds, each with its ``tracker_run_id``."""
+        path = f"{self._root(experiment)}/runs"
+        if not SharedPath(self.spark, path).exists():
+            return empty_table(self.spark, _DOCUMENTS)
+        return self.spark.read.json(path, _DOCUMENTS).select(*_DOCUMENTS.names)
+
+    def _root(self, experiment: str) -> str:
+        return f"{self.folder}/{experiment_id(experiment)}"
 
 
 def _send(request: Request) -> dict:
@@ -74,7 +83,7 @@ def _send(request: Request) -> dict:
 
 @dataclass(frozen=True)
 class RestTracker:
-    """A tracking server that speaks the MLflow REST API.
+    """A tracking server that speaks the MLflow REST API, to which ``connections`` tasks talk.
 
     That API has no create-if-absent, so keep speculative execution off while exporting.
     """
@@ -82,8 +91,20 @@ class RestTracker:
     url: str
     headers: dict[str, str] = field(default_factory=dict, repr=False)
     send: Callable[[Request], dict] = _send
+    connections: int = DEFAULT_CONNECTIONS
+
+    def deliver(self, runs: DataFrame, experiment: str) -> DataFrame:
+        identifier = self.open_experiment(experiment)
+
+        def log_each(pending: Iterator[dict]) -> Iterator[dict]:
+            for run in pending:
+                yield run | {"tracker_run_id": self.log_run(identifier, run)}
+
+        keyed = runs.withColumn(_KEY_TAG, _run_key()).repartition(self.connections, _KEY_TAG)
+        return map_rows(keyed, log_each, _RECEIPTS)
 
     def open_experiment(self, name: str) -> str:
+        """Create the experiment unless it exists, and return its id."""
         # If creating failed for any reason but a taken name, the lookup fails too.
         with suppress(HTTPError):
             return self._call("experiments/create", {"name": name})["experiment_id"]
@@ -91,6 +112,7 @@ class RestTracker:
         return found["experiment"]["experiment_id"]
 
     def log_run(self, experiment: str, run: dict) -> str:
+        """Store the run under this experiment id unless its key is there, and return its id."""
         midnight = datetime.combine(run["training_date"], time(), timezone.utc)
         millis = int(midnight.timestamp()) * 1000
         info = self._find_or_create(experiment, run, millis)
@@ -104,7 +126,7 @@ class RestTracker:
         return run_id
 
     def _find_or_create(self, experiment: str, run: dict, millis: int) -> dict:
-        key = _run_key(run)
+        key = run[_KEY_TAG]
         search = {"experiment_ids": [experiment], "filter": f"tags.{_KEY_TAG} = '{key}'"}
         if found := self._call("runs/search", search).get("runs"):
             return found[0]["info"]
@@ -122,44 +144,34 @@ class RestTracker:
         return self.send(Request(url, data, {"Content-Type": "application/json", **self.headers}))
 
 
-def open_tracker(spark: SparkSession, address: str) -> Tracker:
+def open_tracker(
+    spark: SparkSession, address: str, connections: int = DEFAULT_CONNECTIONS
+) -> Tracker:
     """A server for an http(s) address, otherwise a drop folder."""
     if address.startswith(("http://", "https://")):
-        return RestTracker(address)
-    return FolderTracker(SharedPath(spark, address).uri())
+        return RestTracker(address, connections=connections)
+    return FolderTracker(spark, address)
 
 
-def export_runs(
-    runs: DataFrame,
-    tracker: Tracker,
-    experiment: str,
-    deliveries: str,
-    max_connections: int = MAX_CONNECTIONS,
-) -> DataFrame:
+def export_runs(runs: DataFrame, tracker: Tracker, experiment: str, deliveries: str) -> DataFrame:
     """Send the runs that the ``deliveries`` table doesn't list yet, and add them to it.
 
-    At most ``max_connections`` tasks talk to the tracker. Returns the experiment's deliveries.
+    Returns the experiment's deliveries.
     """
 
     def delivered() -> DataFrame:
         table = read_parquet_or_empty(runs.sparkSession, deliveries, DELIVERIES)
         return table.where(F.col("experiment") == experiment)
 
-    identifier = tracker.open_experiment(experiment)
-
-    def deliver(pending: Iterator[dict]) -> Iterator[dict]:
-        for run in pending:
-            run_id = tracker.log_run(identifier, run)
-            yield {**run, "experiment": experiment, "tracker_run_id": run_id}
-
-    unsent = runs.join(delivered(), ["training_date", "run_name"], "left_anti")
-    receipts = map_rows(unsent.repartition(max_connections, "run_name"), deliver, DELIVERIES)
-    append_rows(receipts, deliveries)
+    with cached(runs):
+        unsent = runs.join(delivered(), _RUN_NAMES.names, "left_anti")
+        receipts = tracker.deliver(unsent, experiment).withColumn("experiment", F.lit(experiment))
+        append_rows(receipts, deliveries)
     return delivered()
 
 
-def _run_key(run: dict) -> str:
-    return hashlib.sha256(f"{run['training_date']}/{run['run_name']}".encode()).hexdigest()[:32]
+def _run_key() -> Column:
+    return F.left(F.sha2(F.concat_ws("/", *_RUN_NAMES.names), 256), F.lit(32))
 
 
 def _key_value(entry: dict) -> dict:

@@ -1,4 +1,4 @@
-"""Upserts on plain Parquet that are atomic and happen once.
+"""Atomic upserts on plain Parquet, for tables that a run renews as a whole and many jobs read.
 
 Overwriting a partition that is also the merge's input loses it if the job stops in between. So a
 merge writes the partitions it touches to a new folder, and then creates one small commit file
@@ -7,7 +7,8 @@ that says which folder holds each partition:
     <table>/data/<folder>/part=<n>/*.parquet
     <table>/commits/<version>.json
 
-A stop before the commit leaves the table as it was. A table has one writer at a time.
+A stop before the commit leaves the table as it was. A table has one writer at a time. Tables that
+small batches change are better kept as a ``ledger.Ledger``.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ import math
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,31 +41,12 @@ def by_series(n_partitions: int) -> Column:
     return series_bucket(n_partitions)
 
 
-class Batch(NamedTuple):
-    """Names a change. A source's numbers rise, so a table need remember only the last of each."""
-
-    source: str
-    number: int = 0
-
-
-class Changes(NamedTuple):
-    """The partitions untouched since some version, and the others as they were and as they are."""
-
-    untouched: DataFrame
-    before: DataFrame
-    after: DataFrame
-
-
 @dataclass(frozen=True)
 class _Commit:
     n_partitions: int
     version: int = 0
-    last_batch_of: dict[str, int] = field(default_factory=dict)
     folder_of: dict[str, str] = field(default_factory=dict)
 
-    def holds(self, batch: Batch) -> bool:
-        return batch.number <= self.last_batch_of.get(batch.source, -1)
-
 
 class VersionedTable:
     """A table with a fixed schema and a ``layout``, ``by_period`` or ``by_series``.
@@ -93,46 +74,16 @@ class VersionedTable:
         """The number of commits so far."""
         return self._latest().version
 
-    def has_merged(self, batch: Batch) -> bool:
-        return self._latest().holds(batch)
-
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at an earlier version. Later merges don't show."""
         commit = self._latest() if version is None else self._load(version)
         return self._scan(commit, commit.folder_of)
 
-    def read_partitions_of(self, probe: DataFrame) -> DataFrame:
-        """Just the partitions that the rows of ``probe`` fall into."""
-        commit = self._latest()
-        return self._scan(commit, self._partitions_of(commit, probe))
-
-    def read_matching(self, probe: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows that share ``keys`` with a row of ``probe``, read from their partitions only."""
-        wanted = probe.select(*keys).distinct()
-        return self.read_partitions_of(probe).join(wanted, list(keys), "left_semi")
-
-    def read_changes(self, version: int) -> Changes:
-        """The table split by what was rewritten after ``version``; only that can differ."""
-        old, new = self._load(version), self._latest()
-        same = {part for part, _ in old.folder_of.items() & new.folder_of.items()}
-        rewritten = (self._scan(commit, commit.folder_of.keys() - same) for commit in (old, new))
-        return Changes(self._scan(new, same), *rewritten)
-
     def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        *batches: Batch,
+        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
-        """Replace the partitions that ``changes`` fall into by ``combine(stored, changes)``.
-
-        ``batches`` name the changes. Merging them again, as after a restart, does nothing.
-        """
+        """Replace the partitions that ``changes`` fall into by ``combine(stored, changes)``."""
         base = self._latest()
-        if merged := [batch for batch in batches if base.holds(batch)]:
-            if len(merged) < len(batches):
-                raise ValueError(f"the changes mix new batches with the merged ones {merged}")
-            return
         if base.folder_of:
             with cached(changes):
                 touched = self._partitions_of(base, changes)
@@ -143,16 +94,15 @@ class VersionedTable:
         kept = {part: folder for part, folder in base.folder_of.items() if part not in touched}
         if kept.keys() & written.keys():
             raise ValueError("a merge made rows for a partition that its changes don't fall into")
-        last_batch_of = base.last_batch_of | dict(sorted(batches))
-        self._commit(_Commit(base.n_partitions, base.version + 1, last_batch_of, kept | written))
+        self._commit(_Commit(base.n_partitions, base.version + 1, kept | written))
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], *batches: Batch) -> None:
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store ``rows`` in place of all stored rows that share their ``keys``."""
 
         def replace(stored: DataFrame, fresh: DataFrame) -> DataFrame:
             return stored.join(fresh, list(keys), "left_anti").unionByName(fresh)
 
-        self.merge(rows.select(*self.schema.names), replace, *batches)
+        self.merge(rows.select(*self.schema.names), replace)
 
     def superseded_folders(self) -> list[str]:
         """Partition folders that only earlier versions or failed merges use.
@@ -199,7 +149,10 @@ class VersionedTable:
         return self._root / f"commits/{version:010d}.json"
 
     def _load(self, version: int) -> _Commit:
-        return _Commit(**self._commit_file(version).read_json()) if version else self._blank
+        if not version:
+            return self._blank
+        recorded = self._commit_file(version).read_json()
+        return _Commit(recorded["n_partitions"], version, recorded["folder_of"])
 
     def _latest(self) -> _Commit:
         version = self._known.version or (self._root / "commits").count("*.json")

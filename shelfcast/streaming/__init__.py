@@ -1,6 +1,6 @@
 """Streaming jobs.
 
 No record is ever too late here, so a watermark could never release any state. The jobs therefore
-keep none: each micro-batch is folded into stored tables, of which only the partitions that it
-touches are read. Every step can be repeated, which makes a restart from the checkpoint exact.
+keep none: each micro-batch adds its own changes to stored tables, and rewrites nothing. Every step
+can be repeated, which makes a restart from the checkpoint exact.
 """

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.session import cached, default_setting, task_count
+from shelfcast.sources.filesystem import SharedPath
+from shelfcast.sources.ledger import Ledger
+
+logger = logging.getLogger(__name__)
 
 # Unless this is set, every file of a micro-batch is listed by a task of its own.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -22,6 +28,10 @@ class StreamingJob(ABC):
     ``lookups`` are the static tables that every batch joins; they are cached while the job runs.
     """
 
+    # Set by jobs that keep only the sales that their lookups ask about. Such a job's tables would
+    # be wrong for any other lookups, so it refuses to start with them.
+    needs_same_lookups = False
+
     def __init__(self, spark: SparkSession, folder: str, *lookups: DataFrame) -> None:
         self.spark = spark
         self.folder = folder
@@ -35,26 +45,54 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table, as far as the stream has been processed."""
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def compact(self) -> None:
+        """Combine the batches of each of the job's ledgers, which makes reading them cheaper."""
+        for table in vars(self).values():
+            if isinstance(table, Ledger):
+                table.compact()
+                logger.info("no longer needed: %s", table.superseded_folders())
+
+    def catch_up(self, stream: DataFrame, compact_every: int | None = None) -> DataFrame:
         """Process all that has arrived since the last run, stop, and return the result."""
-        with self._running(stream, availableNow=True) as query:
+        with self._running(stream, compact_every, availableNow=True) as query:
             query.awaitTermination()
         return self.result()
 
     def follow(
-        self, stream: DataFrame, interval: str = "1 minute"
+        self, stream: DataFrame, interval: str = "1 minute", compact_every: int | None = None
     ) -> AbstractContextManager[StreamingQuery]:
-        """Process one micro-batch per interval in the background, until the ``with`` block ends."""
-        return self._running(stream, processingTime=interval)
+        """Process one micro-batch per interval in the background, until the ``with`` block ends.
+
+        With ``compact_every``, the job also calls ``compact`` after so many batches.
+        """
+        return self._running(stream, compact_every, processingTime=interval)
 
     @contextmanager
-    def _running(self, stream: DataFrame, **trigger: str | bool) -> Iterator[StreamingQuery]:
+    def _running(
+        self, stream: DataFrame, compact_every: int | None, **trigger: str | bool
+    ) -> Iterator[StreamingQuery]:
+        def step(rows: DataFrame, batch_id: int) -> None:
+            self.process(rows, batch_id)
+            if compact_every and (batch_id + 1) % compact_every == 0:
+                self.compact()
+
         with ExitStack() as cleanup:
             n_tasks = task_count(self.spark)
             cleanup.enter_context(default_setting(self.spark, _LISTING_TASKS, n_tasks))
             for table in self._lookups:
                 cleanup.enter_context(cached(table))
-            writer = stream.writeStream.foreachBatch(self.process).trigger(**trigger)
+            if self.needs_same_lookups:
+                self._check_lookups()
+            writer = stream.writeStream.foreachBatch(step).trigger(**trigger)
             query = writer.start(checkpointLocation=f"{self.folder}/checkpoint")
             cleanup.callback(query.stop)
             yield query
+
+    def _check_lookups(self) -> None:
+        digests = [
+            list(table.agg(F.count("*"), F.bit_xor(F.xxhash64(*sorted(table.columns)))).first())
+            for table in self._lookups
+        ]
+        record = SharedPath(self.spark, f"{self.folder}/lookups.json")
+        if not record.create_json(digests) and record.read_json() != digests:
+            raise ValueError(f"{self.folder} was started with other lookups; use a new folder")

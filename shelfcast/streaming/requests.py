@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.columns import utc_day
 from shelfcast.operators.scoring import answer, hourly_traffic, match_models, parse_requests
-from shelfcast.schemas import ANSWERS, BIGINT, DATE, STRING, TIMESTAMP, struct_of
+from shelfcast.schemas import ANSWERS, BIGINT, DATE, TIMESTAMP, struct_of
+from shelfcast.session import cached
 from shelfcast.settings import SERIES_KEYS
-from shelfcast.sources.tables import (
-    append_unseen,
-    distinct_days,
-    read_days,
-    read_parquet_or_empty,
-    replace_partitions,
-)
+from shelfcast.sources.ledger import Ledger, summed_by
+from shelfcast.sources.tables import append_days, read_parquet_or_empty, unseen_rows
 from shelfcast.streaming.job import StreamingJob
 
 TRAFFIC = struct_of(
@@ -28,50 +24,57 @@ TRAFFIC = struct_of(
     n_ok=BIGINT,
 )
 
+# One model per series: a table that stands still, or a function that reads the present one.
+Models = DataFrame | Callable[[], DataFrame]
+
 # A repeat of a request carries its first arrival time, so it can only be in that day's partition.
 _DAY = "received_day"
-_OUTCOMES = struct_of(
-    request_id=BIGINT, received_at=TIMESTAMP, store=BIGINT, status=STRING, received_day=DATE
-)
 
 
-class ScoringJob(StreamingJob):
-    """Appends one answer per request, from ``models`` with one row per series."""
+class _RequestJob(StreamingJob):
+    """If ``models`` is a function, every batch calls it, so new models serve without a restart."""
 
-    def __init__(self, spark: SparkSession, folder: str, models: DataFrame) -> None:
-        super().__init__(spark, folder, models)
-        self.models = models
+    def __init__(self, spark: SparkSession, folder: str, models: Models) -> None:
+        stands_still = isinstance(models, DataFrame)
+        super().__init__(spark, folder, *([models] if stands_still else []))
+        self.read_models = (lambda: models) if stands_still else models
 
-    def process(self, rows: DataFrame, batch_id: int) -> None:
-        answers = answer(_dated_requests(rows), self.models).select(*ANSWERS.names, _DAY)
-        append_unseen(answers, f"{self.folder}/answers", "request_id", _DAY, _days_of(rows))
-
-    def result(self) -> DataFrame:
-        return read_parquet_or_empty(self.spark, f"{self.folder}/answers", ANSWERS)
+    def _new_requests(self, log: DataFrame, table: str) -> DataFrame:
+        """Each request of the log that the job's ``table`` doesn't hold yet, once."""
+        day = {_DAY: utc_day("received_at")}
+        unseen = unseen_rows(log.withColumns(day), f"{self.folder}/{table}", "request_id", _DAY)
+        return parse_requests(unseen).withColumns(day)
 
 
-class TrafficJob(StreamingJob):
-    """Counts requests by hour, store and outcome. The days that a batch touches are recounted."""
-
-    def __init__(self, spark: SparkSession, folder: str, models: DataFrame) -> None:
-        self.model_ids = models.select(*SERIES_KEYS, "model_id")
-        super().__init__(spark, folder, self.model_ids)
+class ScoringJob(_RequestJob):
+    """Appends one answer per request. Neither a repeat nor a later model changes an answer."""
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        path, days = f"{self.folder}/outcomes", _days_of(rows)
-        outcomes = match_models(_dated_requests(rows), self.model_ids).select(*_OUTCOMES.names)
-        append_unseen(outcomes, path, "request_id", _DAY, days)
-        traffic = hourly_traffic(read_days(self.spark, path, _OUTCOMES, _DAY, days))
-        dated = traffic.withColumn(_DAY, utc_day("hour_start")).hint("rebalance", _DAY)
-        replace_partitions(dated, f"{self.folder}/traffic", _DAY)
+        answers = answer(self._new_requests(rows, "answers"), self.read_models())
+        append_days(answers.select(*ANSWERS.names, _DAY), f"{self.folder}/answers", _DAY)
 
     def result(self) -> DataFrame:
-        return read_parquet_or_empty(self.spark, f"{self.folder}/traffic", TRAFFIC)
+        return self.dated_answers().drop(_DAY)
+
+    def dated_answers(self) -> DataFrame:
+        """The answers, each with the ``received_day`` of its request."""
+        schema = struct_of(ANSWERS, **{_DAY: DATE})
+        return read_parquet_or_empty(self.spark, f"{self.folder}/answers", schema)
+
 
+class TrafficJob(_RequestJob):
+    """Counts requests by hour, store and outcome. A batch counts only those that are new."""
 
-def _dated_requests(log: DataFrame) -> DataFrame:
-    return parse_requests(log).withColumn(_DAY, utc_day("received_at"))
+    def __init__(self, spark: SparkSession, folder: str, models: Models) -> None:
+        super().__init__(spark, folder, models)
+        self.traffic = Ledger(spark, f"{folder}/traffic", TRAFFIC, summed_by("hour_start", "store"))
 
+    def process(self, rows: DataFrame, batch_id: int) -> None:
+        model_ids = self.read_models().select(*SERIES_KEYS, "model_id")
+        with cached(self._new_requests(rows, "counted")) as new:
+            # Counts go first: if the job stops in between, the batch's requests are still new.
+            self.traffic.add(hourly_traffic(match_models(new, model_ids)), batch_id)
+            append_days(new.select("request_id", _DAY), f"{self.folder}/counted", _DAY)
 
-def _days_of(log: DataFrame) -> list[date]:
-    return distinct_days(log, utc_day("received_at"))
+    def result(self) -> DataFrame:
+        return self.traffic.read()

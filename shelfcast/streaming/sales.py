@@ -6,23 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.accuracy import days_after_training, serving_accuracy, since_training
-from shelfcast.operators.alerts import interval_breaches, latest_intervals
+from shelfcast.operators.alerts import judge_days, latest_intervals
 from shelfcast.operators.fitting import fit_models, training_rmse
 from shelfcast.operators.forecasting import forecast_horizon
-from shelfcast.operators.history import add_totals, complete_sales, daily_totals
-from shelfcast.operators.joins import within_spans
+from shelfcast.operators.history import daily_totals
+from shelfcast.operators.joins import among_days, among_series, within_spans
 from shelfcast.operators.models import usable_models
 from shelfcast.operators.series import pack_history
 from shelfcast.plans.history_upkeep import history_table, merge_sales
-from shelfcast.plans.model_upkeep import trained_table
-from shelfcast.schemas import ALERTS, DAILY_TOTALS, HORIZON, SERVING_ACCURACY
-from shelfcast.session import cached
+from shelfcast.plans.model_upkeep import model_ledger
+from shelfcast.schemas import ALERTS, HORIZON, SERVING_ACCURACY
 from shelfcast.settings import DAY_KEYS, DEFAULT_SETTINGS, SERIES_KEYS, ModelSettings
-from shelfcast.sources.versioned import Batch, VersionedTable, by_period, by_series
+from shelfcast.sources.ledger import Ledger, latest_by
 from shelfcast.streaming.job import StreamingJob
 
-_SOURCE = "stream"
-
 
 class DailyHistoryJob(StreamingJob):
     """Keeps the daily totals up to date. A late record changes its own day, however old."""
@@ -32,7 +29,7 @@ class DailyHistoryJob(StreamingJob):
         self.history = history_table(spark, f"{folder}/history")
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        merge_sales(self.history, rows, Batch(_SOURCE, batch_id))
+        merge_sales(self.history, rows, batch_id)
 
     def result(self) -> DataFrame:
         return self.history.read()
@@ -42,22 +39,22 @@ class AccuracyJob(StreamingJob):
     """Tracks the error of ``models``, one per series, on the days after their training.
 
     Errors belong to whole days, so the totals of those days are kept, and a series is scored again
-    whenever one of them moves. The models must stay the same for the life of the folder.
+    whenever one of them moves. Other models need another folder.
     """
 
+    needs_same_lookups = True
+
     def __init__(self, spark: SparkSession, folder: str, models: DataFrame) -> None:
         super().__init__(spark, folder, models)
         self.models = models
-        self.days = VersionedTable(spark, f"{folder}/days", DAILY_TOTALS, by_series)
-        self.accuracy = VersionedTable(spark, f"{folder}/accuracy", SERVING_ACCURACY, by_series)
+        self.days = history_table(spark, f"{folder}/days")
+        by_series = latest_by(*SERIES_KEYS)
+        self.accuracy = Ledger(spark, f"{folder}/accuracy", SERVING_ACCURACY, by_series)
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        batch = Batch(_SOURCE, batch_id)
         unseen = days_after_training(since_training(daily_totals(rows), self.models), self.models)
-        with cached(unseen.select(*DAILY_TOTALS.names)) as arrived:
-            self.days.merge(arrived, add_totals, batch)
-            touched = self.days.read_matching(arrived, SERIES_KEYS)
-            self.accuracy.upsert(serving_accuracy(touched, self.models), SERIES_KEYS, batch)
+        touched = _of_series(self.days, self.days.add(unseen, batch_id))
+        self.accuracy.add(serving_accuracy(touched, self.models), batch_id)
 
     def result(self) -> DataFrame:
         return self.accuracy.read()
@@ -66,31 +63,28 @@ class AccuracyJob(StreamingJob):
 class BreachAlertJob(StreamingJob):
     """Keeps an alert on each day whose running total is outside its latest forecast interval.
 
-    The forecasts must stay the same for the life of the folder.
+    Every day that a batch moves is judged again, and a verdict without a side withdraws the alert.
+    Other forecasts need another folder.
     """
 
+    needs_same_lookups = True
+
     def __init__(self, spark: SparkSession, folder: str, forecasts: DataFrame) -> None:
         self.intervals = latest_intervals(forecasts)
         super().__init__(spark, folder, self.intervals)
         self.days = history_table(spark, f"{folder}/days")
-        self.alerts = VersionedTable(spark, f"{folder}/alerts", ALERTS, by_period)
+        self.alerts = Ledger(spark, f"{folder}/alerts", ALERTS, _standing_alerts)
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        batch = Batch(_SOURCE, batch_id)
         arrived = within_spans(daily_totals(rows), self.intervals)
-        with cached(arrived.join(self.intervals, list(DAY_KEYS))) as watched:
-            self.days.merge(watched.select(*DAILY_TOTALS.names), add_totals, batch)
-            self.alerts.merge(watched, self._judge_again, batch)
+        moved = self.days.add(arrived.join(self.intervals, list(DAY_KEYS), "left_semi"), batch_id)
+        totals = self.days.read(lambda days: among_days(days, moved))
+        totals = totals.join(moved, list(DAY_KEYS), "left_semi")
+        self.alerts.add(judge_days(totals, self.intervals), batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _judge_again(self, alerts: DataFrame, watched: DataFrame) -> DataFrame:
-        """Withdraw the alerts on the days that moved, and raise those that they now earn."""
-        totals = self.days.read_partitions_of(watched)
-        raised = interval_breaches(totals, watched.select(*self.intervals.columns))
-        return alerts.join(watched, list(DAY_KEYS), "left_anti").unionByName(raised)
-
 
 class ForecastRefreshJob(StreamingJob):
     """Refits the series that a batch touches, on all their days, and renews their forecast."""
@@ -100,19 +94,15 @@ class ForecastRefreshJob(StreamingJob):
     ) -> None:
         super().__init__(spark, folder)
         self.settings = settings
-        self.history = VersionedTable(spark, f"{folder}/history", DAILY_TOTALS, by_series)
-        self.models = trained_table(spark, folder)
-        self.forecasts = VersionedTable(spark, f"{folder}/forecasts", HORIZON, by_series)
+        self.history = history_table(spark, f"{folder}/history")
+        self.models = model_ledger(spark, f"{folder}/models")
+        self.forecasts = Ledger(spark, f"{folder}/forecasts", HORIZON, latest_by(*SERIES_KEYS))
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        batch = Batch(_SOURCE, batch_id)
-        merge_sales(self.history, rows, batch)
-        with cached(complete_sales(rows).select(*SERIES_KEYS).distinct()) as touched:
-            history = self.history.read_matching(touched, SERIES_KEYS)
-            fitted = usable_models(fit_models(pack_history(history), self.settings))
-            self.models.upsert(fitted, SERIES_KEYS, batch)
-            renewed = forecast_horizon(self.models.read_matching(touched, SERIES_KEYS))
-            self.forecasts.upsert(renewed, SERIES_KEYS, batch)
+        touched = _of_series(self.history, merge_sales(self.history, rows, batch_id))
+        fitted = usable_models(fit_models(pack_history(touched), self.settings))
+        models = self.models.add(fitted, batch_id)
+        self.forecasts.add(forecast_horizon(models, allow_for_youth=True), batch_id)
 
     def result(self) -> DataFrame:
         """Per series: the model's span and error, and the units forecast over the horizon."""
@@ -128,3 +118,14 @@ class ForecastRefreshJob(StreamingJob):
                 F.col("total").alias("horizon_total"),
             )
         )
+
+
+def _of_series(history: Ledger, arrived: DataFrame) -> DataFrame:
+    """All stored days of the series that have ``arrived``. Most others are dropped at the scan."""
+    wanted = arrived.select(*SERIES_KEYS).distinct()
+    days = history.read(lambda rows: among_series(rows, wanted))
+    return days.join(wanted, list(SERIES_KEYS), "left_semi")
+
+
+def _standing_alerts(verdicts: DataFrame) -> DataFrame:
+    return latest_by(*DAY_KEYS)(verdicts).where(F.col("side").isNotNull())

@@ -32,6 +32,7 @@ def paths(spark, tmp_path_factory, odd_dir) -> dict[str, str]:
     "command, shown",
     [
         ("workflow {source} {lake} --run-date 2018-01-08", "|train|1|242|"),
+        ("workflow {source} {out} --tracker {out}/drop", "|evaluate|1|2|"),
         ("land {source} {out}", "|test|test.csv|"),
         ("train {sales} {out} --seasonality-mode additive --no-yearly", "|additive|false|"),
         ("train {odd}/sales_records.parquet {out} --format parquet", "|multiplicative|true|"),
@@ -45,7 +46,7 @@ def paths(spark, tmp_path_factory, odd_dir) -> dict[str, str]:
         ("preview {run}/forecasts", "|1|2017-12-01|1|1|10.0|10.0|"),
         ("validate {sales} {out}", "|train.csv|64|soon,1,1,1|bad_date|"),
         ("submit {lake}/landing {out}", "|7|1|2|2018-01-01|ok|"),
-        ("merge {sales} {out} december", "|20|1|"),
+        ("merge {sales} {out} 0 --compact", "|20|1|"),
         ("refit {sales} {out}", "|1|2|new|31|NULL|"),
         ("publish {run}/models {out}", "|2018-01-08|1|0|"),
         ("import-models {source} {out}", "|problem|count|"),
@@ -53,6 +54,7 @@ def paths(spark, tmp_path_factory, odd_dir) -> dict[str, str]:
         ("stream ingest {sales} {out}", "|train.csv|62|1|930|"),
         ("stream accuracy {odd}/sales_* {out} --models {run}/models", "|n_days|bias|"),
         ("stream alerts {odd}/sales_* {out} --forecasts {run}/forecasts", "|high|"),
+        ("stream score {odd}/scoring_* {out} --models {run}/models", "|request_id|"),
         ("query series_stats {odd} --output {out}", "|too_short|"),
     ],
 )

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from shelfcast.schemas import CSV_DATASETS, SALES, UPLOADS
+from shelfcast.sources import landing
 from shelfcast.sources.csv_files import read_records
 from shelfcast.sources.filesystem import TaskPath
 from shelfcast.sources.landing import land_folder, land_uploads
@@ -17,6 +18,17 @@ from tests.builders import frame, upload
 ONE_SALE = "date,store,item,sales\n2017-01-01,1,1,5\n"
 
 
+def unreadable_paths() -> type[TaskPath]:
+    class Unreadable(TaskPath):
+        def __truediv__(self, name: str) -> Unreadable:
+            return Unreadable(self.fs, f"{self.path}/{name}")
+
+        def open(self):
+            raise AssertionError(f"{self.path} was opened")
+
+    return Unreadable
+
+
 def files_in(folder: Path) -> dict[str, bytes]:
     return {str(p.relative_to(folder)): p.read_bytes() for p in folder.rglob("*") if p.is_file()}
 
@@ -37,11 +49,32 @@ def test_a_later_landing_leaves_present_files_alone(spark, tmp_path):
 
     later = frame(spark, [upload(2, "a.csv", "changed"), upload(3, "b.csv", "new")], UPLOADS)
     outcome = land_uploads(later, str(tmp_path)).select("file_name", "upload_id", "n_skipped")
-    assert sorted(outcome.collect()) == [("a.csv", None, 1), ("b.csv", 3, 0)]
+    assert sorted(outcome.collect()) == [("a.csv", 1, 0), ("b.csv", 3, 0)]
     assert files_in(tmp_path / "train") == {"a.csv": b"first", "b.csv": b"new"}
     assert (tmp_path / "train/a.csv").stat().st_mtime_ns == written_at
 
 
+def test_a_later_landing_opens_no_landed_file_and_keeps_every_receipt(spark, tmp_path, monkeypatch):
+    land_uploads(
+        frame(spark, [upload(n, f"{n}.csv", "old") for n in (1, 2)], UPLOADS), str(tmp_path)
+    )
+    monkeypatch.setattr(landing, "TaskPath", unreadable_paths())
+    later = frame(spark, [upload(3, "2.csv", "changed"), upload(4, "4.csv", "new")], UPLOADS)
+    receipts = land_uploads(later, str(tmp_path)).select("file_name", "upload_id", "n_bytes")
+    assert sorted(receipts.collect()) == [("1.csv", 1, 3), ("2.csv", 2, 3), ("4.csv", 4, 3)]
+
+
+def test_a_file_left_without_a_receipt_is_measured_as_it_lies(spark, tmp_path):
+    (tmp_path / "train").mkdir()
+    for name in ("same.csv", "other.csv"):
+        (tmp_path / "train" / name).write_text("kept")
+    offer = frame(
+        spark, [upload(1, "same.csv", "kept"), upload(2, "other.csv", "changed")], UPLOADS
+    )
+    receipts = land_uploads(offer, str(tmp_path)).select("file_name", "upload_id", "n_bytes")
+    assert sorted(receipts.collect()) == [("other.csv", None, 4), ("same.csv", 1, 4)]
+
+
 def test_no_name_escapes_its_folder_or_hides_from_the_reader(spark, tmp_path):
     names = ["../../up.csv", "/root.csv", "..", "_SUCCESS", "a._COPYING_", "%-", "{a,b}", "%" * 200]
     uploads = [upload(n, name, ONE_SALE) for n, name in enumerate([*names, "a.gz", "b.BZ2"])]
@@ -67,28 +100,29 @@ def test_a_write_that_stops_halfway_does_not_count_as_landed(spark, tmp_path):
     assert read_records(spark, str(tmp_path / "train"), SALES).count() == 1
 
 
-def test_a_source_folder_lands_once_and_must_be_complete(spark, tmp_path):
-    source, landing = tmp_path / "source", tmp_path / "landing"
+def test_a_source_folder_lands_once_and_must_be_complete(spark, tmp_path, monkeypatch):
+    source, lake = tmp_path / "source", tmp_path / "landing"
     source.mkdir()
     with pytest.raises(PythonException, match="FileNotFoundError"):
-        land_folder(spark, str(source), str(landing))
+        land_folder(spark, str(source), str(lake))
 
-    for n_skipped, content in enumerate(["first", "changed"]):
+    for content in ("first", "changed"):
         for dataset in CSV_DATASETS:
             (source / f"{dataset}.csv").write_text(content)
-        receipts = land_folder(spark, str(source), str(landing)).collect()
-        assert {r.dataset: r.n_skipped for r in receipts} == dict.fromkeys(CSV_DATASETS, n_skipped)
-        assert files_in(landing / "test") == {"test.csv": b"first"}
+        receipts = land_folder(spark, str(source), str(lake)).select("dataset", "n_bytes")
+        assert sorted(receipts.collect()) == [(dataset, 5) for dataset in sorted(CSV_DATASETS)]
+        assert files_in(lake / "test") == {"test.csv": b"first"}
+        monkeypatch.setattr(landing, "TaskPath", unreadable_paths())
 
 
 def test_a_dataset_may_be_a_folder_of_files_that_grows(spark, tmp_path):
-    source, landing = tmp_path / "source", tmp_path / "landing"
+    source, lake = tmp_path / "source", tmp_path / "landing"
     (source / "train").mkdir(parents=True)
     for name in ("test.csv", "sample_submission.csv", "train/_SUCCESS", "train/empty.csv"):
         (source / name).touch()
     for month in ("january", "february"):
         (source / f"train/{month}.csv").write_text(ONE_SALE)
-        receipts = land_folder(spark, str(source), str(landing))
+        receipts = land_folder(spark, str(source), str(lake))
 
-    assert receipts.where("n_skipped = 0").select("file_name").collect() == [("february.csv",)]
-    assert set(files_in(landing / "train")) == {"empty.csv", "january.csv", "february.csv"}
+    assert receipts.count() == receipts.select("file_name").distinct().count() == 5
+    assert set(files_in(lake / "train")) == {"empty.csv", "january.csv", "february.csv"}

@@ -7,13 +7,16 @@ from __future__ import annotations
 
 import os
 import pickle
-from collections import OrderedDict
+from collections import Counter, OrderedDict, defaultdict, deque
+from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from shelfcast.operators.models import usable_models
+from shelfcast.queries import serving
 from shelfcast.sources.model_files import read_model_files
 from tests.builders import instant, model
 
@@ -26,6 +29,9 @@ class Forecaster:
     def __init__(self, **changes) -> None:
         self.growth, self.seasonality_mode, self.interval_width = "linear", "multiplicative", 0.95
         self.history = pd.DataFrame({"ds": pd.date_range(MODEL["ds_min"], MODEL["ds_max"]), "y": 1})
+        self.daily_seasonality, self.weekly_seasonality = False, True
+        self.yearly_seasonality = "auto"
+        self.unused = [defaultdict(list, a=[1]), deque([self]), Counter("ab"), partial(max, 1), {1}]
         self.history_dates = self.history.ds
         self.train_component_cols = pd.crosstab([0, 1], ["weekly", "yearly"])
         self.start = self.history.ds.min()
@@ -71,6 +77,12 @@ def test_files_that_cannot_be_converted_are_reported_and_never_run(spark, tmp_pa
         ),
         "model_1_4.pickle": (pickle.dumps(Forecaster(seasonalities={})), "regressors"),
         "model_1_5.pickle": (pickle.dumps(Forecaster(scaling="minmax")), "scaling"),
+        "model_1_6.pickle": (pickle.dumps(Forecaster(growth="logistic")), "unsupported_growth"),
+        "model_1_7.pickle": (
+            pickle.dumps(Forecaster(seasonalities={"weekly": season(7, 14)})),
+            "too few",
+        ),
+        "model_01_8.pickle": (pickle.dumps(Forecaster()), "no store and item"),
         "model_latest.pickle": (pickle.dumps(Forecaster()), "no store and item"),
     }
     for name, (content, _) in files.items():
@@ -83,3 +95,11 @@ def test_files_that_cannot_be_converted_are_reported_and_never_run(spark, tmp_pa
     assert all(hint in problems[name] for name, (_, hint) in files.items())
     assert usable_models(imported).isEmpty()
     assert not (tmp_path / "was-run").exists()
+
+
+def test_every_given_file_is_accounted_for_and_most_hold_a_usable_model(spark, data_dir):
+    imported = serving.import_model_files(spark, data_dir)
+    file_ids = pq.read_table(f"{data_dir}/model_files.parquet")["file_id"].to_pylist()
+    assert sorted(row.model_id for row in imported.collect()) == sorted(file_ids)
+    n_sound = imported.where("problem IS NULL").count()
+    assert n_sound == usable_models(imported).count() > 0.75 * len(file_ids)

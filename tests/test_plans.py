@@ -28,6 +28,20 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def last_execution(spark) -> int:
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    store = spark._jsparkSession.sharedState().statusStore()
+    count = store.executionsCount()
+    return store.executionsList(count - 1, 1).head().executionId() if count else -1
+
+
+def plans_run_after(spark, execution: int) -> str:
+    """The plans of all writes and other actions since then, a stream's batches included."""
+    store = spark._jsparkSession.sharedState().statusStore()
+    found = map(store.execution, range(execution + 1, last_execution(spark) + 1))
+    return "\n".join(run.get().physicalPlanDescription() for run in found if run.isDefined())
+
+
 def largest_task_share(rows: DataFrame) -> float:
     tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
     return tasks.to_pandas().value_counts(normalize=True).max()
@@ -63,13 +77,20 @@ def one_hot_series(spark) -> DataFrame:
 def test_no_query_needs_a_growing_broadcast_a_cross_join_or_row_wise_python(
     spark, odd_dir, configure, name
 ):
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
-    plan = plan_of(all_queries()[name](spark, odd_dir))
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.ui.explainMode": "simple"})
+    before = last_execution(spark)
+    plan = plan_of(all_queries()[name](spark, odd_dir)) + plans_run_after(spark, before)
     assert not re.search("BroadcastNestedLoop|CartesianProduct|BatchEvalPython|Coalesce ", plan)
     bounded = re.findall(r"BroadcastHashJoin .*\[filter_row#\w+\], LeftSemi, BuildRight", plan)
     assert len(bounded) == plan.count("BroadcastExchange")
 
 
+def test_the_plans_of_a_querys_writes_are_seen_too(spark, odd_dir):
+    before = last_execution(spark)
+    assert "ArrowEvalPython" not in plan_of(modelling.fit_models(spark, odd_dir))
+    assert "ArrowEvalPython" in plans_run_after(spark, before)
+
+
 @pytest.mark.parametrize("query", [accuracy.horizon_accuracy, serving.replay_requests_as_of])
 def test_sales_that_nobody_asks_about_are_dropped_before_they_are_totalled(spark, odd_dir, query):
     plan = plan_of(query(spark, odd_dir))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import shutil
 from datetime import date
 from pathlib import Path
@@ -14,36 +13,42 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import decimal_text
 from shelfcast.operators.evaluation import evaluate
-from shelfcast.operators.history import add_totals, daily_totals
+from shelfcast.operators.history import daily_totals
 from shelfcast.operators.series import pack_history
 from shelfcast.plans.evaluation import evaluate_and_log, log_runs
 from shelfcast.plans.forecast_upkeep import backfill_actuals, merge_latest_forecasts
-from shelfcast.plans.history_upkeep import changes_since, history_table, merge_sales
 from shelfcast.plans.model_upkeep import load_models, publish_models, refit_changed
 from shelfcast.queries import archive_sql, experiments_sql, inputs, serving_sql
-from shelfcast.schemas import FORECASTS, MODELS, SALES
-from shelfcast.settings import ModelSettings
-from shelfcast.sources.forecast_store import (
-    MAX_MERGE_STEPS,
-    archive_runs,
-    read_forecasts,
-    replace_run,
-)
+from shelfcast.schemas import DAILY_TOTALS, FORECASTS, MODELS, SALES
+from shelfcast.settings import DAY_KEYS, ModelSettings
+from shelfcast.sources.forecast_store import archive_runs, read_forecasts, replace_run, run_by_run
+from shelfcast.sources.ledger import summed_by
 from shelfcast.sources.run_log import read_run_log
-from shelfcast.sources.tables import append_unseen, distinct_days, read_days, replace_table
-from shelfcast.sources.versioned import Batch
+from shelfcast.sources.tables import append_unseen, read_days, replace_table
+from shelfcast.sources.versioned import VersionedTable, by_period
 from tests.builders import day, forecast_row, frame, model, sale
 from tests.compare import assert_same_rows, run_sql
 
 JANUARY, FEBRUARY = day("2017-01-31"), day("2017-02-01")
 
 
+def add_totals(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    return summed_by(*DAY_KEYS)(stored.unionByName(arrived))
+
+
+def history_table(spark, path: str, n_partitions: int | None = None) -> VersionedTable:
+    return VersionedTable(spark, path, DAILY_TOTALS, by_period, n_partitions)
+
+
+def merge_sales(table: VersionedTable, sales: DataFrame) -> None:
+    table.merge(daily_totals(sales), add_totals)
+
+
 @pytest.fixture
 def history(spark, tmp_path):
     """Two days of one series, in a table with a partition per day."""
     table = history_table(spark, str(tmp_path), n_partitions=1461)
-    sales = frame(spark, [sale(JANUARY, 1, 1, 5), sale(FEBRUARY, 1, 1, 7)], SALES)
-    merge_sales(table, sales, Batch("a"))
+    merge_sales(table, frame(spark, [sale(JANUARY, 1, 1, 5), sale(FEBRUARY, 1, 1, 7)], SALES))
     return table
 
 
@@ -56,48 +61,26 @@ def totals(rows: DataFrame) -> dict:
     return {row.ds: row.y for row in rows.collect()}
 
 
-def newest_run_first(rows: DataFrame) -> list[DataFrame]:
-    runs = reversed(distinct_days(rows, "training_date"))
-    return [rows.where(F.col("training_date") == run) for run in runs]
-
-
 def partition_of(ds: date) -> str:
     return f"part={(ds - date(1970, 1, 1)).days}"
 
 
-def test_a_batch_counts_once_also_after_a_restart(spark, history, late_sale):
-    merge_sales(history, late_sale, Batch("b"))
+def test_an_earlier_version_stays_readable(spark, history, late_sale):
+    merge_sales(history, late_sale)
     reopened = history_table(spark, history.path)
-    merge_sales(reopened, late_sale, Batch("b"))
     assert totals(reopened.read()) == {JANUARY: 15, FEBRUARY: 7}
     assert totals(reopened.read(version=1)) == {JANUARY: 5, FEBRUARY: 7}
 
 
-def test_a_numbered_source_takes_one_entry_however_many_batches_it_sends(history, late_sale):
-    for number in (0, 1, 1, 2, 0):
-        merge_sales(history, late_sale, Batch("feed", number))
-    assert totals(history.read()) == {JANUARY: 35, FEBRUARY: 7}
-    last_commit = max(Path(history.path).glob("commits/*.json"))
-    assert json.loads(last_commit.read_text())["last_batch_of"] == {"a": 0, "feed": 2}
-
-
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, history, late_sale):
     before = set(history.read().inputFiles())
     on_a_smaller_cluster = history_table(spark, history.path, n_partitions=1)
-    merge_sales(on_a_smaller_cluster, late_sale, Batch("b"))
+    merge_sales(on_a_smaller_cluster, late_sale)
     (kept,) = before & set(history.read().inputFiles())
     (superseded,) = history.superseded_folders()
     assert partition_of(FEBRUARY) in kept and superseded.endswith(partition_of(JANUARY))
 
 
-def test_only_rewritten_partitions_are_compared_for_changes(history, late_sale):
-    merge_sales(history, late_sale, Batch("b"))
-    untouched, before, after = map(totals, history.read_changes(1))
-    assert (untouched, before, after) == ({FEBRUARY: 7}, {JANUARY: 5}, {JANUARY: 15})
-    report = changes_since(history, 1).orderBy("ds").select("y_before", "y", "action")
-    assert report.collect() == [(5, 15, "updated"), (7, 7, "kept")]
-
-
 def test_a_merge_cannot_displace_a_partition_that_it_did_not_read(history, late_sale):
     def moved_on_a_day(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return arrived.withColumn("ds", F.date_add("ds", 1))
@@ -112,17 +95,12 @@ def test_a_merge_that_fails_changes_nothing_and_can_be_repeated(history, late_sa
         return stored.withColumn("y", F.raise_error("lost").cast("bigint"))
 
     with pytest.raises(SparkRuntimeException, match="lost"):
-        history.merge(daily_totals(late_sale), fail_in_a_task, Batch("b"))
+        history.merge(daily_totals(late_sale), fail_in_a_task)
     assert totals(history.read()) == {JANUARY: 5, FEBRUARY: 7}
-    merge_sales(history, late_sale, Batch("b"))
+    merge_sales(history, late_sale)
     assert totals(history.read()) == {JANUARY: 15, FEBRUARY: 7}
 
 
-def test_changes_cannot_mix_a_merged_batch_with_a_new_one(history, late_sale):
-    with pytest.raises(ValueError, match="mix"):
-        history.merge(daily_totals(late_sale), add_totals, Batch("a"), Batch("b"))
-
-
 def test_a_merge_can_empty_a_partition(history, late_sale):
     history.merge(daily_totals(late_sale), lambda stored, arrived: stored.limit(0))
     assert totals(history.read()) == {FEBRUARY: 7}
@@ -130,22 +108,22 @@ def test_a_merge_can_empty_a_partition(history, late_sale):
 
 def test_a_merge_refuses_to_undo_another_writers_commit(spark, history, late_sale):
     def overtaken(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        merge_sales(history_table(spark, history.path), late_sale, Batch("other"))
+        merge_sales(history_table(spark, history.path), late_sale)
         return add_totals(stored, arrived)
 
     with pytest.raises(RuntimeError, match="another writer"):
-        history.merge(daily_totals(late_sale), overtaken, Batch("b"))
+        history.merge(daily_totals(late_sale), overtaken)
     assert totals(history.read()) == {JANUARY: 15, FEBRUARY: 7}
 
 
 def test_an_append_ignores_what_a_killed_one_had_staged(spark, tmp_path):
     rows = frame(spark, [sale(JANUARY, store, 1, 5) for store in range(5)], SALES)
-    append_unseen(rows, f"{tmp_path}/other", "store", "date", [JANUARY])
+    append_unseen(rows, f"{tmp_path}/other", "store", "date")
     staged = tmp_path / "table/_temporary/0/task_201801080000_0001_m_000000"
     shutil.copytree(tmp_path / f"other/date={JANUARY}", staged / f"date={JANUARY}")
 
     for _ in range(2):
-        append_unseen(rows, f"{tmp_path}/table", "store", "date", [JANUARY])
+        append_unseen(rows, f"{tmp_path}/table", "store", "date")
     stored = read_days(spark, f"{tmp_path}/table", SALES, "date", [JANUARY, FEBRUARY])
     assert_same_rows(stored, rows)
 
@@ -180,7 +158,7 @@ def test_saving_a_run_again_replaces_that_run_alone(spark, odd_dir, tmp_path, ke
 
 def test_runs_merge_to_the_same_table_in_any_order_and_twice(spark, odd_dir, tmp_path):
     forecasts = inputs.forecasts(spark, odd_dir)
-    for run in newest_run_first(forecasts):
+    for run in reversed(run_by_run(forecasts)):
         merge_latest_forecasts(run, str(tmp_path))
     stored = merge_latest_forecasts(forecasts, str(tmp_path))
     assert_same_rows(stored, run_sql(archive_sql.LATEST_FORECASTS, odd_dir))
@@ -188,7 +166,7 @@ def test_runs_merge_to_the_same_table_in_any_order_and_twice(spark, odd_dir, tmp
 
 def test_models_publish_to_the_same_registry_in_any_order_and_twice(spark, odd_dir, tmp_path):
     models, registry = inputs.saved_models(spark, odd_dir), str(tmp_path)
-    for run in newest_run_first(models):
+    for run in reversed(run_by_run(models)):
         publish_models(run, registry)
     report = publish_models(models, registry)
 
@@ -209,18 +187,30 @@ def test_models_publish_to_the_same_registry_in_any_order_and_twice(spark, odd_d
     }
 
 
-def test_a_backlog_of_daily_runs_is_merged_in_a_few_steps(spark, tmp_path):
-    runs = [day("2016-01-01", n) for n in range(365)]
-    rows = [forecast_row(run, 1, 1, JANUARY, None, float(n)) for n, run in enumerate(runs)]
-    merge_latest_forecasts(frame(spark, rows[100:101], FORECASTS), f"{tmp_path}/latest")
-    latest = merge_latest_forecasts(frame(spark, rows, FORECASTS), f"{tmp_path}/latest")
-    assert latest.select("training_date", "yhat", "n_runs").collect() == [(runs[-1], 364.0, 365)]
-    assert len(list(tmp_path.glob("latest/commits/*.json"))) == 1 + MAX_MERGE_STEPS
-
-    saved = [model(-n, 1, 1, training_date=run) for n, run in enumerate(runs)]
-    models = frame(spark, saved, MODELS)
-    assert publish_models(models, str(tmp_path)).collect() == [(1, 1, -364, runs[-1], 365, 0)]
-    assert len(list(tmp_path.glob("serving/commits/*.json"))) == MAX_MERGE_STEPS
+@pytest.mark.parametrize(
+    "n_runs, in_bulk, n_commits", [(4, False, 4), (10, False, 10), (365, True, 1)]
+)
+def test_runs_are_merged_one_by_one_unless_asked_otherwise(
+    spark, tmp_path, n_runs, in_bulk, n_commits
+):
+    runs = [day("2016-01-01", n) for n in range(n_runs)]
+    rows = [forecast_row(run, 1, 1, JANUARY, None, float(n)) for n, run in enumerate(runs, 1)]
+    latest = merge_latest_forecasts(frame(spark, rows, FORECASTS), f"{tmp_path}/latest", in_bulk)
+    assert latest["training_date", "yhat", "n_runs"].collect() == [(runs[-1], n_runs, n_runs)]
+    assert len(list(tmp_path.glob("latest/commits/*.json"))) == n_commits
+
+    saved = [model(-n, 1, 1, training_date=run) for n, run in enumerate(runs, 1)]
+    report = publish_models(frame(spark, saved, MODELS), str(tmp_path), in_bulk)
+    assert report.collect() == [(1, 1, -n_runs, runs[-1], n_runs, 0)]
+    assert len(list(tmp_path.glob("serving/commits/*.json"))) == n_commits
+
+
+def test_a_rerun_inserts_its_new_series_and_counts_once(spark, tmp_path):
+    first = [forecast_row(JANUARY, 1, 1, FEBRUARY, None, 5.0)]
+    rerun = [forecast_row(JANUARY, 1, item, FEBRUARY, None, 9.0) for item in (1, 2)]
+    for rows in (first, rerun):
+        latest = merge_latest_forecasts(frame(spark, rows, FORECASTS), str(tmp_path))
+    assert sorted(latest.select("item", "yhat", "n_runs").collect()) == [(1, 5, 1), (2, 9, 1)]
 
 
 def test_a_backfill_changes_only_totals_and_a_second_finds_nothing(spark, odd_dir, tmp_path):

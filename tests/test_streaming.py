@@ -13,8 +13,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from shelfcast.operators.history import complete_sales
+from shelfcast.plans.model_upkeep import load_models, publish_models, serving_table
 from shelfcast.queries import archive_sql, inputs, lake_sql, modelling, sales_sql, serving_sql
-from shelfcast.schemas import FORECASTS, REQUESTS, SALES
+from shelfcast.schemas import FORECASTS, MODELS, REQUESTS, SALES
 from shelfcast.settings import ModelSettings
 from shelfcast.sources.csv_files import read_sales, stream_records
 from shelfcast.sources.landing import land_uploads
@@ -28,7 +29,7 @@ from shelfcast.streaming.sales import (
     DailyHistoryJob,
     ForecastRefreshJob,
 )
-from tests.builders import arrow_table, day, forecast_row, frame, sale
+from tests.builders import arrow_table, day, forecast_row, frame, instant, model, sale
 from tests.compare import assert_same_rows, run_sql
 
 MONDAY = day("2018-01-01")
@@ -42,7 +43,9 @@ class Inbox:
         self.folder.mkdir()
 
     def send(self, rows: pa.Table) -> None:
-        pq.write_table(rows, self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
+        name = f"{len(list(self.folder.iterdir()))}.parquet"
+        pq.write_table(rows, self.folder / ".draft")
+        (self.folder / ".draft").rename(self.folder / name)
 
     def stream(self, schema=SALES):
         return stream_parquet(self.spark, str(self.folder), schema)
@@ -71,16 +74,19 @@ def stop_after(owner: object, method: str, job: StreamingJob, stream) -> None:
 
 
 def run_with_a_stop(inbox: Inbox, table_path: str, schema, new_job, first_table: str | None = None):
-    """Three shuffled batches. The second stops after ``first_table`` is merged, or at its end."""
+    """Three shuffled batches. The second stops after adding to ``first_table``, or at its end.
+
+    When it is repeated, the tables are compacted after it.
+    """
     table = pq.read_table(table_path)
     shuffled = np.random.default_rng(0).permutation(table.num_rows)
     for batch_no, rows in enumerate(np.array_split(shuffled, 3)):
         inbox.send(table.take(rows))
         job = new_job()
         if batch_no != 1:
-            job.catch_up(inbox.stream(schema))
+            job.catch_up(inbox.stream(schema), compact_every=2)
         elif first_table:
-            stop_after(getattr(job, first_table), "merge", job, inbox.stream(schema))
+            stop_after(getattr(job, first_table), "add", job, inbox.stream(schema))
         else:
             stop_after(job, "process", job, inbox.stream(schema))
     return new_job().catch_up(inbox.stream(schema))
@@ -119,18 +125,68 @@ def test_forecast_refresh(spark, odd_dir, inbox):
 
 
 @pytest.mark.parametrize(
-    "job_class, sql",
-    [(ScoringJob, serving_sql.SCORED_REQUESTS), (TrafficJob, serving_sql.REQUEST_TRAFFIC)],
-    ids=["answers", "traffic"],
+    "job_class, sql, first_table",
+    [
+        (ScoringJob, serving_sql.SCORED_REQUESTS, None),
+        (TrafficJob, serving_sql.REQUEST_TRAFFIC, None),
+        (TrafficJob, serving_sql.REQUEST_TRAFFIC, "traffic"),
+    ],
+    ids=["answers", "traffic", "traffic between its tables"],
 )
-def test_requests(spark, odd_dir, inbox, job_class, sql):
+def test_requests(spark, odd_dir, inbox, job_class, sql, first_table):
     def new_job():
         return job_class(spark, inbox.output, inputs.serving_models(spark, odd_dir))
 
-    result = run_with_a_stop(inbox, f"{odd_dir}/scoring_requests.parquet", REQUESTS, new_job)
+    log = f"{odd_dir}/scoring_requests.parquet"
+    result = run_with_a_stop(inbox, log, REQUESTS, new_job, first_table)
     assert_same_rows(result, run_sql(sql, odd_dir))
 
 
+def requests(*ids: int) -> pa.Table:
+    asked = {
+        "received_at": instant("2018-01-01 09:00"), "date": "2018-01-02", "store": 1, "item": 1
+    }
+    return arrow_table([asked | {"request_id": n} for n in ids], REQUESTS)
+
+
+def test_a_model_published_between_two_batches_answers_the_second(spark, inbox, tmp_path):
+    registry = f"{tmp_path}/registry"
+    job = ScoringJob(spark, inbox.output, serving_table(spark, registry).read)
+    with job.follow(inbox.stream(REQUESTS), "100 milliseconds") as query:
+        for model_id, ids in ((7, [1]), (8, [1, 2])):
+            publish_models(frame(spark, [model(model_id, 1, 1)], MODELS), registry)
+            inbox.send(requests(*ids))
+            query.processAllAvailable()
+            query.processAllAvailable()
+    assert sorted(job.result().select("request_id", "model_id").collect()) == [(1, 7), (2, 8)]
+
+
+def test_a_batch_of_traffic_counts_only_its_new_requests(spark, inbox):
+    job = TrafficJob(spark, inbox.output, frame(spark, [], MODELS))
+    for ids in (range(100), (5, 200, 200)):
+        inbox.send(requests(*ids))
+        job.catch_up(inbox.stream(REQUESTS))
+    assert sorted(job.traffic.entries()["batch", "n_requests"].collect()) == [(0, 100), (1, 1)]
+
+
+@pytest.mark.parametrize(
+    "job_class, schema, lookup",
+    [
+        (AccuracyJob, MODELS, lambda item: model(item, 1, item)),
+        (BreachAlertJob, FORECASTS, lambda item: forecast_row(MONDAY, 1, item, MONDAY, None, 9.0)),
+    ],
+    ids=["accuracy", "alerts"],
+)
+def test_a_job_that_dropped_sales_refuses_other_lookups(spark, inbox, job_class, schema, lookup):
+    def job_on(*items: int) -> StreamingJob:
+        return job_class(spark, inbox.output, frame(spark, map(lookup, items), schema))
+
+    inbox.sell(job_on(1, 2), sale(MONDAY, 1, 3, 4))
+    with pytest.raises(ValueError, match="other lookups"):
+        inbox.sell(job_on(1, 2, 3), sale(MONDAY, 1, 3, 1), sale(MONDAY, 1, 1, 1))
+    assert job_on(2, 1).catch_up(inbox.stream()).select("item").collect() == [(1,)]
+
+
 def test_file_ingestion(spark, odd_dir, tmp_path):
     uploads, watched = read_table(spark, odd_dir, "csv_uploads"), f"{tmp_path}/train"
     for batch_no in range(3):
@@ -161,7 +217,10 @@ def test_a_refresh_replaces_the_forecast_of_touched_series_only(spark, inbox):
     job = ForecastRefreshJob(spark, inbox.output, ModelSettings(interval_width=0.5))
     inbox.sell(job, sale(days[2], 1, 7, 5))
 
-    assert job.models.read().where("interval_width = 0.5").select("item").collect() == [(7,)]
+    served = load_models(spark, job.models.path)
+    assert served.where("interval_width = 0.5").select("item").collect() == [(7,)]
+    tables = (job.history, job.models, job.forecasts)
+    assert [table.entries().where("batch = 1").count() for table in tables] == [1, 1, 90]
     spans = job.forecasts.read().groupBy("item").agg(F.min("ds"), F.count("*")).collect()
     assert sorted(spans) == [(item, day("2018-01-03", item == 7), 90) for item in range(40)]
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
+import sys
 from pathlib import Path
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 from urllib.request import Request
 
 import pytest
+from pyspark import TaskContext, cloudpickle
 from pyspark.errors import PythonException
 
 from shelfcast.operators.evaluation import evaluate, evaluation_runs
@@ -17,7 +19,11 @@ from shelfcast.sources.tracker import FolderTracker, RestTracker, export_runs, o
 from tests.builders import day
 from tests.compare import run_sql
 
+# The stand-in server travels to tasks, which can't import the tests.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RUN = {
+    "run_key": "made-up-key",
     "training_date": day("2018-01-08"),
     "run_name": "store=4_item17",
     "metrics": [{"name": "mae", "value": 1.5}],
@@ -62,8 +68,35 @@ class MadeUpServer:
         raise HTTPError(endpoint, 404, "ENDPOINT_NOT_FOUND", None, None)
 
 
+class ServerInAFile(MadeUpServer):
+    """Keeps its state in a file, so that tasks can share it one at a time.
+
+    Each task's first attempt loses the reply to its second new run. Store 2 can be refused.
+    """
+
+    def __init__(self, state: Path, refuses: bool = False) -> None:
+        super().__init__()
+        self.state, self.refuses, self.n_created = state, refuses, 0
+
+    def handle(self, endpoint: str, body: dict) -> dict:
+        if self.refuses and body.get("run_name", "").startswith("store=2"):
+            raise ConnectionError("refused on purpose")
+        if self.state.exists():
+            self.experiments, self.runs = json.loads(self.state.read_text())
+        reply = super().handle(endpoint, body)
+        self.state.write_text(json.dumps([self.experiments, self.runs]))
+        self.n_created += endpoint == "runs/create"
+        if self.n_created == 2 and TaskContext.get().attemptNumber() == 0:
+            raise TimeoutError
+        return reply
+
+
 def documents(folder: Path) -> list[dict]:
-    return [json.loads(path.read_text()) for path in folder.glob("*/runs/*/*.json")]
+    return [
+        json.loads(line) | dict([path.parent.name.split("=")])
+        for path in folder.glob("*/runs/*/*.json")
+        for line in path.read_text().splitlines()
+    ]
 
 
 def test_an_experiment_is_created_once_and_then_reused():
@@ -107,16 +140,29 @@ def test_the_tracker_receives_what_the_run_log_holds(spark, any_dir, tmp_path, c
 
 
 def test_an_export_that_broke_off_is_completed_and_then_sends_nothing(spark, odd_dir, tmp_path):
-    class RefusesStoreTwo(FolderTracker):
-        def log_run(self, experiment: str, run: dict) -> str:
-            if run["run_name"].startswith("store=2"):
-                raise ConnectionError("refused on purpose")
-            return super().log_run(experiment, run)
-
     runs = evaluation_runs(evaluate(inputs.forecasts(spark, odd_dir)))
-    drop, deliveries = tmp_path / "drop", f"{tmp_path}/deliveries"
+    state = tmp_path / "server.json"
+
+    def export(refuses: bool):
+        tracker = RestTracker("http://tracker.invalid", {}, ServerInAFile(state, refuses), 1)
+        return export_runs(runs, tracker, "trial", f"{tmp_path}/deliveries").collect()
+
     with pytest.raises(PythonException, match="refused on purpose"):
-        export_runs(runs, RefusesStoreTwo(drop.as_uri()), "trial", deliveries)
-    for tracker_class in (FolderTracker, RefusesStoreTwo):
-        delivered = export_runs(runs, tracker_class(drop.as_uri()), "trial", deliveries)
-        assert delivered.count() == len(documents(drop)) == runs.count()
+        export(refuses=True)
+    delivered = export(refuses=False)
+    _, held = json.loads(state.read_text())
+    assert len(held) == runs.count() and {run["status"] for run in held} == {"FINISHED"}
+    assert sorted(row.tracker_run_id for row in delivered) == sorted(r["run_id"] for r in held)
+
+    state.write_text(json.dumps([["trial"], []]))
+    assert len(export(refuses=True)) == len(held) and not json.loads(state.read_text())[1]
+
+
+def test_a_drop_folder_takes_each_run_once_even_if_the_deliveries_are_lost(
+    spark, odd_dir, tmp_path
+):
+    runs = evaluation_runs(evaluate(inputs.forecasts(spark, odd_dir)))
+    tracker = FolderTracker(spark, f"{tmp_path}/drop")
+    for attempt, offered in enumerate((runs.where("run_name LIKE 'store=1%'"), runs)):
+        delivered = export_runs(offered, tracker, "trial", f"{tmp_path}/deliveries-{attempt}")
+        assert delivered.count() == len(documents(tmp_path / "drop")) == offered.count()

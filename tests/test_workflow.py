@@ -8,14 +8,16 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.operators.forecasting import forecast_from_models
 from shelfcast.operators.models import current_models
 from shelfcast.operators.series import pack_sales
 from shelfcast.plans.submission import write_submission
 from shelfcast.plans.training import train_and_forecast
-from shelfcast.plans.workflow import Workflow
+from shelfcast.plans.workflow import DatasetsMissing, Workflow
 from shelfcast.queries import inputs
+from shelfcast.queries.lake import land_train_evaluate, rerun_workflow_on_new_uploads
 from shelfcast.settings import ModelSettings
 from shelfcast.solvers import seasonal
 from shelfcast.sources.forecast_store import read_forecasts, read_models
@@ -81,6 +83,27 @@ def test_a_stopped_run_resumes_to_the_outputs_of_an_unbroken_one(spark, workflow
     assert modification_times(lake) == finished
 
 
+def test_a_run_that_waits_for_a_dataset_goes_on_once_it_has_landed(workflow_on, tmp_path):
+    whole = replace(workflow_on(tmp_path), wait_for_datasets=True)
+    with pytest.raises(DatasetsMissing, match="of test"):
+        replace(whole, source=whole.source.where("dataset <> 'test'")).start()
+    assert not Path(whole.run_folder, "forecasts").exists()
+    replace(whole, source=whole.source.where("dataset = 'test'")).start()
+    assert [whole.finished_in(stage) for stage in STAGES] == [2, 2, 2]
+
+
+def test_each_days_run_reaches_the_tracker_once_as_if_run_alone(spark, data_dir, tmp_path):
+    held = rerun_workflow_on_new_uploads(spark, data_dir)
+    assert held.select("n_runs").distinct().collect() == [(1,)]
+    uploads = read_table(spark, data_dir, "csv_uploads")
+    early = uploads.where(F.col("uploaded_at") < inputs.FIRST_OFFER_END)
+    early.write.parquet(f"{tmp_path}/csv_uploads.parquet")
+    for run_date, folder in ((inputs.RUN_DATE, str(tmp_path)), (inputs.NEXT_RUN_DATE, data_dir)):
+        alone = land_train_evaluate(spark, folder).drop("training_date", "n_forecast_rows")
+        own = held.where(F.col("training_date") == run_date)
+        assert_same_rows(own.select([own[name].cast(kind) for name, kind in alone.dtypes]), alone)
+
+
 def test_training_replaces_its_output_and_offers_both_views(spark, odd_dir, tmp_path):
     sales_path, output = f"{inputs.landing(spark, odd_dir)}/train", str(tmp_path)
     train_and_forecast(spark, sales_path, output, inputs.RUN_DATE)
