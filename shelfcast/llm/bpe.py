@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from shelfcast.llm.arrays import factorize, from_lists, offsets_of, to_lists
+from shelfcast.llm.arrays import factorize, from_lists, list_lengths, offsets_of, to_lists
 from shelfcast.llm.merging import MergeTable
 from shelfcast.llm.text import SPACE, row_slices, to_binary, utf8_bytes, whole_text
 from shelfcast.schemas import INT, STRING, struct_of
@@ -33,6 +33,9 @@ IDS = T.ArrayType(INT)
 # How a byte-level vocabulary splits text into words, unless its file gives another pattern.
 _BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+_UNSUPPORTED_IN_MODEL = ("dropout", "continuing_subword_prefix", "ignore_merges")
+_UNSUPPORTED_IN_TOKEN = ("single_word", "lstrip", "rstrip", "normalized")
+
 # Larger slices repeat more of their chunks.
 _SLICE_BYTES = 2**22
 # Valid text never holds half a surrogate pair, and no normalizer touches it.
@@ -92,7 +95,7 @@ class Vocabulary:
 
         A file without a decoder gives its tokens as they are spelled there, joined by spaces.
         """
-        offsets = offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())
+        offsets = offsets_of(list_lengths(ids))
         values = pc.list_flatten(ids).fill_null(-1).to_numpy()
         values = np.where((values < 0) | (values > self.size), self.size, values)
         data, ends = utf8_bytes(self._spellings.take(values))
@@ -248,9 +251,9 @@ def _word_pattern(steps: list[dict]) -> str:
 
 
 def _check_supported(config: dict) -> None:
-    model, options = config["model"], ("single_word", "lstrip", "rstrip", "normalized")
-    asked = [key for key in ("dropout", "continuing_subword_prefix", "ignore_merges") if model.get(key)]
-    asked += [key for key in options if any(token[key] for token in config["added_tokens"])]
+    model, added = config["model"], config["added_tokens"]
+    asked = [key for key in _UNSUPPORTED_IN_MODEL if model.get(key)]
+    asked += [key for key in _UNSUPPORTED_IN_TOKEN if any(token[key] for token in added)]
     if model["type"] != "BPE":
         asked.append(f"{model['type']} model")
     if config["decoder"] and config["decoder"]["type"] != "ByteLevel":

@@ -166,7 +166,8 @@ class ChatFormat:
         ids, offsets = from_lists(sequences["ids"])
         is_mark = ids >= self._vocabulary.size
         role_at, text_at, end_at = np.flatnonzero(is_mark).reshape(-1, len(self._marks)).T
-        roles, texts = self._decode(ids, role_at + 1, text_at), self._decode(ids, text_at + 1, end_at)
+        roles = self._decode(ids, role_at + 1, text_at)
+        texts = self._decode(ids, text_at + 1, end_at)
         turns = to_structs(role=self._unescaped(roles), text=self._unescaped(texts))
         role_mark, text_mark, end_mark = self._marks
         formatted = pc.binary_join_element_wise(role_mark, roles, text_mark, texts, end_mark, "")
@@ -213,8 +214,8 @@ def transcript_digests(transcripts: DataFrame) -> DataFrame:
             yield totals | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
 
     n_chars = F.length("formatted").alias("n_chars")
-    rows = transcripts.select(*_PLACE.names, "turns", "loss_text", n_chars)
-    return map_rows(rows.repartition("conv_id").sortWithinPartitions(*_PLACE.names), digest, DIGESTS)
+    rows = transcripts.select(*_PLACE.names, "turns", "loss_text", n_chars).repartition("conv_id")
+    return map_rows(rows.sortWithinPartitions(*_PLACE.names), digest, DIGESTS)
 
 
 def _map_parts(

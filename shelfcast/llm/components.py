@@ -46,5 +46,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _is_stars(edges: DataFrame) -> bool:
     """Whether each node that has a smaller neighbour has no other edge."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
-    return nodes.where((F.col("is_high") == 1) & (F.col("degree") > 1)).count() == 0
+    nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("n"))
+    return nodes.where((F.col("is_high") == 1) & (F.col("n") > 1)).count() == 0

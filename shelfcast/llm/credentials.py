@@ -179,14 +179,15 @@ def _scan(
             for match in re.finditer(detector.pattern, text, re.ASCII)
             if detector.accepts(match[1])
         )
-        if found := list(_link(parts, [match.end() for match in _SCOPE_BREAK.finditer(text)], reach)):
+        breaks = [match.end() for match in _SCOPE_BREAK.finditer(text)]
+        if found := list(_link(parts, breaks, reach)):
             yield row, text, found
 
 
 def _link(parts: Sequence[_Part], breaks: Sequence[int], reach: int) -> Iterator[tuple]:
     """Join each part, widened by ``reach``, with the complementary parts of its scope."""
     strong = _Intervals([part for part in parts if part.detector.is_strong])
-    parts = [part for part in parts if part.detector.is_strong or not strong.has(part.start, part.end)]
+    parts = [p for p in parts if p.detector.is_strong or not strong.has(p.start, p.end)]
     scopes = [bisect_right(breaks, part.start) for part in parts]
     groups = defaultdict(list)
     for part, scope in zip(parts, scopes):

@@ -83,8 +83,8 @@ def drop_contaminated(
     """
     key = "_" * max(map(len, docs.columns)) + "digest"
     keyed = docs.withColumn(key, F.md5(whole_text("text")))
-    found = find_contamination(keyed.select(F.col(key).alias("doc_id"), "text"), benchmark, settings)
-    leaked = found.select(F.col("doc_id").alias(key)).distinct()
+    texts = keyed.select(F.col(key).alias("doc_id"), "text")
+    leaked = find_contamination(texts, benchmark, settings).select("doc_id").distinct().toDF(key)
     suspect, clean = sift(keyed, leaked, key)
     cleared = suspect.join(leaked, key, "left_anti")
     return clean.drop(key).union(cleared.drop(key))
@@ -205,7 +205,8 @@ class _Block:
             shifts = ends - self._ends[pieces]
             passed = self._groups_match(classes, shifts, self._group[pieces])
             rows = np.searchsorted(bounds, ends[passed]) - 1
-            for row, item, start, end in self._windows(rows, self._item[pieces[passed]], shifts[passed]):
+            items = self._item[pieces[passed]]
+            for row, item, start, end in self._windows(rows, items, shifts[passed]):
                 best = least[row].get(item, self._budgets[item] + 1)
                 pattern = self._text[self._offsets[item] : self._offsets[item + 1]]
                 window = text[max(start, bounds[row]) : min(end, bounds[row + 1])]
@@ -224,7 +225,9 @@ class _Block:
                 pieces = self._by_entry[ranges(firsts[some], counts[some])]
                 yield np.repeat(ends[some], counts[some]), pieces
 
-    def _groups_match(self, classes: np.ndarray, shifts: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    def _groups_match(
+        self, classes: np.ndarray, shifts: np.ndarray, groups: np.ndarray
+    ) -> np.ndarray:
         """Myers' algorithm for all hits in step, each in its own machine word."""
         budgets, lengths = self._group_budgets[groups], self._group_lengths[groups]
         starts, rows = shifts + self._group_starts[groups] - budgets, groups * _CHARACTER_CLASSES

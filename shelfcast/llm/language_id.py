@@ -65,7 +65,7 @@ class _Vectors:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """``weights`` has a column per language and a row for each of ``buckets``; the rest are zero."""
+    """``weights`` has a column per language and a row for each of ``buckets``; others are zero."""
 
     languages: tuple[str, ...]
     idf: np.ndarray
@@ -226,7 +226,7 @@ def _fit(sample: pa.Table, idf: np.ndarray, settings: LanguageSettings) -> Langu
 def _follow_the_leader(
     vectors: _Vectors, labels: np.ndarray, n_languages: int, settings: LanguageSettings
 ) -> np.ndarray:
-    """FTRL-Proximal. A weight follows from two sums, and is zero while ``pull`` is within ``l1``."""
+    """FTRL-Proximal. A weight follows from two sums, and is 0 while ``pull`` is within ``l1``."""
     pull = np.zeros((_N_BUCKETS, n_languages), np.float32)
     squares = np.zeros_like(pull)
 
@@ -243,7 +243,8 @@ def _follow_the_leader(
             error[label] -= 1
             gradient = np.outer(values, error)
             squares[buckets] = after = before + gradient**2
-            pull[buckets] += gradient - (np.sqrt(after) - np.sqrt(before)) / settings.alpha * weights
+            stiffening = (np.sqrt(after) - np.sqrt(before)) / settings.alpha
+            pull[buckets] += gradient - stiffening * weights
     return weights_at(slice(None))
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -52,8 +51,9 @@ class MinHash:
     def min_agreement(self) -> int:
         """In how many places two signatures must agree for their sets to be worth comparing."""
         n, p = self.n_hashes, self.percent / 100
-        logs = (math.log(math.comb(n, k)) + k * math.log(p) + (n - k) * math.log1p(-p) for k in range(n))
-        return sum(tail <= self.miss_chance for tail in accumulate(map(math.exp, logs)))
+        ways = np.array([math.log(math.comb(n, k)) for k in range(n)])
+        chances = np.exp(ways + np.arange(n) * math.log(p / (1 - p)) + n * math.log1p(-p))
+        return int((chances.cumsum() <= self.miss_chance).sum())
 
     def sketch(self, text: Column | str) -> Column:
         """The ``SKETCH`` of each whole text. Equal sets have equal 128-bit fingerprints."""
@@ -77,8 +77,8 @@ class MinHash:
 
     def buckets(self, signature: str) -> Column:
         """An array with the key of each band."""
-        rows = self.rows_per_band
-        keys = (f"xxhash64({b}, slice({signature}, {b * rows + 1}, {rows}))" for b in range(self.n_bands))
+        rows, bands = self.rows_per_band, range(self.n_bands)
+        keys = (f"xxhash64({b}, slice({signature}, {b * rows + 1}, {rows}))" for b in bands)
         return F.expr(f"array({', '.join(keys)})")
 
     def are_alike(self, n_shared, n_left, n_right):

@@ -132,7 +132,11 @@ def about(parcels: DataFrame, *topics: str) -> DataFrame:
     return parcels.where(F.col("topic").isin(*topics))
 
 
-def deliver(work: Callable[[Inbox], Iterable[pa.RecordBatch]], *parcels: DataFrame, schema: T.StructType = PARCELS) -> DataFrame:
+def deliver(
+    work: Callable[[Inbox], Iterable[pa.RecordBatch]],
+    *parcels: DataFrame,
+    schema: T.StructType = PARCELS,
+) -> DataFrame:
     """Shuffle parcels to their shards, and return all that ``work`` makes of each inbox."""
     arrow_schema, everything = to_arrow_schema(schema), parcels[0]
     for more in parcels[1:]:

@@ -11,14 +11,14 @@ much repeated vector makes a shard larger. Each block of queries visits each sha
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfcast.functions.columns import all_finite, largest_magnitude
 from shelfcast.llm.arrays import from_lists, offsets_of, to_lists
@@ -41,6 +41,10 @@ class IndexSettings:
     shard_numbers: int = 2**21
     block_queries: int = 512
 
+    def __post_init__(self) -> None:
+        if not 0 < self.n_pivots < 2**15 or self.prefix < 1:
+            raise ValueError(f"impossible settings: {self}")
+
 
 @dataclass(frozen=True)
 class PermutationIndex:
@@ -58,7 +62,7 @@ class PermutationIndex:
         finds its own id. ``share`` of each shard is reranked, all that tie with them too, and
         enough to fill ``k``; with 1 the search is exact. Equal scores rank by smaller id.
         """
-        found = self._visit(queries, k, lambda shard, query: shard.search(query, k, share))
+        found = self._visit(usable_vectors(queries), k, share)
         return found.select("query_id", "rank", "vec_id", "score")
 
     def neighbour_depths(self, queries: DataFrame, k: int, max_queries: int = 256) -> np.ndarray:
@@ -68,35 +72,32 @@ class PermutationIndex:
         so ``(depths < share).mean()`` is its recall.
         """
         sample = usable_vectors(queries).orderBy(F.xxhash64("vec_id", F.lit(1))).limit(max_queries)
-        found = self._visit(sample, k, lambda shard, query: shard.search(query, k, share=1))
-        return found.select("depth").toArrow()["depth"].to_numpy()
+        return self._visit(sample, k, share=1).select("depth").toArrow()["depth"].to_numpy()
 
     def share_for_recall(self, queries: DataFrame, k: int, recall: float = 0.96) -> float:
         """The least share with which a sample of the queries reaches this recall."""
         depths = self.neighbour_depths(queries, k)
         return math.nextafter(np.quantile(depths, recall, method="higher"), 1) if len(depths) else 1
 
-    def _visit(self, queries: DataFrame, k: int, probe: Callable[[_Shard, _Query], dict]) -> DataFrame:
-        queries = _with_order(usable_vectors(queries), self.pivots, self.settings.prefix)
-        n_blocks, (n_pivots, dimensions) = queries.count() // self.settings.block_queries + 1, self.pivots.shape
+    def _visit(self, queries: DataFrame, k: int, share: float) -> DataFrame:
+        n_pivots, dimensions = self.pivots.shape
+        n_blocks = queries.count() // self.settings.block_queries + 1
+        counts = {"shard": self.n_shards, "block": n_blocks}
 
-        def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-            lot = F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int")
-            every = F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))
-            return rows.select("*", lot.alias(own), every.alias(other))
+        def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
+            lot = F.pmod(F.xxhash64("vec_id"), F.lit(counts[own])).cast("int")
+            every = F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1)))
+            return rows.select("*", lot.alias(own), every.alias(other)).groupBy(*counts)
 
         def meet(vectors: pa.Table, block: pa.Table) -> pa.Table:
-            found = {name: [np.empty(0, np.int64)] for name in _FOUND.names}
-            if len(vectors) and len(block):
-                shard = _Shard(*_unpack(vectors, dimensions), n_pivots)
-                for query in map(_Query, *_unpack(block, dimensions)):
-                    for name, values in probe(shard, query).items():
-                        found[name].append(values)
-            columns = {name: np.concatenate(parts) for name, parts in found.items()}
-            return pa.table(columns | {name: columns[name].astype(float) for name in ("score", "depth")})
-
-        shards = dealt(self.rows, "shard", self.n_shards, "block", n_blocks).groupBy("shard", "block")
-        blocks = dealt(queries, "block", n_blocks, "shard", self.n_shards).groupBy("shard", "block")
+            if not len(vectors) or not len(block):
+                return to_arrow_schema(_FOUND).empty_table()
+            shard = _Shard(*_unpack(vectors, dimensions), n_pivots)
+            found = [shard.search(q, k, share) for q in map(_Query, *_unpack(block, dimensions))]
+            return pa.table({n: np.concatenate([own[n] for own in found]) for n in _FOUND.names})
+
+        shards = dealt(self.rows, "shard", "block")
+        blocks = dealt(_with_order(queries, self.pivots, self.settings.prefix), "block", "shard")
         nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         found = shards.cogroup(blocks).applyInArrow(meet, _FOUND)
         return found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
@@ -154,7 +155,8 @@ def _with_order(rows: DataFrame, pivots: np.ndarray, prefix: int) -> DataFrame:
         offsets = np.arange(len(embeddings) + 1) * length
         return to_lists(np.vstack(orders).ravel().astype(np.int16), offsets)
 
-    return rows.withColumn("order", F.arrow_udf(nearest_pivots, T.ArrayType(T.ShortType()))("embedding"))
+    order = F.arrow_udf(nearest_pivots, T.ArrayType(T.ShortType()))
+    return rows.withColumn("order", order("embedding"))
 
 
 def _unpack(rows: pa.Table, dimensions: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -172,7 +174,9 @@ class _Query:
 class _Shard:
     """Some vectors and their inverted files: per pivot, who lists it and how far from the end."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, orders: np.ndarray, n_pivots: int) -> None:
+    def __init__(
+        self, ids: np.ndarray, vectors: np.ndarray, orders: np.ndarray, n_pivots: int
+    ) -> None:
         self._ids, self._vectors, self._length = ids, vectors, orders.shape[1]
         rows, ranks = np.divmod(np.argsort(orders.ravel(), kind="stable"), self._length)
         cuts = offsets_of(np.bincount(orders.ravel(), minlength=n_pivots))[1:-1]

@@ -23,8 +23,8 @@ from shelfcast.llm.text import (
 )
 from shelfcast.schemas import DOUBLE, DOUBLES
 
-_KINDS = ("letter", "capital", "digit", "space", "stop", "exclamation", "pause", "symbol", "control")
 _PUNCTUATION = {"stop": ".?。？", "exclamation": "!！", "pause": ",;:'\"()-，、"}
+_KINDS = ("letter", "capital", "digit", "space", *_PUNCTUATION, "symbol", "control")
 
 FEATURES = (
     *(f"{kind}_share" for kind in _KINDS),

@@ -91,7 +91,7 @@ def _choose(labelled: DataFrame, bound: SampleBound) -> pa.Table:
     )
     fits = np.cumsum(drawn["n_rows"].to_numpy()) <= bound.max_rows
     drawn = drawn.filter(fits & (np.cumsum(drawn["n_bytes"].to_numpy()) <= bound.max_bytes))
-    _, label, n_drawn = np.unique(drawn["label"].to_numpy(), return_inverse=True, return_counts=True)
-    weights = drawn["class_size"].to_numpy() / n_drawn[label]
+    _, label = np.unique(drawn["label"].to_numpy(), return_inverse=True)
+    weights = drawn["class_size"].to_numpy() / np.bincount(label)[label]
     weights *= len(weights) / max(weights.sum(), 1)
     return drawn.select(["doc_id", "label"]).append_column("weight", pa.array(weights))

@@ -46,7 +46,8 @@ class Restaurant:
         for alike in np.split(dishes, run_starts(customers[dishes]))[1:]:
             while len(log_stirling) < customers[alike[0]]:
                 log_stirling = self._add_customer(log_stirling)
-            log_odds = log_stirling[:, None] + np.outer(np.arange(len(log_stirling)), log_rates[alike])
+            n_more = np.arange(len(log_stirling))
+            log_odds = log_stirling[:, None] + np.outer(n_more, log_rates[alike])
             running = np.exp(log_odds - log_odds.max(axis=0)).cumsum(axis=0)
             tables[alike] += (running < random.random(len(alike)) * running[-1]).sum(axis=0)
         return tables

@@ -33,7 +33,8 @@ from shelfcast.llm.sampling import SampleBound, sample_features
 from shelfcast.llm.text import SPACE, CharacterMap, hash_spans, map_texts, surrounded
 from shelfcast.schemas import DOUBLE, INT, struct_of
 
-VERDICT = struct_of(score=DOUBLE, offending=T.ArrayType(struct_of(start=INT, end=INT, score=DOUBLE)))
+SENTENCE = struct_of(start=INT, end=INT, score=DOUBLE)
+VERDICT = struct_of(score=DOUBLE, offending=T.ArrayType(SENTENCE))
 
 _FEATURE_BITS = 22
 _STEM_LENGTHS = (4, 6)
@@ -140,7 +141,7 @@ def _split_sentences(texts: pa.Array) -> _Bags:
     data = mapped.astype(np.uint8)
     starts, ends = true_spans(data > SPACE)
     lengths = ends - starts
-    stems = [~hash_spans(data, starts, np.minimum(lengths, n)) * np.uint64(n) for n in _STEM_LENGTHS]
+    stems = [~hash_spans(data, starts, np.minimum(lengths, n)) * n for n in _STEM_LENGTHS]
     hashes = np.column_stack([hash_spans(data, starts, lengths), *stems])
     features = (hashes.ravel() >> np.uint64(64 - _FEATURE_BITS)).astype(np.int32)
 
@@ -149,7 +150,8 @@ def _split_sentences(texts: pa.Array) -> _Bags:
     first, last = starts[word_offsets[:-1]], ends[word_offsets[1:] - 1]
     offsets = np.searchsorted(first, bounds)
     origin = np.repeat(bounds[:-1], np.diff(offsets))
-    return _Bags(first - origin, last - origin, features, word_offsets * _FEATURES_PER_WORD, offsets)
+    feature_offsets = word_offsets * _FEATURES_PER_WORD
+    return _Bags(first - origin, last - origin, features, feature_offsets, offsets)
 
 
 def _find_cues(
@@ -167,7 +169,9 @@ def _hazard(logits: np.ndarray, leak: float, offsets: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, leak) + row_totals(np.logaddexp(0, logits), offsets)
 
 
-def _choose_cues(features: np.ndarray, offsets: np.ndarray, toxic: np.ndarray, n: int) -> np.ndarray:
+def _choose_cues(
+    features: np.ndarray, offsets: np.ndarray, toxic: np.ndarray, n: int
+) -> np.ndarray:
     """The features whose documents are toxic more often than others, by the likelihood ratio."""
     counts = np.zeros((2, 2**_FEATURE_BITS), np.int32)
     for start, end, label in zip(offsets[:-1], offsets[1:], toxic.astype(int)):
