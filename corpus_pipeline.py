@@ -34,7 +34,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the folder's benchmark, even with a tenth of it edited."""
+    """Drop documents that hold an item of the folder's benchmark, even with a tenth edited."""
     return drop_contaminated(docs, read_text_table(spark, sf_dir, "benchmark"))
 
 
