@@ -74,5 +74,6 @@ class Restaurant:
             low, high = np.where(is_over, low, np.log(odds)), np.where(is_over, np.log(odds), high)
         mean = -rates / d * np.expm1(-d * np.log1p(odds))
         variance_of_sum = at_others * (1 + (1 - d) * odds) + (1 - d) * odds / rest
-        trials = np.ceil(np.minimum((mean / at_others) ** 2 * variance_of_sum, customers - 1))
-        return 1 + random.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1))
+        trials = np.round((mean / at_others) ** 2 * variance_of_sum).clip(1, 2**53)
+        others = random.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1))
+        return np.minimum(1 + others, customers)
