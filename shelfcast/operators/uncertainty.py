@@ -1,7 +1,7 @@
-"""Intervals from sampled futures, where the normal approximation of ``prediction`` is not enough.
+"""Intervals from a model's possible futures, where the normal shape of ``prediction`` won't do.
 
-Spark works out the predictions. Only the distances around them are sampled, per model and inside
-tasks, with a seed taken from the series, so repeated runs and repeated tasks agree.
+Spark works out the predictions. Only the distances around them are found in Python, per model and
+inside tasks. Sampling takes its seed from the series, so repeated runs and repeated tasks agree.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ _BETWEEN_P10_AND_P90 = 0.8
 
 
 def sampled_intervals(models: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """Prediction and sampled bounds, at each model's own interval width, for each horizon day."""
+    """Prediction and bounds, at each model's own interval width, for each horizon day."""
     half_widths = _sample(Uncertainty.daily_half_widths, F.col("interval_width"), DOUBLES)
     margin = F.col("y_scale") * F.element_at("half_widths", F.col("lead_days"))
     return (

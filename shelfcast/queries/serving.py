@@ -78,7 +78,7 @@ def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each current model's horizon, with bounds from sampled futures."""
+    """Each current model's horizon, with the bounds that its possible futures imply."""
     return uncertainty.sampled_intervals(inputs.serving_models(spark, data_dir))
 
 
