@@ -77,7 +77,9 @@ class _Tokenizer:
     n_shards: int
     shard_bytes: int
 
-    def scan(self, docs: DataFrame, work: Callable[[_Chunk], Iterator[pa.RecordBatch]]) -> DataFrame:
+    def scan(
+        self, docs: DataFrame, work: Callable[[_Chunk], Iterator[pa.RecordBatch]]
+    ) -> DataFrame:
         """The parcels that ``work`` makes of each chunk of whole documents."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,8 +87,9 @@ class _Tokenizer:
             for batch in batches:
                 for rows in row_slices(batch["text"], self.shard_bytes):
                     number += 1
-                    tokens, n_tokens = _tokenize(batch["text"][rows], ranks)
-                    yield from work(_Chunk(number, batch["doc_id"][rows], tokens, n_tokens, self.n_shards))
+                    doc_ids, texts = batch[rows].columns
+                    tokens, n_tokens = _tokenize(texts, ranks)
+                    yield from work(_Chunk(number, doc_ids, tokens, n_tokens, self.n_shards))
 
         texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
         return texts.mapInArrow(run, PARCELS)
@@ -147,7 +150,9 @@ class LanguageModel:
             with scratch_tables(docs.sparkSession, "questions") as store_briefly:
                 asked = store_briefly(self.tokenizer.scan(docs, _ask), "topic")
                 answers = [
-                    store(deliver(partial(_answer, topic, n_keys, n_values), table, about(asked, f"{topic} asked")))
+                    store(
+                        deliver(partial(_answer, topic, n_keys, n_values), table, about(asked, f"{topic} asked"))
+                    )
                     for topic, table, n_keys, n_values in (
                         ("pairs", self.pairs, 2, 2),
                         ("words", self.words, 1, 1 + 3 * n_samples),
@@ -187,12 +192,14 @@ def fit_language_model(
             parents.append(store(seating, "topic"))
             totals.append(reported(parents[-1], 2))
 
-        sampled = range(settings.burn_in + 1, len(parents))
-        topics = [_seating_topic(sweep) for sweep in sampled]
-        pair_parts = (about(contexts[sweep], *topics) for sweep in sampled)
-        word_parts = (about(parents[sweep], *topics) for sweep in sampled)
-        all_pairs = deliver(partial(_close_pairs, topics), about(pairs, "single", "repeated"), *pair_parts)
-        all_words = deliver(partial(_close_words, topics), about(words, "fixed"), *word_parts)
+        kept = range(settings.burn_in + 1, len(parents))
+        topics = [_seating_topic(sweep) for sweep in kept]
+        pair_parts = [
+            about(pairs, "single", "repeated"), *(about(contexts[n], *topics) for n in kept)
+        ]
+        word_parts = [about(words, "fixed"), *(about(parents[n], *topics) for n in kept)]
+        all_pairs = deliver(partial(_close_pairs, topics), *pair_parts)
+        all_words = deliver(partial(_close_words, topics), *word_parts)
         tables = stored(all_pairs, "model-pairs"), stored(all_words, "model-words")
     return LanguageModel(*tables, np.array(totals[-settings.n_samples :]), franchise, tokenizer)
 
@@ -219,16 +226,17 @@ def _fit_tokenizer(docs: DataFrame, settings: LanguageModelSettings) -> _Tokeniz
         words = Keys(chunk.tokens[:, None], n_shards)
         yield words.send("counts", chunk.number, words.sums())
 
-    def add_up(inbox: Inbox) -> Iterator[pa.RecordBatch]:
-        word, n = _summed(inbox.read("counts", 2), 1).T
-        yield pa.record_batch({"word": word[n > 1], "n": n[n > 1]})
+    def nominate(inbox: Inbox) -> Iterator[pa.RecordBatch]:
+        """A shard's most frequent words, as many as its share of the short codes."""
+        counts = _summed(inbox.read("counts", 2), 1)
+        counts = counts[counts[:, 0] != _END]
+        best = np.argsort(-counts[:, 1], kind="stable")[: settings.n_short_codes // n_shards + 1]
+        yield pa.record_batch({"word": counts[best, 0], "n": counts[best, 1]})
 
     by_hash = _Tokenizer(np.empty(0, np.int64), n_shards, settings.shard_bytes)
-    counts = deliver(add_up, by_hash.scan(docs, count), schema=struct_of(word=BIGINT, n=BIGINT))
-    with scratch_tables(docs.sparkSession, "word-counts") as store:
-        ranked = counts.where(F.col("word") != _END).orderBy(F.desc("n"), "word")
-        top = store(ranked.limit(settings.n_short_codes)).toArrow()
-    frequent = top.sort_by([("n", "descending"), ("word", "ascending")])["word"].to_numpy()
+    nominees = deliver(nominate, by_hash.scan(docs, count), schema=struct_of(word=BIGINT, n=BIGINT))
+    ranked = nominees.orderBy(F.desc("n"), "word").limit(settings.n_short_codes)
+    frequent = ranked.toArrow()["word"].to_numpy()
     return _Tokenizer(frequent, n_shards, settings.shard_bytes)
 
 
@@ -298,7 +306,8 @@ def _reseat_parent(
     yield inbox.keep(_seating_topic(sweep), own_tables, customers, tables)
     yield report(customers.sum(), tables.sum())
 
-    weights = random.gamma(customers - parent.discount * tables + franchise.base_mass(n_parent_tables))
+    seated = customers - parent.discount * tables
+    weights = random.gamma(seated + franchise.base_mass(n_parent_tables))
     draws = np.column_stack([franchise.contexts.draw_rates(own_tables, random), weights])
     steps = (np.log(np.maximum(draws, np.exp(_LOG_FLOOR))) - _LOG_FLOOR) / _LOG_STEP
     yield inbox.reply("tables", "draws", steps.round().astype(np.int64)[places])
@@ -313,7 +322,8 @@ def _reseat_contexts(
     log_rate, log_weight = (inbox.read("draws", 2) * _LOG_STEP + _LOG_FLOOR).T
     log_chance = log_weight - np.log(franchise.parent.strength + n_parent_customers)
     random = franchise.random(sweep, inbox.shard, 1)
-    tables = franchise.contexts.draw_tables(pairs[:, 2], log_rate[context] + log_chance[dish], random)
+    log_rates = log_rate[context] + log_chance[dish]
+    tables = franchise.contexts.draw_tables(pairs[:, 2], log_rates, random)
     yield inbox.keep(_seating_topic(sweep), tables)
     yield words.send("tables", inbox.shard, *_by_role(words, tables))
 
@@ -364,12 +374,13 @@ def _score_chunk(
         chances += contexts.new_table_chance(counts, own_tables)[context] * from_parent[word]
 
     n_smoothed = franchise.n_tokens + _BASE_SMOOTHING * (franchise.n_words + 1)
+    log_base_chances = np.log10((counts + _BASE_SMOOTHING) / n_smoothed)
     yield pa.record_batch(
         {
             "doc_id": pa.array(doc_ids, mask=has_id == 0),
             "n_tokens": n_tokens,
             "n_known": row_totals((counts > 0)[word], offsets),
-            "base_score": row_totals(np.log10((counts + _BASE_SMOOTHING) / n_smoothed)[word], offsets),
+            "base_score": row_totals(log_base_chances[word], offsets),
             "score": row_totals(np.log10(chances / n_samples), offsets),
         }
     )
