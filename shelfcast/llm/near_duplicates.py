@@ -4,8 +4,10 @@
 2. Those that agree in a band of their MinHash signatures meet in a bucket.
 3. A passage that many documents share crowds its buckets. Whoever has too many shingles that nobody
    else in a crowd has can't be alike to anybody there, and leaves.
-4. Each member is compared with its bucket's most central one, which settles nearly all buckets.
-5. In the rest, members of different components are compared tile by tile. No bucket is capped.
+4. A bucket's most central member leads it, and all who share a leader form its circle. Each is
+   compared with the leader, which settles nearly all circles.
+5. In the rest, members of different components are compared tile by tile, and a tile reports only
+   the links that join two components. No bucket or circle is capped.
 
 A comparison checks the signatures first and then the full sets, so there are no false links.
 """
@@ -19,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import from_lists, run_starts
+from shelfcast.llm.arrays import factorize, from_lists, offsets_of, ranges, row_totals, run_starts
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.minhash import MinHash
 from shelfcast.llm.staging import Store, scratch_tables, sift, stored
@@ -28,9 +30,10 @@ from shelfcast.schemas import BIGINT, struct_of
 
 # From this size on, thinning a bucket out is cheaper than comparing its members.
 _CROWD = 32
-# A tile has about this many documents on each side, and a task's group about this many in all.
-_TILE_SIDE, _GROUP_ROWS = 512, 4096
-_PAIRS_AT_ONCE = 2**14
+# A tile has about this weight on each side, and a task's group of small tiles as much in all.
+_TILE_WEIGHT = 2**20
+# A document weighs this much besides its shingles.
+_ROW_WEIGHT = 1024
 
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -92,17 +95,17 @@ def _link(texts: DataFrame, originals: DataFrame, minhash: MinHash, store: Store
         .withColumn("set", minhash.shingle_set("text"))
         .select(*standing.columns, "set.*")
     )
-    members = store(_thin_out_crowds(members, sets, minhash))
+    circles = store(_circles(store(_thin_out_crowds(members, sets, minhash))))
 
-    first_links = _confirm(_pairs_with_leaders(members), sets, minhash, store)
-    components = connected_components(first_links, store)
-    unsettled = store(_unsettled(_with_component(members, components)))
-    n_placed = unsettled.agg(F.sum(F.col("n_strips") + F.col("n_columns"))).first()[0]
-    if not n_placed:
+    components = connected_components(_links_to_leaders(circles, sets, minhash, store), store)
+    unsettled = store(_unsettled(_with_component(circles, components)))
+    n_tiles = F.col("n_strips") + F.col("n_columns")
+    (weight,) = unsettled.agg(F.sum(n_tiles * F.col("weight"))).first()
+    if not weight:
         return components
-    signed = unsettled.join(sets.select("doc_id", "signature"), "doc_id")
-    pairs = _pairs_in_tiles(signed, n_placed // _GROUP_ROWS + 1, minhash)
-    return _join_components(components, _confirm(pairs, sets, minhash, store), store)
+    filled = unsettled.join(sets.select("doc_id", "signature", "shingles"), "doc_id")
+    links = _links_in_tiles(filled, weight // _TILE_WEIGHT + 1, minhash)
+    return _join_components(components, links, store)
 
 
 def _with_component(rows: DataFrame, components: DataFrame, node: str = "doc_id") -> DataFrame:
@@ -117,7 +120,7 @@ def _join_components(components: DataFrame, links: DataFrame, store: Store) -> D
 
 
 def _thin_out_crowds(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """Add ``most_shared``, a bound on a member's overlap with any other, and drop the hopeless."""
+    """Drop those members of crowds who fall short even if all but their private shingles match."""
     private = (
         sets.where("in_crowd")
         .select("doc_id", F.explode("shingles").alias("shingle"))
@@ -129,87 +132,97 @@ def _thin_out_crowds(members: DataFrame, sets: DataFrame, minhash: MinHash) -> D
     )
     profiles = sets.select("doc_id", "centrality", "n_shingles").join(private, "doc_id", "left")
     n_private = F.coalesce(F.when(F.col("size") >= _CROWD, F.col("n_private")), F.lit(0))
-    most_shared = F.col("most_shared")
+    most_shared = F.col("n_shingles") - n_private
     return (
         members.join(profiles, "doc_id")
-        .withColumn("most_shared", F.col("n_shingles") - n_private)
         .where(minhash.are_alike(most_shared, most_shared, F.col("n_shingles")))
-        .select("bucket", "doc_id", "centrality", "n_shingles", "most_shared")
+        .select("bucket", "doc_id", "centrality", "n_shingles")
     )
 
 
-def _pairs_with_leaders(members: DataFrame) -> DataFrame:
+def _circles(members: DataFrame) -> DataFrame:
+    """Each document once per ``leader``, however many buckets it shares with that leader."""
     leader = F.min_by("doc_id", F.struct(-F.col("centrality"), "doc_id"))
     led = look_up(members, members.groupBy("bucket").agg(leader.alias("leader")), ["bucket"])
-    ends = F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")
-    return led.where(F.col("doc_id") != F.col("leader")).select(*ends)
+    weight = (F.col("n_shingles") + _ROW_WEIGHT).alias("weight")
+    return led.where("doc_id <> leader").select("leader", "doc_id", weight).distinct()
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame, minhash: MinHash, store: Store) -> DataFrame:
-    """The pairs (a, b) that are alike. Sets travel only to pairs whose signatures agree enough."""
+def _links_to_leaders(
+    circles: DataFrame, sets: DataFrame, minhash: MinHash, store: Store
+) -> DataFrame:
+    """Links (a, b). Sets travel only to pairs whose signatures agree enough."""
 
     def with_both(rows: DataFrame, table: DataFrame, column: str) -> DataFrame:
         side = table.select("doc_id", column)
         return rows.join(side.toDF("a", "left"), "a").join(side.toDF("b", "right"), "b")
 
     agreement = F.size(F.array_remove(F.zip_with("left", "right", lambda x, y: x == y), False))
-    signed = with_both(pairs.distinct(), sets, "signature")
+    signed = with_both(circles.select("doc_id", "leader").toDF("a", "b"), sets, "signature")
     likely = store(signed.where(agreement >= minhash.min_agreement).select("a", "b"))
     needed, _ = sift(sets, likely.select(F.explode(F.array("a", "b")).alias("doc_id")), "doc_id")
     sizes = (F.size(s).cast("long") for s in (F.array_intersect("left", "right"), "left", "right"))
     return with_both(likely, needed, "shingles").where(minhash.are_alike(*sizes)).select("a", "b")
 
 
-def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of buckets that span several components, with the shape of their bucket's grid.
+def _unsettled(circles: DataFrame) -> DataFrame:
+    """The members of circles that span several components, with the shape of their circle's grid.
 
-    The grid's strips hold the outsiders, who aren't in the bucket's largest component, and its
-    columns hold everybody. So a huge group with a few strays in its bucket makes a single strip.
+    The grid's strips hold the outsiders, who aren't in the circle's largest component, and its
+    columns hold everybody. So a huge group with a few strays around it makes a single strip.
     """
-    parts = members.groupBy("bucket", "component").count()
-    grids = parts.groupBy("bucket").agg(
-        F.max_by("component", F.struct("count", "component")).alias("largest"),
-        F.ceil((F.sum("count") - F.max("count")) / _TILE_SIDE).alias("n_strips"),
-        F.ceil(F.sum("count") / _TILE_SIDE).alias("width"),
+    parts = circles.groupBy("leader", "component").agg(F.sum("weight").alias("weight"))
+    grids = parts.groupBy("leader").agg(
+        F.max_by("component", F.struct("weight", "component")).alias("largest"),
+        F.ceil((F.sum("weight") - F.max("weight")) / _TILE_WEIGHT).alias("n_strips"),
+        F.ceil(F.sum("weight") / _TILE_WEIGHT).alias("width"),
     )
-    placed = look_up(members, grids, ["bucket"]).where(F.col("n_strips") > 0)
+    placed = look_up(circles, grids, ["leader"]).where(F.col("n_strips") > 0)
     n_columns = F.when(F.col("component") != F.col("largest"), F.col("width")).otherwise(0)
-    return placed.withColumn("n_columns", n_columns).drop("largest", "centrality")
+    return placed.withColumn("n_columns", n_columns).drop("largest")
 
 
-def _pairs_in_tiles(members: DataFrame, n_groups: int, minhash: MinHash) -> DataFrame:
+def _links_in_tiles(members: DataFrame, n_groups: int, minhash: MinHash) -> DataFrame:
     """Everybody goes to each tile of one column, and outsiders also to each tile of one strip."""
-    tiles = members.withColumn("n", F.explode(F.sequence(-F.col("n_columns"), F.col("n_strips") - 1)))
-    in_strip, lot = F.col("n") < 0, F.xxhash64("doc_id")
-    strip = F.when(in_strip, F.pmod(lot, "n_strips")).otherwise(F.col("n"))
-    column = F.when(in_strip, -1 - F.col("n")).otherwise(F.pmod(lot, "width"))
-    tiles = tiles.select(
-        F.xxhash64("bucket", strip, column).alias("tile"),
-        in_strip.alias("in_strip"),
-        *("doc_id", "component", "n_shingles", "most_shared", "signature"),
+    place, lot = F.col("place"), F.xxhash64("doc_id")
+    strip = F.when(place < 0, F.pmod(lot, "n_strips")).otherwise(place)
+    column = F.when(place < 0, -1 - place).otherwise(F.pmod(lot, "width"))
+    tile = F.xxhash64("leader", strip, column)
+
+    def link(rows: pa.Table) -> pa.Table:
+        links = np.array(list(_spanning_links(rows, minhash)), np.int64).reshape(-1, 2)
+        return pa.table({"a": links[:, 0], "b": links[:, 1]})
+
+    return (
+        members.withColumn("place", F.explode(F.expr("sequence(-n_columns, n_strips - 1)")))
+        .select(tile.alias("tile"), "place", "component", "signature", "shingles")
+        .withColumn("group", F.pmod("tile", F.lit(n_groups)))
+        .groupBy("group")
+        .applyInArrow(link, struct_of(a=BIGINT, b=BIGINT))
     )
 
-    def compare(rows: pa.Table) -> pa.Table:
-        found = np.hstack([np.empty((2, 0), np.int64), *_likely_pairs(rows, minhash)])
-        return pa.table({"a": found.min(axis=0), "b": found.max(axis=0)})
-
-    groups = tiles.withColumn("group", F.pmod("tile", F.lit(n_groups))).groupBy("group")
-    return groups.applyInArrow(compare, struct_of(a=BIGINT, b=BIGINT))
-
-
-def _likely_pairs(rows: pa.Table, minhash: MinHash) -> Iterator[np.ndarray]:
-    """The ids of those pairs of a tile's two sides that neither sizes nor signatures rule out."""
-    rows = rows.sort_by("tile")
-    names = ("tile", "in_strip", "doc_id", "component", "n_shingles", "most_shared")
-    tile, in_strip, ids, component, size, most_shared = (rows[name].to_numpy() for name in names)
-    signatures, needed = from_lists(rows["signature"])[0].reshape(len(rows), -1), minhash.min_agreement
-    for own in np.split(np.arange(len(rows)), run_starts(tile)[1:]):
-        left, right = own[in_strip[own], None], own[~in_strip[own]]
-        overlap = np.minimum(most_shared[left], most_shared[right])
-        is_open = minhash.are_alike(overlap, size[left], size[right])
-        at_left, at_right = np.nonzero(is_open & (component[left] != component[right]))
-        pairs = np.stack([left[at_left, 0], right[at_right]])
-        for start in range(0, len(at_left), _PAIRS_AT_ONCE):
-            some = pairs[:, start : start + _PAIRS_AT_ONCE]
-            agreement = (signatures[some[0]] == signatures[some[1]]).sum(axis=1)
-            yield ids[some[:, agreement >= needed]]
+
+def _spanning_links(rows: pa.Table, minhash: MinHash) -> Iterator[tuple[int, int]]:
+    """Compare the two sides of each tile, merging components as soon as a link joins them."""
+    tile, place = rows["tile"].to_numpy(), rows["place"].to_numpy()
+    names, component = np.unique(rows["component"].to_numpy(), return_inverse=True)
+    signatures = from_lists(rows["signature"])[0].reshape(len(rows), -1)
+    hashes, offsets = from_lists(rows["shingles"])
+    (distinct, shingles), sizes = factorize(hashes), np.diff(offsets)
+    last_holder, needed = np.full(len(distinct), -1, np.int32), minhash.min_agreement
+
+    by_tile = np.argsort(tile)
+    for own in np.split(by_tile, run_starts(tile[by_tile])[1:]):
+        for row in own[place[own] < 0]:
+            others = own[(place[own] >= 0) & (component[own] != component[row])]
+            others = others[(signatures[others] == signatures[row]).sum(axis=1) >= needed]
+            if not len(others):
+                continue
+            last_holder[shingles[offsets[row] : offsets[row + 1]]] = row
+            is_shared = last_holder[shingles[ranges(offsets[others], sizes[others])]] == row
+            n_shared = row_totals(is_shared, offsets_of(sizes[others]))
+            alike = others[minhash.are_alike(n_shared, sizes[row], sizes[others])]
+            first, *rest = np.unique(component[[row, *alike]])
+            for joined in rest:
+                component[component == joined] = first
+                yield names[joined], names[first]
