@@ -53,8 +53,9 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
                 F.min("doc_id").alias("doc_id"), F.any_value("signature").alias("signature")
             )
         )
+        own = filled.select("fingerprint", F.col("doc_id").alias("a"))
         firsts = originals.select("fingerprint", F.col("doc_id").alias("b"))
-        copies = look_up(filled.select("fingerprint", F.col("doc_id").alias("a")), firsts, ["fingerprint"])
+        copies = look_up(own, firsts, ["fingerprint"])
         components = _join_components(_link(texts, originals, minhash, store), copies, store)
         groups = _with_component(sketches, components).select(
             "doc_id",
@@ -74,13 +75,14 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     verdicts = verdicts.agg(F.every("kept").alias("kept"), F.count("*").alias("n_rows"))
     in_question = stored(verdicts.where(~F.col("kept") | (F.col("n_rows") > 1)), "duplicate-ids")
     suspect, clear = sift(docs, in_question, "doc_id")
-    cleared = suspect.join(in_question.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti")
+    cleared = suspect.join(in_question.where(~F.col("kept")), "doc_id", "left_anti")
     return clear.unionByName(cleared.dropDuplicates(["doc_id"]))
 
 
 def _link(texts: DataFrame, originals: DataFrame, minhash: MinHash, store: Store) -> DataFrame:
     """The components (node, component) among the documents with distinct sets."""
-    banded = originals.select("doc_id", F.explode_outer(minhash.buckets("signature")).alias("bucket"))
+    bucket = F.explode_outer(minhash.buckets("signature")).alias("bucket")
+    banded = originals.select("doc_id", bucket)
     sizes = banded.groupBy("bucket").agg(F.count("*").alias("size"))
     shared = store(sizes.where(F.col("size") > 1))
     members = store(sift(banded, shared, "bucket")[0].join(shared, "bucket"))
@@ -91,6 +93,8 @@ def _link(texts: DataFrame, originals: DataFrame, minhash: MinHash, store: Store
     )
     sets = store(
         sift(texts, members, "doc_id")[0]
+        .groupBy("doc_id")
+        .agg(F.min("text").alias("text"))
         .join(standing, "doc_id")
         .withColumn("set", minhash.shingle_set("text"))
         .select(*standing.columns, "set.*")
@@ -116,7 +120,9 @@ def _with_component(rows: DataFrame, components: DataFrame, node: str = "doc_id"
 def _join_components(components: DataFrame, links: DataFrame, store: Store) -> DataFrame:
     """The components after further links (a, b), which are first pointed at ``b``'s centre."""
     direct = _with_component(links.where(F.col("a") != F.col("b")), components, "b")
-    return connected_components(components.union(direct.select("a", "component")).toDF("a", "b"), store)
+    return connected_components(
+        components.union(direct.select("a", "component")).toDF("a", "b"), store
+    )
 
 
 def _thin_out_crowds(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
