@@ -11,12 +11,13 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from shelfcast.llm import seating
+from shelfcast.llm import language_model, seating
 from shelfcast.llm.language_model import LanguageModelSettings, fit_language_model
 from shelfcast.llm.parcels import unpack
 from shelfcast.llm.seating import Restaurant
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, table, with_clashing_columns
+from tests.test_task_retries import dying_once
 
 # Several shards and chunks, and words both with and without a short code.
 SMALL = LanguageModelSettings(burn_in=0, n_samples=2, shard_bytes=60_000, n_short_codes=5)
@@ -108,10 +109,12 @@ def test_every_table_of_a_context_is_a_customer_of_the_parent(model):
         assert ((1 <= parent_tables) & (parent_tables <= parent_customers)).all()
 
 
-def test_the_model_does_not_depend_on_how_its_rows_are_partitioned(spark, model):
+def test_neither_partitioning_nor_lost_tasks_change_the_model(spark, model, monkeypatch, tmp_path):
+    monkeypatch.setattr(language_model, "_by_role", dying_once(language_model._by_role, tmp_path))
     again = fit_language_model(documents(spark, TRAINING).repartition(7), SMALL)
     np.testing.assert_array_equal(again.parent_totals, model.parent_totals)
     assert_same_rows(again.pairs.union(again.words), model.pairs.union(model.words))
+    assert any(tmp_path.iterdir())
 
 
 def test_a_corpus_with_one_possible_seating_gets_the_textbook_probability(spark):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -15,6 +16,7 @@ from shelfcast.llm.bpe import vocabulary_path
 from shelfcast.llm.inputs import WORD_VOCABULARY
 from shelfcast.llm.staging import stored
 from tests.llm.corpus import given, prose, table, with_clashing_columns
+from tests.test_plans import plan_of
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 
@@ -55,6 +57,13 @@ def test_every_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp
     assert dict(encoded.collect()) == {n: library.encode(text).ids for n, text, _ in left}
 
 
+@pytest.mark.parametrize("name", ["language_id", "secret_scan", "bpe_encoding"])
+def test_stages_that_judge_each_text_alone_call_python_once_and_shuffle_nothing(spark, name):
+    docs = stored(table(spark, [(1, "one word", "aa", None, 8)], DOCUMENTS), "test")
+    plan = plan_of(dict(corpus_pipeline.STAGES)[name](spark, docs, ""))
+    assert len(re.findall(r"each_slice\(|MapInArrow", plan)) == 1 and "Exchange" not in plan
+
+
 @pytest.mark.parametrize(
     "query",
     [
