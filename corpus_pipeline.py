@@ -4,10 +4,14 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder,
 that the stage before it kept. All but the last return the columns that they were given, whatever
 their names. Only ``doc_id``, ``text`` and ``lang`` are read, and any of them may be null. An empty
 table stays empty.
+
+    spark-submit corpus_pipeline.py <data folder> <new output folder>
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +22,7 @@ from shelfcast.llm.language_id import fit_language_identifier
 from shelfcast.llm.near_duplicates import drop_near_duplicates
 from shelfcast.llm.queries import encode_with_digests
 from shelfcast.llm.staging import stored
+from shelfcast.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +73,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
