@@ -25,7 +25,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfcast.llm.arrays import factorize, from_lists, list_lengths, offsets_of, to_lists
 from shelfcast.llm.merging import MergeTable
-from shelfcast.llm.text import SPACE, row_slices, to_binary, utf8_bytes, whole_text
+from shelfcast.llm.text import (
+    SPACE,
+    prefer_small_batches,
+    release_memory,
+    row_slices,
+    to_binary,
+    utf8_bytes,
+    whole_text,
+)
 from shelfcast.schemas import INT, STRING, struct_of
 
 IDS = T.ArrayType(INT)
@@ -65,7 +73,8 @@ class Vocabulary:
 
         self._normalizers = [_normalizer(step) for step in _steps(config["normalizer"])]
         self._word = regex.compile(_word_pattern(_steps(config["pre_tokenizer"])))
-        self._exact_normalizer = tokenizers.Tokenizer.from_file(path).normalizer
+        bare = config | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}
+        self._exact_normalizer = tokenizers.Tokenizer.from_str(json.dumps(bare)).normalizer
         self._exact_splitter = tokenizers.pre_tokenizers.Split(
             tokenizers.Regex(self._word.pattern), "removed", invert=True
         )
@@ -176,7 +185,9 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, decode: bool = Fal
                 ids = vocabulary.encode(batch["text"][rows])
                 decoded = [vocabulary.decode(ids)] if decode else []
                 yield pa.record_batch([batch["doc_id"][rows], ids, *decoded], arrow_schema)
+        release_memory()
 
+    prefer_small_batches()
     return texts.mapInArrow(encode, schema)
 
 

@@ -17,12 +17,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from shelfcast.llm.arrays import from_lists, row_totals, run_starts, slices, to_lists, to_structs
+from shelfcast.llm.arrays import row_totals, run_starts, to_structs
 from shelfcast.llm.sampling import SampleBound, sample_features
-from shelfcast.llm.text import SLICE_BYTES, SPACE, CharacterMap, map_texts, text_slices, whole_text
-from shelfcast.schemas import BIGINT, DOUBLE, FLOAT, INT, STRING, struct_of
+from shelfcast.llm.text import (
+    SPACE,
+    CharacterMap,
+    map_texts,
+    prefer_small_batches,
+    release_memory,
+    text_slices,
+    whole_text,
+)
+from shelfcast.schemas import BIGINT, DOUBLE, STRING, struct_of
 
 UNDETERMINED = "und"
 PREDICTION = struct_of(lang=STRING, score=DOUBLE)
@@ -34,7 +41,6 @@ _BUCKET_BITS = 18
 _N_BUCKETS = 2**_BUCKET_BITS
 _NO_NGRAM = 2**32 - 1
 _HASH_FACTOR = np.uint32(0x9E3779B1)
-_VECTOR = struct_of(buckets=T.ArrayType(INT), values=T.ArrayType(FLOAT))
 
 _CALIBRATE_ON_EVERY = 5
 _TEMPERATURES = np.geomspace(1 / 16, 16, 161)
@@ -121,16 +127,9 @@ def fit_language_identifier(
     known = known.where(F.col("label") != UNDETERMINED)
     labelled = known.where(F.col("text").rlike(_LETTER))
     idf = _inverse_document_frequencies(labelled)
-
-    def vectorize(texts: pa.Array) -> pa.Array:
-        vectors = _tf_idf(texts, idf)
-        buckets = to_lists(vectors.buckets, vectors.offsets)
-        return to_structs(buckets=buckets, values=to_lists(vectors.values, vectors.offsets))
-
-    sample = sample_features(
-        labelled, known, lambda text: map_texts(text, vectorize, _VECTOR), settings.sample
-    )
-    return _fit(sample, idf, settings)
+    model = _fit(sample_features(labelled, known, whole_text, settings.sample), idf, settings)
+    release_memory()
+    return model
 
 
 def _as_letter(character: str) -> int:
@@ -180,6 +179,7 @@ def _inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": seen, "n_texts": counts[seen]})
 
+    prefer_small_batches()
     totals = (
         docs.select(whole_text("text").alias("text"))
         .mapInArrow(count, struct_of(bucket=BIGINT, n_texts=BIGINT))
@@ -197,34 +197,38 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return scaled / scaled.sum(axis=-1, keepdims=True)
 
 
-def _as_vectors(features: pa.ChunkedArray) -> _Vectors:
-    buckets, offsets = from_lists(pc.struct_field(features, "buckets"))
-    return _Vectors(buckets, from_lists(pc.struct_field(features, "values"))[0], offsets)
-
-
 def _fit(sample: pa.Table, idf: np.ndarray, settings: LanguageSettings) -> LanguageIdentifier:
+    """The sample is held as text, since a short text's vector is many times its size."""
     languages, labels = np.unique(sample["label"].to_numpy(), return_inverse=True)
     is_aside = np.zeros(len(labels), bool)
     for label in range(len(languages)):
         members = np.flatnonzero(labels == label)
         is_aside[members[_CALIBRATE_ON_EVERY - 1 :: _CALIBRATE_ON_EVERY]] = True
-    training, aside = sample.filter(~is_aside), sample.filter(is_aside)
+    training, aside = (sample["features"].filter(m).combine_chunks() for m in (~is_aside, is_aside))
 
-    weights = _follow_the_leader(
-        _as_vectors(training["features"]), labels[~is_aside], len(languages), settings
-    )
+    weights = _follow_the_leader(training, labels[~is_aside], len(languages), idf, settings)
     buckets = np.flatnonzero(weights.any(axis=1))
     model = LanguageIdentifier(tuple(languages), idf, buckets, weights[buckets])
     if not is_aside.any():
         return model
-    parts = slices(np.diff(_as_vectors(aside["features"]).offsets), SLICE_BYTES)
-    logits = np.vstack([model._logits(_as_vectors(aside["features"][rows])) for rows in parts])
-    temperature = _best_temperature(logits, labels[is_aside], aside["weight"].to_numpy())
+    logits = np.vstack([model._logits(_tf_idf(texts, idf)) for texts in text_slices(aside)])
+    temperature = _best_temperature(logits, labels[is_aside], sample["weight"].to_numpy()[is_aside])
     return replace(model, temperature=temperature)
 
 
+def _each_vector(texts: pa.Array, idf: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for some in text_slices(texts):
+        vectors = _tf_idf(some, idf)
+        cuts = vectors.offsets[1:-1]
+        yield from zip(np.split(vectors.buckets, cuts), np.split(vectors.values, cuts))
+
+
 def _follow_the_leader(
-    vectors: _Vectors, labels: np.ndarray, n_languages: int, settings: LanguageSettings
+    texts: pa.Array,
+    labels: np.ndarray,
+    n_languages: int,
+    idf: np.ndarray,
+    settings: LanguageSettings,
 ) -> np.ndarray:
     """FTRL-Proximal. A weight follows from two sums, and is 0 while ``pull`` is within ``l1``."""
     pull = np.zeros((_N_BUCKETS, n_languages), np.float32)
@@ -236,8 +240,7 @@ def _follow_the_leader(
         return (pulled.clip(-settings.l1, settings.l1) - pulled) / stiffness
 
     for _ in range(settings.epochs):
-        for start, end, label in zip(vectors.offsets[:-1], vectors.offsets[1:], labels):
-            buckets, values = vectors.buckets[start:end], vectors.values[start:end]
+        for (buckets, values), label in zip(_each_vector(texts, idf), labels):
             weights, before = weights_at(buckets), squares[buckets]
             error = _softmax(values @ weights)
             error[label] -= 1

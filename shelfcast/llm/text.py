@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -26,6 +26,8 @@ SLICE_BYTES = 2**18
 # What a row counts for besides its text, so that a slice of empty texts is bounded too.
 ROW_BYTES = 64
 
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
+
 # Keeps the first 0 to 8 bytes of a little-endian number.
 _BYTE_MASKS = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 
@@ -40,6 +42,22 @@ def row_bytes(text: Column | str) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + ROW_BYTES
 
 
+def prefer_small_batches() -> None:
+    """From now on, send texts to Python 8 MB at a time, unless the session sets its own limit.
+
+    Spark's default is 64 MB, of which a task holds several copies outside the JVM's heap.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A reused worker would otherwise stay at its peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def map_texts(
     text: Column | str,
     transform: Callable[[pa.Array], pa.Array],
@@ -47,6 +65,7 @@ def map_texts(
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """The column that ``transform`` makes of whole texts, slice by slice."""
+    prefer_small_batches()
     arrow_type = to_arrow_type(result)
 
     def each_slice(texts: pa.Array) -> pa.Array:
