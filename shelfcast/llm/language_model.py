@@ -35,6 +35,7 @@ from shelfcast.llm.parcels import (
     match,
     report,
     reported,
+    unpack,
 )
 from shelfcast.llm.seating import Restaurant
 from shelfcast.llm.staging import scratch_tables, stored
@@ -145,20 +146,13 @@ class LanguageModel:
         counts those seen in training. ``score`` is the text's log10 probability, and ``base_score``
         the same under the unigram baseline. Null and repeated ids pass through.
         """
-        n_samples = len(self.parent_totals)
+        n_shards, n_word_values = self.franchise.n_shards, 1 + 3 * len(self.parent_totals)
         with scratch_tables(docs.sparkSession, "scoring") as store:
-            with scratch_tables(docs.sparkSession, "questions") as store_briefly:
-                asked = store_briefly(self.tokenizer.scan(docs, _ask), "topic")
-                answers = [
-                    store(
-                        deliver(partial(_answer, topic, n_keys, n_values), table, about(asked, f"{topic} asked"))
-                    )
-                    for topic, table, n_keys, n_values in (
-                        ("pairs", self.pairs, 2, 2),
-                        ("words", self.words, 1, 1 + 3 * n_samples),
-                    )
-                ]
-                chunks = store(about(asked, "tokens", "documents"))
+            chunks = store(self.tokenizer.scan(docs, _keep_chunk), "topic")
+            answers = (
+                store(_look_up(chunks, self.pairs, "pairs", 2, 2, n_shards)),
+                store(_look_up(chunks, self.words, "words", 1, n_word_values, n_shards)),
+            )
             add_up = partial(_score_chunk, self.franchise, self.parent_totals)
             scores = stored(deliver(add_up, chunks, *answers, schema=SCORES), "text-scores")
         return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
@@ -215,8 +209,9 @@ def _tokenize(texts: pa.Array, ranks: pd.Index) -> tuple[np.ndarray, np.ndarray]
     return np.insert(codes, np.cumsum(n_words), _END), n_words + 1
 
 
-def _pairs_of(tokens: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.roll(tokens, 1), tokens])
+def _ngrams(tokens: np.ndarray, size: int) -> np.ndarray:
+    """Each token after its context. A chunk's last token is an end, so it precedes the first."""
+    return np.column_stack([np.roll(tokens, back) for back in reversed(range(size))])
 
 
 def _fit_tokenizer(docs: DataFrame, settings: LanguageModelSettings) -> _Tokenizer:
@@ -263,7 +258,7 @@ def _by_role(words: Keys, values: np.ndarray) -> list[np.ndarray]:
 
 
 def _count_pairs(chunk: _Chunk) -> Iterator[pa.RecordBatch]:
-    pairs = Keys(_pairs_of(chunk.tokens), chunk.n_shards)
+    pairs = Keys(_ngrams(chunk.tokens, 2), chunk.n_shards)
     yield pairs.send("pair counts", chunk.number, pairs.sums())
 
 
@@ -341,17 +336,28 @@ def _close_words(topics: Sequence[str], inbox: Inbox) -> Iterator[pa.RecordBatch
     yield inbox.keep("words", inbox.read("fixed", 4)[:, :2], *seatings)
 
 
-def _ask(chunk: _Chunk) -> Iterator[pa.RecordBatch]:
+def _keep_chunk(chunk: _Chunk) -> Iterator[pa.RecordBatch]:
     has_id = chunk.doc_ids.is_valid().to_numpy(zero_copy_only=False)
     yield keep("documents", chunk.number, chunk.doc_ids.fill_null(0), has_id, chunk.n_tokens)
     yield keep("tokens", chunk.number, chunk.tokens)
-    yield Keys(_pairs_of(chunk.tokens), chunk.n_shards).send("pairs asked", chunk.number)
-    yield Keys(chunk.tokens[:, None], chunk.n_shards).send("words asked", chunk.number)
 
 
-def _answer(topic: str, n_keys: int, n_values: int, inbox: Inbox) -> Iterator[pa.RecordBatch]:
-    values = match(inbox.read(f"{topic} asked", n_keys), inbox.read(topic, n_keys + n_values))
-    yield inbox.reply(f"{topic} asked", topic, values)
+def _look_up(
+    chunks: DataFrame, table: DataFrame, topic: str, n_keys: int, n_values: int, n_shards: int
+) -> DataFrame:
+    """Each chunk asks the table's shards about its distinct n-grams, and gets their values back."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, number in enumerate(batch["shard"].tolist()):
+                tokens = unpack(batch["records"][row : row + 1], 1)[:, 0]
+                yield Keys(_ngrams(tokens, n_keys), n_shards).send("asked", number)
+
+    def answer(inbox: Inbox) -> Iterator[pa.RecordBatch]:
+        values = match(inbox.read("asked", n_keys), inbox.read(topic, n_keys + n_values))
+        yield inbox.reply("asked", topic, values)
+
+    return deliver(answer, table, about(chunks, "tokens").mapInArrow(ask, PARCELS))
 
 
 def _score_chunk(
@@ -359,7 +365,7 @@ def _score_chunk(
 ) -> Iterator[pa.RecordBatch]:
     tokens, (doc_ids, has_id, n_tokens) = inbox.read("tokens", 1), inbox.read("documents", 3).T
     offsets, n_samples = offsets_of(n_tokens), len(parent_totals)
-    pair = Keys(_pairs_of(tokens[:, 0]), franchise.n_shards).places
+    pair = Keys(_ngrams(tokens[:, 0], 2), franchise.n_shards).places
     word = Keys(tokens, franchise.n_shards).places.astype(np.intp)
     context, contexts, parent = np.roll(word, 1), franchise.contexts, franchise.parent
 
