@@ -34,6 +34,8 @@ _CROWD = 32
 _TILE_WEIGHT = 2**20
 # A document weighs this much besides its shingles.
 _ROW_WEIGHT = 1024
+# Finds a text again, even if its id comes with other texts too.
+_TEXT_KEY = ["doc_id", "text_hash"]
 
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -41,23 +43,17 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
 
     ``component_id`` is the smallest id that links lead to, and ``kept`` marks that document. A text
     that is null or has no words is linked with nothing. A row with a null id is kept, in no
-    component. An id stands for one document: rows that repeat it each get that document's group.
+    component. An id stands for one document, which has the links of all texts that come with it.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
     with scratch_tables(docs.sparkSession, "near-duplicates") as store:
-        sketched = texts.select("doc_id", minhash.sketch("text").alias("sketch"))
-        sketches = store(sketched.select("doc_id", "sketch.*"))
+        sketched = texts.select(*_TEXT_KEY, minhash.sketch("text").alias("sketch"))
+        sketches = store(sketched.select(*_TEXT_KEY, "sketch.*"))
         filled = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-        originals = store(
-            filled.groupBy("fingerprint").agg(
-                F.min("doc_id").alias("doc_id"), F.any_value("signature").alias("signature")
-            )
-        )
-        own = filled.select("fingerprint", F.col("doc_id").alias("a"))
-        firsts = originals.select("fingerprint", F.col("doc_id").alias("b"))
-        copies = look_up(own, firsts, ["fingerprint"])
-        components = _join_components(_link(texts, originals, minhash, store), copies, store)
-        groups = _with_component(sketches, components).select(
+        originals = store(_originals(filled))
+        linked = _with_component(originals, _link(texts, originals, minhash, store))
+        components = connected_components(_links_to_smallest_ids(filled, linked), store)
+        groups = _with_component(sketches, components, "doc_id").select(
             "doc_id",
             "n_shingles",
             F.col("component").alias("component_id"),
@@ -69,33 +65,54 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The rows that ``near_duplicate_groups`` keeps, with all their columns, and each id once.
 
-    Only rows that a Bloom filter of the ids in question lets through are shuffled.
+    Of several rows with one id, one whose text sorts first stays. Only rows that a Bloom filter of
+    the ids in question lets through are shuffled.
     """
     verdicts = near_duplicate_groups(docs, minhash).groupBy("doc_id")
     verdicts = verdicts.agg(F.every("kept").alias("kept"), F.count("*").alias("n_rows"))
     in_question = stored(verdicts.where(~F.col("kept") | (F.col("n_rows") > 1)), "duplicate-ids")
     suspect, clear = sift(docs, in_question, "doc_id")
     cleared = suspect.join(in_question.where(~F.col("kept")), "doc_id", "left_anti")
-    return clear.unionByName(cleared.dropDuplicates(["doc_id"]))
+    once = cleared.groupBy("doc_id").agg(F.min_by(F.struct("*"), F.struct("text")).alias("row"))
+    return clear.unionByName(once.select("row.*"))
+
+
+def _originals(sketches: DataFrame) -> DataFrame:
+    """Per distinct set, its signature and a text that has it. Store the rows to fix ``set_id``."""
+    first, signature = F.min(F.struct(*_TEXT_KEY)), F.any_value("signature")
+    return (
+        sketches.groupBy("fingerprint")
+        .agg(first.alias("first"), signature.alias("signature"))
+        .select("fingerprint", "signature", "first.*")
+        .withColumn("set_id", F.monotonically_increasing_id())
+    )
+
+
+def _links_to_smallest_ids(sketches: DataFrame, originals: DataFrame) -> DataFrame:
+    """Links (a, b) from each document to the smallest id in the ``component`` of its set."""
+    smallest = originals.groupBy("component").agg(F.min("doc_id").alias("b"))
+    targets = look_up(originals.select("fingerprint", "component"), smallest, ["component"])
+    own = sketches.select("fingerprint", F.col("doc_id").alias("a"))
+    return look_up(own, targets.drop("component"), ["fingerprint"])
 
 
 def _link(texts: DataFrame, originals: DataFrame, minhash: MinHash, store: Store) -> DataFrame:
-    """The components (node, component) among the documents with distinct sets."""
+    """The components (node, component) among the distinct sets, by their ``set_id``."""
     bucket = F.explode_outer(minhash.buckets("signature")).alias("bucket")
-    banded = originals.select("doc_id", bucket)
+    banded = originals.select("set_id", bucket)
     sizes = banded.groupBy("bucket").agg(F.count("*").alias("size"))
     shared = store(sizes.where(F.col("size") > 1))
     members = store(sift(banded, shared, "bucket")[0].join(shared, "bucket"))
 
     # The text that the others were made from is in the largest bucket of most bands.
-    standing = members.groupBy("doc_id").agg(
+    standing = members.groupBy("set_id").agg(
         F.sum("size").alias("centrality"), (F.max("size") >= _CROWD).alias("in_crowd")
     )
+    wanted = store(originals.select("set_id", *_TEXT_KEY).join(standing, "set_id"))
     sets = store(
-        sift(texts, members, "doc_id")[0]
-        .groupBy("doc_id")
-        .agg(F.min("text").alias("text"))
-        .join(standing, "doc_id")
+        sift(texts, wanted, "doc_id")[0]
+        .dropDuplicates(_TEXT_KEY)
+        .join(wanted, _TEXT_KEY)
         .withColumn("set", minhash.shingle_set("text"))
         .select(*standing.columns, "set.*")
     )
@@ -107,12 +124,12 @@ def _link(texts: DataFrame, originals: DataFrame, minhash: MinHash, store: Store
     (weight,) = unsettled.agg(F.sum(n_tiles * F.col("weight"))).first()
     if not weight:
         return components
-    filled = unsettled.join(sets.select("doc_id", "signature", "shingles"), "doc_id")
+    filled = unsettled.join(sets.select("set_id", "signature", "shingles"), "set_id")
     links = _links_in_tiles(filled, weight // _TILE_WEIGHT + 1, minhash)
     return _join_components(components, links, store)
 
 
-def _with_component(rows: DataFrame, components: DataFrame, node: str = "doc_id") -> DataFrame:
+def _with_component(rows: DataFrame, components: DataFrame, node: str = "set_id") -> DataFrame:
     labelled = look_up(rows, components.toDF(node, "component"), [node])
     return labelled.withColumn("component", F.coalesce("component", node))
 
@@ -129,29 +146,29 @@ def _thin_out_crowds(members: DataFrame, sets: DataFrame, minhash: MinHash) -> D
     """Drop those members of crowds who fall short even if all but their private shingles match."""
     private = (
         sets.where("in_crowd")
-        .select("doc_id", F.explode("shingles").alias("shingle"))
+        .select("set_id", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
-        .agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("doc_id"))
+        .agg(F.count("*").alias("n_docs"), F.min("set_id").alias("set_id"))
         .where(F.col("n_docs") == 1)
-        .groupBy("doc_id")
+        .groupBy("set_id")
         .agg(F.count("*").alias("n_private"))
     )
-    profiles = sets.select("doc_id", "centrality", "n_shingles").join(private, "doc_id", "left")
+    profiles = sets.select("set_id", "centrality", "n_shingles").join(private, "set_id", "left")
     n_private = F.coalesce(F.when(F.col("size") >= _CROWD, F.col("n_private")), F.lit(0))
     most_shared = F.col("n_shingles") - n_private
     return (
-        members.join(profiles, "doc_id")
+        members.join(profiles, "set_id")
         .where(minhash.are_alike(most_shared, most_shared, F.col("n_shingles")))
-        .select("bucket", "doc_id", "centrality", "n_shingles")
+        .select("bucket", "set_id", "centrality", "n_shingles")
     )
 
 
 def _circles(members: DataFrame) -> DataFrame:
     """Each document once per ``leader``, however many buckets it shares with that leader."""
-    leader = F.min_by("doc_id", F.struct(-F.col("centrality"), "doc_id"))
+    leader = F.min_by("set_id", F.struct(-F.col("centrality"), "set_id"))
     led = look_up(members, members.groupBy("bucket").agg(leader.alias("leader")), ["bucket"])
     weight = (F.col("n_shingles") + _ROW_WEIGHT).alias("weight")
-    return led.where("doc_id <> leader").select("leader", "doc_id", weight).distinct()
+    return led.where("set_id <> leader").select("leader", "set_id", weight).distinct()
 
 
 def _links_to_leaders(
@@ -160,13 +177,13 @@ def _links_to_leaders(
     """Links (a, b). Sets travel only to pairs whose signatures agree enough."""
 
     def with_both(rows: DataFrame, table: DataFrame, column: str) -> DataFrame:
-        side = table.select("doc_id", column)
+        side = table.select("set_id", column)
         return rows.join(side.toDF("a", "left"), "a").join(side.toDF("b", "right"), "b")
 
     agreement = F.size(F.array_remove(F.zip_with("left", "right", lambda x, y: x == y), False))
-    signed = with_both(circles.select("doc_id", "leader").toDF("a", "b"), sets, "signature")
+    signed = with_both(circles.select("set_id", "leader").toDF("a", "b"), sets, "signature")
     likely = store(signed.where(agreement >= minhash.min_agreement).select("a", "b"))
-    needed, _ = sift(sets, likely.select(F.explode(F.array("a", "b")).alias("doc_id")), "doc_id")
+    needed, _ = sift(sets, likely.select(F.explode(F.array("a", "b")).alias("set_id")), "set_id")
     sizes = (F.size(s).cast("long") for s in (F.array_intersect("left", "right"), "left", "right"))
     return with_both(likely, needed, "shingles").where(minhash.are_alike(*sizes)).select("a", "b")
 
@@ -190,7 +207,7 @@ def _unsettled(circles: DataFrame) -> DataFrame:
 
 def _links_in_tiles(members: DataFrame, n_groups: int, minhash: MinHash) -> DataFrame:
     """Everybody goes to each tile of one column, and outsiders also to each tile of one strip."""
-    place, lot = F.col("place"), F.xxhash64("doc_id")
+    place, lot = F.col("place"), F.xxhash64("set_id")
     strip = F.when(place < 0, F.pmod(lot, "n_strips")).otherwise(place)
     column = F.when(place < 0, -1 - place).otherwise(F.pmod(lot, "width"))
     tile = F.xxhash64("leader", strip, column)

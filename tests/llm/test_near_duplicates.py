@@ -63,6 +63,14 @@ def test_crowds_chains_and_borderline_pairs_are_grouped_exactly(spark, monkeypat
     assert sorted(row for row in found if row.doc_id is not None) == [expected[0], *expected]
 
 
+def test_an_id_with_several_texts_is_linked_through_each_of_them(spark):
+    chance = random.Random(2)
+    first, second, other = sorted(" ".join(words(chance, 200)) for _ in range(3))
+    rows = [(1, second), (1, first), (2, second), (3, f"{second} ta"), (4, f"{first} ko")]
+    docs = table(spark, [*rows, (5, other)], "doc_id BIGINT, text STRING")
+    assert sorted(near_duplicates.drop_near_duplicates(docs).collect()) == [(1, first), (5, other)]
+
+
 def test_the_groups_of_the_given_documents_match_their_sql(spark, data_dir):
     with duckdb.connect() as connection:
         connection.register("documents", given(data_dir, "documents"))
