@@ -9,15 +9,15 @@ merges two real groups. Only candidates and means are collected; their number is
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.schemas import BIGINT, DOUBLE, struct_of
 from shelfcast.session import cached
 from shelfcast.settings import MULTIPLICATIVE, SERIES_KEYS, WEEKLY, YEARLY
-from shelfcast.solvers.centres import nearest_centres, starting_centres
+from shelfcast.solvers.centres import starting_centres
 
 N_GROUPS = 8
 
@@ -42,12 +42,8 @@ def cluster_seasonal_profiles(models: DataFrame, n_groups: int = N_GROUPS) -> Da
     with cached(profiles):
         centres, means = _settle(profiles, _start(profiles, n_groups))
 
-    @F.arrow_udf(DOUBLE)
-    def distance_to_mean(profile: pa.Array, group_no: pa.Array) -> pa.Array:
-        return pa.array(((_as_matrix(profile) - means[group_no.to_numpy()]) ** 2).sum(axis=1))
-
-    grouped = profiles.withColumn("group_no", _nearest(centres)["group_no"].cast("int"))
-    distance = distance_to_mean("profile", "group_no")
+    grouped = profiles.withColumn("group_no", _nearest(centres)["group_no"])
+    distance = _squared_distance(F.get(_as_literal(means), "group_no"))
     return grouped.select(*SERIES_KEYS, "group_no", distance.alias("distance"))
 
 
@@ -99,13 +95,19 @@ def _regroup(
 
 
 def _nearest(centres: np.ndarray) -> Column:
-    @F.arrow_udf(struct_of(group_no=BIGINT, distance=DOUBLE))
-    def nearest(profile: pa.Array) -> pa.Array:
-        found = nearest_centres(_as_matrix(profile), centres)
-        return pa.StructArray.from_arrays(found, ["group_no", "distance"])
+    """The profile's least ``distance`` from a centre, and the first ``group_no`` that has it."""
+
+    def measured(centre: Column, group_no: Column) -> Column:
+        return F.struct(_squared_distance(centre).alias("distance"), group_no.alias("group_no"))
+
+    return F.array_min(F.transform(_as_literal(centres), measured))
+
 
-    return nearest("profile")
+def _squared_distance(centre: Column) -> Column:
+    offsets = F.zip_with("profile", centre, lambda own, other: own - other)
+    return F.aggregate(offsets, F.lit(0.0), lambda total, offset: total + offset * offset)
 
 
-def _as_matrix(profiles: pa.Array) -> np.ndarray:
-    return profiles.flatten().to_numpy().reshape(-1, _PROFILE_LENGTH)
+def _as_literal(centres: np.ndarray) -> Column:
+    """All centres as one constant, so that the plan doesn't grow with their number."""
+    return F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<double>>")
