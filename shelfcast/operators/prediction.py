@@ -14,7 +14,7 @@ from shelfcast.functions.model import (
     scaled_trend,
     seasonal_wave,
 )
-from shelfcast.settings import MULTIPLICATIVE, WEEKLY, YEARLY
+from shelfcast.settings import CHANGEPOINT_PERCENT, MULTIPLICATIVE, WEEKLY, YEARLY
 
 PREDICTION_COLUMNS = ("yhat", "yhat_lower", "yhat_upper")
 
@@ -32,6 +32,7 @@ def with_interval_terms(models: DataFrame) -> DataFrame:
         {
             "z": normal_half_width(F.col("interval_width")),
             "drift_variance": 2 * F.size("deltas") * mean_slope_change() ** 2 / 3,
+            "last_slope": F.aggregate("deltas", F.col("k"), lambda slope, delta: slope + delta),
         }
     )
 
@@ -81,13 +82,21 @@ def predict_with_bounds(rows: DataFrame, allow_for_youth: bool = False) -> DataF
 def _doubt_of_youth() -> Column:
     """The scaled error to expect past the last day of a series that has yet to repeat its year.
 
-    Until then the fit can't tell the yearly season from the trend, and carries the season's slope
-    on. A very short series also knows its line poorly. Both fade out over the second year.
+    Until then the fit can't tell the yearly season from the trend. So the season swings unforeseen,
+    and all of the slope that is carried on may be false. A very short series also knows its line
+    poorly. These doubts fade out over the second year.
+
+    In the first year, the level is that of the trend's last straight piece, so the season has been
+    swinging since the middle of that piece.
     """
     n_days, lead = F.datediff("ds_max", "ds_min") + 1, F.datediff("ds", "ds_max")
     youth = F.least(2 - n_days / YEARLY.period_days, F.lit(1.0))
     level = F.greatest(F.abs(F.col("yhat") / F.col("y_scale")), F.abs("m"))
-    swing = 2 * F.sin(math.pi * F.least(lead / YEARLY.period_days, F.lit(0.5)))
+    last_piece = n_days * (1 - CHANGEPOINT_PERCENT / 100)
+    unforeseen = lead + F.when(n_days < YEARLY.period_days, last_piece / 2).otherwise(0.0)
+    swing = 2 * F.sin(math.pi * F.least(unforeseen / YEARLY.period_days, F.lit(0.5)))
+    carried = F.col("last_slope") * (F.col("t") - 1)
     line = F.col("sigma") * F.sqrt((1 + 12 * (F.col("t") - 0.5) ** 2) / n_days)
+    doubt = F.hypot(UNSEEN_SEASON_SD * level * swing, F.hypot(carried, line))
     applies = F.col("yearly_seasonality") & (lead > 0) & (youth > 0)
-    return F.when(applies, youth * F.hypot(UNSEEN_SEASON_SD * level * swing, line)).otherwise(0.0)
+    return F.when(applies, youth * doubt).otherwise(0.0)

@@ -158,6 +158,12 @@ def test_the_bounds_of_series_under_a_year_old_hold_most_held_out_days(spark):
     assert 0.85 <= coverage(to_pandas(holdout_forecast(series, inputs.HOLDOUT_CUTOFF))) <= 0.99
 
 
+@pytest.mark.parametrize("ages", [[*range(2, 8)] * 10, [*range(181, 365, 3)]])
+def test_the_bounds_hold_for_series_of_a_few_days_and_of_most_of_a_year(spark, ages):
+    _, series = noisy_chain(spark, inputs.HOLDOUT_CUTOFF, ages)
+    assert coverage(to_pandas(holdout_forecast(series, inputs.HOLDOUT_CUTOFF))) >= 0.88
+
+
 @pytest.mark.parametrize(
     "predict, cutoff",
     [(holdout_forecast, inputs.HOLDOUT_CUTOFF), (forecast_young_series, inputs.COLD_START_CUTOFF)],
