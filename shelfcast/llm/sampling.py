@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.arrays import run_starts
 from shelfcast.llm.staging import scratch_tables
 from shelfcast.llm.text import row_bytes
 
@@ -29,23 +30,30 @@ class SampleBound:
 
 
 def sample_features(
-    docs: DataFrame, labels: DataFrame, features: Callable[[str], Column], bound: SampleBound
+    docs: DataFrame,
+    labels: DataFrame,
+    features: Callable[[str], Column],
+    bound: SampleBound,
+    distinct_texts: bool = False,
 ) -> pa.Table:
     """The ``features``, ``label`` and ``weight`` of a sample, in a shuffled but repeatable order.
 
     Reads ``docs`` (doc_id, text) and ``labels`` (doc_id, label). Each class gets an equal share of
     the sample while it has documents left, and the weights restore the classes' true shares.
     Null ids and labels, and labels without a document, are ignored. Of several labels for one
-    document, the greatest holds. Only ids and sizes are shuffled.
+    document, the greatest holds. Only ids, sizes and hashes are shuffled.
+
+    With ``distinct_texts``, equal texts of one class count once. Copies are set aside before the
+    draw, so they take no other document's place.
     """
     spark = docs.sparkSession
     with scratch_tables(spark, "sample") as store:
-        labelled = store(_labelled_sizes(docs, labels))
+        labelled = store((_distinct_sizes if distinct_texts else _labelled_sizes)(docs, labels))
         chosen = _choose(labelled, bound)
     schema = labelled.select("doc_id", "label", F.lit(0.0).alias("weight")).schema
     # At most ``bound.max_rows`` rows.
     sample = F.broadcast(spark.createDataFrame(chosen, schema))
-    return (
+    drawn = (
         docs.select("doc_id", "text")
         .join(sample, "doc_id")
         .select(
@@ -57,22 +65,35 @@ def sample_features(
         .toArrow()
         .sort_by("order")
     )
+    return drawn.take(run_starts(drawn["order"].to_numpy())) if distinct_texts else drawn
 
 
-def _labelled_sizes(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def _labelled_sizes(docs: DataFrame, labels: DataFrame, *more: Column) -> DataFrame:
     return (
-        docs.select("doc_id", row_bytes("text").alias("size"))
+        docs.select("doc_id", row_bytes("text").alias("size"), F.xxhash64("text").alias("hash"))
         .unionByName(labels.select("doc_id", "label"), allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(
             F.max("label").alias("label"),
             F.count("size").alias("n_rows"),
             F.sum("size").alias("n_bytes"),
+            *more,
         )
         .dropna()
     )
 
 
+def _distinct_sizes(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Of the documents with the same texts and label, the one with the smallest id."""
+    digest = F.sum(F.col("hash").cast("decimal(20)")).alias("digest")
+    return (
+        _labelled_sizes(docs, labels, digest)
+        .groupBy("digest", "label", "n_rows", "n_bytes")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .drop("digest")
+    )
+
+
 def _choose(labelled: DataFrame, bound: SampleBound) -> pa.Table:
     classes = labelled.groupBy("label").agg(F.count("*").alias("class_size"))
     sizes = classes.limit(MAX_CLASSES + 1).toArrow()

@@ -48,12 +48,11 @@ _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.99
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """``sample`` bounds the fit. Up to ``max_cues`` words and stems get a weight, namely those
-    that toxic documents hold most markedly. ``l1`` drives the needless ones among them to zero.
+    """``sample`` bounds the fit. Every word and stem that recurs in its toxic documents, and more
+    often than in the others, gets a weight. ``l1`` drives the needless ones among them to zero.
     """
 
     sample: SampleBound = SampleBound(max_rows=20_000, max_bytes=24 * 2**20)
-    max_cues: int = 2048
     l1: float = 0.25
     steps: int = 150
     learning_rate: float = 0.3
@@ -98,8 +97,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit on ``docs`` (doc_id, text) and ``labels`` (doc_id, label: 1 for toxic, else 0).
 
-    ``sample_features`` says what becomes of null and repeated labels. Without any toxic example,
-    the model has no cues and gives every text a score near zero.
+    Equal texts with the same label count once, and ``sample_features`` says what becomes of null
+    and repeated labels. Without any toxic example, the model has no cues and gives every text a
+    score near zero.
     """
 
     def sentence_features(texts: pa.Array) -> pa.Array:
@@ -109,7 +109,8 @@ def fit_toxicity(
     def features_of(text: str) -> Column:
         return map_texts(text, sentence_features, T.ArrayType(T.ArrayType(INT)))
 
-    return _fit(sample_features(docs, labels, features_of, settings.sample), settings)
+    sample = sample_features(docs, labels, features_of, settings.sample, distinct_texts=True)
+    return _fit(sample, settings)
 
 
 @dataclass(frozen=True)
@@ -169,20 +170,15 @@ def _hazard(logits: np.ndarray, leak: float, offsets: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, leak) + row_totals(np.logaddexp(0, logits), offsets)
 
 
-def _choose_cues(
-    features: np.ndarray, offsets: np.ndarray, toxic: np.ndarray, n: int
-) -> np.ndarray:
-    """The features whose documents are toxic more often than others, by the likelihood ratio."""
+def _choose_cues(features: np.ndarray, offsets: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """In order, all features whose documents are toxic repeatedly, and more often than others."""
     counts = np.zeros((2, 2**_FEATURE_BITS), np.int32)
     for start, end, label in zip(offsets[:-1], offsets[1:], toxic.astype(int)):
         counts[label, features[start:end]] += 1
     seen = np.flatnonzero(counts[1])
     observed = counts[:, seen]
     share = (toxic.sum() + 1) / (len(toxic) + 2)
-    expected = observed.sum(axis=0) * np.array([[1 - share], [share]])
-    evidence = (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=0)
-    marked = np.flatnonzero((observed[1] > expected[1]) & (observed[1] > 1))
-    return np.sort(seen[marked[np.argsort(-evidence[marked], kind="stable")[:n]]])
+    return seen[(observed[1] > observed.sum(axis=0) * share) & (observed[1] > 1)]
 
 
 def _fit(sample: pa.Table, settings: ToxicitySettings) -> ToxicityModel:
@@ -191,7 +187,7 @@ def _fit(sample: pa.Table, settings: ToxicitySettings) -> ToxicityModel:
     n_sentences = list_lengths(sample["features"])
     features, feature_offsets = from_lists(pc.list_flatten(sample["features"]))
     offsets, document = offsets_of(n_sentences), owners(n_sentences)
-    cues = _choose_cues(features, feature_offsets[offsets], toxic, settings.max_cues)
+    cues = _choose_cues(features, feature_offsets[offsets], toxic)
     sentence, cue = _find_cues(features, feature_offsets, cues)
 
     def gradient(bias: float, leak: float, weights: np.ndarray) -> np.ndarray:

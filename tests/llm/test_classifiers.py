@@ -14,7 +14,8 @@ from shelfcast.llm import queries
 from shelfcast.llm.additive_model import BoostingSettings, fit_additive_model
 from shelfcast.llm.language_id import fit_language_identifier
 from shelfcast.llm.quality import FEATURES, fit_quality
-from shelfcast.llm.toxicity import fit_toxicity
+from shelfcast.llm.sampling import SampleBound
+from shelfcast.llm.toxicity import ToxicitySettings, fit_toxicity
 from tests.llm.corpus import (
     ODD_TEXTS,
     documents,
@@ -59,6 +60,33 @@ def test_document_labels_teach_which_sentence_offends(spark):
     assert all(0 <= verdict.score < 0.5 and not verdict.offending for verdict in verdicts[2:])
 
 
+def remarks(chance: random.Random, labels: list[int]) -> list[str]:
+    return [f"{prose(chance, 3)} {insult(chance) * bad}. {prose(chance, 3)}" for bad in labels]
+
+
+@pytest.mark.parametrize("n_exact, n_near", [(300, 0), (200, 200)])
+def test_copies_of_one_long_toxic_text_hide_no_other_insult(spark, n_exact, n_near):
+    chance, labels = random.Random(4), [1, 0, 0, 0] * 50
+    rant = f"{prose(chance, 600, 'cc')} Snarfwit."
+    copies = [rant] * n_exact + [f"{rant} {prose(chance, 1, 'cc')}" for _ in range(n_near)]
+    texts = remarks(chance, labels) + copies
+    model = fit_toxicity(*odd_training_set(spark, texts, labels + [1] * len(copies)))
+    verdicts = each_text(spark, remarks(chance, labels), model.assess("text"))
+    assert [int(verdict.score >= 0.5) for verdict in verdicts] == labels
+
+
+def test_equal_texts_count_once_and_take_no_room_in_the_sample(spark):
+    chance, labels = random.Random(5), [1, 0, 0, 0] * 25
+    texts = remarks(chance, labels)
+    settings = ToxicitySettings(sample=SampleBound(max_rows=120, max_bytes=2**20))
+    once = fit_toxicity(documents(spark, texts), table(spark, enumerate(labels), LABELS), settings)
+
+    docs = documents(spark, texts + texts[:1] * 300).union(documents(spark, texts[:2]))
+    copied = fit_toxicity(docs, table(spark, enumerate(labels + [1] * 300), LABELS), settings)
+    np.testing.assert_array_equal(copied.cues, once.cues)
+    np.testing.assert_allclose(copied.weights, once.weights)
+
+
 def spoiled(chance: random.Random, kind: int) -> str:
     text = prose(chance, chance.randint(3, 9))
     return [text, text.upper(), text.replace(" ", " ### "), f"{text[:9]} " * 40][kind]
