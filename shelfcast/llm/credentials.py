@@ -2,7 +2,7 @@
 
 Some shapes give a credential away by themselves, and are always reported. Others, such as a user
 name, a short password or a URL, are too common for that. They are reported only if an interval
-join finds a complementary part nearby in the same scope. A scope never spans texts, so the join
+join finds a complementary part anywhere in the same scope. A scope never spans texts, so the join
 runs inside the scan and nothing is shuffled.
 """
 
@@ -31,8 +31,8 @@ FINDINGS = T.ArrayType(struct_of(kind=STRING, start=INT, end=INT, linked=BOOLEAN
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 _COMPLEMENTS = {IDENTIFIER: (SECRET,), SECRET: (IDENTIFIER, ENDPOINT), ENDPOINT: (SECRET,)}
 
-# How many code points may lie between two parts of one credential.
-DEFAULT_REACH = 256
+# How many code points may lie between two parts of one credential: any number within their scope.
+DEFAULT_REACH = math.inf
 
 # A scope ends at a blank line, a "---" line or a "[section]" line.
 _SCOPE_BREAK = re.compile(r"\n[ \t]*(?:(?:---|\[[^\]\n]*\])[ \t]*)?\r?(?=\n)")
@@ -101,13 +101,14 @@ STRONG_KINDS = tuple(detector.kind for detector in DETECTORS if detector.is_stro
 
 
 def find_credentials(
-    text: Column | str, reach: int = DEFAULT_REACH, detectors: Sequence[Detector] = DETECTORS
+    text: Column | str, reach: float = DEFAULT_REACH, detectors: Sequence[Detector] = DETECTORS
 ) -> Column:
     """The ``FINDINGS`` in each whole text, ordered by start and then as the detectors are listed.
 
     Positions count code points, and ``end`` is exclusive. ``linked`` tells whether a complementary
-    part is within ``reach``. Strong findings may overlap each other; a weak part that lies inside
-    a strong one adds nothing and is left out. A null or empty text has no findings.
+    part is in the same scope, and within ``reach`` if one is given. Strong findings may overlap
+    each other; a weak part that lies inside a strong one adds nothing and is left out. A null or
+    empty text has no findings.
     """
 
     def find(texts: pa.Array) -> pa.Array:
@@ -122,7 +123,7 @@ def find_credentials(
 def redact_credentials(
     text: Column | str,
     placeholder: str = "[REDACTED]",
-    reach: int = DEFAULT_REACH,
+    reach: float = DEFAULT_REACH,
     detectors: Sequence[Detector] = DETECTORS,
 ) -> Column:
     """The text with ``placeholder`` for each finding, or each run of findings that overlap.
@@ -164,7 +165,7 @@ class _Intervals:
 
 
 def _scan(
-    texts: pa.Array, reach: int, detectors: Sequence[Detector]
+    texts: pa.Array, reach: float, detectors: Sequence[Detector]
 ) -> Iterator[tuple[int, str, list[tuple]]]:
     """The texts with findings. RE2 tells quickly which detectors match a text at all."""
     matching = defaultdict(list)
@@ -184,7 +185,7 @@ def _scan(
             yield row, text, found
 
 
-def _link(parts: Sequence[_Part], breaks: Sequence[int], reach: int) -> Iterator[tuple]:
+def _link(parts: Sequence[_Part], breaks: Sequence[int], reach: float) -> Iterator[tuple]:
     """Join each part, widened by ``reach``, with the complementary parts of its scope."""
     strong = _Intervals([part for part in parts if part.detector.is_strong])
     parts = [p for p in parts if p.detector.is_strong or not strong.has(p.start, p.end)]
