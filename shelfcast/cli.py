@@ -237,7 +237,7 @@ def _parser() -> argparse.ArgumentParser:
         "--every": {"help": "keep running, with a batch every e.g. '1 minute' (default: catch up)"},
         "--compact": {"action": "store_true", "help": "then combine all batches into one folder"},
         "--compact-every": {"type": int, "help": "combine the stored batches after so many"},
-        "--in-bulk": {"action": "store_true", "help": "one commit for all training dates"},
+        "--in-bulk": {"action": "store_true", "help": "one folder for all training dates"},
         "--tracker": {"help": "also send the runs to this tracking server (URL) or drop folder"},
         "--connections": {"type": int, "default": DEFAULT_CONNECTIONS, "help": "to the server"},
     }

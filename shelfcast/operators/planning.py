@@ -35,16 +35,14 @@ def weekly_demand(forecasts: DataFrame) -> DataFrame:
     return roll_up(per_series, "week_start", *totals)
 
 
-def keep_newest_forecasts(stored: DataFrame, offered: DataFrame) -> DataFrame:
+def keep_newest_forecasts(entries: DataFrame) -> DataFrame:
     """Per series and day, the forecast of the latest run, and the dates of all its ``runs``.
 
-    A run that is stored already changes nothing, so it can be offered again with further rows.
+    Within a run the first ``batch`` holds, so a run can be offered again with further rows.
     """
-    newest = F.struct("training_date", "is_stored")
+    newest = F.struct("training_date", -F.col("batch"))
     return (
-        stored.withColumn("is_stored", F.lit(True))
-        .unionByName(offered.withColumn("is_stored", F.lit(False)))
-        .groupBy(*DAY_KEYS)
+        entries.groupBy(*DAY_KEYS)
         .agg(
             F.max_by(F.struct("training_date", *PREDICTION_COLUMNS), newest).alias("forecast"),
             F.sort_array(F.array_distinct(F.flatten(F.collect_list("runs")))).alias("runs"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.forecast_rows import is_forecast
@@ -11,21 +11,26 @@ from shelfcast.schemas import FORECASTS, LATEST_FORECASTS
 from shelfcast.session import cached
 from shelfcast.settings import RUN_KEYS
 from shelfcast.sources.forecast_store import run_by_run
+from shelfcast.sources.ledger import Ledger
 from shelfcast.sources.tables import replace_table
-from shelfcast.sources.versioned import VersionedTable, by_period
+
+
+def planners_table(spark: SparkSession, path: str) -> Ledger:
+    """The newest forecast for each series and day, with the dates of all runs that made one."""
+    return Ledger(spark, path, LATEST_FORECASTS, keep_newest_forecasts)
 
 
 def merge_latest_forecasts(forecasts: DataFrame, path: str, in_bulk: bool = False) -> DataFrame:
     """Merge runs into the planners' table, which has the newest forecast for each series and day.
 
-    Each run is one commit; ``in_bulk`` makes one of all, which suits a long backlog. The order of
+    Each run is one folder; ``in_bulk`` makes one of all, which suits a long backlog. The order of
     the runs doesn't matter, and a run that comes again adds only the rows that it lacked before.
     Returns the table as stored, with the number of runs that have forecast each day.
     """
-    table = VersionedTable(forecasts.sparkSession, path, LATEST_FORECASTS, by_period)
+    table = planners_table(forecasts.sparkSession, path)
     offered = forecasts.where(is_forecast()).withColumn("runs", F.array("training_date"))
     for rows in [offered] if in_bulk else run_by_run(offered):
-        table.merge(rows.to(LATEST_FORECASTS), keep_newest_forecasts)
+        table.append(rows)
     return table.read().withColumn("n_runs", F.size("runs").cast("bigint")).drop("runs")
 
 

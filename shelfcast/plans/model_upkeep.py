@@ -16,32 +16,33 @@ from shelfcast.settings import DEFAULT_SETTINGS, SERIES_KEYS, ModelSettings
 from shelfcast.sources.forecast_store import read_models, run_by_run
 from shelfcast.sources.ledger import Ledger, latest_by
 from shelfcast.sources.tables import append_unseen, replace_table
-from shelfcast.sources.versioned import VersionedTable, by_series
 
 
 def load_models(spark: SparkSession, path: str) -> DataFrame:
-    """The models of a registry's ``serving`` table, of a stream's ledger, or of a plain table."""
-    table, ledger = VersionedTable(spark, path, MODELS, by_series), model_ledger(spark, path)
-    if table.version():
-        return table.read()
-    return ledger.read().select(*MODELS.names) if ledger.n_batches() else read_models(spark, path)
+    """The models of a registry's ``serving`` table, of a ``model_ledger``, or of a plain table."""
+    fitted = model_ledger(spark, path)
+    if not fitted.n_batches():
+        return read_models(spark, path)
+    if set(TRAINED_MODELS.names) <= set(fitted.stored_columns()):
+        return fitted.read().select(*MODELS.names)
+    return Ledger(spark, path, MODELS, newest_models).read()
 
 
 def model_ledger(spark: SparkSession, path: str) -> Ledger:
-    """One fitted model per series, for a stream that refits a few series at a time."""
+    """One fitted model per series, for a job that refits a few series at a time."""
     return Ledger(spark, path, TRAINED_MODELS, latest_by(*SERIES_KEYS))
 
 
-def serving_table(spark: SparkSession, registry: str) -> VersionedTable:
+def serving_table(spark: SparkSession, registry: str) -> Ledger:
     """The registry's table with one usable model per series."""
-    return VersionedTable(spark, f"{registry}/serving", MODELS, by_series)
+    return Ledger(spark, f"{registry}/serving", MODELS, newest_models)
 
 
 def publish_models(models: DataFrame, registry: str, in_bulk: bool = False) -> DataFrame:
     """Offer models to the serving table, run by run. A newer usable model replaces an older one.
 
     Unusable models go to ``<registry>/rejected`` with their reason. Neither the order of the runs
-    nor offering one again matters, and ``in_bulk`` offers them all in one commit. Returns, for each
+    nor offering one again matters, and ``in_bulk`` offers them all in one folder. Returns, for each
     series offered, the model now served and the numbers of usable and rejected models.
     """
     serving = serving_table(models.sparkSession, registry)
@@ -51,7 +52,7 @@ def publish_models(models: DataFrame, registry: str, in_bulk: bool = False) -> D
         rejected, usable = checked.where(~is_usable), checked.where(is_usable).drop("reason")
         append_unseen(rejected, f"{registry}/rejected", "model_id", "training_date")
         for offered in [usable] if in_bulk else run_by_run(usable):
-            serving.merge(offered, lambda stored, fresh: newest_models(stored.unionByName(fresh)))
+            serving.append(offered)
     counts = checked.groupBy(*SERIES_KEYS).agg(
         F.count_if(is_usable).alias("n_usable"), F.count("reason").alias("n_rejected")
     )
@@ -60,9 +61,9 @@ def publish_models(models: DataFrame, registry: str, in_bulk: bool = False) -> D
     )
 
 
-def trained_table(spark: SparkSession, folder: str) -> VersionedTable:
+def trained_table(spark: SparkSession, folder: str) -> Ledger:
     """A table with one fitted model per series, each with the hash of what it was fitted to."""
-    return VersionedTable(spark, f"{folder}/models", TRAINED_MODELS, by_series)
+    return model_ledger(spark, f"{folder}/models")
 
 
 def refit_changed(
@@ -79,9 +80,9 @@ def refit_changed(
     table = trained_table(series.sparkSession, folder)
     former = table.read()
     with cached(changed_series(series, former, settings)) as changed:
-        table.upsert(fit_models(changed, settings, training_date), SERIES_KEYS)
+        table.append(fit_models(changed, settings, training_date))
         displaced = model_rmse(changed, former).withColumnRenamed("rmse", "displaced_rmse")
-        displaced = replace_table(displaced, f"{folder}/displaced/version={table.version()}")
+        displaced = replace_table(displaced, f"{folder}/displaced/version={table.n_batches()}")
     action = (
         F.when(F.col("former_id").isNull(), "new")
         .when(F.col("displaced_rmse").isNotNull(), "refitted")

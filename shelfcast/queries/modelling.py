@@ -91,7 +91,7 @@ def refit_changed_series(spark: SparkSession, data_dir: str) -> DataFrame:
     sales, folder = inputs.sales(spark, data_dir), work_folder(spark, "refit")
     in_time = sales.where(F.col("received_at") < inputs.FIRST_TRAINING_TIME)
     first_models = fitting.fit_models(pack_sales(in_time), training_date=inputs.RUN_DATE)
-    trained_table(spark, folder).upsert(usable_models(first_models), SERIES_KEYS)
+    trained_table(spark, folder).append(usable_models(first_models))
     return refit_changed(pack_sales(sales), folder)
 
 

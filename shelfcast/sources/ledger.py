@@ -55,6 +55,11 @@ class Ledger:
     schema: T.StructType
     combine: Combine
 
+    def __post_init__(self) -> None:
+        # Such a table has no batches, and would otherwise pass for an empty one.
+        if SharedPath(self.spark, f"{self.path}/commits").exists():
+            raise ValueError(f"{self.path} is kept by a commit log; rebuild it in a new folder")
+
     def n_batches(self) -> int:
         root, count = SharedPath(self.spark, self.path), max(self._finished("upto"), default=-1) + 1
         while (root / f"batch={count}/{_SUCCESS}").exists():
@@ -75,6 +80,14 @@ class Ledger:
             return read_parquet(self.spark, folder, self.schema)
         return rows.to(self.schema)
 
+    def append(self, rows: DataFrame) -> None:
+        """Store the rows as a new batch, for tables where offering them again changes nothing."""
+        self._write(rows, "batch", self.n_batches())
+
+    def stored_columns(self) -> list[str]:
+        """The columns of the newest folder, which must exist."""
+        return self.spark.read.parquet(f"{self.path}/{self._folders(None)[-1]}").columns
+
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The table, or just the keys that ``narrow`` lets through before rows are combined."""
         return self.combine(narrow(self.entries())).select(*self.schema.names)

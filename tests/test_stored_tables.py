@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import shutil
-from datetime import date
 from pathlib import Path
 
 import pytest
@@ -22,33 +21,21 @@ from shelfcast.queries import archive_sql, experiments_sql, inputs, serving_sql
 from shelfcast.schemas import DAILY_TOTALS, FORECASTS, MODELS, SALES
 from shelfcast.settings import DAY_KEYS, ModelSettings
 from shelfcast.sources.forecast_store import archive_runs, read_forecasts, replace_run, run_by_run
-from shelfcast.sources.ledger import summed_by
+from shelfcast.sources.ledger import Ledger, summed_by
 from shelfcast.sources.run_log import read_run_log
 from shelfcast.sources.tables import append_unseen, read_days, replace_table
-from shelfcast.sources.versioned import VersionedTable, by_period
 from tests.builders import day, forecast_row, frame, model, sale
 from tests.compare import assert_same_rows, run_sql
 
 JANUARY, FEBRUARY = day("2017-01-31"), day("2017-02-01")
 
 
-def add_totals(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    return summed_by(*DAY_KEYS)(stored.unionByName(arrived))
-
-
-def history_table(spark, path: str, n_partitions: int | None = None) -> VersionedTable:
-    return VersionedTable(spark, path, DAILY_TOTALS, by_period, n_partitions)
-
-
-def merge_sales(table: VersionedTable, sales: DataFrame) -> None:
-    table.merge(daily_totals(sales), add_totals)
-
-
 @pytest.fixture
 def history(spark, tmp_path):
-    """Two days of one series, in a table with a partition per day."""
-    table = history_table(spark, str(tmp_path), n_partitions=1461)
-    merge_sales(table, frame(spark, [sale(JANUARY, 1, 1, 5), sale(FEBRUARY, 1, 1, 7)], SALES))
+    """Two days of one series."""
+    table = Ledger(spark, str(tmp_path), DAILY_TOTALS, summed_by(*DAY_KEYS))
+    sales = frame(spark, [sale(JANUARY, 1, 1, 5), sale(FEBRUARY, 1, 1, 7)], SALES)
+    table.append(daily_totals(sales))
     return table
 
 
@@ -61,59 +48,33 @@ def totals(rows: DataFrame) -> dict:
     return {row.ds: row.y for row in rows.collect()}
 
 
-def partition_of(ds: date) -> str:
-    return f"part={(ds - date(1970, 1, 1)).days}"
-
-
-def test_an_earlier_version_stays_readable(spark, history, late_sale):
-    merge_sales(history, late_sale)
-    reopened = history_table(spark, history.path)
-    assert totals(reopened.read()) == {JANUARY: 15, FEBRUARY: 7}
-    assert totals(reopened.read(version=1)) == {JANUARY: 5, FEBRUARY: 7}
-
-
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, history, late_sale):
-    before = set(history.read().inputFiles())
-    on_a_smaller_cluster = history_table(spark, history.path, n_partitions=1)
-    merge_sales(on_a_smaller_cluster, late_sale)
-    (kept,) = before & set(history.read().inputFiles())
-    (superseded,) = history.superseded_folders()
-    assert partition_of(FEBRUARY) in kept and superseded.endswith(partition_of(JANUARY))
-
+def test_an_earlier_read_stays_as_it_was(history, late_sale):
+    earlier = history.read()
+    history.append(daily_totals(late_sale))
+    assert totals(history.read()) == {JANUARY: 15, FEBRUARY: 7}
+    assert totals(earlier) == {JANUARY: 5, FEBRUARY: 7}
 
-def test_a_merge_cannot_displace_a_partition_that_it_did_not_read(history, late_sale):
-    def moved_on_a_day(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return arrived.withColumn("ds", F.date_add("ds", 1))
 
-    with pytest.raises(ValueError, match="partition"):
-        history.merge(daily_totals(late_sale), moved_on_a_day)
-    assert totals(history.read()) == {JANUARY: 5, FEBRUARY: 7}
+def test_a_run_writes_only_its_own_rows_as_plain_parquet(spark, tmp_path):
+    for run, items in ((JANUARY, (1, 2, 3)), (FEBRUARY, (1,))):
+        rows = [forecast_row(run, 1, item, FEBRUARY, None, float(run.month)) for item in items]
+        latest = merge_latest_forecasts(frame(spark, rows, FORECASTS), str(tmp_path))
+    assert sorted(latest["item", "yhat", "n_runs"].collect()) == [(1, 2, 2), (2, 1, 1), (3, 1, 1)]
+    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == 4
 
 
 def test_a_merge_that_fails_changes_nothing_and_can_be_repeated(history, late_sale):
-    def fail_in_a_task(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return stored.withColumn("y", F.raise_error("lost").cast("bigint"))
-
     with pytest.raises(SparkRuntimeException, match="lost"):
-        history.merge(daily_totals(late_sale), fail_in_a_task)
+        history.append(history.read().withColumn("y", F.raise_error("lost").cast("bigint")))
     assert totals(history.read()) == {JANUARY: 5, FEBRUARY: 7}
-    merge_sales(history, late_sale)
+    history.append(daily_totals(late_sale))
     assert totals(history.read()) == {JANUARY: 15, FEBRUARY: 7}
 
 
-def test_a_merge_can_empty_a_partition(history, late_sale):
-    history.merge(daily_totals(late_sale), lambda stored, arrived: stored.limit(0))
-    assert totals(history.read()) == {FEBRUARY: 7}
-
-
-def test_a_merge_refuses_to_undo_another_writers_commit(spark, history, late_sale):
-    def overtaken(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        merge_sales(history_table(spark, history.path), late_sale)
-        return add_totals(stored, arrived)
-
-    with pytest.raises(RuntimeError, match="another writer"):
-        history.merge(daily_totals(late_sale), overtaken)
-    assert totals(history.read()) == {JANUARY: 15, FEBRUARY: 7}
+def test_a_table_with_a_commit_log_is_not_taken_for_an_empty_one(spark, tmp_path):
+    (tmp_path / "commits").mkdir()
+    with pytest.raises(ValueError, match="commit log"):
+        load_models(spark, str(tmp_path))
 
 
 def test_an_append_ignores_what_a_killed_one_had_staged(spark, tmp_path):
@@ -197,12 +158,12 @@ def test_runs_are_merged_one_by_one_unless_asked_otherwise(
     rows = [forecast_row(run, 1, 1, JANUARY, None, float(n)) for n, run in enumerate(runs, 1)]
     latest = merge_latest_forecasts(frame(spark, rows, FORECASTS), f"{tmp_path}/latest", in_bulk)
     assert latest["training_date", "yhat", "n_runs"].collect() == [(runs[-1], n_runs, n_runs)]
-    assert len(list(tmp_path.glob("latest/commits/*.json"))) == n_commits
+    assert len(list(tmp_path.glob("latest/batch=*/_SUCCESS"))) == n_commits
 
     saved = [model(-n, 1, 1, training_date=run) for n, run in enumerate(runs, 1)]
     report = publish_models(frame(spark, saved, MODELS), str(tmp_path), in_bulk)
     assert report.collect() == [(1, 1, -n_runs, runs[-1], n_runs, 0)]
-    assert len(list(tmp_path.glob("serving/commits/*.json"))) == n_commits
+    assert len(list(tmp_path.glob("serving/batch=*/_SUCCESS"))) == n_commits
 
 
 def test_a_rerun_inserts_its_new_series_and_counts_once(spark, tmp_path):
