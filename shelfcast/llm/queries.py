@@ -78,10 +78,24 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the counts and a digest of the strong findings, and the spans of all."""
+    """Per document, the counts and a digest of the strong findings, and the spans of all.
+
+    The span of a strong finding is its whole match, so that of an assignment includes the key.
+    """
+
+    def span(finding: Column, place: Column) -> Column:
+        is_weak = ~finding["kind"].isin(*STRONG_KINDS)
+        return F.struct(
+            F.when(is_weak, finding["start"]).otherwise(finding["match_start"]).alias("start"),
+            is_weak.alias("is_weak"),
+            place.alias("place"),
+            finding["kind"].alias("kind"),
+            finding["end"].alias("end"),
+        )
 
     def listed(findings: Column | str) -> Column:
-        spans = F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
+        ordered = F.sort_array(F.transform(findings, span))
+        spans = F.transform(ordered, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
         return F.array_join(spans, ",")
 
     def of_kind(*kinds: str) -> Column:
