@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.history import daily_totals
 from shelfcast.schemas import DAILY_TOTALS
+from shelfcast.session import tasks_sized_for
 from shelfcast.settings import DAY_KEYS
 from shelfcast.sources.ledger import Ledger, summed_by
 
 
 def history_table(spark: SparkSession, path: str) -> Ledger:
     """The stored history. Totals add up, so a batch stores only its own."""
-    return Ledger(spark, path, DAILY_TOTALS, summed_by(*DAY_KEYS))
+    return Ledger(spark, path, DAILY_TOTALS, summed_by(*DAY_KEYS), spread_by=DAY_KEYS)
 
 
 def merge_sales(history: Ledger, sales: DataFrame, batch: int) -> DataFrame:
@@ -21,7 +22,8 @@ def merge_sales(history: Ledger, sales: DataFrame, batch: int) -> DataFrame:
 
     A ``batch`` counts only once.
     """
-    return history.add(daily_totals(sales), batch)
+    with tasks_sized_for(sales):
+        return history.add(daily_totals(sales), batch)
 
 
 def changes_since(history: Ledger, batch: int) -> DataFrame:
@@ -32,5 +34,5 @@ def changes_since(history: Ledger, batch: int) -> DataFrame:
         .when(F.col("y_before") != F.col("y"), "updated")
         .otherwise("kept")
     )
-    days = history.entries(apart_after=batch).groupBy(*DAY_KEYS)
+    days = history.spread_entries(apart_after=batch).groupBy(*DAY_KEYS)
     return days.agg(y_before, F.sum("y").alias("y")).withColumn("action", action)

@@ -12,6 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# What one task reads of a scan and of a shuffle, and the most that ``small_tasks`` allows for each.
+_TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+_SMALL_TASK_BYTES = 16 * 2**20
+
 # Without this, adaptive execution doesn't merge a cached frame's tiny partitions.
 _RESIZE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
@@ -82,14 +89,47 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def default_setting(spark: SparkSession, name: str, value: int | str) -> Iterator[None]:
     """Give a session setting this value for a while, unless the session sets its own."""
-    if spark.conf.get(name, None) is not None:
+    with _changed_settings(spark, {name: value} if spark.conf.get(name, None) is None else {}):
         yield
-        return
-    spark.conf.set(name, value)
+
+
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Split scans and shuffles finely for a while, for sums that have nearly a key per row.
+
+    A sale takes about 3 bytes in a file and 100 in a task's table of sums, so Spark's usual
+    128 MB of input would need gigabytes. Sizes that are smaller already stay.
+    """
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    too_large = [name for name in _TASK_SIZES if as_bytes(spark.conf.get(name)) > _SMALL_TASK_BYTES]
+    with _changed_settings(spark, dict.fromkeys(too_large, _SMALL_TASK_BYTES)):
+        yield
+
+
+@contextmanager
+def tasks_sized_for(frame: DataFrame) -> Iterator[None]:
+    """``small_tasks``, and shuffles that have no fewer partitions than this input has splits."""
+    spark = frame.sparkSession
+    with small_tasks(spark):
+        n_splits = frame.rdd.getNumPartitions()
+        too_few = int(spark.conf.get(SHUFFLE_PARTITIONS)) < n_splits
+        with _changed_settings(spark, {SHUFFLE_PARTITIONS: n_splits} if too_few else {}):
+            yield
+
+
+@contextmanager
+def _changed_settings(spark: SparkSession, settings: Mapping[str, int | str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def _is_local(spark: SparkSession) -> bool:

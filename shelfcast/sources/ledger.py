@@ -9,7 +9,8 @@ combines the latest ``upto`` folder with the batches after it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,6 +23,9 @@ from shelfcast.sources.tables import empty_table, read_parquet, replacing_writer
 
 Combine = Callable[[DataFrame], DataFrame]
 
+# A task that sums this many distinct keys holds a table of about 100 MB.
+ROWS_PER_TASK = 1_000_000
+
 _SUCCESS = "_SUCCESS"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -48,12 +52,16 @@ def latest_by(*keys: str) -> Combine:
 
 @dataclass
 class Ledger:
-    """Batches are numbered 0, 1, 2, ... by one writer. ``compact`` may run beside it."""
+    """Batches are numbered 0, 1, 2, ... by one writer. ``compact`` may run beside it.
+
+    A table with very many keys names them in ``spread_by``, so that more rows make more tasks.
+    """
 
     spark: SparkSession
     path: str
     schema: T.StructType
     combine: Combine
+    spread_by: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         # Such a table has no batches, and would otherwise pass for an empty one.
@@ -90,7 +98,7 @@ class Ledger:
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The table, or just the keys that ``narrow`` lets through before rows are combined."""
-        return self.combine(narrow(self.entries())).select(*self.schema.names)
+        return self.combine(self.spread_entries(narrow)).select(*self.schema.names)
 
     def entries(self, apart_after: int | None = None) -> DataFrame:
         """The stored rows, each with its ``batch`` or the last batch that was compacted into it.
@@ -103,11 +111,29 @@ class Ledger:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def spread_entries(
+        self,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        apart_after: int | None = None,
+    ) -> DataFrame:
+        """The ``entries`` that ``narrow`` lets through, about ``ROWS_PER_TASK`` at most to a task.
+
+        A batch has combined its own rows, so no key is hot. Combining again before the shuffle
+        would save little, and hold all the keys of a split in memory.
+        """
+        entries = self.entries(apart_after)
+        # Only the files' footers are read for the count.
+        n_tasks = math.ceil(entries.count() / ROWS_PER_TASK) if self.spread_by else 0
+        if n_tasks <= 1:
+            return narrow(entries)
+        cores = self.spark.sparkContext.defaultParallelism
+        return narrow(entries).repartition(max(n_tasks, cores), *self.spread_by)
+
     def compact(self) -> None:
         """Combine all batches so far into one folder. A stop on the way changes nothing."""
         last = self.n_batches() - 1
         if len(self._folders(last)) > 1:
-            entries = self.entries(last).where(F.col("batch") <= last)
+            entries = self.spread_entries(lambda rows: rows.where(F.col("batch") <= last), last)
             self._write(self.combine(entries), "upto", last)
 
     def superseded_folders(self) -> list[str]:
@@ -128,4 +154,7 @@ class Ledger:
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:
         numbered = rows.to(self.schema).withColumn("batch", F.lit(number).cast(BIGINT))
         writer = replacing_writer(numbered, f"{self.path}/{kind}={number}")
+        if self.spread_by:
+            # A split takes only so many files, so this bounds its rows however they compress.
+            writer = writer.option("maxRecordsPerFile", ROWS_PER_TASK)
         writer.option(_MARK_SUCCESS, "true").format("parquet").save()

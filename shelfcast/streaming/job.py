@@ -5,13 +5,13 @@ from __future__ import annotations
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.session import cached, default_setting, task_count
+from shelfcast.session import cached, default_setting, small_tasks, task_count, tasks_sized_for
 from shelfcast.sources.filesystem import SharedPath
 from shelfcast.sources.ledger import Ledger
 
@@ -32,6 +32,10 @@ class StreamingJob(ABC):
     # be wrong for any other lookups, so it refuses to start with them.
     needs_same_lookups = False
 
+    # Set by jobs whose sums have nearly a key per record. Their session plans ``small_tasks`` while
+    # they run, so that a long backlog makes more tasks and not larger ones.
+    sums_by_day = False
+
     def __init__(self, spark: SparkSession, folder: str, *lookups: DataFrame) -> None:
         self.spark = spark
         self.folder = folder
@@ -72,13 +76,16 @@ class StreamingJob(ABC):
         self, stream: DataFrame, compact_every: int | None, **trigger: str | bool
     ) -> Iterator[StreamingQuery]:
         def step(rows: DataFrame, batch_id: int) -> None:
-            self.process(rows, batch_id)
+            with tasks_sized_for(rows) if self.sums_by_day else nullcontext():
+                self.process(rows, batch_id)
             if compact_every and (batch_id + 1) % compact_every == 0:
                 self.compact()
 
         with ExitStack() as cleanup:
             n_tasks = task_count(self.spark)
             cleanup.enter_context(default_setting(self.spark, _LISTING_TASKS, n_tasks))
+            if self.sums_by_day:
+                cleanup.enter_context(small_tasks(self.spark))
             for table in self._lookups:
                 cleanup.enter_context(cached(table))
             if self.needs_same_lookups:

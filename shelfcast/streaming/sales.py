@@ -24,6 +24,8 @@ from shelfcast.streaming.job import StreamingJob
 class DailyHistoryJob(StreamingJob):
     """Keeps the daily totals up to date. A late record changes its own day, however old."""
 
+    sums_by_day = True
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.history = history_table(spark, f"{folder}/history")
@@ -43,6 +45,7 @@ class AccuracyJob(StreamingJob):
     """
 
     needs_same_lookups = True
+    sums_by_day = True
 
     def __init__(self, spark: SparkSession, folder: str, models: DataFrame) -> None:
         super().__init__(spark, folder, models)
@@ -68,6 +71,7 @@ class BreachAlertJob(StreamingJob):
     """
 
     needs_same_lookups = True
+    sums_by_day = True
 
     def __init__(self, spark: SparkSession, folder: str, forecasts: DataFrame) -> None:
         self.intervals = latest_intervals(forecasts)
@@ -89,6 +93,8 @@ class BreachAlertJob(StreamingJob):
 class ForecastRefreshJob(StreamingJob):
     """Refits the series that a batch touches, on all their days, and renews their forecast."""
 
+    sums_by_day = True
+
     def __init__(
         self, spark: SparkSession, folder: str, settings: ModelSettings = DEFAULT_SETTINGS
     ) -> None:

@@ -16,6 +16,7 @@ from shelfcast.operators.history import daily_totals
 from shelfcast.plans.history_upkeep import changes_since, history_table, merge_sales
 from shelfcast.queries import inputs
 from shelfcast.schemas import SALES
+from shelfcast.sources import ledger
 from tests.builders import day, frame, instant, sale
 from tests.compare import assert_same_rows
 
@@ -56,6 +57,22 @@ def test_a_day_of_arrivals_writes_no_more_rows_than_it_has(spark, data_dir, tmp_
     assert_same_rows(table.read(), daily_totals(sales))
 
 
+def test_a_large_history_is_summed_in_tasks_of_a_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger, "ROWS_PER_TASK", 1000)
+    sales = spark.range(20_000).selectExpr(
+        "DATE '2017-01-31' AS date", "id AS store", "id AS item", "2 AS sales"
+    )
+    table = history_table(spark, str(tmp_path))
+    for batch in (0, 1):
+        merge_sales(table, sales, batch)
+    for days in (table.read(), changes_since(table, 0)):
+        tasks = days.groupBy(F.spark_partition_id()).count().collect()
+        assert max(task["count"] for task in tasks) <= 1000
+    table.compact()
+    assert max(rows_by_file(tmp_path).values()) <= 1000
+    assert_same_rows(table.read(), daily_totals(sales.union(sales)))
+
+
 def test_a_batch_counts_once_also_after_a_restart_and_none_is_skipped(spark, history, late_sale):
     for batch in (1, 1, 2, 0):
         merge_sales(history_table(spark, history.path), late_sale, batch)

@@ -100,6 +100,26 @@ def test_daily_history(spark, odd_dir, inbox):
     assert_same_rows(result, run_sql(sales_sql.DAILY_TOTALS, odd_dir))
 
 
+def test_a_backlog_is_totalled_in_small_tasks_however_coarse_the_session(spark, inbox, configure):
+    settings = {
+        "spark.sql.files.maxPartitionBytes": "1g",
+        "spark.sql.files.minPartitionNum": "1",
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    configure(settings)
+    # Spark counts every file as at least 4 MB, so these stand for a backlog of 96 MB.
+    for store in range(24):
+        inbox.send(arrow_table([sale(MONDAY, store, item, 2) for item in range(100)], SALES))
+    history = DailyHistoryJob(spark, inbox.output).catch_up(inbox.stream())
+
+    written = Path(inbox.output).glob("history/*/*.parquet")
+    assert max(pq.read_metadata(path).num_rows for path in written) < 600
+    assert history.groupBy("y", "n_records").count().collect() == [(2, 1, 2400)]
+    assert {name: spark.conf.get(name) for name in settings} == settings
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", None) is None
+
+
 def test_model_accuracy(spark, odd_dir, inbox):
     def new_job():
         return AccuracyJob(spark, inbox.output, inputs.serving_models(spark, odd_dir))
